@@ -1,0 +1,18 @@
+"""Keeping a result current when each pair's rows depend on that pair's whole history, and on nothing else."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tailgauge.storage.scratch import materialize
+from tailgauge.storage.snapshots import SnapshotTable
+
+
+def refresh_pairs(result: SnapshotTable, batch: DataFrame, state: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Derive the result anew for the pairs in a batch, from a state that already holds the batch."""
+    if result.version() == 0:
+        result.replace(derive(state))
+        return
+    pairs = materialize(batch.select("currency_pair").distinct())
+    fresh = derive(state.join(pairs, "currency_pair", "semi"))
+    result.rewrite(None, lambda stored: fresh.unionByName(stored.join(pairs, "currency_pair", "anti")))
