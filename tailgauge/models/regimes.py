@@ -21,6 +21,7 @@ CALM, TURBULENT = 0, 1
 MOST_STEPS = 50
 SMALLEST_GAIN_PER_RETURN = 1e-4
 PAIRS_PER_BLOCK = 1024
+DECIMALS = 6
 
 SCHEMA = (
     "date date, currency_pair string, daily_return double, turbulence_probability double, filtered_probability double"
@@ -107,8 +108,8 @@ def _probabilities(model: RegimeModel, batches: Iterable[pa.RecordBatch]) -> Ite
                 "date": pa.array(block.days[pair, day], pa.date32()),
                 "currency_pair": block.pairs.take(pair),
                 "daily_return": block.returns[pair, day],
-                "turbulence_probability": found.smoothed[day, pair, TURBULENT].clip(0, 1),
-                "filtered_probability": found.filtered[day, pair, TURBULENT],
+                "turbulence_probability": found.smoothed[day, pair, TURBULENT].round(DECIMALS),
+                "filtered_probability": found.filtered[day, pair, TURBULENT].round(DECIMALS),
             }
         )
 

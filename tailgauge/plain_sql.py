@@ -1,9 +1,11 @@
 """A second, deliberately naive definition of most jobs, in DuckDB SQL over the input tables.
 
 The definitions lie in the `sql` folder beside each job. They share no logic with the Spark code, which the tests
-compare with them. A first line such as `-- uses: var_fact` names the definitions that one builds on.
+compare with them. A first line such as `-- uses: var_fact` names the definitions that one builds on, and
+`{{var_fact}}` stands for a definition's whole query, so that it can be run over other input.
 """
 
+import re
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
@@ -25,6 +27,7 @@ def plain_sql(name: str, *more_folders: Path) -> str:
         if text.startswith(USES):
             for used in text.splitlines()[0].removeprefix(USES).split(", "):
                 add(used)
+        text = re.sub(r"\{\{(\w+)\}\}", lambda whole: plain_sql(whole[1], *more_folders), text)
         steps.setdefault(step, f"{step} AS (\n{text})")
 
     add(name)

@@ -25,8 +25,12 @@ def estimate_coverage(lines: DataFrame) -> DataFrame:
         are_known = " AND ".join(f"{column} IS NOT NULL" for column in columns)
         return f"hll_sketch_agg(IF({are_known}, xxhash64({', '.join(columns)}), NULL), {SKETCH_BITS})"
 
+    def estimate(sketches: str) -> str:
+        # United with itself, a sketch forgets the order of its input, which would otherwise sway the estimate.
+        return f"hll_sketch_estimate(hll_union(hll_union_agg({sketches}), hll_union_agg({sketches})))"
+
     sketches = (F.expr(f"{sketch(columns)} AS {name}") for name, columns in COUNTED.items())
-    estimates = (F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in COUNTED)
+    estimates = (F.expr(f"{estimate(name)} AS {name}") for name in COUNTED)
     return (
         lines.groupBy(F.expr(f"{iso_date('date')} AS day"))
         .agg(F.expr("count(*) AS line_count"), *sketches)
