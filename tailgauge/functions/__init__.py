@@ -1 +1 @@
-"""Column expressions. Each helper takes and returns Spark SQL text, for use in `selectExpr`, `where` and `expr`."""
+"""Column expressions and window definitions, all made of Spark's built-in functions."""

@@ -1,58 +1,69 @@
 """Dates and clock hours, worked out so that the session's time zone never matters."""
 
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MILLIS_PER_DAY = 86_400_000
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 FIRST_MILLI = -62_135_596_800_000
 LAST_MILLI = 253_402_300_799_999
 
-A_SUNDAY = "DATE '1970-01-04'"
+ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+A_SUNDAY = date(1970, 1, 4)
+SATURDAY = 7
 
 
-def utc_day_of_millis(millis: str) -> str:
+def utc_day_of_millis(millis: Column) -> Column:
     """The UTC day of an epoch time in milliseconds; null outside the years 1 to 9999."""
-    day = f"date_from_unix_date(int(floor({millis} / {MILLIS_PER_DAY})))"
-    return f"CASE WHEN {millis} >= {FIRST_MILLI} AND {millis} <= {LAST_MILLI} THEN {day} END"
+    return F.when(millis.between(FIRST_MILLI, LAST_MILLI), _day_of(millis))
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: Column | str) -> Column:
     """The UTC day of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_millis({timestamp}) / {MILLIS_PER_DAY})))"
+    return _day_of(F.unix_millis(timestamp))
 
 
-def utc_hour(timestamp: str) -> str:
+def utc_hour(timestamp: Column | str) -> Column:
     """The start of a timestamp's UTC clock hour."""
-    return f"timestamp_micros(unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {MICROS_PER_HOUR}))"
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros - F.pmod(micros, MICROS_PER_HOUR))
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """The date in a text, if that is a real day written exactly as yyyy-MM-dd."""
-    shape = r"r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
-    return f"CASE WHEN {text} RLIKE {shape} THEN try_cast({text} AS date) END"
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def month_start(day: str) -> str:
+def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
-    return f"trunc({day}, 'month')"
+    return F.trunc(day, "month")
 
 
-def month_label(day: str) -> str:
+def month_label(day: Column) -> Column:
     """A date's month as yyyy-MM."""
-    return f"left(string({day}), 7)"
+    return F.substring(day.cast("string"), 1, len("yyyy-MM"))
 
 
-def is_saturday(day: str) -> str:
+def is_saturday(day: Column | str) -> Column:
     """Whether a date falls on the one weekday without trading."""
-    return f"(dayofweek({day}) = 7)"
+    return F.dayofweek(day) == SATURDAY
 
 
-def trading_day_number(day: str) -> str:
+def trading_day_number(day: Column | str) -> Column:
     """Number all days but Saturdays without gaps. A Saturday has the number of the Sunday after it."""
-    since = f"datediff({day}, {A_SUNDAY})"
-    return f"int({since} - floor({since} / 7))"
+    days = F.datediff(day, F.lit(A_SUNDAY))
+    return (days - F.floor(days / 7)).cast("int")
 
 
-def trading_day(number: str) -> str:
+def trading_day(number: Column) -> Column:
     """The day that has this `trading_day_number`."""
-    return f"date_add({A_SUNDAY}, int(({number}) + floor(({number}) / 6)))"
+    return F.date_add(F.lit(A_SUNDAY), (number + F.floor(number / 6)).cast("int"))
+
+
+def _day_of(millis: Column) -> Column:
+    return F.date_from_unix_date(F.floor(millis / MILLIS_PER_DAY).cast("int"))

@@ -4,40 +4,54 @@ Spark's JSON reader coerces: it reads the number 5 into a text field, and one ba
 These readers take a VARIANT and give its value only if it has the wanted JSON type, and otherwise null.
 """
 
-
-def _type_name(value: str) -> str:
-    return f"substring_index(substring_index(schema_of_variant({value}), '<', 1), '(', 1)"
-
-
-def json_type(value: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Spark's names for the types that parsed JSON can have, and JSON's own.
+JSON_TYPES = {
+    "DECIMAL": "number",
+    "BIGINT": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
+
+def json_type(value: Column) -> Column:
     """string, number, boolean, null, object or array."""
-    names = (
-        "map('DECIMAL', 'number', 'BIGINT', 'number', 'DOUBLE', 'number', 'STRING', 'string', "
-        "'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
-    )
-    return f"{names}[{_type_name(value)}]"
+    names = F.create_map(*(F.lit(name) for entry in JSON_TYPES.items() for name in entry))
+    return names[_spark_type(value)]
 
 
-def as_text(value: str) -> str:
+def as_text(value: Column) -> Column:
     """A JSON string, with its escapes decoded."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) END"
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_whole_number(value: str) -> str:
+def as_whole_number(value: Column) -> Column:
     """A JSON number written without a fraction or exponent that fits 64 bits."""
-    return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN bigint({value}) END"
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-def as_number(value: str) -> str:
+def as_number(value: Column) -> Column:
     """Any JSON number, as a double."""
-    return f"CASE WHEN {_type_name(value)} IN ('DECIMAL', 'BIGINT', 'DOUBLE') THEN double({value}) END"
+    numeric = [name for name, kind in JSON_TYPES.items() if kind == "number"]
+    return F.when(_spark_type(value).isin(numeric), value.cast("double"))
 
 
-def as_list(value: str) -> str:
+def as_list(value: Column) -> Column:
     """The elements of a JSON array."""
-    return f"try_variant_get({value}, '$', 'array<variant>')"
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
-def as_object(value: str) -> str:
+def as_object(value: Column) -> Column:
     """The fields of a JSON object, by their case-sensitive names."""
-    return f"try_variant_get({value}, '$', 'map<string,variant>')"
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def _spark_type(value: Column) -> Column:
+    """The type's name without its members or precision."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)

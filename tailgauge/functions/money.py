@@ -1,46 +1,76 @@
-"""Currency pairs, price moves and position amounts."""
+"""Currency pairs, price moves and position amounts.
 
-from tailgauge.methodology import IMPLAUSIBLE_MOVE, REPORTING_CURRENCY
+The helpers read a row's `currency_pair`, `direction` and `position_size`, and by default its `current_rate`.
+"""
 
-BASE_CURRENCY = "left(currency_pair, 3)"
-QUOTE_CURRENCY = "right(currency_pair, 3)"
-WELL_FORMED_PAIR = r"currency_pair RLIKE r'\A[A-Z]{6}\z'"
-OPEN_POSITION = "direction IN ('LONG', 'SHORT')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tailgauge.methodology import REPORTING_CURRENCY
 
-def in_usd(amount: str, rate: str = "current_rate") -> str:
+LONG, SHORT, FLAT = "LONG", "SHORT", "FLAT"
+HALF_A_CENT = 0.005
+
+
+def base_currency() -> Column:
+    """The currency that a long position buys, and in which its size is stated."""
+    return F.substring("currency_pair", 1, 3)
+
+
+def quote_currency() -> Column:
+    """The currency in which the pair's rate is stated."""
+    return F.right("currency_pair", F.lit(3))
+
+
+def is_well_formed_pair() -> Column:
+    """Whether the pair is written as two currency codes."""
+    return F.col("currency_pair").rlike(r"\A[A-Z]{6}\z")
+
+
+def is_open() -> Column:
+    """Whether the position is long or short."""
+    return F.col("direction").isin(LONG, SHORT)
+
+
+def in_usd(amount: Column, rate: str = "current_rate") -> Column:
     """An amount of base currency in USD.
 
     A pair without a USD side yields its quote currency instead; `cross_pair_var_usd` converts those properly.
     """
-    return f"IF({BASE_CURRENCY} = '{REPORTING_CURRENCY}', {amount}, ({amount}) * double({rate}))"
+    return amount * F.when(base_currency() == REPORTING_CURRENCY, 1.0).otherwise(F.col(rate).cast("double"))
+
 
+def feared(fall: Column, rise: Column) -> Column:
+    """Of two figures the one that matters: that for a rise when short, and otherwise that for a fall."""
+    return F.when(F.col("direction") == SHORT, rise).otherwise(fall)
 
-def by_direction(long: str, short: str) -> str:
-    """One amount for long positions, another for short ones, and 0 for any other direction, null included."""
-    return f"CASE direction WHEN 'LONG' THEN {long} WHEN 'SHORT' THEN {short} ELSE 0D END"
 
+def if_open(amount: Column) -> Column:
+    """The amount for a position that is long or short. For any other it is 0, even where the amount is null."""
+    return F.when(is_open(), amount).otherwise(0.0)
 
-def signed(amount: str) -> str:
+
+def signed(amount: Column) -> Column:
     """An amount as it is when long, negated when short, and otherwise 0."""
-    return by_direction(amount, f"-({amount})")
+    direction = F.col("direction")
+    return F.when(direction == LONG, amount).when(direction == SHORT, -amount).otherwise(0.0)
 
 
-def value_at_risk(low_tail: str, high_tail: str) -> str:
-    """The loss in base currency if the rate moves to the tail that hurts: down when long, up when short."""
-    return by_direction(f"position_size * abs({low_tail})", f"position_size * abs({high_tail})")
+def value_at_risk(low_tail: Column, high_tail: Column) -> Column:
+    """An open position's loss in base currency if the rate moves to the tail that hurts: up if short, else down."""
+    return F.col("position_size") * F.abs(feared(low_tail, high_tail))
 
 
-def value_at_risk_usd(low_tail: str, high_tail: str) -> str:
-    """The same loss in USD. It is 0 for a position that is neither long nor short, even without a rate."""
-    return by_direction(in_usd(f"position_size * abs({low_tail})"), in_usd(f"position_size * abs({high_tail})"))
+def value_at_risk_usd(low_tail: Column, high_tail: Column) -> Column:
+    """The same loss in USD, and 0 for a position that is not open."""
+    return if_open(in_usd(value_at_risk(low_tail, high_tail)))
 
 
-def relative_move(price: str, earlier: str) -> str:
-    """The move between two decimal prices, to 16 places and wide enough for any of them; null after a price of 0."""
-    return f"CAST(try_divide({price} - {earlier}, {earlier}) AS decimal(38,16))"
+def total_size(direction: str) -> Column:
+    """An aggregate: the summed size of a group's positions in one direction; 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(F.col("direction") == direction, F.col("position_size"))))
 
 
-def is_implausible(move: str) -> str:
-    """Whether a decimal move is too large to be believed."""
-    return f"(abs({move}) >= {IMPLAUSIBLE_MOVE})"
+def relative_move(price: Column, earlier: Column) -> Column:
+    """The move between two decimal prices, to 16 places and wide enough for any of them; null after a price of 0."""
+    return F.try_divide(price - earlier, earlier).cast("decimal(38,16)")

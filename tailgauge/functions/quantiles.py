@@ -2,22 +2,24 @@
 
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tailgauge.methodology import CONFIDENCE
 
 
-def percentile_of_sorted(values: str, probability: Decimal) -> str:
+def percentile_of_sorted(values: Column | str, probability: Column | Decimal) -> Column:
     """The value at place probability * (n - 1) of an ascending array, interpolated linearly; null if it is empty."""
-    place = f"({probability}D * (size({values}) - 1))"
-    below = f"get({values}, int(floor({place})))"
-    above = f"get({values}, int(ceil({place})))"
-    return f"({below} + ({place} - floor({place})) * ({above} - {below}))"
+    place = F.lit(probability).cast("double") * (F.size(values) - 1)
+    below, above = F.get(values, F.floor(place).cast("int")), F.get(values, F.ceil(place).cast("int"))
+    return below + (place - F.floor(place)) * (above - below)
 
 
-def low_tail(values: str, confidence: Decimal = CONFIDENCE) -> str:
+def low_tail(values: Column | str, confidence: Column | Decimal = CONFIDENCE) -> Column:
     """The percentile that long positions fear."""
     return percentile_of_sorted(values, 1 - confidence)
 
 
-def high_tail(values: str, confidence: Decimal = CONFIDENCE) -> str:
+def high_tail(values: Column | str, confidence: Column | Decimal = CONFIDENCE) -> Column:
     """The percentile that short positions fear."""
     return percentile_of_sorted(values, confidence)

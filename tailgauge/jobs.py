@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tailgauge.market import checks, conversion, lookback, rates, tails, volatility
+from tailgauge.market import checks, conversion, history, scenarios, tails, volatility
 from tailgauge.models import breaches, clusters, factors, forecast, garch, regimes
 from tailgauge.plans import daily, fact_changes, monitor, refresh
 from tailgauge.risk import (
@@ -39,8 +39,8 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     ),
     "Value-at-Risk": (
         refresh.daily_returns,
-        lookback.trailing_lookback,
-        lookback.lookback_percentiles,
+        scenarios.trailing_lookback,
+        scenarios.lookback_percentiles,
         refresh.var_fact,
         refresh.desk_var_fact,
         fact_changes.var_fact_changes,
@@ -65,7 +65,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         rescue.feed_field_rescue,
         inference.feed_schema_inference,
         coverage.approx_distinct_holdings,
-        rates.rate_version_history,
+        history.rate_version_history,
         checks.suspect_rates,
         checks.cross_rate_check,
         controls.unpriced_positions,

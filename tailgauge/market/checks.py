@@ -1,62 +1,78 @@
 """Checks for rates that pass the return rules but would still distort Value-at-Risk."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.money import BASE_CURRENCY, QUOTE_CURRENCY
-from tailgauge.market.conversion import USD, currency_links, usable_quotes
-from tailgauge.market.rates import BAR_PRECEDENCE, load_bars, load_closes
-from tailgauge.market.returns import PAIR_SERIES
-from tailgauge.operators.latest import latest_versions
-from tailgauge.schemas import PAIR_DAY
-from tailgauge.storage.scratch import materialize
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import base_currency, quote_currency
+from tailgauge.functions.windows import pair_series
+from tailgauge.market.conversion import CURRENCY_DAY, currency_links, usable_quotes
+from tailgauge.methodology import REPORTING_CURRENCY
 
 FROZEN_AFTER_ROWS = 4
 CROSS_RATE_TOLERANCE = 0.005
 
+PRICES = ["open", "close", "high", "low"]
+TRADED_PRICES = ["open", "close", "vwap"]
+
 
 def suspect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag bars in force that have missing or impossible prices, or a quote that has stopped moving."""
-    return find_suspect_bars(latest_versions(load_bars(spark, data_dir), PAIR_DAY, BAR_PRECEDENCE))
+    return find_suspect_bars(open_datasets(spark, data_dir).rates)
 
 
 def cross_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each cross pair's close with the rate that its two USD legs imply on the same day."""
-    return compare_crosses(load_closes(spark, data_dir))
+    return compare_crosses(open_datasets(spark, data_dir).with_stored_closes().closes)
 
 
 def find_suspect_bars(rates: DataFrame, frozen_after: int = FROZEN_AFTER_ROWS) -> DataFrame:
     """One row per bar and finding."""
-    unchanged = " AND ".join(f"close = lag(close, {back}) OVER ({PAIR_SERIES})" for back in range(1, frozen_after + 1))
+    close, high, low, series = F.col("close"), F.col("high"), F.col("low"), pair_series()
+    unchanged = (close == F.lag(close, back).over(series) for back in range(1, frozen_after + 1))
     conditions = {
-        "missing_price": "open IS NULL OR close IS NULL OR high IS NULL OR low IS NULL",
-        "not_positive": "least(open, close, high, low) <= 0",
-        "inverted_range": "high < low",
-        "outside_range": "high >= low AND (greatest(open, close, vwap) > high OR least(open, close, vwap) < low)",
-        "frozen": "is_unchanged",
+        "missing_price": reduce(operator.or_, map(F.isnull, PRICES)),
+        "not_positive": F.least(*PRICES) <= 0,
+        "inverted_range": high < low,
+        "outside_range": (high >= low) & ((F.greatest(*TRADED_PRICES) > high) | (F.least(*TRADED_PRICES) < low)),
+        "frozen": reduce(operator.and_, unchanged),
     }
-    findings = ", ".join(f"IF({condition}, '{finding}', NULL)" for finding, condition in conditions.items())
+    findings = F.array(*(F.when(condition, finding) for finding, condition in conditions.items()))
     return (
-        rates.selectExpr("*", f"{unchanged} AS is_unchanged")
-        .selectExpr("date", "currency_pair", f"explode(array({findings})) AS finding", "close")
-        .where("finding IS NOT NULL")
+        rates.withColumn("findings", findings)
+        .select("date", "currency_pair", F.explode_outer("findings").alias("finding"), "close")
+        .where(F.col("finding").isNotNull())
     )
 
 
 def compare_crosses(closes: DataFrame, tolerance: float = CROSS_RATE_TOLERANCE) -> DataFrame:
-    """One row per date and cross whose currencies both have a USD quote that day; XUSD goes before USDX."""
-    quotes = materialize(usable_quotes(closes))
+    """One row per date and cross whose currencies both have a USD quote that day; XUSD goes before USDX.
+
+    The closes are read more than once, so they should be stored.
+    """
+    quotes = usable_quotes(closes)
+    usd_value = F.when(F.col("is_base"), F.col("close")).otherwise(1 / F.col("close"))
     usd_values = (
         currency_links(quotes)
-        .where(f"neighbour = {USD} AND currency != {USD}")
-        .groupBy("date", "currency")
-        .agg(F.expr("max_by(IF(is_base, close, 1 / close), is_base) AS usd_value"))
+        .where((F.col("neighbour") == REPORTING_CURRENCY) & (F.col("currency") != REPORTING_CURRENCY))
+        .groupBy(*CURRENCY_DAY)
+        .agg(F.max_by(usd_value, "is_base"))
     )
+    implied = F.col("base_value") / F.col("quote_value")
+    ratio = F.col("close").cast("double") / implied
     return (
-        quotes.selectExpr("*", f"{BASE_CURRENCY} AS base", f"{QUOTE_CURRENCY} AS quote")
+        quotes.withColumns({"base": base_currency(), "quote": quote_currency()})
         .join(usd_values.toDF("date", "base", "base_value"), ["date", "base"])
         .join(usd_values.toDF("date", "quote", "quote_value"), ["date", "quote"])
-        .selectExpr("date", "currency_pair", "close", "base_value / quote_value AS implied_rate")
-        .selectExpr("*", "double(close) / implied_rate AS rate_ratio")
-        .selectExpr("*", f"rate_ratio NOT BETWEEN {1 - tolerance}D AND {1 + tolerance}D AS flagged")
+        .select(
+            "date",
+            "currency_pair",
+            "close",
+            implied.alias("implied_rate"),
+            ratio.alias("rate_ratio"),
+            (~ratio.between(1 - tolerance, 1 + tolerance)).alias("flagged"),
+        )
     )

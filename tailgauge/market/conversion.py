@@ -1,63 +1,78 @@
 """Each currency's USD value, through the shortest chain of pairs quoted on the same day."""
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.money import BASE_CURRENCY, QUOTE_CURRENCY, WELL_FORMED_PAIR
-from tailgauge.market.rates import load_closes
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import base_currency, is_well_formed_pair, quote_currency
 from tailgauge.methodology import REPORTING_CURRENCY
 from tailgauge.storage.scratch import materialize, materialize_counted
 
-USD = f"'{REPORTING_CURRENCY}'"
 CURRENCY_DAY = ["date", "currency"]
 
 
 def usd_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each currency's daily USD value through the shortest chain of quoted pairs, however long."""
-    quotes = materialize(usable_quotes(load_closes(spark, data_dir)))
-    quoted = currency_links(quotes).select(*CURRENCY_DAY).distinct()
-    return quoted.join(usd_routes(quotes), CURRENCY_DAY, "left")
+    return usd_routes(open_datasets(spark, data_dir).with_stored_closes().closes)
 
 
 def usable_quotes(closes: DataFrame) -> DataFrame:
     """The positive closes of pairs that are written as two currency codes."""
-    return closes.where(f"{WELL_FORMED_PAIR} AND close > 0")
+    return closes.where(is_well_formed_pair() & (F.col("close") > 0))
 
 
 def currency_links(quotes: DataFrame) -> DataFrame:
     """Each quote twice: as seen from its base `currency`, whose `neighbour` is the quote currency, and in reverse."""
-    sides = f"stack(2, {BASE_CURRENCY}, {QUOTE_CURRENCY}, true, {QUOTE_CURRENCY}, {BASE_CURRENCY}, false)"
-    return quotes.selectExpr("date", "currency_pair", "double(close)", f"{sides} AS (currency, neighbour, is_base)")
+    base, quote = base_currency(), quote_currency()
+    sides = F.stack(F.lit(2), base, quote, F.lit(True), quote, base, F.lit(False))
+    return quotes.select(
+        "date", "currency_pair", F.col("close").cast("double"), sides.alias("currency", "neighbour", "is_base")
+    )
 
 
 def usd_routes(closes: DataFrame) -> DataFrame:
-    """(date, currency, hops, via_pair, usd_per_unit) for every currency that has a chain to USD.
+    """`hops`, `via_pair` and `usd_per_unit` for each date and quoted currency; all null without a chain to USD.
 
-    This is a breadth-first search from USD on all dates at once, with one join per hop. It reads the closes more
-    than once, so they should be stored or materialized.
+    This is a breadth-first search from USD on all dates at once, with one join per hop. Most currencies are quoted
+    against USD itself, so the closes, which should be stored, are read only twice: for that first hop, and to set
+    aside the few links that further hops can use.
     """
     links = currency_links(usable_quotes(closes))
-    home = links.where(f"currency = {USD}").select(*CURRENCY_DAY).distinct()
-    levels = [home.selectExpr("*", "0 AS hops", "string(NULL) AS via_pair", "1D AS usd_per_unit")]
-    links = links.where(f"currency != {USD}")
-    leaving = links.where(f"neighbour = {USD}").selectExpr("*", "1D AS usd_per_unit")
-    for hops in count(1):
-        level, reached = materialize_counted(_first_routes(leaving, hops))
-        if not reached:
-            return reduce(DataFrame.unionByName, levels)
-        levels.append(level)
-        frontier = level.selectExpr("date", "currency AS neighbour", "usd_per_unit")
-        # Links run both ways, so a neighbour of this level that already has a route is in one of the last two.
-        settled = reduce(DataFrame.unionByName, levels[max(1, hops - 1) :])
-        leaving = links.join(frontier, ["date", "neighbour"]).join(settled, CURRENCY_DAY, "anti")
-
-
-def _first_routes(links: DataFrame, hops: int) -> DataFrame:
-    value = "IF(is_base, usd_per_unit * close, usd_per_unit / close)"
-    routes = links.groupBy(*CURRENCY_DAY).agg(
-        F.expr(f"min(struct(currency_pair AS via_pair, {value} AS usd_per_unit)) AS route")
+    routes, unsettled = materialize_counted(_direct_routes(links), F.col("route").isNull())
+    if unsettled:
+        far_links = materialize(links.join(routes.where(F.col("route").isNull()), CURRENCY_DAY, "semi"))
+        unsettled_before = None
+        while unsettled not in (0, unsettled_before):
+            unsettled_before = unsettled
+            routes, unsettled = materialize_counted(_one_hop_further(routes, far_links), F.col("route").isNull())
+    return routes.select(*CURRENCY_DAY, "route.*")
+
+
+def _direct_routes(links: DataFrame) -> DataFrame:
+    home = _route(F.lit(0), F.lit(None).cast("string"), F.lit(1.0))
+    route = F.when(F.col("currency") == REPORTING_CURRENCY, home).when(
+        F.col("neighbour") == REPORTING_CURRENCY, _through(home)
     )
-    return routes.selectExpr(*CURRENCY_DAY, f"{hops} AS hops", "route.*")
+    return _shortest(links.withColumn("route", route))
+
+
+def _one_hop_further(routes: DataFrame, links: DataFrame) -> DataFrame:
+    neighbours = routes.where(F.col("route").isNotNull()).withColumnRenamed("currency", "neighbour")
+    offers = links.join(neighbours, ["date", "neighbour"]).select(*CURRENCY_DAY, _through(F.col("route")))
+    return _shortest(routes.union(offers))
+
+
+def _through(onward: Column) -> Column:
+    """The route that takes a link to its neighbour, and goes on from there."""
+    value, close = onward["usd_per_unit"], F.col("close")
+    converted = F.when(F.col("is_base"), value * close).otherwise(value / close)
+    return _route(onward["hops"] + 1, F.col("currency_pair"), converted)
+
+
+def _route(hops: Column, via_pair: Column, usd_per_unit: Column) -> Column:
+    return F.struct(hops.alias("hops"), via_pair.alias("via_pair"), usd_per_unit.alias("usd_per_unit"))
+
+
+def _shortest(offers: DataFrame) -> DataFrame:
+    """The route with the fewest hops, and among those the one by the alphabetically first pair."""
+    return offers.groupBy(*CURRENCY_DAY).agg(F.min("route").alias("route"))

@@ -6,71 +6,67 @@ order that computing the returns has left, so a lookback needs no join, no shuff
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tailgauge.functions.quantiles import high_tail, low_tail
-from tailgauge.market.returns import PAIR_SERIES, load_returns
+from tailgauge.functions.windows import last_rows, pair_series
 from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
 
 
-def trailing_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scenarios behind each day's Value-at-Risk: the newest 30 returns within 35 calendar days."""
-    return list_scenarios(load_returns(spark, data_dir))
+def sorted_trailing(returns: str, lookback: Lookback = LOOKBACK) -> Column:
+    """The non-null values that a column of returns has in the row's lookback, ascending."""
+    # A null takes a place in the lookback, but `collect_list` skips it. So NaN stands in until the rows are cut out.
+    newest = _trailing(f"coalesce({returns}, double('NaN'))", lookback)
+    return F.sort_array(F.array_remove(newest, float("nan")))
 
 
-def lookback_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact 5th and 95th percentile of each pair's trailing returns, for every trading day."""
-    return with_tails(load_returns(spark, data_dir)).selectExpr(
-        "date", "currency_pair", "daily_return", "size(sorted_returns) AS return_count", "percentile_5", "percentile_95"
-    )
-
-
-def sorted_trailing(value: str, lookback: Lookback = LOOKBACK) -> str:
-    """SQL for the non-null values in a row's lookback, ascending. Nulls take their places among its rows."""
-    # collect_list skips nulls, so NaN keeps their places until the newest rows have been cut out.
-    newest = _newest(f"coalesce({value}, double('NaN'))", lookback)
-    return f"sort_array(array_remove({newest}, double('NaN')))"
+def within_reach(returns: DataFrame, start: Column | date, lookback: Lookback = LOOKBACK) -> DataFrame:
+    """Leave out the rows that are too old to be a scenario of any day from `start` on."""
+    return returns.where(F.col("date") >= F.date_sub(F.lit(start), lookback.days))
 
 
 def with_tails(returns: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:
     """The rows from `start` on, with `sorted_returns` and both percentiles. Earlier rows still serve as scenarios."""
     return (
-        _within_reach(returns, start, lookback)
-        .selectExpr("*", f"{sorted_trailing('daily_return', lookback)} AS sorted_returns")
-        .where(f"date >= DATE '{start}'")
-        .selectExpr(
-            "*", f"{low_tail('sorted_returns')} AS percentile_5", f"{high_tail('sorted_returns')} AS percentile_95"
-        )
+        within_reach(returns, start, lookback)
+        .withColumn("sorted_returns", sorted_trailing("daily_return", lookback))
+        .where(F.col("date") >= start)
+        .withColumns({"percentile_5": low_tail("sorted_returns"), "percentile_95": high_tail("sorted_returns")})
     )
 
 
-def with_returns_by_age(returns: DataFrame, lookback: Lookback = LOOKBACK) -> DataFrame:
-    """Add `returns_by_age`, whose place n holds the scenario return of n days before the row, if there is one.
-
-    Different pairs' arrays for one date line up, so a portfolio's results are their weighted sums, place by place.
-    """
-    skipped_days = f"least(datediff(date, lag(date) OVER ({PAIR_SERIES})) - 1, {lookback.days})"
-    padded = returns.selectExpr("*", f"array_append(array_repeat(double(NULL), {skipped_days}), daily_return) AS padded")
-    by_day = f"flatten(collect_list(padded) OVER ({PAIR_SERIES} ROWS {lookback.rows - 1} PRECEDING))"
-    return padded.selectExpr(*returns.columns, f"slice(reverse({by_day}), 1, {lookback.days + 1}) AS returns_by_age")
-
-
 def list_scenarios(returns: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:
     """One row per date from `start` on, pair and scenario; `recency` 1 is the day's own return."""
-    scenarios = _newest("struct(date AS scenario_date, daily_return AS scenario_return)", lookback)
     return (
-        _within_reach(returns, start, lookback)
-        .selectExpr("*", f"{scenarios} AS scenarios")
-        .where(f"date >= DATE '{start}'")
-        .selectExpr("date", "currency_pair", "posexplode_outer(scenarios) AS (place, scenario)")
-        .selectExpr("date", "currency_pair", "scenario.scenario_date", "place + 1 AS recency", "scenario.scenario_return")
+        within_reach(returns, start, lookback)
+        .withColumn("scenarios", _trailing("struct(date, daily_return)", lookback))
+        .where(F.col("date") >= start)
+        .select("date", "currency_pair", F.posexplode_outer("scenarios").alias("place", "scenario"))
+        .select(
+            "date",
+            "currency_pair",
+            F.col("scenario.date").alias("scenario_date"),
+            (F.col("place") + 1).alias("recency"),
+            F.col("scenario.daily_return").alias("scenario_return"),
+        )
     )
 
 
-def _newest(value: str, lookback: Lookback) -> str:
-    within_days = f"collect_list({value}) OVER ({PAIR_SERIES} RANGE {lookback.days} PRECEDING)"
-    return f"slice(reverse({within_days}), 1, {lookback.rows})"
-
+def with_returns_by_age(returns: DataFrame, lookback: Lookback = LOOKBACK) -> DataFrame:
+    """Add `returns_by_age`, whose place n holds the scenario return of n days before the row, if there is one.
 
-def _within_reach(returns: DataFrame, start: date, lookback: Lookback) -> DataFrame:
-    return returns.where(f"date >= date_sub(DATE '{start}', {lookback.days})")
+    Different pairs' arrays for one date line up, so a portfolio's results are their weighted sums, place by place.
+    """
+    series = pair_series()
+    skipped_days = F.least(F.datediff("date", F.lag("date").over(series)) - 1, F.lit(lookback.days))
+    padded = F.array_append(F.array_repeat(F.lit(None).cast("double"), skipped_days), F.col("daily_return"))
+    by_day = F.flatten(F.collect_list("padded").over(last_rows(series, lookback.rows)))
+    by_age = F.slice(F.reverse(by_day), 1, lookback.days + 1)
+    return returns.withColumn("padded", padded).withColumn("returns_by_age", by_age).drop("padded")
+
+
+def _trailing(value: str, lookback: Lookback) -> Column:
+    """A SQL value of each row in the row's lookback, newest first. Only SQL can state a range of days over a date."""
+    within_days = f"PARTITION BY currency_pair ORDER BY date RANGE {lookback.days} PRECEDING"
+    return F.slice(F.reverse(F.expr(f"collect_list({value}) OVER ({within_days})")), 1, lookback.rows)

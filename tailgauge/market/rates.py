@@ -1,12 +1,32 @@
 """Typed daily bars, and which version of a bar is in force."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tailgauge.functions.calendar import utc_day_of_millis
-from tailgauge.operators.latest import latest_versions
-from tailgauge.operators.ordered import following, ordered_groups, previous, running_sum
-from tailgauge.schemas import PAIR_DAY
-from tailgauge.sources.tables import read_table
+from tailgauge.operators.latest import latest_versions, with_whole_key
+from tailgauge.schemas import PAIR_DAY, PRICE
+
+
+class BarColumn(NamedTuple):
+    """Where in a delivered bar a column comes from, and the type it gets."""
+
+    field: str
+    type: str
+
+
+BAR_COLUMNS = {
+    "open": BarColumn("o", PRICE),
+    "close": BarColumn("c", PRICE),
+    "high": BarColumn("h", PRICE),
+    "low": BarColumn("l", PRICE),
+    "number_of_transactions": BarColumn("n", "int"),
+    "trading_volume": BarColumn("v", "bigint"),
+    "vwap": BarColumn("vw", PRICE),
+}
 
 # The newest version of a bar wins; the other columns only settle ties.
 BAR_PRECEDENCE = [
@@ -27,70 +47,50 @@ CLOSE_PRECEDENCE = BAR_PRECEDENCE[: BAR_PRECEDENCE.index("close") + 1]
 DELIVERY = [*PAIR_DAY, "ingestion_time"]
 
 
-def flatten_bars(documents: DataFrame) -> DataFrame:
-    """One typed row per bar of each rate document. A value that doesn't fit its column becomes null."""
+def flatten_bars(documents: DataFrame, columns: Sequence[str] = tuple(BAR_COLUMNS)) -> DataFrame:
+    """One typed row per bar of each rate document. A value that doesn't fit its column becomes null.
 
-    def price(field: str) -> str:
-        return f"try_cast(bar.{field} AS decimal(18,6))"
-
-    bars = documents.selectExpr(
-        "get(split(ticker, ':'), 1) AS currency_pair", "source_file", "ingestion_time", "explode(results) AS bar"
-    )
-    return bars.selectExpr(
-        f"{utc_day_of_millis('bar.t')} AS date",
-        "currency_pair",
-        f"{price('o')} AS open",
-        f"{price('c')} AS close",
-        f"{price('h')} AS high",
-        f"{price('l')} AS low",
-        "try_cast(bar.n AS int) AS number_of_transactions",
-        "CASE WHEN bar.v < power(2, 63) THEN try_cast(bar.v AS bigint) END AS trading_volume",
-        f"{price('vw')} AS vwap",
-        "source_file",
-        "ingestion_time",
+    The fields behind the wanted columns are picked before the list is taken apart, so that no others are read.
+    """
+    fields = ["t", *(BAR_COLUMNS[name].field for name in columns)]
+    bars = F.arrays_zip(*(F.col(f"results.{field}").alias(field) for field in fields))
+    pair = F.get(F.split("ticker", ":"), 1)
+    return (
+        documents.withColumn("currency_pair", pair)
+        .withColumn("bar", F.explode(bars))
+        .select(
+            utc_day_of_millis(F.col("bar.t")).alias("date"),
+            "currency_pair",
+            *(_typed(BAR_COLUMNS[name]).alias(name) for name in columns),
+            "source_file",
+            "ingestion_time",
+        )
     )
 
 
-def keyed_bars(bars: DataFrame) -> DataFrame:
-    """The bars that have a date and a pair."""
-    return bars.where("date IS NOT NULL AND currency_pair IS NOT NULL")
+def bar_versions(documents: DataFrame, columns: Sequence[str] = tuple(BAR_COLUMNS)) -> DataFrame:
+    """Every delivered bar that has a date and a pair."""
+    return with_whole_key(flatten_bars(documents, columns), PAIR_DAY)
 
 
 def close_versions(documents: DataFrame) -> DataFrame:
-    """Every delivered close, with the columns that rank it."""
-    return keyed_bars(flatten_bars(documents)).select("date", "currency_pair", *CLOSE_PRECEDENCE)
+    """Every delivered close that has a date and a pair, with the columns that rank it."""
+    return bar_versions(documents, ["open", "close"])
 
 
-def latest_closes(documents: DataFrame) -> DataFrame:
-    """The close in force for each date and pair."""
-    return latest_versions(close_versions(documents), PAIR_DAY, CLOSE_PRECEDENCE).select("date", "currency_pair", "close")
-
-
-def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions of all bars in a data folder."""
-    return keyed_bars(flatten_bars(read_table(spark, data_dir, "rate_documents")))
-
-
-def load_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes in force in a data folder."""
-    return latest_closes(read_table(spark, data_dir, "rate_documents"))
+def latest_bars(documents: DataFrame) -> DataFrame:
+    """The bar in force for each date and pair."""
+    return latest_versions(bar_versions(documents), PAIR_DAY, BAR_PRECEDENCE)
 
 
-def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of every close: which value was in force from when until when."""
-    return close_history(close_versions(read_table(spark, data_dir, "rate_documents")))
+def latest_closes(documents: DataFrame) -> DataFrame:
+    """The close in force for each date and pair."""
+    winners = latest_versions(close_versions(documents), PAIR_DAY, CLOSE_PRECEDENCE)
+    return winners.select("date", "currency_pair", "close")
 
 
-def close_history(versions: DataFrame) -> DataFrame:
-    """One row for each delivery that changed a close. A bar may have any number of deliveries."""
-    deliveries = latest_versions(versions, DELIVERY, CLOSE_PRECEDENCE)
-    return (
-        ordered_groups(deliveries, PAIR_DAY, ["ingestion_time"])
-        .with_columns(before=previous("struct(ingestion_time, close)"))
-        .where("before IS NULL OR close IS DISTINCT FROM before.close")
-        .with_columns(version=running_sum("1"), valid_to=following("ingestion_time"))
-        .rows()
-        .selectExpr(
-            "date", "currency_pair", "int(version)", "close", "source_file", "ingestion_time AS valid_from", "valid_to"
-        )
-    )
+def _typed(column: BarColumn) -> Column:
+    value = F.col(f"bar.{column.field}")
+    typed = value.try_cast(column.type)
+    # The cast alone would take 2^63 for the greatest bigint.
+    return F.when(value < 2.0**63, typed) if column.type == "bigint" else typed

@@ -1,53 +1,66 @@
-"""Day-over-day returns.
+"""Day-over-day returns, and the forms in which the risk jobs take them."""
 
-From here on a pair has one row per day, however often it was delivered. A window over one pair is therefore
-bounded by the calendar, and the work spreads over as many tasks as there are pairs.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tailgauge.functions.money import relative_move
-from tailgauge.market.rates import load_closes
-from tailgauge.rules import VALID_RETURN
-
-PAIR_SERIES = "PARTITION BY currency_pair ORDER BY date"
+from tailgauge.functions.windows import last_rows, pair_series
+from tailgauge.methodology import VOLATILITY_ROWS
 
 
 def return_candidates(closes: DataFrame) -> DataFrame:
-    """Each close beside the pair's previous one, however long ago, and the decimal return; no rule applied yet."""
-    paired = closes.selectExpr(
-        "date", "currency_pair", "close AS close_rate", f"lag(close) OVER ({PAIR_SERIES}) AS prev_close_rate"
+    """Each close beside the pair's previous one, however long ago, and the decimal return; no rule applied yet.
+
+    Any further columns of `closes` are kept.
+    """
+    return (
+        closes.withColumnRenamed("close", "close_rate")
+        .withColumn("prev_close_rate", F.lag("close_rate").over(pair_series()))
+        .withColumn("daily_return", relative_move(F.col("close_rate"), F.col("prev_close_rate")))
     )
-    return paired.selectExpr("*", f"{relative_move('close_rate', 'prev_close_rate')} AS daily_return")
+
+
+def is_valid_return() -> Column:
+    """Whether a candidate meets the rule `valid_return`. Judging by the two closes spares a decimal division."""
+    previous = F.col("prev_close_rate")
+    return previous.isNull() | (F.col("close_rate").isNotNull() & (previous != 0))
 
 
 def for_analysis(returns: DataFrame) -> DataFrame:
     """Decimal returns, such as the stored ones, in the form that the risk jobs take."""
-    return returns.selectExpr("date", "currency_pair", "close_rate", "prev_close_rate", "double(daily_return)")
+    return returns.withColumn("daily_return", F.col("daily_return").cast("double")).drop("processed_time")
 
 
 def compute_returns(closes: DataFrame) -> DataFrame:
     """The returns without the rows that can't be computed. Implausible moves are kept like any other."""
-    return for_analysis(return_candidates(closes).where(VALID_RETURN.condition))
-
-
-def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns of a data folder."""
-    return compute_returns(load_closes(spark, data_dir))
+    return for_analysis(return_candidates(closes).where(is_valid_return()))
 
 
 def known_returns(returns: DataFrame) -> DataFrame:
     """The non-null returns."""
-    return returns.where("daily_return IS NOT NULL").select("date", "currency_pair", "daily_return")
+    return returns.where(F.col("daily_return").isNotNull()).select("date", "currency_pair", "daily_return")
 
 
 def return_series(returns: DataFrame) -> DataFrame:
-    """One row per pair, with its non-null `returns` in order and their `days` since 1970."""
-    points = F.expr("sort_array(collect_list(struct(unix_date(date) AS day, daily_return))) AS points")
+    """One row per pair, with its non-null `returns` in order and their `days` since 1970.
+
+    A pair has one return per day, so the calendar bounds the arrays.
+    """
+    points = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return")))
     return (
         known_returns(returns)
         .groupBy("currency_pair")
-        .agg(points)
-        .selectExpr("currency_pair", "points.day AS days", "points.daily_return AS returns")
+        .agg(points.alias("points"))
+        .select("currency_pair", F.col("points.day").alias("days"), F.col("points.daily_return").alias("returns"))
     )
+
+
+def rolling_volatility(series: WindowSpec, rows: int = VOLATILITY_ROWS) -> Column:
+    """The sample standard deviation of `daily_return` over a series' last rows."""
+    return F.stddev_samp("daily_return").over(last_rows(series, rows))
+
+
+def root_mean_square(frame: WindowSpec) -> Column:
+    """The volatility of `daily_return` around 0 over a window frame."""
+    move = F.col("daily_return")
+    return F.sqrt(F.avg(move * move).over(frame))

@@ -6,8 +6,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.calendar import month_label, month_start
-from tailgauge.market.returns import known_returns, load_returns
+from tailgauge.market.returns import known_returns
 
 PROBABILITIES = tuple(map(Decimal, ("0.01", "0.05", "0.50", "0.95", "0.99")))
 
@@ -17,21 +18,21 @@ ACCURACY = 5_000
 
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of all pairs' returns, per month and over the whole history."""
-    return pooled_quantiles(load_returns(spark, data_dir))
+    return pooled_quantiles(open_datasets(spark, data_dir).returns)
 
 
 def pooled_quantiles(returns: DataFrame, probabilities: Sequence[Decimal] = PROBABILITIES) -> DataFrame:
     """Exact quantiles would bring a whole period into one task; here each task sends on only a small summary."""
-    listed = f"array({', '.join(map(str, probabilities))})"
+    wanted = F.lit(list(probabilities))
     return (
         known_returns(returns)
-        .selectExpr(f"{month_start('date')} AS month", "daily_return")
+        .withColumn("month", month_start("date"))
         .rollup("month")
-        .agg(F.expr("count(*) AS return_count"), F.expr(f"percentile_approx(daily_return, {listed}, {ACCURACY}) AS found"))
-        .selectExpr("*", "posexplode(found) AS (place, quantile_return)")
-        .selectExpr(
-            f"coalesce({month_label('month')}, 'all') AS period",
-            f"CAST({listed}[place] AS decimal(3,2)) AS probability",
+        .agg(F.count("*").alias("return_count"), F.percentile_approx("daily_return", wanted, ACCURACY).alias("found"))
+        .select("*", F.posexplode("found").alias("place", "quantile_return"))
+        .select(
+            F.coalesce(month_label(F.col("month")), F.lit("all")).alias("period"),
+            F.get(wanted, "place").cast("decimal(3,2)").alias("probability"),
             "return_count",
             "quantile_return",
         )

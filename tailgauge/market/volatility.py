@@ -2,27 +2,31 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tailgauge.market.returns import PAIR_SERIES, load_returns
-from tailgauge.methodology import VOLATILITY_ROWS
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.windows import pair_series, so_far
+from tailgauge.market.returns import rolling_volatility
 from tailgauge.storage.scratch import materialize
 
 EWMA_DECAY = 0.94
 
+# The least weight by which a squared return is ever divided.
+SMALLEST_FADING = 1e-100
+
 
 def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 30-day volatility of every quoted pair, held or not, beside the market's average for the day."""
-    returns = load_returns(spark, data_dir)
-    by_pair = materialize(returns.selectExpr("date", "currency_pair", f"{rolling_volatility()} AS volatility_30d"))
-    market = by_pair.groupBy("date").agg(F.expr("avg(volatility_30d) AS market_volatility_30d"))
-    return by_pair.join(market, "date")
+    return beside_market_average(open_datasets(spark, data_dir).returns)
 
 
-def rolling_volatility(series: str = PAIR_SERIES, rows: int = VOLATILITY_ROWS) -> str:
-    """SQL for the sample standard deviation of `daily_return` over a series' last rows."""
-    return f"stddev_samp(daily_return) OVER ({series} ROWS {rows - 1} PRECEDING)"
+def beside_market_average(returns: DataFrame) -> DataFrame:
+    """The average is an aggregate that is joined back, as a window by date would put all pairs into one task."""
+    volatility = rolling_volatility(pair_series()).alias("volatility_30d")
+    by_pair = materialize(returns.select("date", "currency_pair", volatility))
+    market = by_pair.groupBy("date").agg(F.avg("volatility_30d").alias("market_volatility_30d"))
+    return by_pair.join(market, "date")
 
 
 def with_ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
@@ -31,17 +35,19 @@ def with_ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataF
     The recursion unrolls to a running sum of squares scaled by decay^-n. That scale would overflow in a very long
     series, so it starts anew with each block of returns, and the finished blocks are folded in. Nothing is cut off.
     """
-    block_rows = int(math.log(1e-100) / math.log(decay))
-    so_far = f"OVER ({PAIR_SERIES} ROWS UNBOUNDED PRECEDING)"
-    so_far_in_block = "OVER (PARTITION BY currency_pair, block ORDER BY date ROWS UNBOUNDED PRECEDING)"
-    scaled_square = f"IF(seen = 1, 1, 1 - {decay}D) * daily_return * daily_return / fading"
-    finished = f"collect_list(IF(daily_return IS NOT NULL AND pmod(seen, {block_rows}) = 0, block_sum, NULL)) {so_far}"
-    carried = f"aggregate(slice(finished, 1, block), 0D, (v, added) -> (v + added) * power({decay}D, {block_rows}))"
+    block_rows = int(math.log(SMALLEST_FADING) / math.log(decay))
+    move, seen, block, block_sum = F.col("daily_return"), F.col("seen"), F.col("block"), F.col("block_sum")
+    in_pair, in_block = so_far(pair_series()), so_far(Window.partitionBy("currency_pair", block).orderBy("date"))
+
+    fading = F.pow(decay, seen - block * block_rows)
+    scaled_square = F.when(seen == 1, 1.0).otherwise(1 - decay) * move * move / fading
+    ends_block = move.isNotNull() & (seen % block_rows == 0)
+    earlier_blocks = F.slice(F.collect_list(F.when(ends_block, block_sum)).over(in_pair), 1, block)
+    carried = F.aggregate("earlier_blocks", F.lit(0.0), lambda total, added: (total + added) * decay**block_rows)
     return (
-        returns.selectExpr("*", f"count(daily_return) {so_far} AS seen")
-        .selectExpr("*", f"int(greatest(seen - 1, 0) DIV {block_rows}) AS block")
-        .selectExpr("*", f"power({decay}D, seen - block * {block_rows}) AS fading")
-        .selectExpr("*", f"sum({scaled_square}) {so_far_in_block} AS block_sum")
-        .selectExpr("*", f"{finished} AS finished")
-        .selectExpr(*returns.columns, f"sqrt(({carried} + block_sum) * fading) AS ewma_volatility")
+        returns.withColumn("seen", F.count(move).over(in_pair))
+        .withColumn("block", F.floor(F.greatest(seen - 1, F.lit(0)) / block_rows).cast("int"))
+        .withColumn("block_sum", F.sum(scaled_square).over(in_block))
+        .withColumn("earlier_blocks", earlier_blocks)
+        .select(*returns.columns, F.sqrt((carried + block_sum) * fading).alias("ewma_volatility"))
     )

@@ -17,6 +17,7 @@ REPORTING_START = date(2025, 1, 1)
 CONFIDENCE = Decimal("0.95")
 LOOKBACK = Lookback(rows=30, days=35)
 VOLATILITY_ROWS = 30
+TREND_ROWS = 30
 IMPLAUSIBLE_MOVE = Decimal("0.15")
 STRESS_MOVE = 0.01
 TRAINING_CUTOFF = date(2025, 9, 1)

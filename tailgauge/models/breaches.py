@@ -6,16 +6,19 @@ often. A logistic regression learns this from the figure's size against volatili
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.market.returns import PAIR_SERIES, load_returns
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import HALF_A_CENT
+from tailgauge.functions.windows import last_rows, pair_series, so_far
+from tailgauge.market.returns import root_mean_square
 from tailgauge.methodology import CONFIDENCE, TRAINING_CUTOFF
 from tailgauge.models.regression import fit_linear_score
-from tailgauge.risk.backtest import HALF_A_CENT, with_outcomes
-from tailgauge.risk.positions import load_desk_positions
+from tailgauge.risk.backtest import with_outcomes
 from tailgauge.storage.scratch import materialize
 
-FRAMES = {"week": "4 PRECEDING", "month": "19 PRECEDING", "past": "UNBOUNDED PRECEDING"}
+CUSHIONS = ["week_cushion", "month_cushion", "past_cushion"]
 
 # Beyond this many standard deviations, more of a cushion makes no difference.
 LARGEST_CUSHION = 4
@@ -23,7 +26,8 @@ LARGEST_CUSHION = 4
 
 def var_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which positions are likely to breach their Value-at-Risk, beside whether they did."""
-    return predict_breaches(load_desk_positions(spark, data_dir), load_returns(spark, data_dir))
+    data = open_datasets(spark, data_dir)
+    return predict_breaches(data.desk_positions, data.returns)
 
 
 def predict_breaches(desk_positions: DataFrame, returns: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -32,23 +36,27 @@ def predict_breaches(desk_positions: DataFrame, returns: DataFrame, cutoff: date
     Unless the training rows have both outcomes, every position gets the nominal five percent.
     """
     examples = materialize(_examples(desk_positions, returns))
-    training = examples.where(f"next_date < DATE '{cutoff}'")
-    probability = f"{1 - CONFIDENCE}D"
-    if training.selectExpr("bool_or(breach) AND NOT bool_and(breach)").first()[0]:
-        score = fit_linear_score(training, [f"{horizon}_cushion" for horizon in FRAMES], "breach", "binomial")
-        probability = f"1 / (1 + exp(-{score}))"
-    return examples.where(f"date >= DATE '{cutoff}'").selectExpr(
-        "date", "currency_pair", "desk", "breach", f"{probability} AS breach_probability"
+    training = examples.where(F.col("next_date") < cutoff)
+    probability = F.lit(float(1 - CONFIDENCE))
+    if training.agg(F.bool_or("breach") & ~F.bool_and("breach")).first()[0]:
+        score = fit_linear_score(training, [F.col(name) for name in CUSHIONS], F.col("breach"), "binomial")
+        probability = 1 / (1 + F.exp(-score))
+    return examples.where(F.col("date") >= cutoff).select(
+        "date", "currency_pair", "desk", "breach", probability.alias("breach_probability")
     )
 
 
 def _examples(desk_positions: DataFrame, returns: DataFrame) -> DataFrame:
     """Each backtest row with its cushions: the move that it can bear, in standard deviations known on its date."""
-    bearable_move = f"(var_95_usd + {HALF_A_CENT}) / abs(exposure_usd)"
-    volatilities, cushions = [], []
-    for horizon, frame in FRAMES.items():
-        volatilities.append(f"sqrt(avg(daily_return * daily_return) OVER ({PAIR_SERIES} ROWS {frame})) AS {horizon}")
-        cushion = f"least(try_divide({bearable_move}, {horizon}), {LARGEST_CUSHION})"
-        cushions.append(f"greatest({cushion}, -{LARGEST_CUSHION}) AS {horizon}_cushion")
-    outcomes = with_outcomes(desk_positions, returns.selectExpr("*", *volatilities))
-    return outcomes.selectExpr("date", "currency_pair", "desk", "next_date", "breach", *cushions)
+    series = pair_series()
+    frames = {"week": last_rows(series, 5), "month": last_rows(series, 20), "past": so_far(series)}
+    volatilities = returns.withColumns({horizon: root_mean_square(frame) for horizon, frame in frames.items()})
+    cushions = (_cushion(F.col(horizon)).alias(f"{horizon}_cushion") for horizon in frames)
+    outcomes = with_outcomes(desk_positions, volatilities)
+    return outcomes.select("date", "currency_pair", "desk", "next_date", "breach", *cushions)
+
+
+def _cushion(volatility: Column) -> Column:
+    """A pair that hasn't moved at all gets the largest cushion."""
+    bearable_move = (F.col("var_95_usd") + HALF_A_CENT) / F.abs("exposure_usd")
+    return F.greatest(F.least(F.try_divide(bearable_move, volatility), F.lit(LARGEST_CUSHION)), F.lit(-LARGEST_CUSHION))

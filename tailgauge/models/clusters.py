@@ -5,11 +5,12 @@ coarse histogram of the pairs, whose size is bounded by its grid and on which ma
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.quantiles import high_tail, low_tail
-from tailgauge.market.returns import known_returns, load_returns
+from tailgauge.market.returns import known_returns
 from tailgauge.storage.scratch import materialize
 
 RISK_CLASSES = 4
@@ -22,25 +23,25 @@ CELL_WIDTH = 0.25
 RANDOM_STARTS = 16
 MOST_STEPS = 100
 
-# Cut to ten places, so that the order in which partial sums meet can't move a centre.
-_MEAN_POINT = f"array({', '.join(f'round(avg({axis}), 10)' for axis in AXES)})"
+# Means are cut to this many places, so that the order in which partial sums meet can't move a centre.
+DECIMALS = 10
 
 
 def pair_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort pairs into four risk classes, numbered by rising volatility."""
-    return cluster_pairs(risk_profiles(load_returns(spark, data_dir)))
+    return cluster_pairs(risk_profiles(open_datasets(spark, data_dir).returns))
 
 
 def risk_profiles(returns: DataFrame) -> DataFrame:
     """Volatility and both tails over the whole history, for each pair with at least 30 returns."""
+    rising = F.sort_array(F.collect_list("daily_return"))
     return (
         known_returns(returns)
         .groupBy("currency_pair")
-        .agg(F.expr("stddev_samp(daily_return) AS volatility"), F.expr("sort_array(collect_list(daily_return)) AS rising"))
-        .where(f"size(rising) >= {FEWEST_RETURNS}")
-        .selectExpr(
-            "currency_pair", "volatility", f"{low_tail('rising')} AS percentile_5", f"{high_tail('rising')} AS percentile_95"
-        )
+        .agg(F.stddev_samp("daily_return").alias("volatility"), rising.alias("rising"))
+        .where(F.size("rising") >= FEWEST_RETURNS)
+        .withColumns({"percentile_5": low_tail("rising"), "percentile_95": high_tail("rising")})
+        .drop("rising")
     )
 
 
@@ -49,7 +50,7 @@ def cluster_pairs(profiles: DataFrame, classes: int = RISK_CLASSES) -> DataFrame
     points = _standardised(materialize(profiles))
     centres = _starting_centres(points, classes)
     if not len(centres):
-        return points.selectExpr(*profiles.columns, "1 AS cluster")
+        return points.select(*profiles.columns, F.lit(1).alias("cluster"))
     clusters = _summarise(points, centres)
     for _ in range(MOST_STEPS):
         moved = _next_centres(clusters, classes)
@@ -57,35 +58,40 @@ def cluster_pairs(profiles: DataFrame, classes: int = RISK_CLASSES) -> DataFrame
             break
         centres, clusters = moved, _summarise(points, moved)
     rising = sorted(clusters, key=lambda cluster: (cluster.volatility, cluster.nearest))
-    number = f"int(array_position(array({', '.join(str(cluster.nearest) for cluster in rising)}), nearest))"
-    return _assign(points, centres).selectExpr(*profiles.columns, f"{number} AS cluster")
+    number = F.array_position(F.lit([cluster.nearest for cluster in rising]), F.col("nearest")).cast("int")
+    return _assign(points, centres).select(*profiles.columns, number.alias("cluster"))
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
-    moments = profiles.selectExpr(*(f"struct(avg({m}), stddev_pop({m}), min({m}) < max({m}))" for m in MEASURES)).first()
-    axes = (
-        f"({measure} - {mean!r}D) / {spread!r}D AS {axis}" if varies else f"0D AS {axis}"
-        for measure, axis, (mean, spread, varies) in zip(MEASURES, AXES, moments, strict=True)
+    moments = profiles.agg(*(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in MEASURES)).first()
+    return profiles.withColumns(
+        {
+            axis: (F.col(measure) - mean) / spread if varies else F.lit(0.0)
+            for measure, axis, (mean, spread, varies) in zip(MEASURES, AXES, moments, strict=True)
+        }
     )
-    return profiles.selectExpr("*", *axes)
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    def measured(centre: Column, number: Column) -> Column:
+        distance = sum((F.col(axis) - centre[i]) ** 2 for i, axis in enumerate(AXES))
+        return F.struct(distance.alias("distance"), number.alias("nearest"))
+
     # The centres enter as one literal value, so that every step reuses the same generated code.
-    literal = f"array({', '.join('array(%rD, %rD, %rD)' % tuple(centre) for centre in centres.tolist())})"
-    distance = " + ".join(f"power({axis} - centre[{i}], 2)" for i, axis in enumerate(AXES))
-    closest = f"array_min(transform({literal}, (centre, i) -> struct({distance} AS distance, i AS nearest)))"
-    return points.selectExpr("*", f"{closest} AS closest").select(*points.columns, "closest.*")
+    closest = F.array_min(F.transform(F.lit(centres.tolist()), measured))
+    return points.withColumn("closest", closest).select(*points.columns, "closest.*")
+
+
+def _mean_point() -> Column:
+    return F.array(*(F.round(F.avg(axis), DECIMALS) for axis in AXES))
 
 
 def _summarise(points: DataFrame, centres: np.ndarray) -> list[Row]:
-    point = f"array({', '.join(AXES)})"
-    clusters = _assign(points, centres).groupBy("nearest").agg(
-        F.expr(f"{_MEAN_POINT} AS mean"),
-        F.expr("avg(volatility) AS volatility"),
-        F.expr(f"IF(min({point}) = max({point}), NULL, max(struct(distance, {point} AS point))) AS outlier"),
-    )
-    return sorted(clusters.collect())
+    """One row per centre that is some point's nearest."""
+    point = F.array(*AXES)
+    outlier = F.when(F.min(point) != F.max(point), F.max(F.struct("distance", point.alias("point"))))
+    summary = _mean_point().alias("mean"), F.avg("volatility").alias("volatility"), outlier.alias("outlier")
+    return sorted(_assign(points, centres).groupBy("nearest").agg(*summary).collect())
 
 
 def _next_centres(clusters: list[Row], classes: int) -> np.ndarray:
@@ -98,8 +104,8 @@ def _next_centres(clusters: list[Row], classes: int) -> np.ndarray:
 
 
 def _starting_centres(points: DataFrame, classes: int) -> np.ndarray:
-    grid = (F.expr(f"floor(asinh({axis}) / {CELL_WIDTH} + 0.5)") for axis in AXES)
-    cells = sorted(points.groupBy(*grid).agg(F.expr(f"{_MEAN_POINT} AS mean"), F.expr("count(*) AS pairs")).collect())
+    grid = (F.floor(F.asinh(axis) / CELL_WIDTH + 0.5) for axis in AXES)
+    cells = sorted(points.groupBy(*grid).agg(_mean_point().alias("mean"), F.count("*").alias("pairs")).collect())
     means, weights = np.array([cell.mean for cell in cells]), np.array([cell.pairs for cell in cells])
     if len(cells) <= classes:
         return means

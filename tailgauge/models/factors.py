@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.market.returns import load_returns, return_series
+from tailgauge.datasets import open_datasets
+from tailgauge.market.returns import return_series
 from tailgauge.models.series import SeriesBlock, series_blocks
 from tailgauge.storage.scratch import materialize
 
@@ -26,28 +27,28 @@ SCHEMA = "factor int, currency_pair string, loading double, explained_share doub
 
 def return_principal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the three main common factors of all pairs' returns, and each pair's loading on them."""
-    return principal_factors(load_returns(spark, data_dir))
+    return principal_factors(open_datasets(spark, data_dir).returns)
 
 
 def principal_factors(returns: DataFrame, factors: int = FACTORS) -> DataFrame:
     """One row per factor and pair with at least 30 returns. A factor's largest loading is positive."""
-    series = materialize(return_series(returns).where(f"size(returns) >= {FEWEST_RETURNS}"))
-    calendar = np.sort(series.selectExpr("explode(days) AS day").distinct().toArrow()["day"].to_numpy())
+    series = materialize(return_series(returns).where(F.size("returns") >= FEWEST_RETURNS))
+    calendar = np.sort(series.select(F.explode("days").alias("day")).distinct().toArrow()["day"].to_numpy())
     variances, directions = np.linalg.eigh(_gram_matrix(series, calendar))
     total = variances.sum()
     kept = [i for i in np.argsort(-variances)[:factors] if total > 0 and variances[i] >= SMALLEST_SHARE * total]
 
     project = partial(_loadings, calendar, directions[:, kept] / np.sqrt(variances[kept]), variances[kept] / total)
     loadings = series.mapInArrow(project, SCHEMA)
-    signs = loadings.groupBy("factor").agg(F.expr("IF(max(loading) >= -min(loading), 1, -1) AS sign"))
-    signed = loadings.join(F.broadcast(signs), "factor")
-    return signed.selectExpr("factor", "currency_pair", "sign * loading AS loading", "explained_share")
+    sign = F.when(F.max("loading") >= -F.min("loading"), 1).otherwise(-1)
+    one_per_factor = F.broadcast(loadings.groupBy("factor").agg(sign.alias("sign")))
+    return loadings.join(one_per_factor, "factor").withColumn("loading", F.col("sign") * F.col("loading")).drop("sign")
 
 
 def _gram_matrix(series: DataFrame, calendar: np.ndarray) -> np.ndarray:
     """The lower triangle, which is all that `eigh` reads."""
     parts = series.mapInArrow(partial(_gram_part, calendar), "place bigint, product double")
-    summed = parts.groupBy("place").agg(F.expr("sum(product) AS product")).toArrow()
+    summed = parts.groupBy("place").agg(F.sum("product").alias("product")).toArrow()
     gram = np.zeros((len(calendar), len(calendar)))
     gram.flat[summed["place"].to_numpy()] = summed["product"].to_numpy()
     return gram

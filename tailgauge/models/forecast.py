@@ -7,8 +7,11 @@ measured in units of the pair's own usual volatility, so that calm and wild pair
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.market.returns import PAIR_SERIES, known_returns, load_returns
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.windows import last_rows, pair_series, so_far
+from tailgauge.market.returns import known_returns, root_mean_square
 from tailgauge.methodology import TRAINING_CUTOFF
 from tailgauge.models.regression import fit_linear_score
 from tailgauge.storage.scratch import materialize_counted
@@ -23,43 +26,38 @@ LARGEST_SURPRISE = 10
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all pairs to forecast the coming week's volatility, beside what it was and the naive forecast."""
-    return forecast_volatility(load_returns(spark, data_dir))
+    return forecast_volatility(open_datasets(spark, data_dir).returns)
 
 
 def forecast_volatility(returns: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Train on the outcomes known before the cut-off, and forecast the days from then on."""
-    is_known = f"outcome_date < DATE '{cutoff}' AND usual > 0"
+    usual = (F.col("month_volatility") + F.col("past_volatility")) / 2
+    is_known = (F.col("outcome_date") < cutoff) & (usual > 0)
     examples, training_rows = materialize_counted(_examples(returns), is_known)
-    forecast = "naive_volatility"
+    forecast = F.col("naive_volatility")
     if training_rows:
-        features = [f"{predictor} / usual" for predictor in PREDICTORS]
-        label = f"least(actual_volatility / usual, {LARGEST_SURPRISE})"
+        features = [F.col(predictor) / usual for predictor in PREDICTORS]
+        label = F.least(F.col("actual_volatility") / usual, F.lit(LARGEST_SURPRISE))
         score = fit_linear_score(examples.where(is_known), features, label, "gaussian")
-        forecast = f"IF(usual > 0, usual * greatest({score}, 0), 0)"
-    return examples.where(f"date >= DATE '{cutoff}'").selectExpr(
-        "date", "currency_pair", "actual_volatility", "naive_volatility", f"{forecast} AS predicted_volatility"
+        forecast = F.when(usual > 0, usual * F.greatest(score, F.lit(0.0))).otherwise(0.0)
+    return examples.where(F.col("date") >= cutoff).select(
+        "date", "currency_pair", "actual_volatility", "naive_volatility", forecast.alias("predicted_volatility")
     )
 
 
 def _examples(returns: DataFrame) -> DataFrame:
-    def root_mean_square(frame: str) -> str:
-        return f"sqrt(avg(daily_return * daily_return) OVER ({PAIR_SERIES} ROWS {frame}))"
-
-    return (
-        known_returns(returns)
-        .selectExpr(
-            "date",
-            "currency_pair",
-            f"row_number() OVER ({PAIR_SERIES}) AS place",
-            f"lead(date, {HORIZON}) OVER ({PAIR_SERIES}) AS outcome_date",
-            f"{root_mean_square(f'BETWEEN 1 FOLLOWING AND {HORIZON} FOLLOWING')} AS actual_volatility",
-            "abs(daily_return) AS last_move",
-            f"{root_mean_square(f'{HORIZON - 1} PRECEDING')} AS naive_volatility",
-            f"{root_mean_square(f'{2 * HORIZON - 1} PRECEDING')} AS fortnight_volatility",
-            f"{root_mean_square(f'{HISTORY - 1} PRECEDING')} AS month_volatility",
-            f"avg(abs(daily_return)) OVER ({PAIR_SERIES} ROWS {HISTORY - 1} PRECEDING) AS month_mean_move",
-            f"{root_mean_square('UNBOUNDED PRECEDING')} AS past_volatility",
-        )
-        .where(f"place >= {HISTORY} AND outcome_date IS NOT NULL")
-        .selectExpr("* EXCEPT (place, past_volatility)", "(month_volatility + past_volatility) / 2 AS usual")
+    series, size_of_move = pair_series(), F.abs("daily_return")
+    rows = known_returns(returns).select(
+        "date",
+        "currency_pair",
+        F.row_number().over(series).alias("place"),
+        F.lead("date", HORIZON).over(series).alias("outcome_date"),
+        root_mean_square(series.rowsBetween(1, HORIZON)).alias("actual_volatility"),
+        size_of_move.alias("last_move"),
+        root_mean_square(last_rows(series, HORIZON)).alias("naive_volatility"),
+        root_mean_square(last_rows(series, 2 * HORIZON)).alias("fortnight_volatility"),
+        root_mean_square(last_rows(series, HISTORY)).alias("month_volatility"),
+        F.avg(size_of_move).over(last_rows(series, HISTORY)).alias("month_mean_move"),
+        root_mean_square(so_far(series)).alias("past_volatility"),
     )
+    return rows.where((F.col("place") >= HISTORY) & F.col("outcome_date").isNotNull()).drop("place")

@@ -1,7 +1,7 @@
 """GARCH(1,1) with variance targeting, fitted to each pair by maximum likelihood.
 
 The variance follows h(t+1) = (1 - alpha - beta) * V + alpha * r(t)² + beta * h(t), starting from the mean square
-V. The likelihood can have several peaks, so the search covers a coarse grid first and then closes in on its best point.
+V. The likelihood can have several peaks, so the search covers a coarse grid and then closes in on its best point.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,8 +9,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.market.returns import load_returns, return_series
+from tailgauge.datasets import open_datasets
+from tailgauge.market.returns import return_series
 from tailgauge.models.series import SeriesBlock, series_blocks
 
 FEWEST_RETURNS = 100
@@ -27,13 +29,13 @@ SCHEMA = (
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a GARCH(1,1) model to every pair and forecast its next day's volatility."""
-    return fit_garch(load_returns(spark, data_dir))
+    return fit_garch(open_datasets(spark, data_dir).returns)
 
 
 def fit_garch(returns: DataFrame) -> DataFrame:
     """One row per pair that has at least 100 returns, not all 0."""
-    series = return_series(returns).where(f"size(returns) >= {FEWEST_RETURNS} AND exists(returns, r -> r != 0)")
-    return series.mapInArrow(_fit_batches, SCHEMA)
+    can_be_fitted = (F.size("returns") >= FEWEST_RETURNS) & F.exists("returns", lambda value: value != 0)
+    return return_series(returns).where(can_be_fitted).mapInArrow(_fit_batches, SCHEMA)
 
 
 def _fit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.market.returns import load_returns, return_series
+from tailgauge.datasets import open_datasets
+from tailgauge.market.returns import return_series
 from tailgauge.models.series import SeriesBlock, series_blocks
 from tailgauge.storage.scratch import materialize
 
@@ -23,6 +25,9 @@ SMALLEST_GAIN_PER_RETURN = 1e-4
 PAIRS_PER_BLOCK = 1024
 DECIMALS = 6
 
+# Where each part of a task's counts ends: starts, transitions, days and squares by regime, and the log-likelihood.
+COUNT_ENDS = [2, 6, 8, 10, 11]
+
 SCHEMA = (
     "date date, currency_pair string, daily_return double, turbulence_probability double, filtered_probability double"
 )
@@ -49,17 +54,17 @@ class _Posterior(NamedTuple):
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn calm and turbulent regimes from returns, and give each pair and day the probability of turbulence."""
-    series = materialize(return_series(load_returns(spark, data_dir)))
+    series = materialize(return_series(open_datasets(spark, data_dir).returns))
     return label_regimes(series, fit_regimes(series))
 
 
 def fit_regimes(series: DataFrame) -> RegimeModel:
     """Fit the model to the rows of `return_series`, with one pass over them per step."""
     model, likelihood = FIRST_GUESS, -np.inf
+    sums = [F.zeroifnull(F.sum(F.get("counts", place))) for place in range(COUNT_ENDS[-1])]
     for _ in range(MOST_STEPS):
         parts = series.mapInArrow(partial(_expected_counts, model), "counts array<double>")
-        sums = np.array(parts.selectExpr(*(f"coalesce(sum(counts[{i}]), 0)" for i in range(11))).first())
-        starts, transitions, days, squares, (reached,) = np.split(sums, [2, 6, 8, 10])
+        starts, transitions, days, squares, (reached,) = np.split(np.array(parts.agg(*sums).first()), COUNT_ENDS[:-1])
         model = _most_likely(starts, transitions.reshape(2, 2), days, squares)
         if reached - likelihood <= SMALLEST_GAIN_PER_RETURN * days.sum():
             break
@@ -69,9 +74,12 @@ def fit_regimes(series: DataFrame) -> RegimeModel:
 
 
 def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
-    """One row per return. `turbulence_probability` weighs the days on both sides, `filtered_probability` only earlier ones."""
+    """One row per return, with its regime.
+
+    `turbulence_probability` weighs the days on both sides, and `filtered_probability` only the earlier ones.
+    """
     labelled = series.mapInArrow(partial(_probabilities, model), SCHEMA)
-    return labelled.selectExpr("*", "IF(turbulence_probability > 0.5, 'turbulent', 'calm') AS regime")
+    return labelled.withColumn("regime", F.when(F.col("turbulence_probability") > 0.5, "turbulent").otherwise("calm"))
 
 
 def _most_likely(starts: np.ndarray, transitions: np.ndarray, days: np.ndarray, squares: np.ndarray) -> RegimeModel:
@@ -79,7 +87,8 @@ def _most_likely(starts: np.ndarray, transitions: np.ndarray, days: np.ndarray,
 
     The counts are cut to single precision, so that the order in which they were summed doesn't show in the model.
     """
-    starts, transitions, days, squares = (np.float32(counts).astype(float) for counts in (starts, transitions, days, squares))
+    exact = starts, transitions, days, squares
+    starts, transitions, days, squares = (np.float32(counts).astype(float) for counts in exact)
     starts, transitions = starts + FIRST_GUESS.start, transitions + FIRST_GUESS.transitions
     variances = (squares + FIRST_GUESS.variances) / (days + 1)
     return RegimeModel(starts / starts.sum(), transitions / transitions.sum(axis=1, keepdims=True), variances)

@@ -1,23 +1,25 @@
-"""Fitting a generalised linear model with MLlib, and applying it as a plain SQL expression."""
+"""Fitting a generalised linear model with MLlib, and applying it as a plain column expression."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Just enough of a ridge penalty to keep constant or collinear features from making the problem singular.
 RIDGE = 1e-5
+TOLERANCE = 1e-5
 
 # Partial sums meet in any order, which blurs the last bits of a fit. Cutting them off makes it repeatable.
 DECIMALS = 6
 
 
-def fit_linear_score(examples: DataFrame, features: Sequence[str], label: str, family: str) -> str:
-    """SQL for the linear score of a model fitted to the examples. Features and label are SQL of about unit size."""
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-5).fit(training)
-    terms = (f"{weight:.{DECIMALS}f}D * ({feature})" for weight, feature in zip(model.coefficients, features, strict=True))
-    return f"({model.intercept:.{DECIMALS}f}D + {' + '.join(terms)})"
+def fit_linear_score(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
+    """The linear score of a model fitted to the examples. Features and label should be of about unit size."""
+    vector = array_to_vector(F.array(*features))
+    training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
+    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=TOLERANCE).fit(training)
+    weights = model.coefficients.toArray().round(DECIMALS).tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features, strict=True))
+    return sum(terms, start=F.lit(round(model.intercept, DECIMALS)))

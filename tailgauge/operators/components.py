@@ -1,7 +1,5 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +13,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     steady share of the nodes, so even a long chain takes only logarithmically many steps. The component is named
     after one of its nodes.
     """
-    labelled = nodes.selectExpr("*", "node AS component")
-    for step in count():
-        links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, remaining = materialize_counted(links)
-        if not remaining:
-            return labelled
-        merges = materialize(
-            links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (merged, neighbour)")
-            .groupBy("merged")
-            .agg(F.expr(f"min(struct(xxhash64({step}, neighbour), neighbour)).neighbour AS survivor"))
-        )
-        edges = _follow(_follow(links, "a", merges), "b", merges)
+    labelled = nodes.withColumn("component", F.col("node"))
+    links, remaining = materialize_counted(_distinct_links(edges))
+    step = 0
+    while remaining:
+        merges = materialize(_merges(links, seed=step))
         labelled = _follow(labelled, "component", merges)
+        links, remaining = materialize_counted(_distinct_links(_follow(_follow(links, "a", merges), "b", merges)))
+        step += 1
+    return labelled
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    between_two = edges.where(F.col("a") != F.col("b"))
+    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _merges(links: DataFrame, seed: int) -> DataFrame:
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("a", "b"))
+    return (
+        links.select(F.explode(F.array("a", "b")).alias("merged"), F.least(*ends).alias("lower_end"))
+        .groupBy("merged")
+        .agg(F.min("lower_end")["node"].alias("survivor"))
+    )
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges, F.expr(f"{column} = merged"), "left")
-    return joined.withColumn(column, F.expr(f"coalesce(survivor, {column})")).drop("merged", "survivor")
+    joined = rows.join(merges, F.col(column) == F.col("merged"), "left")
+    return joined.withColumn(column, F.coalesce("survivor", column)).drop("merged", "survivor")

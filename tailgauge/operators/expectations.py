@@ -1,6 +1,8 @@
 """Data-quality rules that warn about a row, drop it, or fail the whole refresh."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,16 +12,15 @@ Action = Literal["warn", "drop", "fail"]
 
 
 class Rule(NamedTuple):
-    """A SQL condition that rows should meet. A condition that comes out as null is not met."""
+    """A SQL condition that rows should meet."""
 
     name: str
     condition: str
     action: Action
 
-    @property
-    def broken(self) -> str:
-        """The SQL condition of the rows that break the rule."""
-        return f"(({self.condition}) IS NOT TRUE)"
+    def is_broken(self) -> Column:
+        """Whether a row breaks the rule, as it also does if the condition comes out as null."""
+        return ~F.expr(self.condition).eqNullSafe(True)
 
 
 class RuleCount(NamedTuple):
@@ -38,12 +39,12 @@ def expect(rows: DataFrame, rules: Sequence[Rule], observation: Observation | st
     for a batch, or under the given name in the progress reports of a stream. Whoever publishes the rows must
     look at them first, for that is what enforces a fail rule.
     """
-    return rows.observe(observation, *_measures(rules)).where(f"NOT {_any_broken(rules, 'drop')}")
+    return rows.observe(observation, *_measures(rules)).where(~breaks_any(rules, "drop"))
 
 
-def breaking(rows: DataFrame, rules: Sequence[Rule], action: Action) -> DataFrame:
-    """The rows that break a rule with this action."""
-    return rows.where(_any_broken(rules, action))
+def breaks_any(rules: Sequence[Rule], action: Action) -> Column:
+    """Whether a row breaks one of the rules that have this action."""
+    return reduce(operator.or_, (rule.is_broken() for rule in rules if rule.action == action), F.lit(False))
 
 
 def count_breaches(rows: DataFrame, rules: Sequence[Rule]) -> list[RuleCount]:
@@ -57,8 +58,4 @@ def rule_counts(rules: Sequence[Rule], measured: Mapping[str, int]) -> list[Rule
 
 
 def _measures(rules: Sequence[Rule]) -> list[Column]:
-    return [F.expr("count(*) AS checked_rows"), *(F.expr(f"count_if({rule.broken}) AS {rule.name}") for rule in rules)]
-
-
-def _any_broken(rules: Sequence[Rule], action: Action) -> str:
-    return f"({' OR '.join(rule.broken for rule in rules if rule.action == action) or 'false'})"
+    return [F.count("*").alias("checked_rows"), *(F.count_if(rule.is_broken()).alias(rule.name) for rule in rules)]

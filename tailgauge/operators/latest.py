@@ -1,24 +1,43 @@
 """Picking the newest: the winning version of each key, and the rows of the last date."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_whole_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which no key column is null."""
+    return rows.where(reduce(operator.and_, map(F.isnotnull, keys)))
+
+
 def latest_versions(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One whole row per key: that with the greatest `precedence` columns, compared in order, with null lowest.
 
-    The remaining columns settle any further tie, so the winner never depends on row order. This is an aggregate
-    rather than a window: each task sends on one row per key, however many versions of it there are.
+    The remaining columns settle any further tie, so the winner never depends on row order.
+
+    A hot key is harmless. Spark applies a filter on the first rank before the shuffle as well as after it (the
+    plan's partial WindowGroupLimit), so each task sends on one row per key, however many versions it has read.
     """
-    ranking = [*precedence, *(name for name in rows.columns if name not in keys and name not in precedence)]
+    ranking = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in keys]
     if not ranking:
         return rows.distinct()
-    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(ranking)})) AS _winner"))
-    return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
+    newest_first = Window.partitionBy(_sort_prefix(keys), *keys).orderBy(*map(F.desc, ranking))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def on_latest_date(rows: DataFrame) -> DataFrame:
-    """The rows that have the greatest `date`."""
-    return rows.where(F.col("date") == rows.selectExpr("max(date)").scalar())
+    """The rows that have the greatest `date`. They are read twice, so they should be stored."""
+    return rows.where(F.col("date") == rows.agg(F.max("date")).scalar())
+
+
+def _sort_prefix(keys: Sequence[str]) -> Column:
+    """One number that tells nearly all keys apart and keeps the days of a series together.
+
+    Spark's sort compares the first eight bytes of the first column, and fetches the whole rows only on a tie.
+    With a pair or a date in front most comparisons would tie.
+    """
+    series = F.xxhash64(F.struct(*(key for key in keys if key != "date")))
+    return series.bitwiseXOR(F.unix_date("date")) if "date" in keys else series

@@ -6,52 +6,64 @@ slices by range partitioning. Each slice is windowed on its own, and what it nee
 comes from a summary with one row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tailgauge.functions.windows import so_far, whole
 from tailgauge.storage.scratch import materialize, materialize_counted
 
-LARGEST_WHOLE_GROUP = 100_000
+LARGEST_WHOLE_GROUP = 500_000
 
 
 class Scan(NamedTuple):
     """A window function that can be put together from slices.
 
-    `function` runs over the rows of a slice, and `carry` over the `summary` of each slice; `combine` unites the two.
+    `within` runs over the rows of a slice, and `across` over the `summary` of each slice; `combine` unites the two.
     """
 
-    value: str
-    function: str
-    summary: str
-    carry: str
-    combine: str
+    value: Column
+    within: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    across: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
 
 
-def running_sum(value: str) -> Scan:
+def running_sum(value: Column) -> Scan:
     """The sum of a non-null value up to and including the row."""
     return Scan(
         value,
-        function="sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
-        summary="sum",
-        carry="sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        combine="{own} + coalesce({carried}, 0)",
+        within=lambda column, window: F.sum(column).over(so_far(window)),
+        summary=F.sum,
+        across=lambda column, window: F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=lambda own, earlier: own + F.zeroifnull(earlier),
     )
 
 
-def previous(value: str) -> Scan:
+def running_count() -> Scan:
+    """The row's place in its group, from 1."""
+    return running_sum(F.lit(1))
+
+
+def previous(value: Column) -> Scan:
     """The nearest non-null value before the row. The values must rise with the order."""
-    function = "lag({value}) IGNORE NULLS OVER ({window})"
-    return Scan(value, function, summary="max", carry=function, combine="coalesce({own}, {carried})")
 
+    def last_before(column: Column, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return Scan(value, within=last_before, summary=F.max, across=last_before, combine=F.coalesce)
+
+
+def following(value: Column) -> Scan:
+    """The next row's value. The values must rise with the order, and none may be null."""
 
-def following(value: str) -> Scan:
-    """The nearest non-null value after the row. The values must rise with the order."""
-    function = "lead({value}) IGNORE NULLS OVER ({window})"
-    return Scan(value, function, summary="min", carry=function, combine="coalesce({own}, {carried})")
+    def of_next(column: Column, window: WindowSpec) -> Column:
+        return F.lead(column).over(window)
+
+    return Scan(value, within=of_next, summary=F.min, across=of_next, combine=F.coalesce)
 
 
 @dataclass(frozen=True)
@@ -60,22 +72,21 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: Sequence[str]
-    _order: Sequence[str]
+    _order: Sequence[Column | str]
     _is_sliced: bool
 
-    def with_columns(self, **scans: Scan) -> "OrderedGroups":
+    def with_columns(self, **scans: Scan) -> Self:
         """Add a column for each scan."""
-        window = f"PARTITION BY {', '.join([*self._keys, '_slice'])} ORDER BY {', '.join(self._order)}"
-        columns = {name: scan.function.format(value=scan.value, window=window) for name, scan in scans.items()}
+        in_slice = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+        added = {name: scan.within(scan.value, in_slice) for name, scan in scans.items()}
         rows = self._rows
         if self._is_sliced:
             # Only a slice's first and last group can reach beyond it: at most two rows per shuffle partition.
-            rows = rows.join(F.broadcast(self._carried(scans)), [*self._keys, "_slice"], "left")
-            columns = {name: scans[name].combine.format(own=own, carried=f"_{name}") for name, own in columns.items()}
-        added = (f"{column} AS {name}" for name, column in columns.items())
-        return replace(self, _rows=rows.selectExpr(*self._rows.columns, *added))
+            rows = rows.join(F.broadcast(self._from_other_slices(scans)), [*self._keys, "_slice"], "left")
+            added = {name: scans[name].combine(own, F.col(name)) for name, own in added.items()}
+        return replace(self, _rows=rows.withColumns(added).select(*self._rows.columns, *scans))
 
-    def where(self, condition: str) -> "OrderedGroups":
+    def where(self, condition: Column) -> Self:
         """Keep some rows; later scans see only those."""
         return replace(self, _rows=self._rows.where(condition))
 
@@ -83,36 +94,28 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self._rows.drop("_slice")
 
-    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        group = f"PARTITION BY {', '.join(self._keys)}" if self._keys else ""
-        summaries = (F.expr(f"{scan.summary}({scan.value}) AS _{name}") for name, scan in scans.items())
-        carried = (
-            f"{scan.carry.format(value=f'_{name}', window=f'{group} ORDER BY _slice')} AS _{name}"
-            for name, scan in scans.items()
-        )
+    def _from_other_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        slices = Window.partitionBy(*self._keys).orderBy("_slice")
         return (
             self._rows.groupBy(*self._keys, "_slice")
-            .agg(*summaries)
-            .selectExpr(*self._keys, "_slice", *carried, f"count(*) OVER ({group}) AS _slices")
-            .where("_slices > 1")
+            .agg(*(scan.summary(scan.value).alias(name) for name, scan in scans.items()))
+            .withColumns({name: scan.across(F.col(name), slices) for name, scan in scans.items()})
+            .withColumn("_slice_count", F.count("*").over(whole(slices)))
+            .where(F.col("_slice_count") > 1)
         )
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], largest_whole_group: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest_whole_group: int | None = None
 ) -> OrderedGroups:
-    """Prepare rows for scans. `order` holds column names, each optionally followed by DESC, and must leave no ties.
+    """Prepare rows for scans. The order must leave no ties within a group.
 
     The groups are measured first: slicing costs a further shuffle, which is saved when all of them are small.
     """
     limit = largest_whole_group or LARGEST_WHOLE_GROUP
     stored, row_count = materialize_counted(rows)
-    if row_count <= limit or stored.groupBy(*keys).count().selectExpr("max(count)").first()[0] <= limit:
-        return OrderedGroups(stored.selectExpr("*", "0 AS _slice"), keys, order, False)
+    if row_count <= limit or stored.groupBy(*keys).count().agg(F.max("count")).first()[0] <= limit:
+        return OrderedGroups(stored.withColumn("_slice", F.lit(0)), keys, order, False)
     # Written out, so that every later pass, and every retried task, sees the same slices.
-    ranges = stored.repartitionByRange(*keys, *map(_sort_column, order))
-    return OrderedGroups(materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice")), keys, order, True)
-
-
-def _sort_column(term: str) -> Column:
-    return F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else F.asc(term)
+    ranges = stored.repartitionByRange(*keys, *order)
+    return OrderedGroups(materialize(ranges.withColumn("_slice", F.spark_partition_id())), keys, order, True)

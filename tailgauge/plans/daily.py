@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.market.returns import for_analysis
 from tailgauge.plans.refresh import refresh_returns
-from tailgauge.risk.fact import build_fact
+from tailgauge.risk.fact import build_fact, with_positions
 from tailgauge.sources.feeds import Source, landed_files, loaded_history
 from tailgauge.storage.scratch import scratch_path
 from tailgauge.storage.warehouse import Editions, Tables, open_tables
@@ -52,5 +52,6 @@ def _update(tables: Tables, sources: Sequence[Source], on_change: Listener) -> T
         refresh_returns(tables, tables.rates.read(), basis)
     basis = {"returns": tables.returns.version(), "positions": tables.positions.version()}
     if tables.fact.basis() != basis:
-        tables.fact.replace(build_fact(tables.positions.read(), for_analysis(tables.returns.read())), basis)
+        history = with_positions(for_analysis(tables.returns.read()), tables.positions.read())
+        tables.fact.replace(build_fact(history), basis)
     return tables

@@ -1,10 +1,16 @@
 """The difference between two states of the fact, and merging just that into the stored table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import HALF_A_CENT
 from tailgauge.market.rates import latest_closes
 from tailgauge.market.returns import compute_returns
-from tailgauge.risk.fact import build_fact, load_fact
+from tailgauge.risk.fact import build_fact, with_positions
 from tailgauge.risk.positions import latest_positions
 from tailgauge.schemas import PAIR_DAY
 from tailgauge.sources import records
@@ -17,8 +23,8 @@ TOLERANCES = {
     "percentile_5": 1e-12,
     "percentile_95": 1e-12,
     "volatility_30d": 1e-12,
-    "var_95_base_currency": 0.005,
-    "var_95_usd": 0.005,
+    "var_95_base_currency": HALF_A_CENT,
+    "var_95_usd": HALF_A_CENT,
 }
 
 
@@ -29,12 +35,16 @@ def var_fact_changes(spark: SparkSession, data_dir: str, warehouse: str | None =
     """
     tables = open_tables(spark, warehouse)
     if tables.fact.version() == 0:
-        tables.fact.replace(load_fact(spark, data_dir))
+        tables.fact.replace(open_datasets(spark, data_dir).fact)
     changes = tables.table("fact_changes")
     changes.replace(compare_facts(tables.fact.read(), _fact_with_landed_files(spark, data_dir)))
     merge_changes(tables.fact, changes.read())
-    return changes.read().selectExpr(
-        "date", "currency_pair", "change_type", "old.var_95_usd AS old_var_95_usd", "new.var_95_usd AS new_var_95_usd"
+    return changes.read().select(
+        "date",
+        "currency_pair",
+        "change_type",
+        F.col("old.var_95_usd").alias("old_var_95_usd"),
+        F.col("new.var_95_usd").alias("new_var_95_usd"),
     )
 
 
@@ -42,35 +52,41 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per changed key, with its `change_type` and both sides' values as the structs `old` and `new`."""
     values = [name for name in old.columns if name not in PAIR_DAY]
 
-    def differs(name: str) -> str:
-        unequal = f"old.{name} IS DISTINCT FROM new.{name}"
-        if name not in TOLERANCES:
-            return unequal
-        return f"({unequal} AND (abs(new.{name} - old.{name}) <= {TOLERANCES[name]}) IS NOT TRUE)"
-
     def packed(fact: DataFrame, side: str) -> DataFrame:
-        return fact.selectExpr(*PAIR_DAY, f"struct({', '.join(values)}) AS {side}")
+        return fact.select(*PAIR_DAY, F.struct(*values).alias(side))
 
-    change_type = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+    change_type = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .when(reduce(operator.or_, map(_differs, values)), "update")
+    )
     return (
         packed(old, "old")
         .join(packed(new, "new"), PAIR_DAY, "full")
-        .where(" OR ".join(["old IS NULL", "new IS NULL", *map(differs, values)]))
-        .selectExpr("*", f"{change_type} AS change_type")
+        .withColumn("change_type", change_type)
+        .where(F.col("change_type").isNotNull())
     )
 
 
 def merge_changes(fact: SnapshotTable, changes: DataFrame) -> None:
     """Apply the rows of `compare_facts` to the months they touch. Applying them again changes nothing."""
-    arriving = changes.where("change_type != 'delete'").select("date", "currency_pair", "new.*")
+    arriving = changes.where(F.col("change_type") != "delete").select("date", "currency_pair", "new.*")
     fact.rewrite(
         fact.months_touched_by(changes), lambda stored: arriving.unionByName(stored.join(changes, PAIR_DAY, "anti"))
     )
 
 
+def _differs(name: str) -> Column:
+    old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+    unequal = ~old.eqNullSafe(new)
+    if name not in TOLERANCES:
+        return unequal
+    return unequal & ~(F.abs(new - old) <= TOLERANCES[name]).eqNullSafe(True)
+
+
 def _fact_with_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landed_documents = records.rate_documents(read_table(spark, data_dir, "rate_files"))
     landed_lines = records.position_lines(records.split_lines(read_table(spark, data_dir, "position_files")))
     documents = read_table(spark, data_dir, "rate_documents").unionByName(landed_documents)
     lines = read_table(spark, data_dir, "position_lines").unionByName(landed_lines.drop("file_path"))
-    return build_fact(latest_positions(lines), compute_returns(latest_closes(documents)))
+    return build_fact(compute_returns(with_positions(latest_closes(documents), latest_positions(lines))))

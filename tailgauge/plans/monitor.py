@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailgauge.datasets import open_datasets
 from tailgauge.operators.latest import on_latest_date
 from tailgauge.risk import reports
-from tailgauge.risk.fact import load_fact
 from tailgauge.session import in_parallel
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import Editions, Tables, open_tables
@@ -22,7 +22,7 @@ DATASETS = {
 def risk_monitor_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the fact, publish all report datasets from that one state, and return the three headline figures."""
     tables = open_tables(spark, warehouse)
-    tables.fact.replace(load_fact(spark, data_dir))
+    tables.fact.replace(open_datasets(spark, data_dir).fact)
     publish_monitor(tables)
     return headline(read_monitor(tables))
 

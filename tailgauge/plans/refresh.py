@@ -4,14 +4,13 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.market.rates import load_closes
+from tailgauge.datasets import open_datasets
 from tailgauge.market.returns import for_analysis, return_candidates
-from tailgauge.operators.expectations import RuleCount, breaking, count_breaches, expect, rule_counts
-from tailgauge.risk.fact import load_desk_fact, load_fact
+from tailgauge.operators.expectations import RuleCount, breaks_any, count_breaches, expect, rule_counts
 from tailgauge.rules import RAW_POSITION_RULES, RAW_RATE_RULES, RETURN_RULES
 from tailgauge.session import in_parallel
-from tailgauge.sources.tables import read_table
 from tailgauge.storage.warehouse import Tables, open_tables
 
 EXAMPLES_IN_ERROR = 10
@@ -33,31 +32,32 @@ class ReturnsRefresh(NamedTuple):
 def daily_returns(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the stored day-over-day returns: drop rows that can't be computed, and fail on implausible moves."""
     tables = open_tables(spark, warehouse)
-    refresh_returns(tables, load_closes(spark, data_dir))
+    refresh_returns(tables, open_datasets(spark, data_dir).closes)
     return for_analysis(tables.returns.read())
 
 
 def var_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the stored fact: one-day 95 percent historical Value-at-Risk per pair and day, with volatility."""
     fact = open_tables(spark, warehouse).fact
-    fact.replace(load_fact(spark, data_dir))
+    fact.replace(open_datasets(spark, data_dir).fact)
     return fact.read()
 
 
 def desk_var_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the stored fact for every desk's own positions, with signed exposure."""
     desk_fact = open_tables(spark, warehouse).table("desk_fact")
-    desk_fact.replace(load_desk_fact(spark, data_dir))
+    desk_fact.replace(open_datasets(spark, data_dir).desk_fact)
     return desk_fact.read()
 
 
 def expectation_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Count the rows that break each of the six quality rules, and log the counts. This only counts; it never fails."""
+    """Count the rows that break each of the six quality rules, and log the counts. No rule fails this report."""
+    data = open_datasets(spark, data_dir)
     counts = in_parallel(
         spark,
-        lambda: count_breaches(read_table(spark, data_dir, "position_lines"), RAW_POSITION_RULES),
-        lambda: count_breaches(read_table(spark, data_dir, "rate_documents"), RAW_RATE_RULES),
-        lambda: count_breaches(return_candidates(load_closes(spark, data_dir)), RETURN_RULES),
+        lambda: count_breaches(data.position_lines, RAW_POSITION_RULES),
+        lambda: count_breaches(data.rate_documents, RAW_RATE_RULES),
+        lambda: count_breaches(return_candidates(data.closes), RETURN_RULES),
     )
     log, entry = open_tables(spark, warehouse).quality_log, f"report-{uuid4().hex}"
     log.record(entry, (count for table in counts for count in table))
@@ -70,10 +70,8 @@ def try_refresh_returns(tables: Tables, closes: DataFrame, basis: Any = None) ->
     Otherwise the last good table stays in force, and the offending rows are stored as `rejected_returns`.
     """
     candidates, observation = return_candidates(closes), Observation()
-    rows = expect(candidates, RETURN_RULES, observation).selectExpr(
-        "* EXCEPT (daily_return)",
-        "try_cast(daily_return AS decimal(18,16)) AS daily_return",
-        "current_timestamp() AS processed_time",
+    rows = expect(candidates, RETURN_RULES, observation).withColumns(
+        {"daily_return": F.col("daily_return").try_cast("decimal(18,16)"), "processed_time": F.current_timestamp()}
     )
 
     def failed_rows(action: str) -> int:
@@ -82,7 +80,7 @@ def try_refresh_returns(tables: Tables, closes: DataFrame, basis: Any = None) ->
     is_published = tables.returns.replace(rows, basis, approve=lambda: failed_rows("fail") == 0)
     tables.quality_log.record(f"returns-{uuid4().hex}", rule_counts(RETURN_RULES, observation.get))
     if not is_published:
-        tables.rejected_returns.replace(breaking(candidates, RETURN_RULES, "fail"))
+        tables.rejected_returns.replace(candidates.where(breaks_any(RETURN_RULES, "fail")))
     dropped = failed_rows("drop")
     return ReturnsRefresh(is_published, observation.get["checked_rows"] - dropped, dropped, failed_rows("fail"))
 
@@ -93,6 +91,5 @@ def refresh_returns(tables: Tables, closes: DataFrame, basis: Any = None) -> Non
     if not outcome.is_published:
         first = tables.rejected_returns.read().orderBy("date", "currency_pair").take(EXAMPLES_IN_ERROR)
         examples = ", ".join(f"{row.currency_pair} on {row.date} ({row.daily_return:+.1%})" for row in first)
-        raise ImplausibleReturnsError(
-            f"{outcome.violating_rows} implausible returns: {examples}. All are listed in {tables.rejected_returns.path}"
-        )
+        listing = f"All are listed in {tables.rejected_returns.path}"
+        raise ImplausibleReturnsError(f"{outcome.violating_rows} implausible returns: {examples}. {listing}")

@@ -1,14 +1,15 @@
 """Setting Value-at-Risk against what positions really made or lost on the next trading day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.market.returns import PAIR_SERIES, load_returns
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import HALF_A_CENT
+from tailgauge.functions.windows import desk_series, holding_series, pair_series, so_far
 from tailgauge.methodology import CONFIDENCE
-from tailgauge.risk.fact import value_positions
-from tailgauge.risk.positions import HOLDING_SERIES, load_desk_positions
-
-HALF_A_CENT = 0.005
+from tailgauge.risk.fact import exposed, value_positions
 
 # The 95th percentile of the chi-squared distribution with one degree of freedom.
 CRITICAL_RATIO = 3.841
@@ -16,7 +17,8 @@ CRITICAL_RATIO = 3.841
 
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each day's Value-at-Risk against the position's profit or loss on the next trading day."""
-    outcomes = with_outcomes(load_desk_positions(spark, data_dir), load_returns(spark, data_dir))
+    data = open_datasets(spark, data_dir)
+    outcomes = with_outcomes(data.desk_positions, data.returns)
     return outcomes.select("date", "currency_pair", "desk", "next_date", "var_95_usd", "pnl_usd", "breach")
 
 
@@ -30,50 +32,69 @@ def desk_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawdowns(var_backtest(spark, data_dir))
 
 
+def with_next_return(returns: DataFrame) -> DataFrame:
+    """Add the `next_date` and `next_return` of the pair's following row, however long the gap."""
+    series = pair_series()
+    return returns.withColumns(
+        {"next_date": F.lead("date").over(series), "next_return": F.lead("daily_return").over(series)}
+    )
+
+
+def is_breach(pnl: Column, value_at_risk: Column) -> Column:
+    """Whether a loss exceeds Value-at-Risk by an amount that shows in cents."""
+    return -pnl - value_at_risk > HALF_A_CENT
+
+
 def with_outcomes(desk_positions: DataFrame, returns: DataFrame) -> DataFrame:
     """The valued positions that are exposed and have a next return, with `next_date`, `pnl_usd` and `breach`."""
-    ahead = returns.selectExpr(
-        "*", f"lead(date) OVER ({PAIR_SERIES}) AS next_date", f"lead(daily_return) OVER ({PAIR_SERIES}) AS next_return"
-    )
+    at_risk, pnl = F.col("var_95_usd"), F.col("exposure_usd") * F.col("next_return")
     return (
-        value_positions(desk_positions, ahead)
-        .where("exposure_usd != 0 AND var_95_usd IS NOT NULL AND next_return IS NOT NULL")
-        .selectExpr("*", "exposure_usd * next_return AS pnl_usd")
-        .selectExpr("*", f"-pnl_usd - var_95_usd > {HALF_A_CENT} AS breach")
+        exposed(value_positions(desk_positions, with_next_return(returns)))
+        .where(at_risk.isNotNull() & F.col("next_return").isNotNull())
+        .withColumns({"pnl_usd": pnl, "breach": is_breach(pnl, at_risk)})
     )
 
 
 def judge_coverage(backtest: DataFrame) -> DataFrame:
     """Kupiec's proportion-of-failures test for each holding, and its longest run of breaches."""
-    expected = 1 - CONFIDENCE
+    observations, breaches = F.col("observations"), F.col("breaches")
 
-    def term(count: str, share) -> str:
+    def term(count: Column, expected_share: Decimal) -> Column:
         # The expected count is a decimal product, so the term is exactly 0 when the count meets it.
-        return f"IF({count} = 0, 0, {count} * ln({count} / double({share} * observations)))"
-
-    ratio = f"2 * ({term('breaches', expected)} + {term('(observations - breaches)', CONFIDENCE)})"
-    verdict = f"""
-        CASE WHEN likelihood_ratio <= {CRITICAL_RATIO} THEN 'ok'
-             WHEN breach_rate > {expected} THEN 'too_many'
-             ELSE 'too_few' END"""
+        expected = (observations * expected_share).cast("double")
+        return F.when(count > 0, count * F.ln(count / expected)).otherwise(0.0)
+
+    rate = breaches / observations
+    ratio = 2 * (term(breaches, 1 - CONFIDENCE) + term(observations - breaches, CONFIDENCE))
+    verdict = F.when(ratio <= CRITICAL_RATIO, "ok").when(rate > 1 - CONFIDENCE, "too_many").otherwise("too_few")
+    # A spell is a day without a breach and the run of breaches that follows it.
+    spell = F.count_if(~F.col("breach")).over(so_far(holding_series()))
     return (
-        backtest.selectExpr("*", f"count_if(NOT breach) OVER ({HOLDING_SERIES} ROWS UNBOUNDED PRECEDING) AS spell")
+        backtest.withColumn("spell", spell)
         .groupBy("desk", "currency_pair", "spell")
-        .agg(F.expr("count(*) AS days"), F.expr("count_if(breach) AS run"))
+        .agg(F.count("*").alias("days"), F.count_if("breach").alias("run"))
         .groupBy("desk", "currency_pair")
-        .agg(F.expr("sum(days) AS observations"), F.expr("sum(run) AS breaches"), F.expr("max(run) AS longest"))
-        .selectExpr("*", "breaches / observations AS breach_rate", f"{ratio} AS likelihood_ratio")
-        .selectExpr("* EXCEPT (longest)", f"{verdict} AS verdict", "int(longest) AS longest_breach_run")
+        .agg(F.sum("days").alias("observations"), F.sum("run").alias("breaches"), F.max("run").alias("longest"))
+        .select(
+            "desk",
+            "currency_pair",
+            "observations",
+            "breaches",
+            rate.alias("breach_rate"),
+            ratio.alias("likelihood_ratio"),
+            verdict.alias("verdict"),
+            F.col("longest").cast("int").alias("longest_breach_run"),
+        )
     )
 
 
 def drawdowns(backtest: DataFrame) -> DataFrame:
     """One row per desk and day with a result. The peak starts at 0, so a first loss is a drawdown too."""
-    so_far = "OVER (PARTITION BY desk ORDER BY date ROWS UNBOUNDED PRECEDING)"
+    until_then = so_far(desk_series())
     return (
-        backtest.groupBy("desk", F.expr("next_date AS date"))
-        .agg(F.expr("sum(pnl_usd) AS pnl_usd"))
-        .selectExpr("*", f"sum(pnl_usd) {so_far} AS cumulative_pnl_usd")
-        .selectExpr("*", f"greatest(0, max(cumulative_pnl_usd) {so_far}) AS peak_pnl_usd")
-        .selectExpr("*", "peak_pnl_usd - cumulative_pnl_usd AS drawdown_usd")
+        backtest.groupBy("desk", F.col("next_date").alias("date"))
+        .agg(F.sum("pnl_usd").alias("pnl_usd"))
+        .withColumn("cumulative_pnl_usd", F.sum("pnl_usd").over(until_then))
+        .withColumn("peak_pnl_usd", F.greatest(F.max("cumulative_pnl_usd").over(until_then), F.lit(0.0)))
+        .withColumn("drawdown_usd", F.col("peak_pnl_usd") - F.col("cumulative_pnl_usd"))
     )

@@ -1,38 +1,30 @@
-"""Desks' books, and what each holding would have returned on every past day."""
+"""Desks' latest books, and what each holding would have returned on every past day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.market.returns import known_returns, load_returns
-from tailgauge.risk.fact import value_latest
-from tailgauge.risk.positions import load_desk_positions
+from tailgauge.datasets import open_datasets
+from tailgauge.market.returns import return_series
+from tailgauge.operators.joins import salted_left_join
+from tailgauge.storage.scratch import materialize
 
-EXPOSED = "exposure_usd != 0"
-DATE_SALTS = 64
 
-
-def latest_book(desk_positions: DataFrame, returns: DataFrame) -> DataFrame:
-    """The valued positions on the desk fact's greatest date that have an exposure."""
-    return value_latest(desk_positions, returns).where(EXPOSED)
+def load_book_and_returns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The latest book of a folder and all its returns. Both are stored, as the portfolio jobs read them repeatedly."""
+    data = open_datasets(spark, data_dir).with_stored_returns()
+    book = data.latest_book.select("date", "desk", "currency_pair", "exposure_usd", "var_95_usd")
+    return materialize(book), data.returns
 
 
-def load_book_and_returns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The latest book of a data folder, and all its returns."""
-    returns = load_returns(spark, data_dir)
-    return latest_book(load_desk_positions(spark, data_dir), returns), returns
+def with_return_series(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+    """Give each holding its pair's `days` and `returns`; null if there are none. Any number of desks may share one."""
+    return salted_left_join(holdings, return_series(returns), "currency_pair", salt_by=["desk"])
 
 
 def replay(book: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per holding and `scenario_date` on which its pair has a non-null `scenario_return`.
-
-    This join multiplies its input, which Spark's own skew handling can't foresee. So each pair's history is salted
-    by date, and a pair that most desks hold is shared among many tasks.
-    """
-    key = ["currency_pair", "salt"]
-    holdings = book.selectExpr("*", f"explode(sequence(0, {DATE_SALTS - 1})) AS salt")
-    history = known_returns(returns).selectExpr(
-        "currency_pair",
-        f"pmod(unix_date(date), {DATE_SALTS}) AS salt",
-        "date AS scenario_date",
-        "daily_return AS scenario_return",
+    """One row per holding and `scenario_date` on which its pair has a non-null `scenario_return`."""
+    return (
+        with_return_series(book, returns)
+        .select(*book.columns, F.inline(F.arrays_zip("days", "returns")).alias("day", "scenario_return"))
+        .select(*book.columns, F.date_from_unix_date("day").alias("scenario_date"), "scenario_return")
     )
-    return holdings.join(history.repartition(*key), key).drop("salt")

@@ -3,16 +3,15 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.calendar import is_saturday, month_start
-from tailgauge.functions.money import OPEN_POSITION, signed
-from tailgauge.market.rates import load_closes
-from tailgauge.market.returns import return_candidates
+from tailgauge.functions.money import FLAT, LONG, SHORT, is_open, signed, total_size
+from tailgauge.functions.windows import holding_series
+from tailgauge.market.returns import is_valid_return, return_candidates
 from tailgauge.methodology import REPORTING_START
-from tailgauge.risk.positions import HOLDING_SERIES, load_desk_positions, load_positions
-from tailgauge.rules import VALID_RETURN
 from tailgauge.schemas import PAIR_DAY
 from tailgauge.sources.instruments import load_valid_instruments
 
@@ -21,96 +20,99 @@ SIZE_BAND = Decimal("0.2")
 
 def unpriced_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the positions that silently drop out of the Value-at-Risk fact, each with the reason."""
-    return find_unpriced(load_positions(spark, data_dir), load_closes(spark, data_dir))
+    data = open_datasets(spark, data_dir)
+    return find_unpriced(data.positions, data.closes)
 
 
 def overwritten_desk_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the positions that are lost when the key has no desk, so that one desk's line replaces another's."""
-    kept = load_positions(spark, data_dir).selectExpr(*PAIR_DAY, "desk AS kept_desk")
-    return (
-        load_desk_positions(spark, data_dir)
-        .join(kept, PAIR_DAY)
-        .where("desk IS DISTINCT FROM kept_desk")
-        .groupBy("date", "currency_pair", "kept_desk")
-        .agg(
-            F.expr("count(*) AS overwritten_desks"),
-            F.expr(f"{total_size('LONG')} AS lost_long_size"),
-            F.expr(f"{total_size('SHORT')} AS lost_short_size"),
-        )
-    )
+    data = open_datasets(spark, data_dir)
+    return measure_overwritten(data.desk_positions, data.positions)
 
 
 def position_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check desk positions for a configured pair, a known direction and a size within 20 percent of the usual."""
-    return check_bands(load_desk_positions(spark, data_dir), load_valid_instruments(spark, data_dir))
+    return check_bands(open_datasets(spark, data_dir).desk_positions, load_valid_instruments(spark, data_dir))
 
 
 def position_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month how much each desk changes its position in a pair, and how often it reverses or is flat."""
-    return monthly_turnover(load_desk_positions(spark, data_dir))
-
-
-def total_size(direction: str) -> str:
-    """SQL for the summed size of a group's positions in one direction; 0 if there are none."""
-    return f"coalesce(sum(position_size) FILTER (WHERE direction = '{direction}'), 0)"
+    return monthly_turnover(open_datasets(spark, data_dir).desk_positions)
 
 
 def find_unpriced(positions: DataFrame, closes: DataFrame, start: date = REPORTING_START) -> DataFrame:
     """The positions from `start` on that have no return row, with the first reason that applies."""
-    quoted = return_candidates(closes).selectExpr(*PAIR_DAY, f"{VALID_RETURN.broken} AS is_dropped")
-    histories = closes.groupBy("currency_pair").agg(F.expr("min(date) AS first_day"), F.expr("max(date) AS last_day"))
-    reason = f"""
-        CASE WHEN first_day IS NULL THEN 'unknown_pair'
-             WHEN is_dropped THEN 'return_dropped'
-             WHEN {is_saturday("date")} THEN 'saturday'
-             WHEN date NOT BETWEEN first_day AND last_day THEN 'outside_history'
-             ELSE 'missing_rate' END"""
+    day, is_valid = F.col("date"), F.col("is_valid")
+    quoted = return_candidates(closes).select(*PAIR_DAY, is_valid_return().alias("is_valid"))
+    spans = closes.groupBy("currency_pair").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    reason = (
+        F.when(F.col("first_day").isNull(), "unknown_pair")
+        .when(~is_valid, "return_dropped")
+        .when(is_saturday(day), "saturday")
+        .when(~day.between(F.col("first_day"), F.col("last_day")), "outside_history")
+        .otherwise("missing_rate")
+    )
+    return (
+        positions.where(day >= start)
+        .join(quoted.hint("merge"), PAIR_DAY, "left")
+        .where(~is_valid.eqNullSafe(True))
+        .join(spans, "currency_pair", "left")
+        .select("date", "currency_pair", "desk", "direction", "position_size", reason.alias("reason"))
+    )
+
+
+def measure_overwritten(desk_positions: DataFrame, positions: DataFrame) -> DataFrame:
+    """One row per pair and day on which the kept position is not the only desk's."""
+    kept = positions.select(*PAIR_DAY, F.col("desk").alias("kept_desk"))
     return (
-        positions.where(f"date >= DATE '{start}'")
-        .join(quoted, PAIR_DAY, "left")
-        .where("is_dropped IS NOT FALSE")
-        .join(histories, "currency_pair", "left")
-        .selectExpr("date", "currency_pair", "desk", "direction", "position_size", f"{reason} AS reason")
+        desk_positions.join(kept.hint("merge"), PAIR_DAY)
+        .where(~F.col("desk").eqNullSafe(F.col("kept_desk")))
+        .groupBy("date", "currency_pair", "kept_desk")
+        .agg(
+            F.count("*").alias("overwritten_desks"),
+            total_size(LONG).alias("lost_long_size"),
+            total_size(SHORT).alias("lost_short_size"),
+        )
     )
 
 
 def check_bands(desk_positions: DataFrame, instruments: DataFrame, band: Decimal = SIZE_BAND) -> DataFrame:
     """The positions that have a finding, with the first that applies."""
-
-    def bound(factor: Decimal) -> str:
-        # Multiplied in decimals, so that a size written exactly on a bound passes.
-        return f"coalesce(double(try_cast(base_size AS decimal(32,15)) * {factor}), base_size * {factor})"
-
-    bands = instruments.selectExpr("*", f"{bound(1 - band)} AS lowest", f"{bound(1 + band)} AS highest")
-    finding = """
-        CASE WHEN base_size IS NULL THEN 'not_configured'
-             WHEN (direction IN ('LONG', 'SHORT', 'FLAT')) IS NOT TRUE THEN 'bad_direction'
-             WHEN position_size IS NULL THEN 'missing_size'
-             WHEN direction = 'FLAT' THEN IF(position_size = 0, NULL, 'flat_with_size')
-             WHEN position_size > highest THEN 'above_band'
-             WHEN position_size < lowest THEN 'below_band' END"""
+    direction, size, usual = F.col("direction"), F.col("position_size"), F.col("base_size")
+
+    def bound(factor: Decimal) -> Column:
+        # Multiplied in decimals where the size fits them, so that a size written exactly on a bound passes.
+        return F.coalesce((usual.try_cast("decimal(32,15)") * factor).cast("double"), usual * factor)
+
+    bands = instruments.withColumns({"lowest": bound(1 - band), "highest": bound(1 + band)})
+    finding = (
+        F.when(usual.isNull(), "not_configured")
+        .when(direction.isNull() | ~direction.isin(LONG, SHORT, FLAT), "bad_direction")
+        .when(size.isNull(), "missing_size")
+        .when(direction == FLAT, F.when(size != 0, "flat_with_size"))
+        .when(size > F.col("highest"), "above_band")
+        .when(size < F.col("lowest"), "below_band")
+    )
     return (
         desk_positions.join(bands, "currency_pair", "left")
-        .selectExpr("date", "currency_pair", "desk", "position_size", "base_size", f"{finding} AS finding")
-        .where("finding IS NOT NULL")
+        .select("date", "currency_pair", "desk", size, usual, finding.alias("finding"))
+        .where(F.col("finding").isNotNull())
     )
 
 
 def monthly_turnover(desk_positions: DataFrame) -> DataFrame:
     """Each holding's changes from one usable row to the next, across gaps and month ends, summed by month."""
-    size = signed("position_size")
+    series, is_flat = holding_series(), F.col("direction") == FLAT
+    size, side = signed(F.col("position_size")), signed(F.lit(1.0))
+    changes = {"traded": F.abs(size - F.lag(size).over(series)), "is_reversal": side * F.lag(side).over(series) < 0}
     return (
-        desk_positions.where(f"direction = 'FLAT' OR ({OPEN_POSITION} AND position_size IS NOT NULL)")
-        .selectExpr(
-            "*",
-            f"abs({size} - lag({size}) OVER ({HOLDING_SERIES})) AS traded",
-            f"lag(direction) OVER ({HOLDING_SERIES}) AS direction_before",
-        )
-        .groupBy("desk", "currency_pair", F.expr(f"{month_start('date')} AS month_start"))
+        desk_positions.where(is_flat | (is_open() & F.col("position_size").isNotNull()))
+        .withColumns(changes)
+        .groupBy("desk", "currency_pair", month_start("date").alias("month_start"))
         .agg(
-            F.expr("int(count(*)) AS day_count"),
-            F.expr("int(count_if(direction = 'FLAT')) AS flat_days"),
-            F.expr(f"int(count_if({OPEN_POSITION} AND direction_before NOT IN (direction, 'FLAT'))) AS reversals"),
-            F.expr("coalesce(sum(traded), 0) AS turnover"),
+            F.count("*").cast("int").alias("day_count"),
+            F.count_if(is_flat).cast("int").alias("flat_days"),
+            F.count_if("is_reversal").cast("int").alias("reversals"),
+            F.zeroifnull(F.sum("traded")).alias("turnover"),
         )
     )

@@ -1,7 +1,7 @@
 """Correlations between pairs that a desk holds together, and the groups that strong ones form.
 
 The answer has a row for every two pairs in a book, so it grows with the square of the largest book. The work is
-kept to that: a book is cut into tiles of a few hundred pairs, every two tiles meet in a task of their own, and
+kept to that: a book is cut into tiles of a few hundred pairs, every two tiles meet in a group of their own, and
 matrix products do the rest. No row is ever made per two pairs and date, and no task holds a large book whole.
 """
 
@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.operators.components import connected_components
-from tailgauge.risk.books import load_book_and_returns, replay
+from tailgauge.risk.books import load_book_and_returns, with_return_series
 from tailgauge.storage.scratch import materialize
 
 FEWEST_COMMON_DAYS = 30
 STRONG_CORRELATION = 0.6
 PAIRS_PER_TILE = 512
 
+# A variance below this share of the sum of squares has lost too many digits to be taken from the sums.
+CANCELLATION = 1e-4
+
 
 def pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the returns of every two pairs that some desk currently holds together."""
@@ -32,77 +35,79 @@ def correlated_pair_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlate_holdings(book: DataFrame, returns: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) -> DataFrame:
     """One row per two pairs held together, with the Pearson correlation over the days on which both have a return."""
     return (
-        _correlations_by_desk(materialize(book.select("desk", "currency_pair")), returns, pairs_per_tile)
-        .groupBy(F.expr("least(a, b) AS pair_a"), F.expr("greatest(a, b) AS pair_b"))
+        _correlations_by_desk(book, returns, pairs_per_tile)
+        .groupBy(F.least("a", "b").alias("pair_a"), F.greatest("a", "b").alias("pair_b"))
         .agg(
-            F.expr("count(*) AS shared_desks"),
-            F.expr("max(common_days) AS common_days"),
-            F.expr("max(correlation) AS correlation"),
+            F.count("*").alias("shared_desks"),
+            F.max("common_days").alias("common_days"),
+            F.max("correlation").alias("correlation"),
         )
     )
 
 
 def group_pairs(book: DataFrame, returns: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:
     """One row per held pair. A group is named after its first pair, and a pair without links is a group of one."""
-    holdings = materialize(book.select("desk", "currency_pair", "var_95_usd"))
-    links = _correlations_by_desk(holdings, returns, PAIRS_PER_TILE).where(f"abs(correlation) >= {threshold}D")
-    pairs = holdings.groupBy(F.expr("currency_pair AS node")).agg(F.expr("sum(var_95_usd) AS var_95_usd"))
+    links = _correlations_by_desk(book, returns, PAIRS_PER_TILE, weakest=threshold)
+    pairs = book.groupBy(F.col("currency_pair").alias("node")).agg(F.sum("var_95_usd").alias("var_95_usd"))
     members = materialize(connected_components(pairs, links))
     groups = members.groupBy("component").agg(
-        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"), F.expr("sum(var_95_usd) AS group_var_usd")
+        F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.sum("var_95_usd").alias("group_var_usd")
+    )
+    return members.join(groups, "component").select(
+        F.col("node").alias("currency_pair"), "group_id", "group_size", "group_var_usd"
     )
-    return members.join(groups, "component").selectExpr("node AS currency_pair", "group_id", "group_size", "group_var_usd")
 
 
-def _correlations_by_desk(holdings: DataFrame, returns: DataFrame, pairs_per_tile: int) -> DataFrame:
-    tile_counts = holdings.groupBy("desk").agg(F.expr(f"int(ceil(count(*) / {pairs_per_tile})) AS tiles"))
-    tiled = holdings.join(tile_counts, "desk").selectExpr(
-        "desk", "currency_pair", "tiles", "pmod(hash(currency_pair), tiles) AS tile"
+def _correlations_by_desk(
+    book: DataFrame, returns: DataFrame, pairs_per_tile: int, weakest: float | None = None
+) -> DataFrame:
+    """A row (a, b, ...) for each desk that holds both. With `weakest`, lesser correlations never leave their task."""
+
+    def correlate(key: tuple[pa.Scalar, ...], holdings: pa.Table) -> pa.Table:
+        _, low_tile, high_tile = (part.as_py() for part in key)
+        return _correlate_tiles(holdings, low_tile, high_tile, weakest)
+
+    tile_counts = book.groupBy("desk").agg(F.ceil(F.count("*") / pairs_per_tile).cast("int").alias("tiles"))
+    tiled = book.join(tile_counts, "desk").select(
+        "desk",
+        "currency_pair",
+        F.pmod(F.hash("currency_pair"), F.col("tiles")).alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_tile"),
     )
-    # The holdings themselves go along, as a pair without any return still belongs in the answer.
     return (
-        replay(tiled, returns)
-        .unionByName(tiled, allowMissingColumns=True)
-        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr(
-            "desk",
-            "least(tile, other) AS low_tile",
-            "greatest(tile, other) AS high_tile",
-            "tile",
-            "currency_pair",
-            "unix_date(scenario_date) AS day",
-            "scenario_return",
-        )
-        .groupBy("desk", "low_tile", "high_tile")
-        .applyInArrow(_correlate_tiles, "a string, b string, common_days int, correlation double")
+        with_return_series(tiled, returns)
+        .groupBy("desk", F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
+        .applyInArrow(correlate, "a string, b string, common_days int, correlation double")
     )
 
 
-def _correlate_tiles(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    _, low_tile, high_tile = (part.as_py() for part in key)
-    pairs = rows["currency_pair"].combine_chunks().dictionary_encode()
-    pair_of_row = pairs.indices.to_numpy()
-    days, day_of_row = np.unique(rows["day"].to_numpy(), return_inverse=True)
-    returns = np.full((len(pairs.dictionary), len(days)), np.nan)
-    returns[pair_of_row, day_of_row] = rows["scenario_return"].to_numpy()
-    tile_of_pair = np.empty(len(returns), dtype=int)
-    tile_of_pair[pair_of_row] = rows["tile"].to_numpy()
-
-    left, right = np.flatnonzero(tile_of_pair == low_tile), np.flatnonzero(tile_of_pair == high_tile)
+def _correlate_tiles(holdings: pa.Table, low_tile: int, high_tile: int, weakest: float | None) -> pa.Table:
+    returns, tiles = _by_pair_and_day(holdings), holdings["tile"].to_numpy()
+    left, right = np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile)
     common_days, correlation = _pearson(returns[left], returns[right])
-    i, j = np.nonzero((left[:, None] < right) | (low_tile != high_tile))
+    wanted = (left[:, None] < right) | (low_tile != high_tile)
+    i, j = np.nonzero(wanted if weakest is None else wanted & (np.abs(correlation) >= weakest))
     return pa.table(
         {
-            "a": pairs.dictionary.take(left[i]),
-            "b": pairs.dictionary.take(right[j]),
+            "a": holdings["currency_pair"].take(left[i]),
+            "b": holdings["currency_pair"].take(right[j]),
             "common_days": common_days[i, j].astype(np.int32),
             "correlation": pa.array(correlation[i, j], from_pandas=True),
         }
     )
 
 
+def _by_pair_and_day(holdings: pa.Table) -> np.ndarray:
+    """The returns as a matrix with at least one column, in which NaN marks a missing day."""
+    days, returns = holdings["days"].combine_chunks(), holdings["returns"].combine_chunks()
+    calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
+    matrix = np.full((holdings.num_rows, max(len(calendar), 1)), np.nan)
+    matrix[days.value_parent_indices().to_numpy(), columns] = returns.flatten().to_numpy()
+    return matrix
+
+
 def _pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Common days and correlations between the rows of two matrices, in which NaN marks a missing day."""
+    """Common days and correlations between the rows of two such matrices."""
     (x, has_x), (y, has_y) = _shifted(left), _shifted(right)
     common_days = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
@@ -111,8 +116,8 @@ def _pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
         spread_x, spread_y = squares_x - sum_x**2 / common_days, squares_y - sum_y**2 / common_days
         correlation = (x @ y.T - sum_x * sum_y / common_days) / np.sqrt(spread_x * spread_y)
     defined = (common_days >= FEWEST_COMMON_DAYS) & (squares_x > 0) & (squares_y > 0)
-    # Sums of squares cancel badly for a series that hardly moves on the common days; those are done directly.
-    for i, j in np.argwhere(defined & ((spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y))):
+    hardly_moves = (spread_x < CANCELLATION * squares_x) | (spread_y < CANCELLATION * squares_y)
+    for i, j in np.argwhere(defined & hardly_moves):
         both = np.stack([left[i], right[j]])[:, has_x[i] * has_y[j] > 0]
         correlation[i, j] = np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan
     return common_days, np.where(defined, correlation.clip(-1, 1), np.nan)

@@ -1,95 +1,99 @@
 """How desks' Value-at-Risk develops: why it changed, where it is heading, and monthly summaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.calendar import month_start
-from tailgauge.functions.money import OPEN_POSITION, in_usd
-from tailgauge.risk.fact import load_desk_fact
-from tailgauge.risk.positions import HOLDING_SERIES
-from tailgauge.risk.reports import TREND_ROWS
+from tailgauge.functions.money import feared, if_open, in_usd
+from tailgauge.functions.windows import desk_series, holding_series, last_rows
+from tailgauge.methodology import TREND_ROWS
 
 SMALLEST_EFFECT = 0.0001
 STEADY_SLOPE = 0.005
+ALL = "*"
 
 
 def var_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each day's change in a position's Value-at-Risk by its size, its return tail and the exchange rate."""
-    return attribute_changes(load_desk_fact(spark, data_dir))
+    return attribute_changes(open_datasets(spark, data_dir).desk_fact)
 
 
 def desk_var_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every desk and day whether risk is rising, from the trend of its last 30 daily totals."""
-    return desk_trends(load_desk_fact(spark, data_dir))
+    return desk_trends(open_datasets(spark, data_dir).desk_fact)
 
 
 def desk_var_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, lowest, highest and closing Value-at-Risk per month, by holding, desk and pair and for the firm."""
-    return monthly_rollup(load_desk_fact(spark, data_dir))
+    return monthly_rollup(open_datasets(spark, data_dir).desk_fact)
 
 
 def attribute_changes(desk_fact: DataFrame) -> DataFrame:
     """Value-at-Risk is size * tail * rate. Moving one factor at a time gives effects that add up to the change."""
     factors = {
-        "size": f"IF({OPEN_POSITION}, position_size, 0)",
-        "tail": "abs(IF(direction = 'SHORT', percentile_95, percentile_5))",
-        "rate": in_usd("1D"),
-    }
-    effects = {
-        "size_effect": "(size - previous_size) * previous_tail * previous_rate",
-        "tail_effect": "size * (tail - previous_tail) * previous_rate",
-        "rate_effect": "size * tail * (rate - previous_rate)",
+        "size": if_open(F.col("position_size")),
+        "tail": F.abs(feared(F.col("percentile_5"), F.col("percentile_95"))),
+        "rate": in_usd(F.lit(1.0)),
     }
+    series = holding_series()
+    size, tail, rate = (F.col(name) for name in factors)
+    old_size, old_tail, old_rate = (F.col(f"previous_{name}") for name in factors)
     return (
-        desk_fact.selectExpr("date", "currency_pair", "desk", *(f"{sql} AS {name}" for name, sql in factors.items()))
-        .selectExpr("*", *(f"lag({name}) OVER ({HOLDING_SERIES}) AS previous_{name}" for name in ["date", *factors]))
+        desk_fact.select("date", "currency_pair", "desk", *(factor.alias(name) for name, factor in factors.items()))
+        .withColumns({f"previous_{name}": F.lag(name).over(series) for name in ["date", *factors]})
         .dropna()
-        .selectExpr(
+        .select(
             "date",
             "currency_pair",
             "desk",
             "previous_date",
-            *(f"IF(abs({sql}) < {SMALLEST_EFFECT}, 0, {sql}) AS {name}" for name, sql in effects.items()),
+            _if_noticeable((size - old_size) * old_tail * old_rate).alias("size_effect"),
+            _if_noticeable(size * (tail - old_tail) * old_rate).alias("tail_effect"),
+            _if_noticeable(size * tail * (rate - old_rate)).alias("rate_effect"),
         )
     )
 
 
 def desk_trends(desk_fact: DataFrame, rows: int = TREND_ROWS) -> DataFrame:
     """The mean and least-squares slope of each desk's last daily totals."""
-    recent = f"OVER (PARTITION BY desk ORDER BY date ROWS {rows - 1} PRECEDING)"
-    direction = f"""
-        CASE WHEN abs(slope_usd_per_day) <= {STEADY_SLOPE} THEN 'steady'
-             WHEN slope_usd_per_day > 0 THEN 'rising'
-             WHEN slope_usd_per_day < 0 THEN 'falling' END"""
+    recent, total, slope = last_rows(desk_series(), rows), F.col("var_95_usd"), F.col("slope_usd_per_day")
     return (
         desk_fact.groupBy("date", "desk")
-        .agg(F.expr("sum(var_95_usd) AS var_95_usd"))
-        .where("var_95_usd IS NOT NULL")
-        .selectExpr(
+        .agg(F.sum("var_95_usd").alias("var_95_usd"))
+        .where(total.isNotNull())
+        .select(
             "*",
-            f"avg(var_95_usd) {recent} AS mean_var_usd",
-            f"regr_slope(var_95_usd, unix_date(date)) {recent} AS slope_usd_per_day",
+            F.avg(total).over(recent).alias("mean_var_usd"),
+            F.regr_slope(total, F.unix_date("date")).over(recent).alias("slope_usd_per_day"),
+        )
+        .withColumn(
+            "trend",
+            F.when(F.abs(slope) <= STEADY_SLOPE, "steady").when(slope > 0, "rising").when(slope < 0, "falling"),
         )
-        .selectExpr("*", f"{direction} AS trend")
     )
 
 
 def monthly_rollup(desk_fact: DataFrame) -> DataFrame:
     """All four levels from one pass over the fact. "*" stands where a level doesn't group by a column."""
-    levels = [("date", "desk", "currency_pair"), ("date", "desk"), ("date", "currency_pair"), ("date",)]
-    level = "array('holding', 'desk', 'pair', 'firm')[2 * grouping(desk) + grouping(currency_pair)]"
-    daily = desk_fact.groupingSets(levels, "date", "desk", "currency_pair").agg(
-        F.expr(f"{level} AS level"), F.expr("sum(var_95_usd) AS total")
-    )
+    groupings = [("date", "desk", "currency_pair"), ("date", "desk"), ("date", "currency_pair"), ("date",)]
+    by_desk, by_pair = F.grouping("desk") == 0, F.grouping("currency_pair") == 0
+    level = F.when(by_desk & by_pair, "holding").when(by_desk, "desk").when(by_pair, "pair").otherwise("firm")
     return (
-        daily.where("total IS NOT NULL")
-        .fillna("*", ["desk", "currency_pair"])
-        .groupBy("level", "desk", "currency_pair", F.expr(f"{month_start('date')} AS month_start"))
+        desk_fact.groupingSets(groupings, "date", "desk", "currency_pair")
+        .agg(level.alias("level"), F.sum("var_95_usd").alias("total"))
+        .where(F.col("total").isNotNull())
+        .fillna(ALL, ["desk", "currency_pair"])
+        .groupBy("level", "desk", "currency_pair", month_start("date").alias("month_start"))
         .agg(
-            F.expr("int(count(*)) AS day_count"),
-            F.expr("avg(total) AS mean_var_usd"),
-            F.expr("min(total) AS low_var_usd"),
-            F.expr("max(total) AS high_var_usd"),
-            F.expr("max_by(total, date) AS closing_var_usd"),
+            F.count("*").cast("int").alias("day_count"),
+            F.avg("total").alias("mean_var_usd"),
+            F.min("total").alias("low_var_usd"),
+            F.max("total").alias("high_var_usd"),
+            F.max_by("total", "date").alias("closing_var_usd"),
         )
     )
+
+
+def _if_noticeable(effect: Column) -> Column:
+    return F.when(F.abs(effect) < SMALLEST_EFFECT, 0.0).otherwise(effect)

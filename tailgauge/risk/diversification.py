@@ -4,27 +4,22 @@ Each position carries its scenario returns as a short array by age. A book's res
 which an ordinary aggregate adds up before the shuffle, however many positions a desk has.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.quantiles import low_tail
-from tailgauge.market.lookback import with_returns_by_age
-from tailgauge.market.returns import load_returns
+from tailgauge.market.lookback import with_returns_by_age, within_reach
 from tailgauge.methodology import LOOKBACK
-from tailgauge.risk.books import EXPOSED, load_book_and_returns
-from tailgauge.risk.fact import value_positions
-from tailgauge.risk.positions import load_desk_positions
+from tailgauge.risk.books import load_book_and_returns
+from tailgauge.risk.fact import exposed, value_positions
 from tailgauge.storage.scratch import materialize
 
-# A group's result for each age; null where none of its positions has that scenario.
-RESULTS_BY_AGE = "array({})".format(
-    ", ".join(f"sum(exposure_usd * get(returns_by_age, {age}))" for age in range(LOOKBACK.days + 1))
-)
-
 
 def diversified_desk_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical Value-at-Risk of each desk's whole book per day, beside the plain sum over its positions."""
-    return diversify_desks(load_desk_positions(spark, data_dir), load_returns(spark, data_dir))
+    data = open_datasets(spark, data_dir)
+    return diversify_desks(data.desk_positions, data.returns)
 
 
 def incremental_var_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,53 +27,59 @@ def incremental_var_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_out_each_pair(*load_book_and_returns(spark, data_dir))
 
 
+def results_by_age() -> Column:
+    """An aggregate: a group's result in the scenario of each age; null where none of its positions has that one."""
+    exposure, returns = F.col("exposure_usd"), F.col("returns_by_age")
+    return F.array(*(F.sum(exposure * F.get(returns, age)) for age in range(LOOKBACK.days + 1)))
+
+
+def ascending(results: Column | str) -> Column:
+    """The non-null elements of an array of results, worst first."""
+    return F.sort_array(F.array_compact(results))
+
+
 def diversify_desks(desk_positions: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per date and desk with an exposure."""
     return (
-        value_positions(desk_positions, with_returns_by_age(returns))
-        .where(EXPOSED)
+        exposed(value_positions(desk_positions, with_returns_by_age(returns)))
         .groupBy("date", "desk")
         .agg(
-            F.expr("count(*) AS position_count"),
-            F.expr(f"{RESULTS_BY_AGE} AS results_by_age"),
-            F.expr("sum(var_95_usd) AS summed_var_usd"),
+            F.count("*").alias("position_count"),
+            results_by_age().alias("results"),
+            F.sum("var_95_usd").alias("summed_var_usd"),
         )
-        .selectExpr("*", f"{_sorted('results_by_age')} AS results")
-        .selectExpr(
+        .withColumn("results", ascending("results"))
+        .select(
             "date",
             "desk",
             "position_count",
-            "size(results) AS scenario_count",
-            f"abs({low_tail('results')}) AS diversified_var_usd",
+            F.size("results").alias("scenario_count"),
+            F.abs(low_tail("results")).alias("diversified_var_usd"),
             "summed_var_usd",
         )
     )
 
 
+def scenarios_of(book: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each pair's `returns_by_age` on the date of a book."""
+    as_of = book.agg(F.max("date")).scalar()
+    by_age = with_returns_by_age(within_reach(returns, as_of))
+    return by_age.where(F.col("date") == as_of).select("currency_pair", "returns_by_age")
+
+
 def close_out_each_pair(book: DataFrame, returns: DataFrame) -> DataFrame:
     """The firm's results are summed once, and each pair's own are then taken away from them."""
-    others = "zip_with(firm_by_age, returns_by_age, (firm, own) -> firm - coalesce(exposure_usd * own, 0))"
+    exposure = F.col("exposure_usd")
+    net = book.groupBy("currency_pair").agg(F.sum(exposure).alias("exposure_usd"))
+    pairs = materialize(net.join(scenarios_of(book, returns), "currency_pair"))
+    others = F.zip_with("firm", "returns_by_age", lambda firm, own: firm - F.zeroifnull(exposure * own))
     return (
-        net_pairs(book, returns)
-        .selectExpr("*", f"{_sorted('firm_by_age')} AS firm", f"{_sorted(others)} AS others")
-        .selectExpr(
+        pairs.withColumn("firm", pairs.agg(results_by_age()).scalar())
+        .withColumns({"with_pair": ascending("firm"), "without_pair": ascending(others)})
+        .select(
             "currency_pair",
-            "exposure_usd AS net_exposure_usd",
-            f"abs({low_tail('firm')}) AS firm_var_usd",
-            f"abs({low_tail('others')}) AS var_without_pair_usd",
+            exposure.alias("net_exposure_usd"),
+            F.abs(low_tail("with_pair")).alias("firm_var_usd"),
+            F.abs(low_tail("without_pair")).alias("var_without_pair_usd"),
         )
     )
-
-
-def net_pairs(book: DataFrame, returns: DataFrame) -> DataFrame:
-    """One date's book netted by pair, with each pair's `returns_by_age` and the whole firm's results, `firm_by_age`."""
-    net = book.groupBy("currency_pair").agg(F.expr("max(date) AS as_of"), F.expr("sum(exposure_usd) AS exposure_usd"))
-    within_reach = returns.join(net, "currency_pair").where(f"datediff(as_of, date) BETWEEN 0 AND {LOOKBACK.days}")
-    pairs = materialize(
-        with_returns_by_age(within_reach).where("date = as_of").select("currency_pair", "exposure_usd", "returns_by_age")
-    )
-    return pairs.withColumn("firm_by_age", pairs.selectExpr(RESULTS_BY_AGE).scalar())
-
-
-def _sorted(results_by_age: str) -> str:
-    return f"sort_array(array_compact({results_by_age}))"

@@ -1,87 +1,107 @@
-"""One-day 95 percent Value-at-Risk per position, by historical simulation."""
+"""One-day 95 percent Value-at-Risk per position, by historical simulation.
 
+With one position per pair and day, positions are laid beside the rates first. Returns, lookback and volatility are
+then windows over one shuffle. Desks' positions can be any number per pair and day, so there the tails are worked
+out first and then joined. Either way a return row carries its day's close, and the rates need no join of their own.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.functions.money import in_usd, signed, value_at_risk, value_at_risk_usd
-from tailgauge.market.lookback import with_tails
-from tailgauge.market.returns import PAIR_SERIES, load_returns
-from tailgauge.market.volatility import rolling_volatility
+from tailgauge.functions.money import if_open, in_usd, signed, value_at_risk
+from tailgauge.functions.windows import holding_series, pair_series
+from tailgauge.market.lookback import with_tails, within_reach
+from tailgauge.market.returns import rolling_volatility
 from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
-from tailgauge.risk.positions import HOLDING_SERIES, load_desk_positions, load_positions
+from tailgauge.operators.joins import left_join_by_series
+from tailgauge.operators.latest import with_whole_key
+from tailgauge.risk.positions import latest_positions
 from tailgauge.schemas import PAIR_DAY
 
+FACT_COLUMNS = [
+    "date",
+    "currency_pair",
+    "desk",
+    "position_size",
+    "direction",
+    "percentile_5",
+    "percentile_95",
+    "var_95_base_currency",
+    "var_95_usd",
+    "volatility_30d",
+    "current_rate",
+]
+
+
+def with_positions(market: DataFrame, positions: DataFrame) -> DataFrame:
+    """Put each pair's position of the day beside its close or return. `is_held` is true where there is one.
+
+    Returns with their positions are a pair's "history". Days without a position stay in it, as they are scenarios.
+    """
+    held = positions.select(*PAIR_DAY, "desk", "direction", "position_size", F.lit(True).alias("is_held"))
+    return left_join_by_series(market, held, "currency_pair", "date")
 
-def value_positions(
-    positions: DataFrame, returns: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK
-) -> DataFrame:
-    """Give each position from `start` on that has a return row its tails, rate, Value-at-Risk and exposure.
 
-    A return row carries its day's close, so the rates need no join of their own. Any further columns of `returns`
-    come along too, which lets a job add measures of its own without another join. Spark skips the unused ones.
+def value_history(history: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:
+    """The held days from `start` on, with their tails, rate, Value-at-Risk and exposure.
+
+    Further columns come along, which lets a job add measures of its own. Spark skips the ones that go unused.
     """
-    market = with_tails(returns, start, lookback).withColumnRenamed("close_rate", "current_rate")
-    return positions.join(market, PAIR_DAY).selectExpr(
-        "*",
-        f"{value_at_risk('percentile_5', 'percentile_95')} AS var_95_base_currency",
-        f"{value_at_risk_usd('percentile_5', 'percentile_95')} AS var_95_usd",
-        f"{signed(in_usd('position_size'))} AS exposure_usd",
-    )
+    return _with_amounts(with_tails(history, start, lookback).where("is_held"))
 
 
-def value_latest(
+def value_positions(
     positions: DataFrame, returns: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK
 ) -> DataFrame:
-    """The rows of `value_positions` on its greatest date. That date is found first, so older days aren't valued."""
-    latest = positions.join(returns, PAIR_DAY, "semi").selectExpr("max(date)").scalar()
-    day = F.col("date")
-    within_reach = returns.where(day >= F.date_sub(latest, lookback.days))
-    return value_positions(positions.where(day == latest), within_reach, start, lookback)
+    """Like `value_history`, for any number of positions per pair and day. Those without a return row drop out."""
+    # Spark takes bars to be as few as the documents that they came in, and unless told otherwise might broadcast them.
+    return _with_amounts(positions.join(with_tails(returns, start, lookback).hint("merge"), PAIR_DAY))
 
 
-def build_fact(
-    positions: DataFrame, returns: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK
-) -> DataFrame:
+def value_latest(lines: DataFrame, returns: DataFrame, keys: Sequence[str] = PAIR_DAY) -> DataFrame:
+    """The valued positions of the last date on which one can be valued, from raw lines.
+
+    That date is found from the keys alone, as text: a line's date is valid if it reads exactly as a return's does.
+    The text then filters the scan, so no other day's lines are parsed, ranked or valued.
+    """
+    held = with_whole_key(lines, keys).select(*PAIR_DAY).distinct()
+    priced = returns.select("currency_pair", F.col("date").cast("string"))
+    latest = held.join(priced.hint("merge"), PAIR_DAY, "semi").agg(F.max("date")).scalar()
+    positions = latest_positions(lines.where(F.col("date") == latest), keys)
+    return value_positions(positions, within_reach(returns, latest.cast("date")))
+
+
+def build_fact(history: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:
     """The fact by pair and day. Volatility covers the pair's last 30 fact rows, so only days with a position."""
-    return value_positions(positions, returns, start, lookback).selectExpr(*_fact_columns(PAIR_SERIES))
+    valued = value_history(history, start, lookback)
+    return valued.withColumn("volatility_30d", rolling_volatility(pair_series())).select(*FACT_COLUMNS)
 
 
 def build_desk_fact(
     desk_positions: DataFrame, returns: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK
 ) -> DataFrame:
     """The fact by desk, pair and day, with signed exposure. Volatility covers the holding's last 30 fact rows."""
-    valued = value_positions(desk_positions, returns, start, lookback)
-    return valued.selectExpr(*_fact_columns(HOLDING_SERIES), "exposure_usd")
-
-
-def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact of a data folder, computed without storing it."""
-    return build_fact(load_positions(spark, data_dir), load_returns(spark, data_dir))
-
-
-def load_latest_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valued positions of a data folder on the fact's greatest date."""
-    return value_latest(load_positions(spark, data_dir), load_returns(spark, data_dir))
+    return (
+        value_positions(desk_positions, returns, start, lookback)
+        .withColumn("volatility_30d", rolling_volatility(holding_series()))
+        .select(*FACT_COLUMNS, "exposure_usd")
+    )
 
 
-def load_desk_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The desk fact of a data folder, computed without storing it."""
-    return build_desk_fact(load_desk_positions(spark, data_dir), load_returns(spark, data_dir))
+def exposed(valued: DataFrame) -> DataFrame:
+    """The positions whose exposure is neither null nor 0."""
+    return valued.where(F.col("exposure_usd") != 0)
 
 
-def _fact_columns(series: str) -> list[str]:
-    return [
-        "date",
-        "currency_pair",
-        "desk",
-        "position_size",
-        "direction",
-        "percentile_5",
-        "percentile_95",
-        "var_95_base_currency",
-        "var_95_usd",
-        f"{rolling_volatility(series)} AS volatility_30d",
-        "current_rate",
-    ]
+def _with_amounts(positions: DataFrame) -> DataFrame:
+    at_risk = value_at_risk(F.col("percentile_5"), F.col("percentile_95"))
+    return positions.withColumnRenamed("close_rate", "current_rate").withColumns(
+        {
+            "var_95_base_currency": if_open(at_risk),
+            "var_95_usd": if_open(in_usd(at_risk)),
+            "exposure_usd": signed(in_usd(F.col("position_size"))),
+        }
+    )

@@ -6,54 +6,62 @@ and one sliding window per pair then picks the versions that each day saw.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.calendar import utc_day
 from tailgauge.functions.money import value_at_risk_usd
 from tailgauge.functions.quantiles import high_tail, low_tail
 from tailgauge.market.rates import CLOSE_PRECEDENCE, close_versions
 from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
 from tailgauge.operators.latest import latest_versions
-from tailgauge.risk.fact import load_fact
 from tailgauge.risk.positions import POSITION_PRECEDENCE, position_versions
 from tailgauge.schemas import PAIR_DAY
-from tailgauge.sources.tables import read_table
+
+# Marks a row without a return that keeps its place in the lookback. Null marks a row that is dropped.
+NO_RETURN = float("nan")
 
 
 def var_as_first_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce each day's Value-at-Risk from only what had arrived by its end in UTC, beside the final figure."""
-    first = first_figures(read_table(spark, data_dir, "position_lines"), read_table(spark, data_dir, "rate_documents"))
-    final = load_fact(spark, data_dir).selectExpr(*PAIR_DAY, "var_95_usd AS final_var_95_usd")
-    return first.join(final, PAIR_DAY, "left").select(*first.columns, "final_var_95_usd")
+    data = open_datasets(spark, data_dir)
+    first = first_figures(data.position_lines, data.rate_documents)
+    final = data.fact.select(*PAIR_DAY, F.col("var_95_usd").alias("final_var_95_usd"))
+    return first.join(final.hint("merge"), PAIR_DAY, "left").select(*first.columns, "final_var_95_usd")
 
 
 def first_figures(
     lines: DataFrame, documents: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK
 ) -> DataFrame:
     """The size, rate and Value-at-Risk that each day's fact row had on that day's evening."""
-    on_time = position_versions(lines).where(f"date >= DATE '{start}' AND {utc_day('ingestion_time')} <= date")
+    day = F.col("date")
+    on_time = position_versions(lines).where((day >= start) & (utc_day("ingestion_time") <= day))
     tails = _tails(_closes_as_seen(_evening_versions(documents), lookback), lookback)
     return (
         latest_versions(on_time, PAIR_DAY, POSITION_PRECEDENCE)
-        .join(tails, PAIR_DAY)
-        .selectExpr(
+        .join(tails.hint("merge"), PAIR_DAY)
+        .select(
             "date",
             "currency_pair",
-            "position_size AS first_position_size",
-            "current_rate AS first_rate",
-            f"{value_at_risk_usd('low_tail', 'high_tail')} AS first_var_95_usd",
+            F.col("position_size").alias("first_position_size"),
+            F.col("current_rate").alias("first_rate"),
+            value_at_risk_usd(F.col("low_tail"), F.col("high_tail")).alias("first_var_95_usd"),
         )
     )
 
 
 def _evening_versions(documents: DataFrame) -> DataFrame:
-    """The versions in force on some evening: from that of `known_on` until before that of `replaced_on`."""
-    dated = close_versions(documents).selectExpr("*", f"greatest(date, {utc_day('ingestion_time')}) AS known_on")
-    replaced_on = "lead(known_on) OVER (PARTITION BY currency_pair, date ORDER BY known_on)"
+    """The versions in force on some evening: from that of `known_on` until before that of `replaced_on`.
+
+    A bar keeps at most one version per day of arrival, so from here on the calendar bounds a pair's rows.
+    """
+    dated = close_versions(documents).withColumn("known_on", F.greatest("date", utc_day("ingestion_time")))
+    replaced_on = F.lead("known_on").over(Window.partitionBy(*PAIR_DAY).orderBy("known_on"))
     return (
         latest_versions(dated, [*PAIR_DAY, "known_on"], CLOSE_PRECEDENCE)
         .repartition("currency_pair")
-        .selectExpr(*PAIR_DAY, "close", "known_on", f"{replaced_on} AS replaced_on")
+        .select(*PAIR_DAY, "close", "known_on", replaced_on.alias("replaced_on"))
     )
 
 
@@ -63,38 +71,50 @@ def _closes_as_seen(versions: DataFrame, lookback: Lookback) -> DataFrame:
     A version enters the timeline twice: on its own date as a `recent` one, and as an `aged` one from the day on
     which it is both known and out of reach. The newest aged one precedes the lookback, however long ago it was.
     """
-    recent = "struct(known_on, replaced_on, double(close) AS close)"
-    aged = "struct(date, known_on, double(close) AS close)"
-    aged_on = f"greatest(known_on, date_add(date, {lookback.days + 1}))"
-    timeline = "PARTITION BY currency_pair ORDER BY day RANGE"
-    in_force = "version.known_on <= day AND (version.replaced_on <= day) IS NOT TRUE"
+    day, close, nothing = F.col("day"), F.col("close").cast("double").alias("close"), F.lit(None)
+
+    def still_stands(replaced_on: Column) -> Column:
+        return replaced_on.isNull() | (replaced_on > day)
+
+    def is_in_force(version: Column) -> Column:
+        return (version["known_on"] <= day) & still_stands(version["replaced_on"])
+
+    recent, aged = F.struct("known_on", "replaced_on", close), F.struct("date", "known_on", close)
+    aged_on = F.greatest("known_on", F.date_add("date", lookback.days + 1))
+    entries = F.stack(F.lit(2), F.col("date"), recent, nothing, aged_on, nothing, aged)
+    came_within_reach = F.datediff("known_on", "date") <= lookback.days
+    timeline = Window.partitionBy("currency_pair").orderBy(F.unix_date(day))
     return (
-        versions.selectExpr("*", f"stack(2, date, {recent}, NULL, {aged_on}, NULL, {aged}) AS (day, recent, aged)")
-        .where(f"IF(aged IS NULL, datediff(known_on, date) <= {lookback.days}, (replaced_on <= day) IS NOT TRUE)")
-        .selectExpr(
+        versions.select("*", entries.alias("day", "recent", "aged"))
+        .where(F.when(F.col("aged").isNull(), came_within_reach).otherwise(still_stands(F.col("replaced_on"))))
+        .select(
             "*",
-            f"collect_list(recent) OVER ({timeline} {lookback.days} PRECEDING) AS versions",
-            f"max(aged) OVER ({timeline} UNBOUNDED PRECEDING) AS newest_aged",
+            F.collect_list("recent").over(timeline.rangeBetween(-lookback.days, 0)).alias("versions"),
+            F.max("aged").over(timeline.rangeBetween(Window.unboundedPreceding, 0)).alias("newest_aged"),
         )
-        .where("recent.known_on = day")
-        .selectExpr(
+        .where(F.col("recent.known_on") == day)
+        .select(
             *PAIR_DAY,
-            "close AS current_rate",
-            f"filter(versions, version -> {in_force}).close AS closes",
-            "newest_aged.close AS before",
+            F.col("close").alias("current_rate"),
+            F.filter("versions", is_in_force)["close"].alias("closes"),
+            F.col("newest_aged.close").alias("before"),
         )
     )
 
 
 def _tails(seen: DataFrame, lookback: Lookback) -> DataFrame:
-    """Among the returns here, null marks a row that is dropped, and NaN one without a return that keeps its place."""
-    earlier = "slice(array_prepend(closes, before), 1, size(closes))"
-    returns = f"zip_with(closes, {earlier}, (c, prev) -> IF(prev IS NULL, double('NaN'), try_divide(c - prev, prev)))"
-    newest = f"slice(reverse(array_compact(returns)), 1, {lookback.rows})"
+    """Both percentiles of the returns between a day's closes, for the days whose own row is not dropped."""
+
+    def return_between(earlier: Column, close: Column) -> Column:
+        return F.when(earlier.isNull(), NO_RETURN).otherwise(F.try_divide(close - earlier, earlier))
+
+    earlier_closes = F.slice(F.array_prepend("closes", F.col("before")), 1, F.size("closes"))
+    returns = F.zip_with(earlier_closes, "closes", return_between)
+    newest = F.slice(F.reverse(F.array_compact("returns")), 1, lookback.rows)
     # Exploding a list of one keeps Spark from working out the returns a second time for the filter.
     return (
-        seen.selectExpr(*PAIR_DAY, "current_rate", f"explode(array({returns})) AS returns")
-        .where("element_at(returns, -1) IS NOT NULL")
-        .selectExpr("*", f"sort_array(array_remove({newest}, double('NaN'))) AS rising")
-        .selectExpr(*PAIR_DAY, "current_rate", f"{low_tail('rising')} AS low_tail", f"{high_tail('rising')} AS high_tail")
+        seen.withColumn("returns", F.explode(F.array(returns)))
+        .where(F.element_at("returns", -1).isNotNull())
+        .withColumn("rising", F.sort_array(F.array_remove(newest, NO_RETURN)))
+        .select(*PAIR_DAY, "current_rate", low_tail("rising").alias("low_tail"), high_tail("rising").alias("high_tail"))
     )

@@ -1,19 +1,23 @@
-"""Other measures of a position's risk, each beside its one-day historical Value-at-Risk."""
+"""Other measures of a position's risk, each beside its one-day historical Value-at-Risk.
 
+All of them are windows over the pairs' histories, so none needs a shuffle that the fact doesn't.
+"""
+
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.money import OPEN_POSITION, in_usd, value_at_risk_usd
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import feared, is_open, value_at_risk_usd
 from tailgauge.functions.quantiles import high_tail, low_tail
+from tailgauge.functions.windows import pair_series
 from tailgauge.market.lookback import sorted_trailing
-from tailgauge.market.returns import PAIR_SERIES, load_returns
 from tailgauge.market.volatility import with_ewma_volatility
 from tailgauge.methodology import CONFIDENCE, Lookback
-from tailgauge.risk.fact import value_positions
-from tailgauge.risk.positions import load_positions
+from tailgauge.risk.fact import value_history
 
 GRID_CONFIDENCES = (Decimal("0.950"), Decimal("0.975"), Decimal("0.990"))
 GRID_LOOKBACKS = (Lookback(rows=30, days=35), Lookback(rows=60, days=70), Lookback(rows=250, days=292))
@@ -25,93 +29,83 @@ NORMAL_95 = 1.644854
 
 def expected_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean loss in the worst five percent of each open position's scenarios."""
-    return shortfalls(load_positions(spark, data_dir), load_returns(spark, data_dir))
+    return shortfalls(open_datasets(spark, data_dir).history)
 
 
 def var_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total daily Value-at-Risk for several confidence levels and lookbacks, to show how much it depends on them."""
-    return parameter_grid(load_positions(spark, data_dir), load_returns(spark, data_dir))
+    return parameter_grid(open_datasets(spark, data_dir).history)
 
 
 def ten_day_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-at-Risk over ten days from overlapping historical moves, beside the one-day figure scaled by root ten."""
-    return ten_day_figures(load_positions(spark, data_dir), load_returns(spark, data_dir))
+    return ten_day_figures(open_datasets(spark, data_dir).history)
 
 
 def ewma_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-at-Risk from exponentially weighted volatility, which reacts faster than the 30-day lookback."""
-    return ewma_figures(load_positions(spark, data_dir), load_returns(spark, data_dir))
-
-
-def shortfalls(positions: DataFrame, returns: DataFrame) -> DataFrame:
-    """Both tail means are taken before the join, so two numbers cross the shuffle rather than the scenarios."""
+    return ewma_figures(open_datasets(spark, data_dir).history)
 
-    def mean_of_first(values: str) -> str:
-        return f"try_divide(aggregate(slice({values}, 1, tail_count), 0D, (total, x) -> total + x), tail_count)"
 
-    tail_means = (
-        returns.selectExpr("*", f"{sorted_trailing('daily_return')} AS rising")
-        .selectExpr("*", f"int(ceil(size(rising) * {1 - CONFIDENCE})) AS tail_count")
-        .selectExpr("*", f"{mean_of_first('rising')} AS low_mean", f"{mean_of_first('reverse(rising)')} AS high_mean")
-    )
+def shortfalls(history: DataFrame) -> DataFrame:
+    """One row per open position. Its tail is a twentieth of its scenarios, rounded up."""
+    tail_count, tail_mean = F.col("tail_count"), F.col("tail_mean_return")
+    worst_first = feared(F.col("sorted_returns"), F.reverse("sorted_returns"))
+    tail_sum = F.aggregate(F.slice(worst_first, 1, tail_count), F.lit(0.0), lambda total, value: total + value)
     return (
-        value_positions(positions.where(OPEN_POSITION), tail_means)
-        .selectExpr("*", "IF(direction = 'LONG', low_mean, high_mean) AS tail_mean_return")
-        .selectExpr(
+        value_history(history)
+        .where(is_open())
+        .withColumn("tail_count", F.ceil(F.size("sorted_returns") * (1 - CONFIDENCE)).cast("int"))
+        .withColumn("tail_mean_return", F.try_divide(tail_sum, tail_count))
+        .select(
             "date",
             "currency_pair",
             "var_95_usd",
-            "tail_count",
-            "tail_mean_return",
-            f"{in_usd('position_size * abs(tail_mean_return)')} AS shortfall_usd",
+            tail_count,
+            tail_mean,
+            value_at_risk_usd(tail_mean, tail_mean).alias("shortfall_usd"),
         )
     )
 
 
 def parameter_grid(
-    positions: DataFrame,
-    returns: DataFrame,
+    history: DataFrame,
     confidences: Sequence[Decimal] = GRID_CONFIDENCES,
     lookbacks: Sequence[Lookback] = GRID_LOOKBACKS,
 ) -> DataFrame:
     """All combinations in one pass: each lookback is sorted once and serves every confidence level."""
-    names = {lookback: f"sorted_{lookback.rows}_{lookback.days}" for lookback in lookbacks}
-    cells = ", ".join(
-        f"struct(CAST({confidence} AS decimal(4,3)) AS confidence, {lookback.rows} AS lookback_rows, "
-        f"{low_tail(name, confidence)} AS low_tail, {high_tail(name, confidence)} AS high_tail)"
-        for lookback, name in names.items()
-        for confidence in confidences
+    scenarios = (
+        F.struct(F.lit(lookback.rows).alias("lookback_rows"), sorted_trailing("daily_return", lookback).alias("rising"))
+        for lookback in lookbacks
     )
-    windows = (f"{sorted_trailing('daily_return', lookback)} AS {name}" for lookback, name in names.items())
-    tails = returns.selectExpr("*", *windows).selectExpr(*returns.columns, f"array({cells}) AS cells")
+    confidence = F.col("confidence")
+    at_risk = value_at_risk_usd(low_tail("rising", confidence), high_tail("rising", confidence))
     return (
-        value_positions(positions, tails)
-        .selectExpr("date", "currency_pair", "direction", "position_size", "current_rate", "inline_outer(cells)")
-        .selectExpr("*", f"{value_at_risk_usd('low_tail', 'high_tail')} AS at_risk")
+        value_history(history.withColumn("scenarios", F.array(*scenarios)))
+        .select("*", F.inline_outer("scenarios"))
+        .withColumn("confidence", F.explode(F.lit(list(confidences)).cast("array<decimal(4,3)>")))
+        .withColumn("at_risk", at_risk)
         .groupBy("date", "confidence", "lookback_rows")
-        .agg(F.expr("sum(at_risk) AS var_usd"), F.expr("count(at_risk) AS position_count"))
+        .agg(F.sum("at_risk").alias("var_usd"), F.count("at_risk").alias("position_count"))
     )
 
 
-def ten_day_figures(positions: DataFrame, returns: DataFrame) -> DataFrame:
+def ten_day_figures(history: DataFrame) -> DataFrame:
     """A ten-day move reaches back ten rows, whatever the gaps; the lookback over the moves is the usual one."""
-    earlier = f"lag(close_rate, {HOLDING_DAYS}) OVER ({PAIR_SERIES})"
-    tails = (
-        returns.selectExpr("*", f"try_divide(double(close_rate - {earlier}), double({earlier})) AS move")
-        .selectExpr("*", f"{sorted_trailing('move')} AS moves")
-        .selectExpr(*returns.columns, f"{low_tail('moves')} AS low_move", f"{high_tail('moves')} AS high_move")
-    )
-    return value_positions(positions, tails).selectExpr(
+    earlier = F.lag("close_rate", HOLDING_DAYS).over(pair_series())
+    move = F.try_divide((F.col("close_rate") - earlier).cast("double"), earlier.cast("double"))
+    with_moves = history.withColumn("move", move).withColumn("moves", sorted_trailing("move"))
+    return value_history(with_moves).select(
         "date",
         "currency_pair",
-        f"{value_at_risk_usd('low_move', 'high_move')} AS var_10d_usd",
-        f"var_95_usd * sqrt({HOLDING_DAYS}) AS scaled_var_usd",
+        value_at_risk_usd(low_tail("moves"), high_tail("moves")).alias("var_10d_usd"),
+        (F.col("var_95_usd") * math.sqrt(HOLDING_DAYS)).alias("scaled_var_usd"),
     )
 
 
-def ewma_figures(positions: DataFrame, returns: DataFrame) -> DataFrame:
+def ewma_figures(history: DataFrame) -> DataFrame:
     """Returns are taken to be normal with the weighted volatility, so both directions fear the same move."""
-    move = f"{NORMAL_95}D * ewma_volatility"
-    return value_positions(positions, with_ewma_volatility(returns)).selectExpr(
-        "date", "currency_pair", "var_95_usd", "ewma_volatility", f"{value_at_risk_usd(move, move)} AS ewma_var_usd"
+    move = NORMAL_95 * F.col("ewma_volatility")
+    return value_history(with_ewma_volatility(history)).select(
+        "date", "currency_pair", "var_95_usd", "ewma_volatility", value_at_risk_usd(move, move).alias("ewma_var_usd")
     )

@@ -4,45 +4,35 @@ There are two grains. By pair and day, the newest line wins whichever desk sent
 reports use that. By desk, pair and day, every desk keeps its own line; the portfolio jobs use that.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tailgauge.functions.calendar import iso_date
-from tailgauge.operators.latest import latest_versions
-from tailgauge.schemas import DESK_PAIR_DAY, PAIR_DAY
-from tailgauge.sources.tables import read_table
+from tailgauge.operators.latest import latest_versions, with_whole_key
+from tailgauge.schemas import PAIR_DAY
 
 # The newest line wins; the other columns only settle ties.
 POSITION_PRECEDENCE = ["ingestion_time", "source_file", "desk", "direction", "position_size"]
 
-HOLDING_SERIES = "PARTITION BY currency_pair, desk ORDER BY date"
-
 
 def position_versions(lines: DataFrame, keys: Sequence[str] = PAIR_DAY) -> DataFrame:
     """The raw lines that have a whole key, with `date` as a date and sizes that aren't finite as null."""
-    typed = lines.selectExpr(
-        f"{iso_date('date')} AS date",
+    size = F.col("position_size")
+    typed = lines.select(
+        iso_date(F.col("date")).alias("date"),
         "currency_pair",
         "desk",
         "direction",
-        "IF(abs(position_size) < double('Infinity'), position_size, NULL) AS position_size",
+        F.when(F.abs(size) < math.inf, size).alias("position_size"),
         "source_file",
         "ingestion_time",
     )
-    return typed.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return with_whole_key(typed, keys)
 
 
 def latest_positions(lines: DataFrame, keys: Sequence[str] = PAIR_DAY) -> DataFrame:
     """The position in force for each key."""
     return latest_versions(position_versions(lines, keys), keys, POSITION_PRECEDENCE)
-
-
-def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions of a data folder, one per pair and day."""
-    return latest_positions(read_table(spark, data_dir, "position_lines"))
-
-
-def load_desk_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions of a data folder, one per desk, pair and day."""
-    return latest_positions(read_table(spark, data_dir, "position_lines"), DESK_PAIR_DAY)

@@ -1,62 +1,64 @@
 """The datasets and figures behind the risk monitor.
 
-The jobs at the top compute the fact from a data folder. The functions below them take any fact, such as the stored one.
+The jobs at the top take the fact of a data folder or a warehouse. The functions below them take any fact.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.money import in_usd
-from tailgauge.methodology import STRESS_MOVE
-from tailgauge.operators.ordered import ordered_groups, running_sum
-from tailgauge.risk.fact import load_fact, load_latest_fact
+from tailgauge.methodology import STRESS_MOVE, TREND_ROWS
+from tailgauge.operators.ordered import ordered_groups, running_count, running_sum
 from tailgauge.storage.scratch import materialize
 
-TREND_ROWS = 30
-LARGEST_FIRST = ["var_95_usd DESC", "currency_pair"]
-
 # What the monitor shows in front of a rise, a fall and no change.
 UP, DOWN, LEVEL = "↑ +", "↓ ", "→ "
 
+LEADING_PAIRS = 3
+
+# Eighty percent, less an allowance that keeps a share of exactly that from being lost to floating-point error.
+BULK_SHARE = 0.8 - 1e-13
+
 
 def daily_var_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily Value-at-Risk per pair and desk, numbered back from each one's newest day."""
-    return number_history(load_fact(spark, data_dir))
+    return number_history(open_datasets(spark, data_dir).fact)
 
 
 def current_var_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank pairs and desks by their Value-at-Risk on the latest date."""
-    return rank_holdings(load_latest_fact(spark, data_dir))
+    return rank_holdings(open_datasets(spark, data_dir).latest_fact)
 
 
 def var_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total Value-at-Risk per date, with its change from the previous date and the text shown for it."""
-    return daily_changes(load_fact(spark, data_dir))
+    return daily_changes(open_datasets(spark, data_dir).fact)
 
 
 def stress_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss in USD if every pair moves one percent against the latest positions."""
-    return shock_loss(load_latest_fact(spark, data_dir))
+    return shock_loss(open_datasets(spark, data_dir).latest_fact)
 
 
 def var_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pairs carry the latest Value-at-Risk, largest first, beside the portfolio total."""
-    return pair_shares(load_latest_fact(spark, data_dir))
+    return pair_shares(open_datasets(spark, data_dir).latest_fact)
 
 
 def volatility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: summed 30-day volatility per day, over each holding's newest 30 rows."""
-    return trend(daily_var_history(spark, data_dir), "volatility_30d", "volatility_30d_sum")
+    return trend(daily_var_history(spark, data_dir), F.sum("volatility_30d").alias("volatility_30d_sum"))
 
 
 def var_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: total Value-at-Risk in USD per day, over each holding's newest 30 rows."""
-    return trend(daily_var_history(spark, data_dir), "var_95_usd", "var_95_usd")
+    return trend(daily_var_history(spark, data_dir), F.sum("var_95_usd").alias("var_95_usd"))
 
 
 def total_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's Value-at-Risk on the latest date, as a single figure."""
-    return portfolio_total(load_latest_fact(spark, data_dir))
+    return portfolio_total(open_datasets(spark, data_dir).latest_fact)
 
 
 def latest_var_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,88 +68,93 @@ def latest_var_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track for every day how much of total Value-at-Risk sits in the few largest pairs."""
-    return concentration(load_fact(spark, data_dir))
+    return concentration(open_datasets(spark, data_dir).fact)
 
 
 def number_history(fact: DataFrame) -> DataFrame:
     """The fact rows with `days_ago`, which counts a holding's rows from 1, newest first."""
-    days_ago = "row_number() OVER (PARTITION BY currency_pair, desk ORDER BY date DESC)"
-    return fact.drop("percentile_5", "percentile_95").selectExpr("*", f"{days_ago} AS days_ago")
+    newest_first = Window.partitionBy("currency_pair", "desk").orderBy(F.desc("date"))
+    return fact.drop("percentile_5", "percentile_95").withColumn("days_ago", F.row_number().over(newest_first))
 
 
 def rank_holdings(latest: DataFrame) -> DataFrame:
     """One date's holdings with `var_rank`, from 1 for the largest; nulls come last."""
     holdings = latest.select("currency_pair", "desk", "var_95_base_currency", "var_95_usd")
-    ranked = ordered_groups(holdings, [], [*LARGEST_FIRST, "desk"]).with_columns(var_rank=running_sum("1"))
-    return ranked.rows().selectExpr(*holdings.columns, "int(var_rank)")
+    ranked = ordered_groups(holdings, [], [*_largest_first(), "desk"]).with_columns(var_rank=running_count())
+    return ranked.rows().withColumn("var_rank", F.col("var_rank").cast("int"))
 
 
 def daily_changes(fact: DataFrame) -> DataFrame:
     """One row per date. The window over all dates sees only these totals, so the calendar bounds it."""
-    newest_first = "OVER (ORDER BY date DESC)"
-    prefix = f"element_at(array('{DOWN}', '{LEVEL}', '{UP}'), int(signum(var_95_usd_delta)) + 2)"
-    display = f"format_string('%s%.1f%%', {prefix}, round(100 * var_95_usd_delta, 1))"
+    newest_first, total, change = Window.orderBy(F.desc("date")), F.col("var_95_usd"), F.col("var_95_usd_delta")
+    prefix = F.when(change > 0, UP).when(change < 0, DOWN).otherwise(LEVEL)
+    display = F.format_string("%s%.1f%%", prefix, F.round(100 * change, 1))
     return (
         fact.groupBy("date")
-        .agg(F.expr("sum(var_95_usd) AS var_95_usd"))
-        .selectExpr(
+        .agg(F.sum("var_95_usd").alias("var_95_usd"))
+        .select(
             "*",
-            f"try_divide(var_95_usd, lead(var_95_usd) {newest_first}) - 1 AS var_95_usd_delta",
-            f"row_number() {newest_first} AS days_ago",
+            (F.try_divide(total, F.lead(total).over(newest_first)) - 1).alias("var_95_usd_delta"),
+            F.row_number().over(newest_first).alias("days_ago"),
         )
-        .selectExpr("*", f"IF(nanvl(var_95_usd_delta, NULL) IS NULL, NULL, {display}) AS var_change_display")
+        .withColumn("var_change_display", F.when(change.isNotNull() & ~F.isnan(change), display))
     )
 
 
 def shock_loss(latest: DataFrame, move: float = STRESS_MOVE) -> DataFrame:
     """One row. Every position loses, whichever way it points, so directions are ignored."""
-    return latest.selectExpr(f"sum({in_usd(f'position_size * {move}D')}) AS stress_loss_1pct")
+    return latest.agg(F.sum(in_usd(F.col("position_size") * move)).alias("stress_loss_1pct"))
 
 
 def portfolio_total(latest: DataFrame) -> DataFrame:
     """The plain sum of one date's Value-at-Risk; no position offsets another."""
-    return latest.selectExpr("sum(var_95_usd) AS total_var_95_usd")
+    return latest.agg(F.sum("var_95_usd").alias("total_var_95_usd"))
 
 
 def pair_shares(latest: DataFrame) -> DataFrame:
     """Each pair's part in one date's Value-at-Risk, largest first."""
-    by_pair = materialize(latest.groupBy("currency_pair").agg(F.expr("sum(var_95_usd) AS var_95_usd")))
+    by_pair = materialize(latest.groupBy("currency_pair").agg(F.sum("var_95_usd").alias("var_95_usd")))
     return (
         by_pair.withColumn("total_var_95_usd", portfolio_total(by_pair).scalar())
-        .selectExpr("*", "try_divide(var_95_usd, total_var_95_usd) AS share")
-        .orderBy(F.desc("var_95_usd"), "currency_pair")
+        .withColumn("share", F.try_divide("var_95_usd", "total_var_95_usd"))
+        .orderBy(*_largest_first())
     )
 
 
-def trend(history: DataFrame, measure: str, total_name: str, rows: int = TREND_ROWS) -> DataFrame:
-    """A measure summed by date over each holding's newest rows."""
-    recent = history.where(f"days_ago <= {rows}")
-    return recent.groupBy("date").agg(F.expr(f"sum({measure}) AS {total_name}"), F.expr("count(*) AS position_count"))
+def trend(history: DataFrame, total: Column, rows: int = TREND_ROWS) -> DataFrame:
+    """An aggregate by date over each holding's newest rows."""
+    recent = history.where(F.col("days_ago") <= rows)
+    return recent.groupBy("date").agg(total, F.count("*").alias("position_count"))
 
 
 def latest_change(changes: DataFrame) -> DataFrame:
     """One row, all null without any date. The class follows the sign as shown, so a fall that shows as 0.0 is flat."""
-    newest = changes.selectExpr("max(date) AS as_of_date", "max_by(var_change_display, date) AS var_change_display")
-    sign = "regexp_extract(var_change_display, '[+-]', 0)"
-    return newest.selectExpr("*", f"map('+', 'up', '-', 'down', '', 'flat')[{sign}] AS change_class")
+    shown = F.col("var_change_display")
+    change_class = F.when(shown.contains("+"), "up").when(shown.contains("-"), "down").when(shown.isNotNull(), "flat")
+    newest = changes.agg(F.max("date").alias("as_of_date"), F.max_by(shown, "date").alias("var_change_display"))
+    return newest.withColumn("change_class", change_class)
 
 
 def concentration(fact: DataFrame) -> DataFrame:
     """Per date: the top pair, the top three's share, the Herfindahl index and how many pairs make 80 percent."""
-    at_risk = fact.where("var_95_usd > 0").select("date", "currency_pair", "var_95_usd")
-    days = ordered_groups(at_risk, ["date"], LARGEST_FIRST)
-    totals = days.rows().groupBy("date").agg(F.expr("sum(var_95_usd) AS total"))
+    amount, place, total = F.col("var_95_usd"), F.col("place"), F.col("total")
+    days = ordered_groups(fact.select("date", "currency_pair", amount), ["date"], _largest_first()).where(amount > 0)
+    totals = days.rows().groupBy("date").agg(F.sum(amount).alias("total"))
+    share = amount / total
     return (
-        days.with_columns(place=running_sum("1"), leading=running_sum("var_95_usd"))
+        days.with_columns(place=running_count(), leading=running_sum(amount))
         .rows()
         .join(totals, "date")
         .groupBy("date")
         .agg(
-            F.expr("count(*) AS pair_count"),
-            F.expr("min_by(currency_pair, place) AS top_pair"),
-            F.expr("sum(var_95_usd / total) FILTER (WHERE place <= 3) AS top3_share"),
-            F.expr("sum(power(var_95_usd / total, 2)) AS concentration_index"),
-            # The allowance keeps a share of exactly 80 percent from being lost to floating-point error.
-            F.expr("min(place) FILTER (WHERE leading / total >= 0.8 - 1e-13) AS pairs_for_80pct"),
+            F.count("*").alias("pair_count"),
+            F.min_by("currency_pair", place).alias("top_pair"),
+            F.sum(F.when(place <= LEADING_PAIRS, share)).alias("top3_share"),
+            F.sum(share * share).alias("concentration_index"),
+            F.min(F.when(F.col("leading") / total >= BULK_SHARE, place)).alias("pairs_for_80pct"),
         )
     )
+
+
+def _largest_first() -> list[Column]:
+    return [F.desc("var_95_usd"), F.asc("currency_pair")]

@@ -6,60 +6,52 @@ returns depends only on how many there are, so one small table of chances serves
 """
 
 from collections.abc import Iterator
-from decimal import Decimal
 from math import comb
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.money import in_usd
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import LONG, SHORT, feared, in_usd
 from tailgauge.methodology import CONFIDENCE, LOOKBACK
-from tailgauge.risk.fact import load_latest_fact
+from tailgauge.risk.fact import value_latest
 
 
 def var_sampling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard error of each open position's latest Value-at-Risk."""
-    return standard_errors(load_latest_fact(spark, data_dir))
+    data = open_datasets(spark, data_dir)
+    return standard_errors(value_latest(data.position_lines, data.returns))
 
 
 def standard_errors(valued: DataFrame, most_returns: int = LOOKBACK.rows) -> DataFrame:
     """For valued positions: the standard deviation of their figure over all resamples of their scenarios."""
-    below, above = "sorted_returns[o.below]", "sorted_returns[o.above]"
-    # Measured from the reported tail, so that equal returns give exactly 0 and little cancels otherwise.
-    shift = f"(abs({below} + fraction * ({above} - {below})) - reported)"
-    mean = f"aggregate(outcomes, 0D, (total, o) -> total + o.chance * {shift})"
-    mean_square = f"aggregate(outcomes, 0D, (total, o) -> total + o.chance * power({shift}, 2))"
-    spread = f"sqrt(greatest({mean_square} - power({mean}, 2), 0))"
-    return (
-        valued.where("var_95_usd IS NOT NULL")
-        .selectExpr(
-            "*",
-            "size(sorted_returns) AS return_count",
-            "abs(IF(direction = 'LONG', percentile_5, percentile_95)) AS reported",
+    reported = F.abs(feared(F.col("percentile_5"), F.col("percentile_95")))
+
+    def shift(outcome: Column) -> Column:
+        # Measured from the reported tail, so that equal returns give exactly 0 and little cancels otherwise.
+        below, above = F.get("sorted_returns", outcome["below"]), F.get("sorted_returns", outcome["above"])
+        return F.abs(below + F.col("fraction") * (above - below)) - reported
+
+    def moment(power: int) -> Column:
+        return F.aggregate(
+            "outcomes", F.lit(0.0), lambda total, outcome: total + outcome["chance"] * shift(outcome) ** power
         )
+
+    spread = F.sqrt(F.greatest(moment(2) - moment(1) ** 2, F.lit(0.0)))
+    return (
+        valued.where(F.col("var_95_usd").isNotNull())
+        .withColumn("return_count", F.size("sorted_returns"))
         .join(F.broadcast(_outcome_table(valued.sparkSession, most_returns)), ["direction", "return_count"])
-        .selectExpr(
+        .select(
             "currency_pair",
             "var_95_usd",
             "return_count",
-            f"abs({in_usd('position_size')}) * {spread} AS standard_error_usd",
+            (F.abs(in_usd(F.col("position_size"))) * spread).alias("standard_error_usd"),
         )
     )
 
 
-def _outcome_table(spark: SparkSession, most_returns: int) -> DataFrame:
-    """Two rows for each possible number of returns, whatever the size of the data."""
-    probabilities: dict[str, Decimal] = {"LONG": 1 - CONFIDENCE, "SHORT": CONFIDENCE}
-    rows = []
-    for direction, probability in probabilities.items():
-        for n in range(1, most_returns + 1):
-            place, fraction = divmod(probability * (n - 1), 1)
-            outcomes = [{"below": i, "above": j, "chance": chance} for i, j, chance in neighbour_chances(n, int(place))]
-            rows.append({"direction": direction, "return_count": n, "fraction": float(fraction), "outcomes": outcomes})
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
-
-
 def neighbour_chances(n: int, place: int) -> Iterator[tuple[int, int, float]]:
     """(i, j, chance) that a sorted resample of n ranks has i at `place` and j at the next place, counting from 0."""
     lower, upper = place + 1, n - place - 1
@@ -73,3 +65,14 @@ def neighbour_chances(n: int, place: int) -> Iterator[tuple[int, int, float]]:
         apart = {j: tops_the_lower * (((n - j) / n) ** upper - ((n - j - 1) / n) ** upper) for j in range(i + 1, n)}
         yield i, i, max(at_most(i) - at_most(i - 1) - sum(apart.values()), 0.0)
         yield from ((i, j, chance) for j, chance in apart.items())
+
+
+def _outcome_table(spark: SparkSession, most_returns: int) -> DataFrame:
+    """Two rows for each possible number of returns, whatever the size of the data."""
+    rows = []
+    for direction, probability in {LONG: 1 - CONFIDENCE, SHORT: CONFIDENCE}.items():
+        for n in range(1, most_returns + 1):
+            place, fraction = divmod(probability * (n - 1), 1)
+            outcomes = [{"below": i, "above": j, "chance": chance} for i, j, chance in neighbour_chances(n, int(place))]
+            rows.append({"direction": direction, "return_count": n, "fraction": float(fraction), "outcomes": outcomes})
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

@@ -1,11 +1,12 @@
 """Replaying the whole history of returns against each desk's latest book."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tailgauge.functions.money import HALF_A_CENT
 from tailgauge.functions.quantiles import low_tail
+from tailgauge.functions.windows import desk_series, last_rows
 from tailgauge.methodology import LOOKBACK
-from tailgauge.risk.backtest import HALF_A_CENT
 from tailgauge.risk.books import load_book_and_returns, replay
 from tailgauge.storage.scratch import materialize
 
@@ -32,37 +33,38 @@ def best_hedge_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def desk_results(replayed: DataFrame) -> DataFrame:
     """Each desk's profit or loss for every scenario date."""
     return replayed.groupBy("desk", "scenario_date").agg(
-        F.expr("sum(exposure_usd * scenario_return) AS pnl_usd"), F.expr("count(*) AS priced_positions")
+        F.sum(F.col("exposure_usd") * F.col("scenario_return")).alias("pnl_usd"),
+        F.count("*").alias("priced_positions"),
     )
 
 
 def worst_days(results: DataFrame, days: int = WORST_DAYS) -> DataFrame:
     """Each desk's lowest results, ranked from 1; the earlier date goes first in a tie."""
-    rank = "row_number() OVER (PARTITION BY desk ORDER BY pnl_usd, scenario_date)"
-    ranked = results.selectExpr("desk", f"{rank} AS loss_rank", "scenario_date", "pnl_usd", "priced_positions")
-    return ranked.where(f"loss_rank <= {days}")
+    rank = F.row_number().over(Window.partitionBy("desk").orderBy("pnl_usd", "scenario_date"))
+    ranked = results.select("desk", rank.alias("loss_rank"), "scenario_date", "pnl_usd", "priced_positions")
+    return ranked.where(F.col("loss_rank") <= days)
 
 
 def worst_stretches(results: DataFrame, rows: int = LOOKBACK.rows) -> DataFrame:
     """Overlapping stretches often share their worst days and so their value; the earliest of them is named."""
-    stretch = f"OVER (PARTITION BY desk ORDER BY scenario_date ROWS {rows - 1} PRECEDING)"
-    among_worst = f"FILTER (WHERE greatest_value - value <= {HALF_A_CENT})"
+    stretch, value = last_rows(desk_series("scenario_date"), rows), F.col("value")
+    is_among_worst = F.col("greatest_value") - value <= HALF_A_CENT
     return (
-        results.selectExpr(
+        results.select(
             "desk",
-            f"min(scenario_date) {stretch} AS first_day",
-            "scenario_date AS last_day",
-            f"sort_array(collect_list(pnl_usd) {stretch}) AS results",
+            F.lag("scenario_date", rows - 1).over(desk_series("scenario_date")).alias("first_day"),
+            F.col("scenario_date").alias("last_day"),
+            F.sort_array(F.collect_list("pnl_usd").over(stretch)).alias("results"),
         )
-        .where(f"size(results) = {rows}")
-        .selectExpr("desk", "first_day", "last_day", f"abs({low_tail('results')}) AS value")
-        .selectExpr("*", "max(value) OVER (PARTITION BY desk) AS greatest_value")
+        .where(F.col("first_day").isNotNull())
+        .withColumn("value", F.abs(low_tail("results")))
+        .withColumn("greatest_value", F.max(value).over(Window.partitionBy("desk")))
         .groupBy("desk")
         .agg(
-            F.expr("max(value) AS stressed_var_usd"),
-            F.expr(f"min(first_day) {among_worst} AS window_start"),
-            F.expr(f"min(last_day) {among_worst} AS window_end"),
-            F.expr("max_by(value, last_day) AS recent_var_usd"),
+            F.max(value).alias("stressed_var_usd"),
+            F.min(F.when(is_among_worst, F.col("first_day"))).alias("window_start"),
+            F.min(F.when(is_among_worst, F.col("last_day"))).alias("window_end"),
+            F.max_by(value, "last_day").alias("recent_var_usd"),
         )
     )
 
@@ -70,49 +72,52 @@ def worst_stretches(results: DataFrame, rows: int = LOOKBACK.rows) -> DataFrame:
 def best_hedges(replayed: DataFrame) -> DataFrame:
     """Regress each desk's results on each of its pairs, and keep the pair that explains most."""
     candidates = materialize(_hedge_candidates(replayed))
-    best = candidates.groupBy("desk").agg(F.expr("max(variance_reduction) AS best_reduction"))
+    best = candidates.groupBy("desk").agg(F.max("variance_reduction").alias("best_reduction"))
     return (
         candidates.join(best, "desk")
-        .where(f"best_reduction - variance_reduction <= {EQUALLY_GOOD_HEDGE}")
+        .where(F.col("best_reduction") - F.col("variance_reduction") <= EQUALLY_GOOD_HEDGE)
         .groupBy("desk")
-        .agg(F.expr("min(struct(currency_pair, hedge_exposure_usd, variance_reduction)) AS hedge"))
+        .agg(F.min(F.struct("currency_pair", "hedge_exposure_usd", "variance_reduction")).alias("hedge"))
         .select("desk", "hedge.*")
     )
 
 
+def _centred_results(replayed: DataFrame) -> DataFrame:
+    """The results less their desk's mean, for the desks that have enough of them and not all equal."""
+    desk, pnl = Window.partitionBy("desk"), F.col("pnl_usd")
+    centred = desk_results(replayed).select(
+        "desk",
+        "scenario_date",
+        (pnl - F.avg(pnl).over(desk)).alias("deviation"),
+        F.count("*").over(desk).alias("dates"),
+        F.var_pop(pnl).over(desk).alias("desk_variance"),
+        (F.min(pnl).over(desk) < F.max(pnl).over(desk)).alias("varies"),
+    )
+    return centred.where(F.col("varies") & (F.col("dates") >= FEWEST_HEDGE_SCENARIOS))
+
+
 def _hedge_candidates(replayed: DataFrame) -> DataFrame:
     """A pair counts as 0 on the desk's dates that it lacks. Those zeros enter by formula and never become rows."""
-    desk = "OVER (PARTITION BY desk)"
-    results = (
-        desk_results(replayed)
-        .selectExpr(
-            "desk",
-            "scenario_date",
-            f"pnl_usd - avg(pnl_usd) {desk} AS deviation",
-            f"count(*) {desk} AS dates",
-            f"var_pop(pnl_usd) {desk} AS desk_variance",
-            f"min(pnl_usd) {desk} < max(pnl_usd) {desk} AS varies",
-        )
-        .where(f"varies AND dates >= {FEWEST_HEDGE_SCENARIOS}")
-    )
+    move, present, covariance = F.col("scenario_return"), F.col("present"), F.col("covariance")
+    lowest, highest = F.col("lowest"), F.col("highest")
+    variance = present * (F.col("spread") + (1 - present) * F.col("mean") ** 2)
     return (
-        replayed.join(results, ["desk", "scenario_date"])
+        replayed.join(_centred_results(replayed), ["desk", "scenario_date"])
         .groupBy("desk", "currency_pair")
         .agg(
-            F.expr("count(*) / max(dates) AS present"),
-            F.expr("avg(scenario_return) AS mean"),
-            F.expr("var_pop(scenario_return) AS spread"),
-            F.expr("sum(scenario_return * deviation) / max(dates) AS covariance"),
-            F.expr("max(desk_variance) AS desk_variance"),
-            F.expr("min(scenario_return) AS lowest"),
-            F.expr("max(scenario_return) AS highest"),
+            (F.count("*") / F.max("dates")).alias("present"),
+            F.avg(move).alias("mean"),
+            F.var_pop(move).alias("spread"),
+            (F.sum(move * F.col("deviation")) / F.max("dates")).alias("covariance"),
+            F.max("desk_variance").alias("desk_variance"),
+            F.min(move).alias("lowest"),
+            F.max(move).alias("highest"),
         )
-        .where("lowest < highest OR (present < 1 AND lowest != 0)")
-        .selectExpr("*", "present * (spread + (1 - present) * mean * mean) AS variance")
-        .selectExpr(
+        .where((lowest < highest) | ((present < 1) & (lowest != 0)))
+        .select(
             "desk",
             "currency_pair",
-            "-covariance / variance AS hedge_exposure_usd",
-            "try_divide(covariance * covariance, variance * desk_variance) AS variance_reduction",
+            (-covariance / variance).alias("hedge_exposure_usd"),
+            F.try_divide(covariance * covariance, variance * F.col("desk_variance")).alias("variance_reduction"),
         )
     )

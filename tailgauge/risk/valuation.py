@@ -3,33 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.money import BASE_CURRENCY, OPEN_POSITION, QUOTE_CURRENCY, WELL_FORMED_PAIR, in_usd, signed
-from tailgauge.market.conversion import CURRENCY_DAY, USD, usd_routes
-from tailgauge.market.rates import load_closes
-from tailgauge.market.returns import PAIR_SERIES, compute_returns
-from tailgauge.methodology import STRESS_MOVE
-from tailgauge.risk.fact import build_desk_fact, build_fact
-from tailgauge.risk.positions import load_desk_positions, load_positions
+from tailgauge.datasets import open_datasets
+from tailgauge.functions.money import base_currency, in_usd, is_open, is_well_formed_pair, quote_currency, signed
+from tailgauge.functions.windows import pair_series
+from tailgauge.market.conversion import CURRENCY_DAY, usd_routes
+from tailgauge.methodology import REPORTING_CURRENCY, STRESS_MOVE
 from tailgauge.schemas import PAIR_DAY
-from tailgauge.storage.scratch import materialize
 
 
 def positions_asof_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every desk position at the last known close, also on days without one, and show the rate's age."""
-    return value_at_last_close(load_desk_positions(spark, data_dir), load_closes(spark, data_dir))
+    data = open_datasets(spark, data_dir)
+    return value_at_last_close(data.desk_positions, data.closes)
 
 
 def cross_pair_var_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert Value-at-Risk to true USD for pairs without a USD side, which the fact reports in the quote currency."""
-    closes = materialize(load_closes(spark, data_dir))
-    return convert_crosses(build_fact(load_positions(spark, data_dir), compute_returns(closes)), usd_routes(closes))
+    data = open_datasets(spark, data_dir).with_stored_closes()
+    return convert_crosses(data.fact, usd_routes(data.closes))
 
 
 def currency_shock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net all desks' positions by currency, with the result in USD if that one currency falls one percent."""
-    closes = materialize(load_closes(spark, data_dir))
-    desk_fact = build_desk_fact(load_desk_positions(spark, data_dir), compute_returns(closes))
-    return shock_currencies(desk_fact, usd_routes(closes))
+    data = open_datasets(spark, data_dir).with_stored_closes()
+    return shock_currencies(data.desk_fact, usd_routes(data.closes))
 
 
 def value_at_last_close(desk_positions: DataFrame, closes: DataFrame) -> DataFrame:
@@ -38,54 +35,57 @@ def value_at_last_close(desk_positions: DataFrame, closes: DataFrame) -> DataFra
     The close is carried forward over the days on which a pair is held, not over the positions themselves, so the
     window doesn't grow with the number of desks in a pair.
     """
-    quotes = closes.where("close > 0").selectExpr(*PAIR_DAY, "struct(date AS rate_date, close AS rate) AS quote")
+    quote = F.struct(F.col("date").alias("rate_date"), F.col("close").alias("rate"))
     last_quotes = (
-        quotes.unionByName(desk_positions.select(*PAIR_DAY).distinct(), allowMissingColumns=True)
-        .selectExpr("*", f"max(quote) OVER ({PAIR_SERIES} RANGE UNBOUNDED PRECEDING) AS last_quote")
-        .where("quote IS NULL")
+        closes.where(F.col("close") > 0)
+        .select(*PAIR_DAY, quote.alias("quote"))
+        .unionByName(desk_positions.select(*PAIR_DAY).distinct(), allowMissingColumns=True)
+        .withColumn("last_quote", F.last("quote", ignorenulls=True).over(pair_series()))
+        .where(F.col("quote").isNull())
         .select(*PAIR_DAY, "last_quote.*")
     )
-    return desk_positions.join(last_quotes, PAIR_DAY, "left").selectExpr(
+    return desk_positions.join(last_quotes.hint("merge"), PAIR_DAY, "left").select(
         "date",
         "currency_pair",
         "desk",
         "rate_date",
         "rate",
-        "datediff(date, rate_date) AS rate_age_days",
-        f"{signed(in_usd('position_size', 'rate'))} AS value_usd",
+        F.datediff("date", "rate_date").alias("rate_age_days"),
+        signed(in_usd(F.col("position_size"), "rate")).alias("value_usd"),
     )
 
 
 def convert_crosses(fact: DataFrame, routes: DataFrame) -> DataFrame:
     """Each fact row's figure as reported and in true USD; the method is direct, converted or no_route."""
-    is_direct = f"{USD} IN ({BASE_CURRENCY}, {QUOTE_CURRENCY})"
+    reported, usd_per_unit = F.col("var_95_usd"), F.col("usd_per_unit")
+    is_direct = (base_currency() == REPORTING_CURRENCY) | (quote_currency() == REPORTING_CURRENCY)
+    converted = F.when(is_direct, reported).otherwise(F.col("var_95_base_currency") * usd_per_unit)
+    method = F.when(is_direct, "direct").when(usd_per_unit.isNull(), "no_route").otherwise("converted")
     return (
-        fact.selectExpr("*", f"{BASE_CURRENCY} AS currency")
+        fact.withColumn("currency", base_currency())
         .join(routes, CURRENCY_DAY, "left")
-        .selectExpr(
+        .select(
             "date",
             "currency_pair",
-            "var_95_usd AS reported_var_usd",
-            f"IF({is_direct}, var_95_usd, var_95_base_currency * usd_per_unit) AS converted_var_usd",
-            f"CASE WHEN {is_direct} THEN 'direct' WHEN hops IS NULL THEN 'no_route' ELSE 'converted' END AS method",
+            reported.alias("reported_var_usd"),
+            converted.alias("converted_var_usd"),
+            method.alias("method"),
         )
     )
 
 
 def shock_currencies(desk_fact: DataFrame, routes: DataFrame, fall: float = STRESS_MOVE) -> DataFrame:
     """Split each position into what it buys and what it sells, and net these legs by date and currency."""
-    amount = signed("position_size")
-    legs = f"stack(2, {BASE_CURRENCY}, {amount}, {QUOTE_CURRENCY}, -({amount}) * double(current_rate))"
+    size, rate = F.col("position_size"), F.col("current_rate")
+    bought = signed(size)
+    legs = F.stack(F.lit(2), base_currency(), bought, quote_currency(), -bought * rate.cast("double"))
+    is_home = F.col("currency") == REPORTING_CURRENCY
+    result = F.when(is_home, 0.0).otherwise(-fall * F.col("net_amount") * F.col("usd_per_unit"))
     return (
-        desk_fact.where(f"{OPEN_POSITION} AND position_size IS NOT NULL AND current_rate > 0 AND {WELL_FORMED_PAIR}")
-        .selectExpr("date", f"{legs} AS (currency, amount)")
+        desk_fact.where(is_open() & size.isNotNull() & (rate > 0) & is_well_formed_pair())
+        .select("date", legs.alias("currency", "amount"))
         .groupBy(*CURRENCY_DAY)
-        .agg(F.expr("count(*) AS leg_count"), F.expr("sum(amount) AS net_amount"))
+        .agg(F.count("*").alias("leg_count"), F.sum("amount").alias("net_amount"))
         .join(routes, CURRENCY_DAY, "left")
-        .selectExpr(
-            *CURRENCY_DAY,
-            "leg_count",
-            "net_amount",
-            f"IF(currency = {USD}, 0, -{fall}D * net_amount * usd_per_unit) AS shock_pnl_usd",
-        )
+        .select(*CURRENCY_DAY, "leg_count", "net_amount", result.alias("shock_pnl_usd"))
     )

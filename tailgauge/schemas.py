@@ -1,5 +1,7 @@
 """Declared schemas of the input tables and of the tables that the daily run keeps."""
 
+PRICE = "decimal(18,6)"
+
 BARS = "array<struct<t:bigint, o:double, c:double, h:double, l:double, n:bigint, v:double, vw:double>>"
 
 _LANDED_FILES = "file_path string, modified_at timestamp, body string"
@@ -43,6 +45,5 @@ FACT = (
     "volatility_30d double, current_rate decimal(18,6)"
 )
 
-# The pair leads both keys: Spark's sorts look at a prefix of the first column, and pairs differ more than dates.
 PAIR_DAY = ["currency_pair", "date"]
 DESK_PAIR_DAY = ["currency_pair", "date", "desk"]

@@ -1,41 +1,41 @@
 """How many pairs, desks and holdings the raw position feed covers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.calendar import iso_date, month_label
-from tailgauge.sources.tables import read_table
 
 # Sketches of 2^14 registers have a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
-COUNTED = {"pairs": ["currency_pair"], "desks": ["desk"], "holdings": ["currency_pair", "desk"]}
-
 
 def approx_distinct_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the feed's distinct pairs, desks and holdings per day, per month and overall."""
-    return estimate_coverage(read_table(spark, data_dir, "position_lines"))
+    return estimate_coverage(open_datasets(spark, data_dir).position_lines)
 
 
 def estimate_coverage(lines: DataFrame) -> DataFrame:
     """The lines are read once, into HyperLogLog sketches per day. Longer periods are unions of these."""
-
-    def sketch(columns: list[str]) -> str:
-        # Hashed first: that joins two columns into one value, and a sketch would ignore empty text.
-        are_known = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-        return f"hll_sketch_agg(IF({are_known}, xxhash64({', '.join(columns)}), NULL), {SKETCH_BITS})"
-
-    def estimate(sketches: str) -> str:
-        # United with itself, a sketch forgets the order of its input, which would otherwise sway the estimate.
-        return f"hll_sketch_estimate(hll_union(hll_union_agg({sketches}), hll_union_agg({sketches})))"
-
-    sketches = (F.expr(f"{sketch(columns)} AS {name}") for name, columns in COUNTED.items())
-    estimates = (F.expr(f"{estimate(name)} AS {name}") for name in COUNTED)
+    pair, desk, day = F.col("currency_pair"), F.col("desk"), F.col("day")
+    # Hashed first: that joins two columns into one value, and a sketch would ignore empty text.
+    counted = {
+        "pairs": F.when(pair.isNotNull(), F.xxhash64(pair)),
+        "desks": F.when(desk.isNotNull(), F.xxhash64(desk)),
+        "holdings": F.when(pair.isNotNull() & desk.isNotNull(), F.xxhash64(pair, desk)),
+    }
+    sketches = (F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items())
     return (
-        lines.groupBy(F.expr(f"{iso_date('date')} AS day"))
-        .agg(F.expr("count(*) AS line_count"), *sketches)
-        .where("day IS NOT NULL")
-        .selectExpr("*", f"explode(array(string(day), {month_label('day')}, 'all')) AS period")
+        lines.groupBy(iso_date(F.col("date")).alias("day"))
+        .agg(F.count("*").alias("line_count"), *sketches)
+        .where(day.isNotNull())
+        .withColumn("period", F.explode(F.array(day.cast("string"), month_label(day), F.lit("all"))))
         .groupBy("period")
-        .agg(F.expr("sum(line_count) AS line_count"), *estimates)
+        .agg(F.sum("line_count").alias("line_count"), *(_united_estimate(name).alias(name) for name in counted))
     )
+
+
+def _united_estimate(sketches: str) -> Column:
+    # United with itself, a sketch forgets the order of its input, which would otherwise sway the estimate.
+    united = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(united, united))

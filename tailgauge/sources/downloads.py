@@ -3,11 +3,12 @@
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.datasets import open_datasets
 from tailgauge.functions.calendar import is_saturday, trading_day, trading_day_number
-from tailgauge.market.rates import load_bars, load_closes
+from tailgauge.functions.windows import pair_series, whole
 from tailgauge.methodology import REPORTING_START
 from tailgauge.sources.instruments import load_valid_instruments
 
@@ -15,20 +16,25 @@ from tailgauge.sources.instruments import load_valid_instruments
 ENDPOINT = "/v2/aggs/ticker/C:%s/range/1/day/%s/%s"
 LANDING_FILE = "%s_%s_%s.json"
 
+# A fixed default keeps a plan reproducible. The command line passes the present time instead.
 RUN_TIME = datetime(2025, 12, 15, 23, tzinfo=UTC)
 RUN_ZONE = "Europe/Madrid"
 
 
-def rate_pull_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, zone: str = RUN_ZONE) -> DataFrame:
+def rate_pull_plan(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, zone: str = RUN_ZONE
+) -> DataFrame:
     """Plan the next rate download: one request per configured pair, from the newest stored day to the run date."""
-    return plan_pull(load_valid_instruments(spark, data_dir), load_bars(spark, data_dir), run_date(run_time, zone))
+    instruments = load_valid_instruments(spark, data_dir)
+    return plan_pull(instruments, open_datasets(spark, data_dir).newest_rate_date, run_date(run_time, zone))
 
 
 def pair_backfill_plan(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, zone: str = RUN_ZONE
 ) -> DataFrame:
     """Plan one download for each gap in a configured pair's closes, which the daily pull never refills."""
-    return plan_backfill(load_valid_instruments(spark, data_dir), load_closes(spark, data_dir), run_date(run_time, zone))
+    instruments = load_valid_instruments(spark, data_dir)
+    return plan_backfill(instruments, open_datasets(spark, data_dir).closes, run_date(run_time, zone))
 
 
 def run_date(run_time: datetime, zone: str) -> date:
@@ -38,44 +44,49 @@ def run_date(run_time: datetime, zone: str) -> date:
     return run_time.astimezone(ZoneInfo(zone)).date()
 
 
-def plan_pull(instruments: DataFrame, rates: DataFrame, until: date, first_day: date = REPORTING_START) -> DataFrame:
+def plan_pull(instruments: DataFrame, newest_day: Column, until: date, first_day: date = REPORTING_START) -> DataFrame:
     """One request per instrument. It starts at the newest day of any pair, as that day's bar was unfinished."""
-    newest = rates.selectExpr(f"coalesce(max(date), DATE '{first_day}')").scalar()
-    spans = instruments.select("currency_pair", newest.alias("from_date"), F.lit(until).alias("to_date"))
-    return spans.selectExpr("*", f"{_filled(ENDPOINT)} AS endpoint", f"{_filled(LANDING_FILE)} AS landing_file")
+    spans = instruments.select(
+        "currency_pair", F.coalesce(newest_day, F.lit(first_day)).alias("from_date"), F.lit(until).alias("to_date")
+    )
+    return spans.withColumns({"endpoint": _filled(ENDPOINT), "landing_file": _filled(LANDING_FILE)})
 
 
-def plan_backfill(instruments: DataFrame, closes: DataFrame, until: date, first_day: date = REPORTING_START) -> DataFrame:
+def plan_backfill(
+    instruments: DataFrame, closes: DataFrame, until: date, first_day: date = REPORTING_START
+) -> DataFrame:
     """Each run of trading days without a close, from a pair's first bar (or `first_day`) through `until`.
 
     Gaps show as jumps between the numbers of the days that are there, so no calendar is generated. The day after
     `until` stands in as one of these, to close a gap that is still open.
     """
-    end = f"DATE '{until + timedelta(days=1)}'"
-    bars = closes.join(instruments, "currency_pair", "semi").selectExpr(
+    day, series = F.col("date"), pair_series()
+    bars = closes.join(instruments, "currency_pair", "semi").select(
         "currency_pair",
-        "date",
-        "date AS bar_date",
-        f"close IS NOT NULL AND date < {end} AND NOT {is_saturday('date')} AS is_there",
+        day,
+        day.alias("bar_date"),
+        (F.col("close").isNotNull() & (day <= until) & ~is_saturday(day)).alias("is_there"),
+    )
+    ends = instruments.select(
+        "currency_pair", F.lit(until + timedelta(days=1)).alias("date"), F.lit(True).alias("is_there")
     )
-    ends = instruments.selectExpr("currency_pair", f"{end} AS date", "date(NULL) AS bar_date", "true AS is_there")
-    start = f"coalesce(min(bar_date) OVER (PARTITION BY currency_pair), DATE '{first_day}')"
-    after_previous = "lag(day) OVER (PARTITION BY currency_pair ORDER BY day) + 1"
+    found, expected = trading_day_number(day), F.col("expected")
     return (
-        bars.unionByName(ends)
-        .selectExpr("*", f"{start} AS start", f"{trading_day_number('date')} AS day")
+        bars.unionByName(ends, allowMissingColumns=True)
+        .withColumn("start", F.coalesce(F.min("bar_date").over(whole(series)), F.lit(first_day)))
         .where("is_there")
-        .selectExpr("currency_pair", "day", f"coalesce({after_previous}, {trading_day_number('start')}) AS expected")
-        .where("expected < day")
-        .selectExpr(
+        .withColumn("expected", F.coalesce(F.lag(found).over(series) + 1, trading_day_number("start")))
+        .where(expected < found)
+        .select(
             "currency_pair",
-            f"{trading_day('expected')} AS from_date",
-            f"{trading_day('day - 1')} AS to_date",
-            "day - expected AS missing_days",
+            trading_day(expected).alias("from_date"),
+            trading_day(found - 1).alias("to_date"),
+            (found - expected).alias("missing_days"),
         )
-        .selectExpr("*", f"{_filled(LANDING_FILE)} AS landing_file")
+        .withColumn("landing_file", _filled(LANDING_FILE))
     )
 
 
-def _filled(template: str) -> str:
-    return f"format_string('{template}', currency_pair, string(from_date), string(to_date))"
+def _filled(template: str) -> Column:
+    days = (F.col(name).cast("string") for name in ("from_date", "to_date"))
+    return F.format_string(template, "currency_pair", *days)

@@ -1,7 +1,7 @@
 """The places that the two feeds can come from, each as a pair of streams of typed raw rows."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,54 +13,81 @@ from tailgauge.storage import files
 RATES_FOLDER = "landing/rates"
 POSITIONS_FOLDER = "landing/positions"
 
+WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-class Source(NamedTuple):
-    """How to open both feeds. Progress is kept under the name, so a name must always stand for the same place."""
+# What opening a landed file counts for when files are dealt out to tasks. With Spark's default of 4 MB a task would
+# get only 32 of them, and would write a tiny file of its own.
+OPEN_COST_BYTES = 128 * 1024
+
+
+@dataclass(frozen=True)
+class Source:
+    """How to open both feeds, and any session settings under which to read them.
+
+    Progress is kept under the name, so a name must always stand for the same place.
+    """
 
     name: str
     rates: Callable[[], DataFrame]
     positions: Callable[[], DataFrame]
+    settings: Mapping[str, int] = field(default_factory=dict)
 
 
-def loaded_history(spark: SparkSession, data_dir: str) -> Source:
+def loaded_history(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Source:
     """The typed tables `rate_documents` and `position_lines`."""
+    no_path = F.lit(None).cast("string")
     return Source(
         "loaded_history",
-        lambda: stream_table(spark, data_dir, "rate_documents"),
-        lambda: stream_table(spark, data_dir, "position_lines").selectExpr("*", "string(NULL) AS file_path"),
+        lambda: stream_table(spark, data_dir, "rate_documents", files_per_batch),
+        lambda: stream_table(spark, data_dir, "position_lines", files_per_batch).withColumn("file_path", no_path),
     )
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> Source:
+def landed_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Source:
     """The tables `rate_files` and `position_files`, which hold the text of one file per row."""
-    return Source(
-        "landed_files",
-        lambda: records.rate_documents(stream_table(spark, data_dir, "rate_files")),
-        lambda: records.position_lines(records.split_lines(stream_table(spark, data_dir, "position_files"))),
-    )
 
+    def rates() -> DataFrame:
+        return records.rate_documents(stream_table(spark, data_dir, "rate_files", files_per_batch))
+
+    def positions() -> DataFrame:
+        lines = records.split_lines(stream_table(spark, data_dir, "position_files", files_per_batch))
+        return records.position_lines(lines)
 
-def landing_folders(spark: SparkSession, root: str) -> Source:
+    return Source("landed_files", rates, positions)
+
+
+def landing_folders(spark: SparkSession, root: str, files_per_batch: int | None = None) -> Source:
     """JSON files at any depth below `landing/rates` and `landing/positions`, with paths relative to the root.
 
     A rate document is read whole, as it may span lines. Position files are read by line, so a large one is
     shared among tasks.
     """
-    return Source(
-        "landing_folders",
-        lambda: records.rate_documents(_stream_text(spark, root, RATES_FOLDER, wholetext=True)),
-        lambda: records.position_lines(_stream_text(spark, root, POSITIONS_FOLDER, lineSep="\n")),
-    )
+    options = {**file_stream_options(files_per_batch), "recursiveFileLookup": True}
+
+    def rates() -> DataFrame:
+        whole = spark.readStream.load(f"{root}/{RATES_FOLDER}", "binaryFile", WHOLE_FILES, **options)
+        return records.rate_documents(_as_landed(whole, root, "content"))
+
+    def positions() -> DataFrame:
+        lines = spark.readStream.load(f"{root}/{POSITIONS_FOLDER}", "text", "line string", lineSep="\n", **options)
+        return records.position_lines(_as_landed(lines, root, "line"))
+
+    for_many_small_files = {
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        # By default Spark spends a task of its own on looking up each new file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    return Source("landing_folders", rates, positions, for_many_small_files)
 
 
-def _stream_text(spark: SparkSession, root: str, folder: str, **layout) -> DataFrame:
-    reader = spark.readStream.schema("body string").options(**file_stream_options())
-    text = reader.text(f"{root}/{folder}", recursiveFileLookup=True, **layout)
+def _as_landed(rows: DataFrame, root: str, text: str) -> DataFrame:
+    """Each row's text with the path and time of its file."""
+    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
     # Spark reports paths as URIs, in which "+" is itself and not a space.
-    path = F.expr("url_decode(replace(regexp_replace(_metadata.file_path, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))")
-    root_length = len(files.absolute_path(spark, root).rstrip("/") + "/")
-    return text.select(
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    root_length = len(files.absolute_path(rows.sparkSession, root).rstrip("/") + "/")
+    return rows.select(
         F.substr(path, F.lit(root_length + 1)).alias("file_path"),
-        F.expr("_metadata.file_modification_time AS modified_at"),
-        "body",
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col(text).cast("string").alias("body"),
     )

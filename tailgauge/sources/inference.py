@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.functions.json_values import as_list, as_object, json_type
@@ -12,61 +12,70 @@ from tailgauge.storage.scratch import materialize_counted
 from tailgauge.storage.warehouse import open_tables
 
 LEVELS_PER_PASS = 3
+FILE = ["feed", "file_path", "modified_at"]
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store every path and JSON type in the landed files, with how often and since when it occurs."""
-    rates = read_table(spark, data_dir, "rate_files").selectExpr("'rates' AS feed", "*")
-    lines = records.split_lines(read_table(spark, data_dir, "position_files")).drop("line_number")
+    rates = read_table(spark, data_dir, "rate_files").withColumn("feed", F.lit("rates"))
+    lines = records.split_lines(read_table(spark, data_dir, "position_files")).withColumn("feed", F.lit("positions"))
     inferred = open_tables(spark, warehouse).table("feed_schemas")
-    inferred.replace(infer_schemas(rates.unionByName(lines.selectExpr("'positions' AS feed", "*"))))
+    inferred.replace(infer_schemas(rates.unionByName(lines.drop("line_number"))))
     return inferred.read()
 
 
 def infer_schemas(texts: DataFrame) -> DataFrame:
     """Summarise JSON records (feed, file_path, modified_at, body) by feed, path and type, at any depth.
 
-    One pass walks as many levels as the feeds normally have. Only values that lie deeper go into a further pass.
+    A row either has a `value` that is still to be visited, or the `json_type` that was found. One pass walks as
+    many levels as the feeds normally have. Only values that lie deeper go into a further pass.
     """
-    members = "transform(map_entries(fields), entry -> struct(entry.key AS path, entry.value AS value))"
-    values = records.with_fields(texts).selectExpr(
-        "feed", "file_path", "modified_at", "1L AS copies", "string(NULL) AS json_type", f"inline({members})"
+    values = records.with_fields(texts).select(
+        *FILE,
+        F.lit(1).alias("copies"),
+        F.lit(None).cast("string").alias("json_type"),
+        F.explode_outer("fields").alias("path", "value"),
     )
-    tallies = []
+    values, rest, tallies = values.where(F.col("path").isNotNull()), F.col("rest"), []
     while True:
         for _ in range(LEVELS_PER_PASS):
             values = _descend(values)
-        by_file = values.groupBy("feed", "file_path", "modified_at", "path", "json_type", F.expr("to_json(value) AS rest"))
-        tally, unvisited = materialize_counted(by_file.agg(F.expr("sum(copies) AS copies")), "rest IS NOT NULL")
-        tallies.append(tally.where("rest IS NULL"))
+        by_file = values.groupBy(*FILE, "path", "json_type", F.to_json("value").alias("rest"))
+        tally, unvisited = materialize_counted(by_file.agg(F.sum("copies").alias("copies")), rest.isNotNull())
+        tallies.append(tally.where(rest.isNull()))
         if not unvisited:
-            break
-        values = tally.where("rest IS NOT NULL").selectExpr("*", "parse_json(rest) AS value")
-    return (
-        reduce(DataFrame.unionByName, tallies)
-        .groupBy("feed", "path", "json_type")
-        .agg(
-            F.expr("sum(copies) AS value_count"),
-            F.expr("count(DISTINCT file_path) AS file_count"),
-            F.expr("min(modified_at) AS first_seen"),
-            F.expr("max(modified_at) AS last_seen"),
-        )
-    )
+            return _summarise(reduce(DataFrame.unionByName, tallies))
+        values = tally.where(rest.isNotNull()).withColumn("value", F.parse_json(rest))
 
 
 def _descend(values: DataFrame) -> DataFrame:
     """Swap each row's value for its type, and add a row for each of that value's members."""
+    path, value, found = F.col("path"), F.col("value"), F.col("found")
+    no_type, no_value = F.lit(None).cast("string"), F.lit(None).cast("variant")
+
+    def node(at: Column, kind: Column, content: Column) -> Column:
+        return F.struct(at.alias("path"), kind.alias("json_type"), content.alias("value"))
+
+    def field(entry: Column) -> Column:
+        return node(F.concat(path, F.lit("."), entry["key"]), no_type, entry["value"])
 
-    def node(path: str, kind: str, value: str) -> str:
-        return f"struct({path} AS path, string({kind}) AS json_type, CAST({value} AS variant) AS value)"
+    def element(content: Column) -> Column:
+        return node(F.concat(path, F.lit("[]")), no_type, content)
 
-    field = node("concat(path, '.', entry.key)", "NULL", "entry.value")
-    element = node("concat(path, '[]')", "NULL", "element")
     members = (
-        f"CASE found WHEN 'object' THEN transform(map_entries({as_object('value')}), entry -> {field}) "
-        f"WHEN 'array' THEN transform({as_list('value')}, element -> {element}) ELSE array() END"
+        F.when(found == "object", F.transform(F.map_entries(as_object(value)), field))
+        .when(found == "array", F.transform(as_list(value), element))
+        .otherwise(F.array())
     )
-    visited = node("path", "coalesce(json_type, found)", "NULL")
-    return values.selectExpr("*", f"{json_type('value')} AS found").selectExpr(
-        "feed", "file_path", "modified_at", "copies", f"inline(concat(array({visited}), {members}))"
+    visited = node(path, F.coalesce("json_type", found), no_value)
+    nodes = F.concat(F.array(visited), members)
+    return values.withColumn("found", json_type(value)).select(*FILE, "copies", F.inline(nodes))
+
+
+def _summarise(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("feed", "path", "json_type").agg(
+        F.sum("copies").alias("value_count"),
+        F.count_distinct("file_path").alias("file_count"),
+        F.min("modified_at").alias("first_seen"),
+        F.max("modified_at").alias("last_seen"),
     )

@@ -1,11 +1,12 @@
 """The list of configured pairs and their usual position sizes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailgauge.sources.tables import read_table
 
 # A size as the configuration writes it, such as 2_800_000 or 910000.5.
-NUMBER = r"r'\A[+-]?[0-9][0-9_]*(\.[0-9]+)?\z'"
+NUMBER = r"\A[+-]?[0-9][0-9_]*(\.[0-9]+)?\z"
 
 
 def instrument_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,18 +16,20 @@ def instrument_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_valid_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured pairs that pass the check, with their `base_size`."""
-    return instrument_check(spark, data_dir).where("status = 'ok'").selectExpr("currency_pair", "size_value AS base_size")
+    valid = instrument_check(spark, data_dir).where(F.col("status") == "ok")
+    return valid.select("currency_pair", F.col("size_value").alias("base_size"))
 
 
 def validate_instruments(instruments: DataFrame) -> DataFrame:
     """Each pair's size as a number, and its status: missing, not_a_number, not_positive or ok."""
     if instruments.isEmpty():
         raise ValueError("no currency pairs are configured")
-    size = f"CASE WHEN base_size RLIKE {NUMBER} THEN double(replace(base_size, '_', '')) END"
-    status = """
-        CASE WHEN coalesce(base_size, '') = '' THEN 'missing'
-             WHEN size_value IS NULL THEN 'not_a_number'
-             WHEN size_value <= 0 THEN 'not_positive'
-             ELSE 'ok' END"""
-    sized = instruments.selectExpr("*", f"{size} AS size_value")
-    return sized.selectExpr("currency_pair", "size_value", f"{status} AS status")
+    written = F.col("base_size")
+    size = F.when(written.rlike(NUMBER), F.translate(written, "_", "").cast("double"))
+    status = (
+        F.when(written.isNull() | (written == ""), "missing")
+        .when(size.isNull(), "not_a_number")
+        .when(size <= 0, "not_positive")
+        .otherwise("ok")
+    )
+    return instruments.select("currency_pair", size.alias("size_value"), status.alias("status"))

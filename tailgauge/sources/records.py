@@ -6,12 +6,13 @@ affects its neighbours or stops the load. Everything here works on batches and o
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tailgauge.functions.json_values import as_list, as_number, as_object, as_text, as_whole_number
 
 # Declared fields, each with the reader of its type.
-Declared = Mapping[str, Callable[[str], str]]
+Declared = Mapping[str, Callable[[Column], Column]]
 
 DOCUMENT_FIELDS: Declared = {"ticker": as_text, "results": as_list}
 BAR_FIELDS: Declared = {
@@ -36,8 +37,13 @@ POSITION_FIELDS: Declared = {
 
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of each file, with the line as `body` and its `line_number` from 1."""
-    lines = files.selectExpr("file_path", "modified_at", r"posexplode(split(body, '\n')) AS (place, line)")
-    return lines.selectExpr("file_path", "modified_at", "place + 1 AS line_number", "line AS body")
+    lines = files.select("file_path", "modified_at", F.posexplode(F.split("body", "\n")).alias("line_number", "body"))
+    return lines.withColumn("line_number", F.col("line_number") + 1)
+
+
+def without_blanks(lines: DataFrame) -> DataFrame:
+    """The lines that hold more than spaces, tabs and carriage returns."""
+    return lines.where(F.col("body").rlike(r"[^ \t\r]"))
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -48,30 +54,28 @@ def with_fields(records: DataFrame) -> DataFrame:
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Inside a list that ends with a marker it cannot.
-    marker = "xxhash64(body)"
-    listed = records.selectExpr("*", f"try_parse_json(concat('[', body, ',', {marker}, ']')) AS _listed")
-    is_whole = f"try_variant_get(_listed, '$[1]', 'bigint') = {marker}"
-    fields = "try_variant_get(_listed, '$[0]', 'map<string,variant>')"
-    return listed.selectExpr(*records.columns, f"CASE WHEN {is_whole} THEN {fields} END AS fields")
-
-
-def without_blanks(lines: DataFrame) -> DataFrame:
-    """The lines that hold more than spaces, tabs and carriage returns."""
-    return lines.where(r"body RLIKE '[^ \t\r]'")
+    marker = F.xxhash64("body")
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), marker.cast("string"), F.lit("]")))
+    is_whole = F.try_variant_get("_listed", "$[1]", "bigint") == marker
+    fields = F.when(is_whole, F.try_variant_get("_listed", "$[0]", "map<string,variant>"))
+    # Exploding a list of one keeps Spark from parsing the text anew for each filter that follows.
+    return records.withColumn("_listed", F.explode(F.array(listed))).select(*records.columns, fields.alias("fields"))
 
 
 def rate_documents(files: DataFrame) -> DataFrame:
     """One typed rate document per file, whatever the file holds."""
-    bars = f"transform(results, element -> {as_object('element')})"
-    typed_bar = f"CASE WHEN bar IS NOT NULL THEN struct({', '.join(_typed('bar', BAR_FIELDS))}) END"
+
+    def typed_bar(bar: Column) -> Column:
+        return F.when(bar.isNotNull(), F.struct(*_typed(bar, BAR_FIELDS)))
+
     return (
         with_fields(files)
-        .selectExpr("file_path", "modified_at", *_typed("fields", DOCUMENT_FIELDS))
-        .selectExpr(
-            "file_path AS source_file",
+        .select("file_path", "modified_at", *_typed(F.col("fields"), DOCUMENT_FIELDS))
+        .select(
+            F.col("file_path").alias("source_file"),
             "ticker",
-            f"transform({bars}, bar -> {typed_bar}) AS results",
-            "modified_at AS ingestion_time",
+            F.transform(F.transform("results", as_object), typed_bar).alias("results"),
+            F.col("modified_at").alias("ingestion_time"),
         )
     )
 
@@ -80,15 +84,20 @@ def position_lines(lines: DataFrame) -> DataFrame:
     """One typed position per line that isn't blank. The sender's own clock is left out."""
     return (
         with_fields(without_blanks(lines))
-        .selectExpr(
-            *_typed("fields", POSITION_FIELDS),
-            "substring_index(file_path, '/', -1) AS source_file",
-            "modified_at AS ingestion_time",
+        .select(
+            *_typed(F.col("fields"), POSITION_FIELDS),
+            file_name("file_path").alias("source_file"),
+            F.col("modified_at").alias("ingestion_time"),
             "file_path",
         )
         .drop("generated_at")
     )
 
 
-def _typed(fields: str, declared: Declared) -> list[str]:
-    return [read(f"{fields}['{name}']") + f" AS {name}" for name, read in declared.items()]
+def file_name(path: Column | str) -> Column:
+    """The last piece of a path."""
+    return F.substring_index(path, "/", -1)
+
+
+def _typed(fields: Column, declared: Declared) -> list[Column]:
+    return [read(fields[name]).alias(name) for name, read in declared.items()]

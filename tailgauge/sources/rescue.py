@@ -1,12 +1,16 @@
 """Keeping what the declared schemas can't hold, so that a change in a feed loses nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailgauge.functions.json_values import as_list, as_object
 from tailgauge.sources import records
 from tailgauge.sources.tables import read_table
 from tailgauge.storage.warehouse import open_tables
 
+MALFORMED, MISTYPED, UNKNOWN = "malformed", "mistyped", "unknown"
+WHOLE_RECORD = "$"
+
 
 def feed_field_rescue(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the unknown fields, mistyped values and damaged records of both feeds' landed files."""
@@ -19,46 +23,49 @@ def feed_field_rescue(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def rescue_rate_files(files: DataFrame) -> DataFrame:
     """One row per finding in a rate document or one of its bars."""
-    element = "concat('results[', place, ']')"
-    in_bar = _findings(as_object("bar"), records.BAR_FIELDS, prefix=f"concat({element}, '.')")
-    not_a_bar = _finding(element, "IF(is_variant_null(bar), NULL, 'mistyped')", "bar")
-    bars = as_list("fields['results']")
-    in_bars = f"flatten(transform({bars}, (bar, place) -> coalesce({in_bar}, array({not_a_bar}))))"
-    findings = f"concat({_findings('fields', records.DOCUMENT_FIELDS)}, coalesce({in_bars}, array()))"
-    return _one_row_each("rates", records.with_fields(files.selectExpr("*", "1 AS line_number")), findings)
+
+    def check_bar(bar: Column, place: Column) -> Column:
+        name = F.concat(F.lit("results["), place.cast("string"), F.lit("]"))
+        as_whole = _check(name, F.when(~F.is_variant_null(bar), MISTYPED), bar)
+        return F.coalesce(_check_fields(as_object(bar), records.BAR_FIELDS, inside=name), F.array(as_whole))
+
+    fields = F.col("fields")
+    in_bars = F.coalesce(F.flatten(F.transform(as_list(fields["results"]), check_bar)), F.array())
+    documents = records.with_fields(files.withColumn("line_number", F.lit(1)))
+    return _findings("rates", documents, F.concat(_check_fields(fields, records.DOCUMENT_FIELDS), in_bars))
 
 
 def rescue_position_files(files: DataFrame) -> DataFrame:
     """One row per finding in a position line."""
     lines = records.with_fields(records.without_blanks(records.split_lines(files)))
-    return _one_row_each("positions", lines, _findings("fields", records.POSITION_FIELDS))
+    return _findings("positions", lines, _check_fields(F.col("fields"), records.POSITION_FIELDS))
 
 
-def _finding(field: str, reason: str, value: str) -> str:
-    return f"struct({field} AS field, {reason} AS reason, {value} AS value)"
+def _check(field: Column, reason: Column, value: Column) -> Column:
+    """The outcome for one value. The reason is null if nothing is wrong with it."""
+    return F.struct(field.alias("field"), reason.alias("reason"), value.alias("value"))
 
 
-def _findings(fields: str, declared: records.Declared, prefix: str = "''") -> str:
-    """The findings among an object's fields. A value is mistyped if it isn't null but the load reads it as null."""
-    checks = " ".join(
-        f"WHEN '{name}' THEN IF({read('entry.value')} IS NULL AND NOT is_variant_null(entry.value), 'mistyped', NULL)"
-        for name, read in declared.items()
-    )
-    finding = _finding(f"concat({prefix}, entry.key)", f"CASE entry.key {checks} ELSE 'unknown' END", "entry.value")
-    return f"transform(map_entries({fields}), entry -> {finding})"
+def _check_fields(fields: Column, declared: records.Declared, inside: Column | None = None) -> Column:
+    """An outcome for each field of an object. A value is mistyped if it isn't null but the load reads it as null."""
+
+    def check(entry: Column) -> Column:
+        name, value = entry["key"], entry["value"]
+        reason = F.when(~name.isin(*declared), UNKNOWN).when(F.is_variant_null(value), None)
+        for known, read in declared.items():
+            reason = reason.when((name == known) & read(value).isNull(), MISTYPED)
+        return _check(name if inside is None else F.concat_ws(".", inside, name), reason, value)
+
+    return F.transform(F.map_entries(fields), check)
 
 
-def _one_row_each(feed: str, parsed: DataFrame, findings: str) -> DataFrame:
-    malformed = _finding("'$'", "'malformed'", "CAST(body AS variant)")
+def _findings(feed: str, parsed: DataFrame, checks: Column) -> DataFrame:
+    reason, value = F.col("reason"), F.col("value")
+    malformed = _check(F.lit(WHOLE_RECORD), F.lit(MALFORMED), F.col("body").cast("variant"))
+    outcomes = F.when(F.col("fields").isNull(), F.array(malformed)).otherwise(checks)
+    raw_value = F.when(reason == MALFORMED, value.cast("string")).otherwise(F.to_json(value))
     return (
-        parsed.selectExpr("file_path", "line_number", f"inline(IF(fields IS NULL, array({malformed}), {findings}))")
-        .where("reason IS NOT NULL")
-        .selectExpr(
-            f"'{feed}' AS feed",
-            "file_path",
-            "line_number",
-            "field",
-            "reason",
-            "IF(reason = 'malformed', string(value), to_json(value)) AS raw_value",
-        )
+        parsed.select("file_path", "line_number", F.inline(outcomes))
+        .where(reason.isNotNull())
+        .select(F.lit(feed).alias("feed"), "file_path", "line_number", "field", reason, raw_value.alias("raw_value"))
     )

@@ -4,7 +4,7 @@ import tempfile
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.storage import files
@@ -40,8 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
     """`materialize`, counting in the same pass the rows that meet a condition."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS rows")))
+    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
     return stored, observation.get["rows"]

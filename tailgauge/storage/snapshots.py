@@ -55,6 +55,11 @@ class SnapshotTable:
         """The rows as they are now. Later changes don't affect the DataFrame."""
         return self._read(self._log.latest(), months)
 
+    def read_last_month(self) -> DataFrame:
+        """The rows of the newest month that has any. No other month's files are opened."""
+        version = self._log.latest()
+        return self._read(version, sorted(_folders(version))[-1:])
+
     def replace(self, rows: DataFrame, basis: Any = None, approve: Callable[[], bool] = lambda: True) -> bool:
         """Replace all rows, if `approve` agrees once they are written. Returns whether they were published."""
         base = self._log.latest()
@@ -97,7 +102,7 @@ class SnapshotTable:
         """The months that have to be rewritten to take in these rows."""
         if not self._by_month or self.version() == 0:
             return None
-        months = rows.selectExpr(f"{month_start('date')} AS month").distinct().selectExpr("string(month)")
+        months = _with_month(rows).select("month").distinct().select(F.col("month").cast("string"))
         return [month for (month,) in months.collect()]
 
     def usage_by_month(self) -> dict[str, files.Usage]:
@@ -121,8 +126,8 @@ class SnapshotTable:
         if not wanted:
             return
         rows = self._read(base, wanted)
-        file_counts = ", ".join(f"DATE '{month}', {count}" for month, count in wanted.items())
-        target_file = F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), map({file_counts})[month])")
+        file_counts = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry)).cast("map<date,int>")
+        target_file = F.pmod(F.xxhash64(*rows.columns), file_counts[F.col("month")])
         written = self._write(_with_month(rows).repartition(sum(wanted.values()), "month", target_file))
         self._publish(base, rows.schema, _folders(base) | written)
 
@@ -165,4 +170,4 @@ def _folders(version: Version) -> Folders:
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{month_start('date')} AS month")
+    return rows.withColumn("month", month_start("date"))

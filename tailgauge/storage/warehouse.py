@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from tailgauge import schemas
+from tailgauge.storage import files
 from tailgauge.storage.appends import AppendTable
 from tailgauge.storage.quality_log import QualityLog
 from tailgauge.storage.scratch import scratch_path
@@ -68,3 +69,8 @@ class Tables:
 def open_tables(spark: SparkSession, warehouse: str | None = None) -> Tables:
     """The tables in force in a warehouse folder. Without one, empty tables that last as long as the application."""
     return Tables(spark, Editions(spark, warehouse or scratch_path(spark, "warehouse")).current())
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a load has ever been run into this folder."""
+    return files.exists(spark, f"{Editions(spark, folder).current()}/runs")

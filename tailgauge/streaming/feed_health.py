@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.functions.calendar import iso_date, utc_day, utc_day_of_millis, utc_hour
-from tailgauge.operators.expectations import Rule
+from tailgauge.operators.expectations import Rule, breaks_any
 from tailgauge.rules import RAW_POSITION_RULES, RAW_RATE_RULES
 from tailgauge.session import scoped_settings
 from tailgauge.sources.tables import stream_table
@@ -43,24 +43,24 @@ def stream_feed_health(
 
 def hourly_counts(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows per feed and UTC hour. A row is late if its business day had ended when it came."""
-    newest_bar_day = f"array_max(transform(results.t, t -> {utc_day_of_millis('t')}))"
+    newest_bar_day = F.array_max(F.transform("results.t", utc_day_of_millis))
     rates = _arrivals("rates", documents, RAW_RATE_RULES, newest_bar_day)
-    positions = _arrivals("positions", lines, RAW_POSITION_RULES, iso_date("date"))
+    positions = _arrivals("positions", lines, RAW_POSITION_RULES, iso_date(F.col("date")))
     return (
         rates.unionByName(positions)
         .groupBy(*FEED_HOUR)
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(is_warned) AS warned_rows"),
-            F.expr("count_if(is_late) AS late_rows"),
+            F.count("*").alias("row_count"),
+            F.count_if("is_warned").alias("warned_rows"),
+            F.count_if("is_late").alias("late_rows"),
         )
     )
 
 
-def _arrivals(feed: str, rows: DataFrame, rules: Sequence[Rule], business_day: str) -> DataFrame:
-    return rows.selectExpr(
-        f"'{feed}' AS feed",
-        f"{utc_hour('ingestion_time')} AS window_start",
-        f"{' OR '.join(rule.broken for rule in rules)} AS is_warned",
-        f"{business_day} < {utc_day('ingestion_time')} AS is_late",
+def _arrivals(feed: str, rows: DataFrame, rules: Sequence[Rule], business_day: Column) -> DataFrame:
+    return rows.select(
+        F.lit(feed).alias("feed"),
+        utc_hour("ingestion_time").alias("window_start"),
+        breaks_any(rules, "warn").alias("is_warned"),
+        (business_day < utc_day("ingestion_time")).alias("is_late"),
     )

@@ -1,17 +1,14 @@
 """The two ways in which a stream reaches a stored table."""
 
 from collections.abc import Callable, Sequence
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tailgauge.operators.expectations import Rule, RuleCount, expect, rule_counts
-from tailgauge.session import scoped_settings
 
 REPORT_EVERY_SECONDS = 2
 _OBSERVATION = "quality"
-_starting = Lock()
 
 
 def append_flow(
@@ -23,7 +20,7 @@ def append_flow(
 ) -> None:
     """Append the available rows to a Parquet folder exactly once, and report each batch's rule counts."""
     checked = expect(stream, rules, _OBSERVATION) if rules else stream
-    query = _start(stream, checked.writeStream.format("parquet").option("path", folder), progress)
+    query = _start(checked.writeStream.format("parquet").option("path", folder), progress)
     reported = set()
 
     def report_new_batches() -> None:
@@ -40,19 +37,16 @@ def append_flow(
         report_new_batches()
 
 
-def batch_flow(stream: DataFrame, apply: Callable[[DataFrame], None], progress: str, output_mode: str = "append") -> None:
+def batch_flow(
+    stream: DataFrame, apply: Callable[[DataFrame], object], progress: str, output_mode: str = "append"
+) -> None:
     """Hand each available batch to `apply`. After a stop the last batch comes again, so `apply` must be idempotent."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: apply(batch))
-    query = _start(stream, writer, progress)
+    query = _start(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: apply(batch)), progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _start(stream: DataFrame, writer: DataStreamWriter, progress: str) -> StreamingQuery:
-    spark = stream.sparkSession
-    # A query keeps the settings it starts with. By default it would spend one task on looking up each new file.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with _starting, scoped_settings(spark, listing):
-        return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+def _start(writer: DataStreamWriter, progress: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()

@@ -1,6 +1,6 @@
 """Alerts on delivered closes that are implausibly far from the previous day's close as it was known at the time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.functions.money import relative_move
@@ -52,28 +52,36 @@ def find_jumps(deliveries: DataFrame) -> DataFrame:
     them. Only the few others need the exact look-up of what was known at their instant.
     """
     closes = deliveries.select(*DELIVERY, "close")
-    previous_day = "array_max(filter(earlier_days, day -> day.first_seen <= ingestion_time))"
+    previous_day = F.array_max(F.filter("earlier_days", lambda day: day["first_seen"] <= F.col("ingestion_time")))
     suspects = materialize(
-        closes.join(_earlier_days(closes), PAIR_DAY)
-        .selectExpr(*closes.columns, f"{previous_day} AS before")
-        .where(f"{_is_far('before.lowest')} OR {_is_far('before.highest')}")
-        .selectExpr(*closes.columns, "before.date AS prev_date")
+        closes.join(_earlier_days(closes).hint("merge"), PAIR_DAY)
+        .withColumn("before", previous_day)
+        .where(_is_far_from(F.col("before.lowest")) | _is_far_from(F.col("before.highest")))
+        .select(*closes.columns, F.col("before.date").alias("prev_date"))
     )
     known = closes.withColumnRenamed("date", "prev_date").join(suspects, PREVIOUS_DAY, "semi")
     # The previous day's deliveries have no `date` here, which sorts them ahead of a suspect of the same instant.
     timeline = suspects.unionByName(known, allowMissingColumns=True)
+    is_suspect, prev_close = F.col("date").isNotNull(), F.col("last_known.close")
     return (
         ordered_groups(timeline, PREVIOUS_DAY, ["ingestion_time", "date"])
-        .with_columns(last_known=previous("IF(date IS NULL, struct(ingestion_time, close), NULL)"))
+        .with_columns(last_known=previous(F.when(~is_suspect, F.struct("ingestion_time", "close"))))
         .rows()
-        .selectExpr("date", "currency_pair", "ingestion_time", "close", "prev_date", "last_known.close AS prev_close")
-        .where(f"date IS NOT NULL AND prev_close != 0 AND {_is_far('prev_close')}")
-        .selectExpr("*", f"double({relative_move('close', 'prev_close')}) AS move")
+        .where(is_suspect & (prev_close != 0) & _is_far_from(prev_close))
+        .select(
+            "date",
+            "currency_pair",
+            "ingestion_time",
+            "close",
+            "prev_date",
+            prev_close.alias("prev_close"),
+            relative_move(F.col("close"), prev_close).cast("double").alias("move"),
+        )
     )
 
 
-def _is_far(earlier_close: str) -> str:
-    return f"abs(close - {earlier_close}) >= {IMPLAUSIBLE_MOVE} * abs({earlier_close})"
+def _is_far_from(earlier_close: Column) -> Column:
+    return F.abs(F.col("close") - earlier_close) >= IMPLAUSIBLE_MOVE * F.abs(earlier_close)
 
 
 def _earlier_days(closes: DataFrame) -> DataFrame:
@@ -82,18 +90,20 @@ def _earlier_days(closes: DataFrame) -> DataFrame:
     If the preceding day was first delivered no later than this one, as is usual, it is the only such day.
     Otherwise they reach back to the last day that was. A pair's list of days is bounded by the calendar.
     """
-    days = closes.groupBy(*PAIR_DAY).agg(
-        F.expr("min(ingestion_time) AS first_seen"), F.expr("min(close) AS lowest"), F.expr("max(close) AS highest")
-    )
-    were_known = "reverse(transform(slice(days, 1, i), other -> other.first_seen <= day.first_seen))"
-    reach = f"IF(get(days, i - 1).first_seen <= day.first_seen, 1, int(array_position(array_append({were_known}, true), true)))"
-    return (
-        days.groupBy("currency_pair")
-        .agg(F.expr("sort_array(collect_list(struct(date, first_seen, lowest, highest))) AS days"))
-        .selectExpr("*", f"transform(days, (day, i) -> least({reach}, i)) AS reaches")
-        .selectExpr(
-            "currency_pair",
-            "inline_outer(transform(reaches, (reach, i) -> "
-            "struct(days[i].date AS date, slice(days, i - reach + 1, reach) AS earlier_days)))",
-        )
+    summaries = closes.groupBy(*PAIR_DAY).agg(
+        F.min("ingestion_time").alias("first_seen"), F.min("close").alias("lowest"), F.max("close").alias("highest")
     )
+    calendar = F.sort_array(F.collect_list(F.struct("date", "first_seen", "lowest", "highest")))
+
+    def with_earlier_days(day: Column, place: Column) -> Column:
+        def came_first(other: Column) -> Column:
+            return other["first_seen"] <= day["first_seen"]
+
+        newest_first = F.reverse(F.slice("days", 1, place))
+        steps_back = F.array_position(F.array_append(F.transform(newest_first, came_first), True), True).cast("int")
+        preceding = F.get("days", place - 1)
+        earlier = F.when(came_first(preceding), F.array(preceding)).otherwise(F.slice(newest_first, 1, steps_back))
+        return F.struct(day["date"].alias("date"), earlier.alias("earlier_days"))
+
+    by_pair = summaries.groupBy("currency_pair").agg(calendar.alias("days"))
+    return by_pair.select("currency_pair", F.inline(F.transform("days", with_earlier_days)))

@@ -1,11 +1,13 @@
 """Each pair's newest Value-at-Risk, kept current between daily runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tailgauge.functions.windows import pair_series, whole
+from tailgauge.market.lookback import within_reach
 from tailgauge.market.rates import CLOSE_PRECEDENCE, close_versions
 from tailgauge.market.returns import compute_returns
-from tailgauge.operators.latest import latest_versions
-from tailgauge.risk.fact import value_positions
+from tailgauge.risk.fact import value_history, with_positions
 from tailgauge.risk.positions import POSITION_PRECEDENCE, position_versions
 from tailgauge.schemas import PAIR_DAY, POSITIONS
 from tailgauge.sources.tables import stream_table
@@ -37,14 +39,18 @@ def stream_latest_var(
 
     closes = close_versions(stream_table(spark, data_dir, "rate_documents", files_per_batch))
     positions = position_versions(stream_table(spark, data_dir, "position_lines", files_per_batch))
-    both = closes.selectExpr("'rates' AS feed", "*").unionByName(
-        positions.selectExpr("'positions' AS feed", "*"), allowMissingColumns=True
+    both = closes.withColumn("feed", F.lit("rates")).unionByName(
+        positions.withColumn("feed", F.lit("positions")), allowMissingColumns=True
     )
     batch_flow(both, take, tables.progress("latest_var", "both_feeds"))
     return latest.read()
 
 
 def _newest_by_pair(state: DataFrame) -> DataFrame:
-    valued = value_positions(state.where("feed = 'positions'"), compute_returns(state.where("feed = 'rates'")))
-    rows = valued.select("currency_pair", "date", "desk", "direction", "position_size", "current_rate", "var_95_usd")
-    return latest_versions(rows, ["currency_pair"], ["date"])
+    """Each pair's last held day is found first, so that only its lookback is gathered."""
+    feed, day, last_held = F.col("feed"), F.col("date"), F.col("last_held")
+    closes = state.where(feed == "rates").select(*PAIR_DAY, "close")
+    history = compute_returns(with_positions(closes, state.where(feed == "positions")))
+    dated = history.withColumn("last_held", F.max(F.when(F.col("is_held"), day)).over(whole(pair_series())))
+    newest = value_history(within_reach(dated, last_held)).where(day == last_held)
+    return newest.select("currency_pair", "date", "desk", "direction", "position_size", "current_rate", "var_95_usd")

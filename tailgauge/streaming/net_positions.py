@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge import schemas
-from tailgauge.risk.controls import total_size
+from tailgauge.functions.money import LONG, SHORT, total_size
 from tailgauge.sources.tables import stream_table
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
@@ -39,9 +39,9 @@ def net_by_pair(desk_positions: DataFrame) -> DataFrame:
     return (
         desk_positions.groupBy("date", "currency_pair")
         .agg(
-            F.expr("count(*) AS desk_count"),
-            F.expr(f"{total_size('LONG')} AS long_size"),
-            F.expr(f"{total_size('SHORT')} AS short_size"),
+            F.count("*").alias("desk_count"),
+            total_size(LONG).alias("long_size"),
+            total_size(SHORT).alias("short_size"),
         )
-        .selectExpr("*", "long_size - short_size AS net_size")
+        .withColumn("net_size", F.col("long_size") - F.col("short_size"))
     )

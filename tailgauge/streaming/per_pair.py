@@ -8,7 +8,9 @@ from tailgauge.storage.scratch import materialize
 from tailgauge.storage.snapshots import SnapshotTable
 
 
-def refresh_pairs(result: SnapshotTable, batch: DataFrame, state: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:
+def refresh_pairs(
+    result: SnapshotTable, batch: DataFrame, state: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> None:
     """Derive the result anew for the pairs in a batch, from a state that already holds the batch."""
     if result.version() == 0:
         result.replace(derive(state))

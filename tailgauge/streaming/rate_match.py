@@ -6,10 +6,11 @@ timeline per pair and day, where each position looks ahead to the next rate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.functions.calendar import MICROS_PER_HOUR
-from tailgauge.market.rates import close_versions
-from tailgauge.operators.ordered import following, ordered_groups
+from tailgauge.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND
+from tailgauge.market.rates import bar_versions
+from tailgauge.operators.ordered import ordered_groups, previous
 from tailgauge.risk.positions import position_versions
 from tailgauge.schemas import DESK_PAIR_DAY, PAIR_DAY
 from tailgauge.sources.tables import stream_table
@@ -19,7 +20,9 @@ from tailgauge.streaming.flows import batch_flow
 MATCH_HOURS = 48
 
 ARRIVALS = "date date, currency_pair string, desk string, ingestion_time timestamp"
-MATCHES = "date date, currency_pair string, desk string, position_time timestamp, rate_time timestamp, wait_seconds bigint"
+MATCHES = (
+    "date date, currency_pair string, desk string, position_time timestamp, rate_time timestamp, wait_seconds bigint"
+)
 
 
 def stream_position_rate_match(
@@ -45,26 +48,32 @@ def stream_position_rate_match(
 def arrivals(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """When each position and each close arrived. The closes are the rows without a desk."""
     positions = position_versions(lines, DESK_PAIR_DAY).select("date", "currency_pair", "desk", "ingestion_time")
-    closes = close_versions(documents).where("close IS NOT NULL").select("date", "currency_pair", "ingestion_time")
+    closes = bar_versions(documents, ["close"]).where(F.col("close").isNotNull()).select(*PAIR_DAY, "ingestion_time")
     return positions.unionByName(closes, allowMissingColumns=True)
 
 
 def match_arrivals(distinct_arrivals: DataFrame, hours: int = MATCH_HOURS) -> DataFrame:
-    """One row per position arrival. It stands at the start of its matching span, ahead of a close at that instant."""
-    reach = hours * MICROS_PER_HOUR
-    timeline = distinct_arrivals.selectExpr("*", f"unix_micros(ingestion_time) - IF(desk IS NULL, 0, {reach}) AS place")
+    """One row per position arrival.
+
+    The timeline is walked backwards, with each position at the start of its matching span and behind a close of
+    that instant. The close that the walk met last is then the first one from there on.
+    """
+    reach, is_close = hours * MICROS_PER_HOUR, F.col("desk").isNull()
+    countdown = -F.unix_micros("ingestion_time")
+    timeline = distinct_arrivals.withColumn("place", countdown + F.when(is_close, 0).otherwise(reach))
+    wait = countdown - F.col("next_close")
+    whole_seconds = F.floor(F.greatest(wait, F.lit(0)) / MICROS_PER_SECOND)
     return (
-        ordered_groups(timeline, PAIR_DAY, ["place", "desk DESC"])
-        .with_columns(next_close=following("IF(desk IS NULL, ingestion_time, NULL)"))
+        ordered_groups(timeline, PAIR_DAY, ["place", "desk"])
+        .with_columns(next_close=previous(F.when(is_close, countdown)))
         .rows()
-        .where("desk IS NOT NULL")
-        .selectExpr("*", "unix_micros(next_close) - unix_micros(ingestion_time) AS wait")
-        .selectExpr(
+        .where(~is_close)
+        .select(
             "date",
             "currency_pair",
             "desk",
-            "ingestion_time AS position_time",
-            f"IF(wait <= {reach}, next_close, NULL) AS rate_time",
-            f"IF(wait <= {reach}, greatest(wait, 0) DIV 1000000, NULL) AS wait_seconds",
+            F.col("ingestion_time").alias("position_time"),
+            F.when(wait <= reach, F.timestamp_micros(-F.col("next_close"))).alias("rate_time"),
+            F.when(wait <= reach, whole_seconds).alias("wait_seconds"),
         )
     )

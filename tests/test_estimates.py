@@ -10,7 +10,7 @@ import pytest
 from tailgauge.market.tails import approx_return_tails
 from tailgauge.risk.books import load_book_and_returns
 from tailgauge.risk.correlations import correlate_holdings
-from tailgauge.risk.fact import value_latest
+from tailgauge.risk.fact import value_positions
 from tailgauge.risk.sampling_error import standard_errors, var_sampling_error
 from tailgauge.sources.coverage import approx_distinct_holdings, estimate_coverage
 from tests.building import day, frame, returns_frame
@@ -69,7 +69,8 @@ def test_sampling_error_equals_the_spread_over_all_resamples(spark):
         positions = frame(spark, [(day(0), pair, direction, -1000.0) for pair in series], schema)
         resamples = {pair: list(product(values, repeat=len(values))) for pair, values in series.items()}
         expected = [(pair, np.std(1000 * abs(np.quantile(drawn, probability, axis=1)))) for pair, drawn in resamples.items()]
-        assert_rows(standard_errors(value_latest(positions, returns)).select("currency_pair", "standard_error_usd"), expected)
+        errors = standard_errors(value_positions(positions, returns))
+        assert_rows(errors.select("currency_pair", "standard_error_usd"), expected)
 
 
 def test_sampling_error_agrees_with_a_simulation(spark, data):

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tailgauge.market.returns import load_returns, return_series
+from tailgauge.datasets import open_datasets
+from tailgauge.market.returns import return_series
 from tailgauge.methodology import TRAINING_CUTOFF
 from tailgauge.models.breaches import predict_breaches, var_breach_model
 from tailgauge.models.clusters import MEASURES, cluster_pairs, pair_risk_clusters
@@ -14,7 +15,6 @@ from tailgauge.models.factors import principal_factors, return_principal_factors
 from tailgauge.models.forecast import forecast_volatility, volatility_forecast
 from tailgauge.models.garch import fit_garch, garch_volatility_fit
 from tailgauge.models.regimes import fit_regimes, label_regimes, volatility_regimes
-from tailgauge.risk.positions import load_desk_positions
 from tailgauge.session import scoped_settings
 from tests.building import day, frame, returns_frame
 from tests.comparing import assert_rows, defined_rows
@@ -92,7 +92,8 @@ def test_the_breach_model_ranks_and_calibrates_held_out_days(spark, sample_data)
 
 
 def test_predictions_ignore_later_rates(spark, sample_data):
-    returns, positions = load_returns(spark, sample_data), load_desk_positions(spark, sample_data)
+    data = open_datasets(spark, sample_data)
+    returns, positions = data.returns, data.desk_positions
     shaken = returns.selectExpr("* EXCEPT (daily_return)", "daily_return * IF(date > '2025-09-10', -3, 1) AS daily_return")
 
     def early_predictions(known):
@@ -104,7 +105,8 @@ def test_predictions_ignore_later_rates(spark, sample_data):
 
 
 def test_predictions_on_wild_data_and_without_training_rows(spark, wild_data):
-    returns, positions = load_returns(spark, wild_data), load_desk_positions(spark, wild_data)
+    data = open_datasets(spark, wild_data)
+    returns, positions = data.returns, data.desk_positions
     assert forecast_volatility(returns, day(30)).toPandas().predicted_volatility.between(0, 100).all()
     assert predict_breaches(positions, returns, day(30)).toPandas().breach_probability.between(0, 1).all()
     untrained = forecast_volatility(returns, date(2000, 1, 1)).toPandas()

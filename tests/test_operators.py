@@ -3,11 +3,12 @@ from itertools import groupby
 
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tailgauge.operators.components import connected_components
-from tailgauge.operators.expectations import Rule, breaking, count_breaches, expect, rule_counts
+from tailgauge.operators.expectations import Rule, breaks_any, count_breaches, expect, rule_counts
 from tailgauge.operators.latest import latest_versions
-from tailgauge.operators.ordered import following, ordered_groups, previous, running_sum
+from tailgauge.operators.ordered import following, ordered_groups, previous, running_count, running_sum
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -25,7 +26,7 @@ def test_rules_are_counted_apart_and_only_drop_rules_remove_rows(spark):
     assert sorted(row.n for row in expect(rows, rules, observation).collect()) == [1, 2]
     counts = [("even", "warn", 5, 3), ("small", "drop", 5, 3), ("not_five", "fail", 5, 2)]
     assert rule_counts(rules, observation.get) == count_breaches(rows, rules) == counts
-    assert_rows(breaking(rows, rules, "fail"), [(5,), (None,)])
+    assert_rows(rows.where(breaks_any(rules, "fail")), [(5,), (None,)])
 
 
 @pytest.mark.parametrize("largest_whole_group", [1, 1000])
@@ -38,15 +39,20 @@ def test_scans_equal_a_walk_through_each_group(spark, every_group_is_hot, larges
         marks = [mark for _, _, mark in group if mark is not None]
         for place, (_, time, mark) in enumerate(group, start=1):
             before = max((other for other in marks if other < time), default=None)
-            after = min((other for other in marks if other > time), default=None)
-            expected.append((key, time, mark, place, before, after))
-    groups = ordered_groups(frame(spark, rows, "key string, time int, mark int"), ["key"], ["time"], largest_whole_group)
-    scanned = groups.with_columns(place=running_sum("1"), before=previous("mark"), after=following("mark"))
+            after = min((other for _, other, _ in group if other > time), default=None)
+            expected.append((key, time, mark, place, sum(row[1] for row in group[:place]), before, after))
+    table = frame(spark, rows, "key string, time int, mark int")
+    scanned = ordered_groups(table, ["key"], ["time"], largest_whole_group).with_columns(
+        place=running_count(),
+        total=running_sum(F.col("time")),
+        before=previous(F.col("mark")),
+        after=following(F.col("time")),
+    )
     assert_rows(scanned.rows(), expected)
 
 
 def test_a_hot_group_is_shared_among_tasks(spark, every_group_is_hot):
-    ranked = ordered_groups(spark.range(2000), [], ["id DESC"]).with_columns(place=running_sum("1")).rows()
+    ranked = ordered_groups(spark.range(2000), [], [F.desc("id")]).with_columns(place=running_count()).rows()
     rows = ranked.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert (rows.place == 2000 - rows.id).all()
     assert rows.task.value_counts().max() < 500
