@@ -43,11 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--history", metavar="DATA", help="data folder with rate_documents and position_lines")
     daily.add_argument("--landed", metavar="DATA", help="data folder with rate_files and position_files")
     daily.add_argument("--full", action="store_true", help="rebuild everything from these sources alone")
+    daily.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
     daily.set_defaults(command=_run)
 
-    job = commands.add_parser("job", help="run one job on a data folder")
+    job = commands.add_parser("job", help="run one job on a data folder or a warehouse")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="one of those that `list` shows")
-    job.add_argument("--data", required=True, help="folder of the input tables")
+    job.add_argument("--data", required=True, help="folder of the input tables, or a warehouse to read from")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     job.add_argument("--warehouse", help="where a job with stored tables keeps them from one run to the next")
     job.add_argument("--run-time", type=datetime.fromisoformat, help="for download plans; now by default")
@@ -67,7 +68,7 @@ def _run(arguments: argparse.Namespace) -> None:
     if not any(places.values()):
         raise UsageError("name at least one of --landing, --history and --landed")
     spark = build_session()
-    sources = [source(spark, place) for source, place in places.items() if place]
+    sources = [source(spark, place, arguments.files_per_batch) for source, place in places.items() if place]
     tables = run(spark, arguments.warehouse, sources, "full" if arguments.full else "incremental")
     publish_monitor(tables)
     headline(read_monitor(tables)).show(truncate=False)

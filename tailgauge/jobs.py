@@ -18,9 +18,10 @@ from tailgauge.risk import (
     reports,
     sampling_error,
     stress,
+    traffic_light,
     valuation,
 )
-from tailgauge.sources import coverage, downloads, inference, instruments, rescue
+from tailgauge.sources import coverage, desk_feeds, downloads, inference, instruments, rescue
 from tailgauge.streaming import feed_health, ingest, jump_alerts, latest_var, net_positions, rate_match
 
 Job = Callable[..., DataFrame]
@@ -71,21 +72,26 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         controls.unpriced_positions,
         controls.overwritten_desk_positions,
         controls.position_band_check,
+        desk_feeds.missing_desk_reports,
+        desk_feeds.position_restatements,
     ),
     "Other measures and backtests": (
         measures.expected_shortfall,
         measures.ten_day_var,
         measures.ewma_var,
+        measures.filtered_historical_var,
         measures.var_parameter_grid,
         sampling_error.var_sampling_error,
         backtest.var_backtest,
         backtest.var_coverage_test,
+        traffic_light.desk_traffic_light,
         volatility.market_volatility,
         tails.approx_return_tails,
     ),
     "Desks and portfolios": (
         diversification.diversified_desk_var,
         diversification.incremental_var_by_pair,
+        diversification.component_var,
         stress.historical_stress_replay,
         stress.stressed_var,
         stress.best_hedge_pair,

@@ -19,7 +19,9 @@ from tailgauge.market.returns import return_series
 from tailgauge.models.series import SeriesBlock, series_blocks
 from tailgauge.storage.scratch import materialize
 
-CALM, TURBULENT = 0, 1
+# The regimes are numbered by rising variance.
+TURBULENT = 1
+
 MOST_STEPS = 50
 SMALLEST_GAIN_PER_RETURN = 1e-4
 PAIRS_PER_BLOCK = 1024

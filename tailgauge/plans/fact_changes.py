@@ -14,7 +14,7 @@ from tailgauge.risk.fact import build_fact, with_positions
 from tailgauge.risk.positions import latest_positions
 from tailgauge.schemas import PAIR_DAY
 from tailgauge.sources import records
-from tailgauge.sources.tables import read_table
+from tailgauge.sources.feeds import landed_texts
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import open_tables
 
@@ -85,8 +85,9 @@ def _differs(name: str) -> Column:
 
 
 def _fact_with_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed_documents = records.rate_documents(read_table(spark, data_dir, "rate_files"))
-    landed_lines = records.position_lines(records.split_lines(read_table(spark, data_dir, "position_files")))
-    documents = read_table(spark, data_dir, "rate_documents").unionByName(landed_documents)
-    lines = read_table(spark, data_dir, "position_lines").unionByName(landed_lines.drop("file_path"))
+    loaded = open_datasets(spark, data_dir)
+    rate_files, position_files = landed_texts(spark, data_dir)
+    landed_lines = records.position_lines(records.split_lines(position_files))
+    documents = loaded.rate_documents.unionByName(records.rate_documents(rate_files))
+    lines = loaded.position_lines.unionByName(landed_lines.drop("file_path"))
     return build_fact(compute_returns(with_positions(latest_closes(documents), latest_positions(lines))))

@@ -11,6 +11,7 @@ from tailgauge.datasets import open_datasets
 from tailgauge.functions.quantiles import low_tail
 from tailgauge.market.lookback import with_returns_by_age, within_reach
 from tailgauge.methodology import LOOKBACK
+from tailgauge.operators.joins import salted_left_join
 from tailgauge.risk.books import load_book_and_returns
 from tailgauge.risk.fact import exposed, value_positions
 from tailgauge.storage.scratch import materialize
@@ -19,7 +20,8 @@ from tailgauge.storage.scratch import materialize
 def diversified_desk_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical Value-at-Risk of each desk's whole book per day, beside the plain sum over its positions."""
     data = open_datasets(spark, data_dir)
-    return diversify_desks(data.desk_positions, data.returns)
+    valued = value_positions(data.desk_positions, with_returns_by_age(data.returns))
+    return diversify_desks(exposed(valued), summed_var_usd=F.sum("var_95_usd"))
 
 
 def incremental_var_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,55 +29,41 @@ def incremental_var_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_out_each_pair(*load_book_and_returns(spark, data_dir))
 
 
-def results_by_age() -> Column:
-    """An aggregate: a group's result in the scenario of each age; null where none of its positions has that one."""
-    exposure, returns = F.col("exposure_usd"), F.col("returns_by_age")
-    return F.array(*(F.sum(exposure * F.get(returns, age)) for age in range(LOOKBACK.days + 1)))
-
-
-def ascending(results: Column | str) -> Column:
-    """The non-null elements of an array of results, worst first."""
-    return F.sort_array(F.array_compact(results))
+def component_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each desk's latest diversified Value-at-Risk among its holdings, to show which drive it and which hedge."""
+    return allocate_to_holdings(*load_book_and_returns(spark, data_dir))
 
 
-def diversify_desks(desk_positions: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per date and desk with an exposure."""
+def diversify_desks(valued: DataFrame, **totals: Column) -> DataFrame:
+    """One row per date and desk, from valued positions with their `returns_by_age`. `totals` are further aggregates."""
     return (
-        exposed(value_positions(desk_positions, with_returns_by_age(returns)))
-        .groupBy("date", "desk")
+        valued.groupBy("date", "desk")
         .agg(
             F.count("*").alias("position_count"),
-            results_by_age().alias("results"),
-            F.sum("var_95_usd").alias("summed_var_usd"),
+            _results_by_age().alias("results"),
+            *(total.alias(name) for name, total in totals.items()),
         )
-        .withColumn("results", ascending("results"))
+        .withColumn("results", _ascending("results"))
         .select(
             "date",
             "desk",
             "position_count",
             F.size("results").alias("scenario_count"),
             F.abs(low_tail("results")).alias("diversified_var_usd"),
-            "summed_var_usd",
+            *totals,
         )
     )
 
 
-def scenarios_of(book: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each pair's `returns_by_age` on the date of a book."""
-    as_of = book.agg(F.max("date")).scalar()
-    by_age = with_returns_by_age(within_reach(returns, as_of))
-    return by_age.where(F.col("date") == as_of).select("currency_pair", "returns_by_age")
-
-
 def close_out_each_pair(book: DataFrame, returns: DataFrame) -> DataFrame:
     """The firm's results are summed once, and each pair's own are then taken away from them."""
     exposure = F.col("exposure_usd")
     net = book.groupBy("currency_pair").agg(F.sum(exposure).alias("exposure_usd"))
-    pairs = materialize(net.join(scenarios_of(book, returns), "currency_pair"))
+    pairs = materialize(net.join(_scenarios_of(book, returns), "currency_pair"))
     others = F.zip_with("firm", "returns_by_age", lambda firm, own: firm - F.zeroifnull(exposure * own))
     return (
-        pairs.withColumn("firm", pairs.agg(results_by_age()).scalar())
-        .withColumns({"with_pair": ascending("firm"), "without_pair": ascending(others)})
+        pairs.withColumn("firm", pairs.agg(_results_by_age()).scalar())
+        .withColumns({"with_pair": _ascending("firm"), "without_pair": _ascending(others)})
         .select(
             "currency_pair",
             exposure.alias("net_exposure_usd"),
@@ -83,3 +71,49 @@ def close_out_each_pair(book: DataFrame, returns: DataFrame) -> DataFrame:
             F.abs(low_tail("without_pair")).alias("var_without_pair_usd"),
         )
     )
+
+
+def allocate_to_holdings(book: DataFrame, returns: DataFrame) -> DataFrame:
+    """A desk's percentile lies between two of its scenarios, and a holding's component is its own result there.
+
+    So the components add up to the desk's figure, and that of a hedge is negative. Of equal results the newer is first.
+    """
+
+    def dated(result: Column, age: Column) -> Column:
+        return F.when(result.isNotNull(), F.struct(result.alias("result"), age.alias("age")))
+
+    def own_result(age: Column) -> Column:
+        return F.zeroifnull(F.col("exposure_usd") * F.get("returns_by_age", age))
+
+    holdings = materialize(salted_left_join(book, _scenarios_of(book, returns), "currency_pair", salt_by=["desk"]))
+    results = holdings.groupBy("desk").agg(_results_by_age().alias("results"))
+    desks = results.select("desk", _ascending(F.transform("results", dated)).alias("ranked"))
+    desk_tail = low_tail("ranked.result")
+    return (
+        holdings.join(desks, "desk")
+        .withColumn("in_desk_order", F.transform("ranked.age", own_result))
+        .select(
+            "desk",
+            "currency_pair",
+            "var_95_usd",
+            F.abs(desk_tail).alias("desk_var_usd"),
+            (F.signum(desk_tail) * low_tail("in_desk_order")).alias("component_var_usd"),
+        )
+    )
+
+
+def _scenarios_of(book: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each pair's `returns_by_age` on the date of a book."""
+    as_of = book.agg(F.max("date")).scalar()
+    by_age = with_returns_by_age(within_reach(returns, as_of))
+    return by_age.where(F.col("date") == as_of).select("currency_pair", "returns_by_age")
+
+
+def _results_by_age() -> Column:
+    """An aggregate: a group's result in the scenario of each age; null where none of its positions has that one."""
+    exposure, returns = F.col("exposure_usd"), F.col("returns_by_age")
+    return F.array(*(F.sum(exposure * F.get(returns, age)) for age in range(LOOKBACK.days + 1)))
+
+
+def _ascending(results: Column | str) -> Column:
+    return F.sort_array(F.array_compact(results))

@@ -47,6 +47,11 @@ def ewma_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return ewma_figures(open_datasets(spark, data_dir).history)
 
 
+def filtered_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical Value-at-Risk with each scenario rescaled from the volatility of its own time to that of the day."""
+    return filtered_figures(open_datasets(spark, data_dir).history)
+
+
 def shortfalls(history: DataFrame) -> DataFrame:
     """One row per open position. Its tail is a twentieth of its scenarios, rounded up."""
     tail_count, tail_mean = F.col("tail_count"), F.col("tail_mean_return")
@@ -109,3 +114,20 @@ def ewma_figures(history: DataFrame) -> DataFrame:
     return value_history(with_ewma_volatility(history)).select(
         "date", "currency_pair", "var_95_usd", "ewma_volatility", value_at_risk_usd(move, move).alias("ewma_var_usd")
     )
+
+
+def filtered_figures(history: DataFrame) -> DataFrame:
+    """This reacts as fast as the weighted volatility, yet keeps the shape of the real tails (Hull and White, 1998).
+
+    A return's surprise is its size in units of the volatility known the day before; null if that was 0.
+    """
+    volatility = F.col("ewma_volatility")
+    with_surprises = (
+        with_ewma_volatility(history)
+        .withColumn("surprise", F.try_divide("daily_return", F.lag(volatility).over(pair_series())))
+        .withColumn("surprises", sorted_trailing("surprise"))
+    )
+    at_risk = value_at_risk_usd(volatility * low_tail("surprises"), volatility * high_tail("surprises"))
+    return value_history(with_surprises).select(
+        "date", "currency_pair", "var_95_usd", at_risk.alias("filtered_var_usd")
+    )

@@ -1,13 +1,6 @@
--- uses: valued_positions
-WITH histories AS (
-    SELECT date, currency_pair,
-           list(daily_return * daily_return) FILTER (daily_return IS NOT NULL) OVER so_far AS squares
-    FROM daily_returns
-    WINDOW so_far AS (PARTITION BY currency_pair ORDER BY date)
-)
-SELECT date, currency_pair, var_95_usd,
-       sqrt(list_reduce(squares, lambda variance, square: 0.94 * variance + 0.06 * square)) AS ewma_volatility,
+-- uses: valued_positions, ewma_volatilities
+SELECT date, currency_pair, var_95_usd, ewma_volatility,
        if(side = 0, 0, 1.644854 * ewma_volatility * position_size * to_usd) AS ewma_var_usd
 FROM valued_positions
-JOIN histories USING (date, currency_pair)
+JOIN ewma_volatilities USING (date, currency_pair)
 WHERE grain = 'pair'

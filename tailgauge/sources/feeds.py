@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.sources import records
-from tailgauge.sources.tables import file_stream_options, stream_table
+from tailgauge.sources.tables import file_stream_options, read_table, stream_table
 from tailgauge.storage import files
 
 RATES_FOLDER = "landing/rates"
@@ -80,6 +80,18 @@ def landing_folders(spark: SparkSession, root: str, files_per_batch: int | None
     return Source("landing_folders", rates, positions, for_many_small_files)
 
 
+def landed_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rate files and the position files, one whole text per row: from a landing root, or else from the tables."""
+    if not files.exists(spark, f"{folder}/{RATES_FOLDER}"):
+        return read_table(spark, folder, "rate_files"), read_table(spark, folder, "position_files")
+
+    def whole_files(feed: str) -> DataFrame:
+        found = spark.read.load(f"{folder}/{feed}", "binaryFile", WHOLE_FILES, recursiveFileLookup=True)
+        return _as_landed(found, folder, "content")
+
+    return whole_files(RATES_FOLDER), whole_files(POSITIONS_FOLDER)
+
+
 def _as_landed(rows: DataFrame, root: str, text: str) -> DataFrame:
     """Each row's text with the path and time of its file."""
     encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.functions.json_values import as_list, as_object, json_type
 from tailgauge.sources import records
-from tailgauge.sources.tables import read_table
+from tailgauge.sources.feeds import landed_texts
 from tailgauge.storage.scratch import materialize_counted
 from tailgauge.storage.warehouse import open_tables
 
@@ -17,8 +17,9 @@ FILE = ["feed", "file_path", "modified_at"]
 
 def feed_schema_inference(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store every path and JSON type in the landed files, with how often and since when it occurs."""
-    rates = read_table(spark, data_dir, "rate_files").withColumn("feed", F.lit("rates"))
-    lines = records.split_lines(read_table(spark, data_dir, "position_files")).withColumn("feed", F.lit("positions"))
+    rate_files, position_files = landed_texts(spark, data_dir)
+    rates = rate_files.withColumn("feed", F.lit("rates"))
+    lines = records.split_lines(position_files).withColumn("feed", F.lit("positions"))
     inferred = open_tables(spark, warehouse).table("feed_schemas")
     inferred.replace(infer_schemas(rates.unionByName(lines.drop("line_number"))))
     return inferred.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.functions.json_values import as_list, as_object
 from tailgauge.sources import records
-from tailgauge.sources.tables import read_table
+from tailgauge.sources.feeds import landed_texts
 from tailgauge.storage.warehouse import open_tables
 
 MALFORMED, MISTYPED, UNKNOWN = "malformed", "mistyped", "unknown"
@@ -14,10 +14,9 @@ WHOLE_RECORD = "$"
 
 def feed_field_rescue(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the unknown fields, mistyped values and damaged records of both feeds' landed files."""
-    rates = rescue_rate_files(read_table(spark, data_dir, "rate_files"))
-    positions = rescue_position_files(read_table(spark, data_dir, "position_files"))
+    rate_files, position_files = landed_texts(spark, data_dir)
     rescued = open_tables(spark, warehouse).table("rescued_data")
-    rescued.replace(rates.unionByName(positions))
+    rescued.replace(rescue_rate_files(rate_files).unionByName(rescue_position_files(position_files)))
     return rescued.read()
 
 

@@ -13,6 +13,7 @@ from tailgauge.plans.daily import run
 from tailgauge.plans.fact_changes import merge_changes, var_fact_changes
 from tailgauge.plans.refresh import ImplausibleReturnsError, try_refresh_returns
 from tailgauge.sources.feeds import landing_folders, loaded_history
+from tailgauge.sources.rescue import feed_field_rescue
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.ingest import load_raw, loaded_files
 from tests.building import add_rows, at, bar, closes_frame, day, document, line
@@ -130,6 +131,18 @@ def test_landed_files_are_loaded_once_however_old_their_time(spark, tmp_path, wa
     )
 
 
+def test_fields_are_rescued_from_real_files_too(spark, tmp_path):
+    land(tmp_path, "rates/daily/a.json", '{"ticker": 5}', at(0))
+    land(tmp_path, "positions/b.json", '{}\n\n{"book": "G10"}', at(0))
+    assert_rows(
+        feed_field_rescue(spark, str(tmp_path)),
+        [
+            ("rates", "landing/rates/daily/a.json", 1, "ticker", "mistyped", "5"),
+            ("positions", "landing/positions/b.json", 3, "book", "unknown", '"G10"'),
+        ],
+    )
+
+
 def test_the_command_line_runs_from_landed_files_to_the_headline(spark, tmp_path, warehouse, capsys):
     def land_closes(name: str, closes: dict[int, float]) -> None:
         answer = {"ticker": "C:USDJPY", "results": [bar(number, close) for number, close in closes.items()]}

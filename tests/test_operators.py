@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.operators.components import connected_components
 from tailgauge.operators.expectations import Rule, breaks_any, count_breaches, expect, rule_counts
+from tailgauge.operators.joins import left_join_by_series, salted_left_join
 from tailgauge.operators.latest import latest_versions
 from tailgauge.operators.ordered import following, ordered_groups, previous, running_count, running_sum
 from tests.building import frame
@@ -58,6 +59,33 @@ def test_a_hot_group_is_shared_among_tasks(spark, every_group_is_hot):
     assert rows.task.value_counts().max() < 500
 
 
+def test_the_join_by_series_equals_a_plain_left_join(spark):
+    chance = random.Random(5)
+    keys = [(series, place) for series in "abc" for place in range(20)]
+    left, right = ([(*key, chance.choice([None, 1, 2])) for key in chance.sample(keys, 35)] for _ in range(2))
+    joined = left_join_by_series(
+        frame(spark, left, "series string, place int, x int"),
+        frame(spark, right, "series string, place int, y int"),
+        "series",
+        "place",
+    )
+    matches = {(series, place): y for series, place, y in right}
+    assert_rows(joined, [(series, place, x, matches.get((series, place))) for series, place, x in left])
+
+
+def test_the_salted_join_keeps_every_row_and_shares_out_a_hot_key(spark, every_group_is_hot):
+    many = [("hot" if number > 1 else ["cold", "unknown"][number], number) for number in range(2000)]
+    one = {"hot": "h", "cold": "c", "unused": "u"}
+    joined = salted_left_join(
+        frame(spark, many, "key string, number int"),
+        frame(spark, one.items(), "key string, value string"),
+        "key",
+        salt_by=["number"],
+    )
+    assert_rows(joined, [(key, number, one.get(key)) for key, number in many])
+    assert joined.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts().max() < 200
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = [(n, n + 1) for n in range(99)]
     star = [(100, n) for n in range(101, 140)]

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -9,12 +10,16 @@ from tailgauge import schemas
 from tailgauge.market.conversion import usd_routes
 from tailgauge.market.lookback import list_scenarios, with_tails
 from tailgauge.market.rates import flatten_bars
-from tailgauge.market.returns import compute_returns
+from tailgauge.market.returns import compute_returns, is_valid_return, return_candidates
 from tailgauge.market.volatility import with_ewma_volatility
 from tailgauge.plans.monitor import risk_monitor_refresh
 from tailgauge.plans.refresh import var_fact
 from tailgauge.risk import reports
 from tailgauge.risk.controls import check_bands
+from tailgauge.risk.diversification import allocate_to_holdings
+from tailgauge.risk.traffic_light import assign_zones
+from tailgauge.rules import VALID_RETURN
+from tailgauge.sources.desk_feeds import find_silences, position_restatements
 from tailgauge.sources.downloads import plan_backfill, rate_pull_plan, run_date
 from tailgauge.sources.instruments import instrument_check
 from tailgauge.sources.tables import read_table
@@ -76,6 +81,13 @@ def test_a_missing_close_drops_its_row_and_leaves_the_next_without_a_return(spar
     )
 
 
+def test_the_quick_check_of_a_return_agrees_with_its_rule(spark):
+    steps = product([None, "0", "-1", "0.000001", "999999999999"], repeat=2)
+    candidates = return_candidates(closes_frame(spark, **{str(step): dict(enumerate(step)) for step in steps}))
+    verdicts = candidates.select(is_valid_return(), VALID_RETURN.is_broken())
+    assert_rows(verdicts.distinct(), [(True, False), (False, True)])
+
+
 def test_both_limits_of_the_lookback_apply(spark):
     returns = returns_frame(spark, {"DENSE": dict.fromkeys(range(-39, 1), 0.01), "SPARSE": {-36: 0.5, -35: 0.2, 0: 0.1}})
     reach = list_scenarios(returns).groupBy("currency_pair").agg({"scenario_date": "min", "recency": "max"})
@@ -171,3 +183,31 @@ def test_a_match_reaches_exactly_48_hours_both_ways(spark, tmp_path):
     )
     matches = stream_position_rate_match(spark, data).select("position_time", "wait_seconds")
     assert_rows(matches, zip(times, [None, 172_800, 1, 0, None], strict=True))
+
+
+def test_components_add_up_to_the_desk_and_a_hedge_is_negative(spark):
+    returns = returns_frame(spark, {"EURUSD": {0: -0.1, 1: 0.1}, "GBPUSD": {0: -0.05, 1: None}})
+    holdings = [(day(1), "Spot", "EURUSD", 1000.0, 90.0), (day(1), "Spot", "GBPUSD", -400.0, 20.0)]
+    schema = "date date, desk string, currency_pair string, exposure_usd double, var_95_usd double"
+    book = frame(spark, holdings, schema)
+    components = allocate_to_holdings(book, returns).select("currency_pair", "desk_var_usd", "component_var_usd")
+    assert_rows(components, [("EURUSD", 71, 90), ("GBPUSD", 71, -19)])
+
+
+def test_the_zones_of_250_days_begin_at_18_and_27_breaches(spark):
+    rows = [(day(number), str(breaches), number <= breaches) for breaches in (17, 18, 26, 27) for number in range(251)]
+    zones = assign_zones(frame(spark, rows, "date date, desk string, breach boolean")).where(f"date = '{day(250)}'")
+    assert_rows(zones.select("breaches", "zone"), [(17, "green"), (18, "yellow"), (26, "yellow"), (27, "red")])
+
+
+def test_a_desk_that_has_stopped_reporting_has_an_ongoing_silence(spark, tmp_path):
+    lines = [line(0, "EURUSD"), line(1, None), line(3, "EURUSD"), line(99, "EURUSD"), line(5, "EURUSD", desk="New")]
+    silences = find_silences(read_table(spark, add_rows(tmp_path, position_lines=lines), "position_lines"), day(6))
+    assert_rows(silences, [("Spot", day(1), day(2), 2, False), ("Spot", day(4), day(5), 2, True)])
+
+
+def test_a_redelivery_is_no_restatement(spark, tmp_path):
+    first = [line(0, "EURUSD"), line(1, "EURUSD")]
+    later = [line(0, "EURUSD", ingestion_time=at(20)), line(1, "EURUSD", 500.0, "SHORT", ingestion_time=at(4))]
+    data = add_rows(tmp_path, position_lines=first + later)
+    assert_rows(position_restatements(spark, data), [("Spot", day(0), 2, 1, 1, 1.5, 3)])
