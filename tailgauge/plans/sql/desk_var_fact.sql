@@ -1,5 +1,6 @@
 -- uses: valued_positions
-SELECT date, currency_pair, desk, position_size, direction, percentile_5, percentile_95, var_95_base_currency, var_95_usd,
+SELECT date, currency_pair, desk, position_size, direction, percentile_5, percentile_95,
+       var_95_base_currency, var_95_usd,
        stddev_samp(daily_return) OVER recent AS volatility_30d, current_rate, exposure_usd
 FROM valued_positions
 WHERE grain = 'desk'

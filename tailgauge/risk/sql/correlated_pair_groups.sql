@@ -8,6 +8,7 @@ WITH RECURSIVE links AS (
     UNION
     SELECT currency_pair, target FROM reach JOIN links ON origin = member
 )
-SELECT reach.currency_pair, min(member) AS group_id, count(DISTINCT member) AS group_size, sum(var_95_usd) AS group_var_usd
+SELECT reach.currency_pair, min(member) AS group_id, count(DISTINCT member) AS group_size,
+       sum(var_95_usd) AS group_var_usd
 FROM reach JOIN latest_book ON latest_book.currency_pair = member
 GROUP BY ALL

@@ -7,5 +7,6 @@ SELECT date, currency_pair, desk, direction, position_size,
             ELSE 'missing_rate' END AS reason
 FROM positions_upsert
 ANTI JOIN var_fact USING (date, currency_pair)
-LEFT JOIN (SELECT currency_pair, list(date) AS quoted_days FROM rates_upsert GROUP BY currency_pair) USING (currency_pair)
+LEFT JOIN (SELECT currency_pair, list(date) AS quoted_days FROM rates_upsert GROUP BY currency_pair)
+    USING (currency_pair)
 WHERE date >= DATE '2025-01-01'

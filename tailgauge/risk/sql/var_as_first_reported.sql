@@ -16,7 +16,8 @@ WITH held AS (
     FROM known
     QUALIFY earlier IS NULL OR move IS NOT NULL
 ), tails AS (
-    SELECT date, currency_pair, arg_max_null(close, bar_date) AS first_rate, list(move ORDER BY bar_date DESC)[1:30] AS newest
+    SELECT date, currency_pair, arg_max_null(close, bar_date) AS first_rate,
+           list(move ORDER BY bar_date DESC)[1:30] AS newest
     FROM moves
     WHERE date - bar_date <= 35
     GROUP BY date, currency_pair
@@ -25,7 +26,8 @@ WITH held AS (
 SELECT date, currency_pair, held.position_size AS first_position_size, first_rate,
        if(held.direction IN ('LONG', 'SHORT'),
           held.position_size * if(starts_with(currency_pair, 'USD'), 1, first_rate::DOUBLE) * abs(if(
-              held.direction = 'LONG', list_aggregate(newest, 'quantile_cont', 0.05), list_aggregate(newest, 'quantile_cont', 0.95)
+              held.direction = 'LONG',
+              list_aggregate(newest, 'quantile_cont', 0.05), list_aggregate(newest, 'quantile_cont', 0.95)
           )),
           0) AS first_var_95_usd,
        var_95_usd AS final_var_95_usd

@@ -4,7 +4,8 @@ WITH totals AS (
     FROM var_fact
     GROUP BY date
 )
-SELECT today.date, today.total AS var_95_usd, today.total / nullif(earlier.total, 0) - 1 AS var_95_usd_delta, today.days_ago,
+SELECT today.date, today.total AS var_95_usd, today.total / nullif(earlier.total, 0) - 1 AS var_95_usd_delta,
+       today.days_ago,
        ['↓ ', '→ ', '↑ +'][sign(var_95_usd_delta) + 2] || if(round(100 * var_95_usd_delta, 1) < 0, '-', '')
            || printf('%.1f%%', abs(round(100 * var_95_usd_delta, 1))) AS var_change_display
 FROM totals today

@@ -4,7 +4,8 @@ WITH lookbacks AS (
     FROM numbered_returns
 ), tails AS (
     SELECT today.date, today.currency_pair, lookback_rows,
-           quantile_cont(daily_return, [0.05, 0.025, 0.01]) AS lows, quantile_cont(daily_return, [0.95, 0.975, 0.99]) AS highs
+           quantile_cont(daily_return, [0.05, 0.025, 0.01]) AS lows,
+           quantile_cont(daily_return, [0.95, 0.975, 0.99]) AS highs
     FROM lookbacks today
     JOIN numbered_returns scenario USING (currency_pair)
     WHERE today.place - scenario.place BETWEEN 0 AND lookback_rows - 1 AND today.date - scenario.date <= lookback_days

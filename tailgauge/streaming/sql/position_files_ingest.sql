@@ -1,6 +1,7 @@
 -- uses: position_records
 SELECT CASE WHEN json_type(record, '$.date') = 'VARCHAR' THEN record ->> '$.date' END AS date,
-       CASE WHEN json_type(record, '$.currency_pair') = 'VARCHAR' THEN record ->> '$.currency_pair' END AS currency_pair,
+       CASE WHEN json_type(record, '$.currency_pair') = 'VARCHAR'
+            THEN record ->> '$.currency_pair' END AS currency_pair,
        CASE WHEN json_type(record, '$.desk') = 'VARCHAR' THEN record ->> '$.desk' END AS desk,
        CASE WHEN json_type(record, '$.direction') = 'VARCHAR' THEN record ->> '$.direction' END AS direction,
        CASE WHEN json_type(record, '$.position_size') != 'VARCHAR'

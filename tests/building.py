@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 NAN, INFINITY = float("nan"), float("inf")
 
 _TEXT, _NUMBER, _WHOLE, _INSTANT = pa.string(), pa.float64(), pa.int64(), pa.timestamp("us", "UTC")
-_BAR = pa.struct({name: _WHOLE if name in ("t", "n") else _NUMBER for name in ("t", "o", "c", "h", "l", "n", "v", "vw")})
+_BAR = pa.struct({name: _WHOLE if name in ("t", "n") else _NUMBER for name in "t o c h l n v vw".split()})
 _FILES = {"file_path": _TEXT, "modified_at": _INSTANT, "body": _TEXT}
 _COLUMNS = {
     "instruments": {"currency_pair": _TEXT, "base_size": _TEXT},
@@ -113,7 +113,8 @@ def awkward_tables(seed: int, wild: bool) -> dict[str, list[dict]]:
     lines += chance.sample(lines, 50)
     chance.shuffle(documents)
     chance.shuffle(lines)
-    sizes = ["1_000", "1000.5", "+9_1_0.5", "1000", "1_000", "1000", "0", "-5", "", None, "1e3", " 7", "7\n", "1.", "_1", "٧"]
+    sizes = ["1_000", "1000.5", "+9_1_0.5", "1000", "1_000", "1000"]
+    sizes += ["0", "-5", "", None, "1e3", " 7", "7\n", "1.", "_1", "٧"]
     configured = dict(zip(PAIRS, sizes, strict=False)) | {"NOQUOT": "1000", "FUTURE": "1000"}
     return {
         "instruments": [{"currency_pair": pair, "base_size": size} for pair, size in configured.items()],
@@ -145,11 +146,13 @@ def _documents(chance: random.Random, wild: bool) -> Iterator[dict]:
                 close = {"PEGUSD": 1.0, "NILUSD": None}.get(pair, close)
                 if chance.random() < 0.1 and number < LAST_DAY:
                     close = chance.choice(missing + absurd if wild or hour < hours[-1] else missing)
-                flaws = {field: chance.choice(missing + absurd) for field in ("o", "h", "l", "vw", "v") if chance.random() < 0.1}
+                flawed = (field for field in ("o", "h", "l", "vw", "v") if chance.random() < 0.1)
+                flaws = {field: chance.choice(missing + absurd) for field in flawed}
                 bars = [bar(number, close, **flaws)]
                 if chance.random() < 0.05:
                     bars += [None, bar(number, 1.0, o=bars[0]["o"], t=bars[0]["t"] + 86_399_999, n=2**31, v=-1e19)]
-                yield document(pair, bars, at(number, hour), source_file=f"{chance.choice('aZé')}/{place}_{number}_{version}")
+                path = f"{chance.choice('aZé')}/{place}_{number}_{version}"
+                yield document(pair, bars, at(number, hour), source_file=path)
     times = [None, -1, -62_135_596_800_000, -62_135_596_800_001, 253_402_300_799_999, 253_402_300_800_000, -(2**63)]
     yield document("FARUSD", [bar(0, 1.0, t=time) for time in times], at(0))
     yield document("FUTURE", [bar(400, 1.0)], at(0))
@@ -159,7 +162,8 @@ def _documents(chance: random.Random, wild: bool) -> Iterator[dict]:
 
 
 def _lines(chance: random.Random) -> Iterator[dict]:
-    bad_dates = [None, "", "2025-02-30", "2025-1-5", "05/01/2025", "2025-01-05\n", " 2025-01-05", "0000-01-05", "2025-01-05T"]
+    bad_dates = [None, "", "2025-02-30", "2025-1-5", "05/01/2025"]
+    bad_dates += ["2025-01-05\n", " 2025-01-05", "0000-01-05", "2025-01-05T"]
     odd_sizes = [None, NAN, -INFINITY, 0.0, -500.0, 1200.0, 800.0, 1200.6, 800.4, 1092.6, 728.4]
     for desk in DESKS:
         for pair in {"": ["NEWUSD"], "*": ["PEGUSD"]}.get(desk) or chance.sample([*PAIRS, "NOQUOT", None], 12):
@@ -168,26 +172,32 @@ def _lines(chance: random.Random) -> Iterator[dict]:
                     size = chance.choice(odd_sizes) if chance.random() < 0.15 else round(chance.uniform(700, 1300), 2)
                     (direction,) = chance.choices(["LONG", "SHORT", "FLAT", "long", None], [10, 7, 1, 1, 1])
                     time = at(number, chance.choice([6, 6, 6, 6, 18, 18, 24, 54, 102]), chance.choice([0, 0, 0, -1, 1]))
-                    row = line(number, pair, size, direction, desk=desk, ingestion_time=time, source_file=chance.choice("ab"))
+                    file = chance.choice("ab")
+                    row = line(number, pair, size, direction, desk=desk, ingestion_time=time, source_file=file)
                     yield row | ({"date": chance.choice(bad_dates)} if chance.random() < 0.03 else {})
 
 
 def _rate_files(chance: random.Random) -> Iterator[dict]:
-    bodies = ["", " \n", "[]", "null", "5", '{"ticker": "C:EURUSD"', '{"ticker": "C:EURUSD"} {}', "{'ticker': 'C:EURUSD'}"]
+    bodies = ["", " \n", "[]", "null", "5"]
+    bodies += ['{"ticker": "C:EURUSD"', '{"ticker": "C:EURUSD"} {}', "{'ticker': 'C:EURUSD'}"]
     for pair in [*PAIRS, "NOQUOT"]:
         for number in chance.sample(range(LAST_DAY + 3), 4):
-            flaw = {chance.choice(["t", "c", "n", "vw", "C", "note"]): chance.choice(["1", True, None, [1], {"a": [[{"b": 1}]]}])}
+            field = chance.choice(["t", "c", "n", "vw", "C", "note"])
+            flaw = {field: chance.choice(["1", True, None, [1], {"a": [[{"b": 1}]]}])}
             bars = [bar(number, round(chance.uniform(0.99, 1.01), 5)), bar(number - 9, 1, **flaw)]
             bars += chance.choice([[], [], [None, 7, "x", [], {}, {"n": 1.5, "t": 2**70}]])
             answer = {"ticker": f"C:{pair}", "results": bars, "status": "OK"}
-            answer |= chance.choice([{}] * 12 + [{"ticker": 5}, {"results": "none"}, {"results": []}, {"Results": None}])
+            oddities = [{"ticker": 5}, {"results": "none"}, {"results": []}, {"Results": None}]
+            answer |= chance.choice([{}] * 12 + oddities)
             bodies.append(json.dumps(answer, indent=chance.choice([None, 2])))
     for number, body in enumerate(bodies):
-        yield landed(f"rates/feed {number % 3}+é/{number // 3}%20.json", body, at(chance.choice([356, 357, 358]), 0, 750_000))
+        time = at(chance.choice([356, 357, 358]), micros=750_000)
+        yield landed(f"rates/feed {number % 3}+é/{number // 3}%20.json", body, time)
 
 
 def _position_files(chance: random.Random, lines: list[dict]) -> Iterator[dict]:
-    flaws = [{"position_size": "ten"}, {"position_size": 7}, {"desk": 7}, {"Desk": "x"}, {"generated_at": {}}, {"note": None}]
+    flaws = [{"position_size": "ten"}, {"position_size": 7}, {"desk": 7}]
+    flaws += [{"Desk": "x"}, {"generated_at": {}}, {"note": None}]
     for number in range(30):
         texts = chance.sample(["", " \t", "export stopped", '{"date": "2025', "[{}]", "{}", "{}{}", "\f"], 2)
         for row in chance.sample(lines, 12):

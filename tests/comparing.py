@@ -61,6 +61,7 @@ def _assert_close(names: Sequence[str], actual: list[Sequence], expected: list[S
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=False):
         for name, margin, a, b in zip(names, margins, got, wanted, strict=True):
-            is_close = isinstance(a, float) and b is not None and math.isclose(a, b, rel_tol=RELATIVE_TOLERANCE, abs_tol=margin)
+            are_numbers = isinstance(a, float) and b is not None
+            is_close = are_numbers and math.isclose(a, b, rel_tol=RELATIVE_TOLERANCE, abs_tol=margin)
             assert a == b or is_close, f"{name} differs ({len(actual)} rows for {len(expected)}):\n{got}\n{wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -55,5 +55,6 @@ def warehouse(tmp_path) -> str:
 def every_group_is_hot(spark, monkeypatch):
     """Sends small data down the path for large groups, with slices that stay apart."""
     monkeypatch.setattr(ordered, "LARGEST_WHOLE_GROUP", 1)
-    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 23}):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 23}
+    with scoped_settings(spark, many_tasks):
         yield

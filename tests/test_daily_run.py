@@ -40,8 +40,10 @@ def test_the_gate_judges_in_exact_decimals_and_keeps_the_last_good_table(spark,
     assert try_refresh_returns(tables, bad) == (False, 4, 0, 2)
     stored = tables.returns.read()
     assert dict(stored.dtypes)["daily_return"] == "decimal(18,16)"
-    assert_rows(stored.selectExpr("daily_return", "processed_time IS NULL"), [(None, False), (Decimal("0.149999"), False)])
-    assert_rows(tables.rejected_returns.read().select("currency_pair", "date"), [("EURUSD", day(1)), ("USDJPY", day(1))])
+    stamped = stored.select("daily_return", stored.processed_time.isNotNull())
+    assert_rows(stamped, [(None, True), (Decimal("0.149999"), True)])
+    rejected = tables.rejected_returns.read().select("currency_pair", "date")
+    assert_rows(rejected, [("EURUSD", day(1)), ("USDJPY", day(1))])
 
 
 def test_an_implausible_move_holds_back_returns_and_fact_until_it_is_corrected(spark, tmp_path, warehouse):
@@ -89,7 +91,8 @@ def test_a_full_run_forgets_withdrawn_input_and_an_incremental_run_goes_on_from_
     deliver(tmp_path / "new", "USDCHF", {0: 1.0})
     tables = run(spark, warehouse, sources)
     assert held_pairs() == ["GBPUSD", "USDCHF"]
-    assert [table.read().count() for table in (tables.raw_rates, tables.raw_positions, tables.staged_rates)] == [2, 2, 2]
+    appended = tables.raw_rates, tables.raw_positions, tables.staged_rates
+    assert [table.read().count() for table in appended] == [2, 2, 2]
 
 
 def test_merged_changes_give_the_new_fact_however_often_they_are_merged(spark, wild_data, warehouse):
@@ -116,7 +119,8 @@ def test_landed_files_are_loaded_once_however_old_their_time(spark, tmp_path, wa
     answer = json.dumps({"ticker": "C:EURUSD", "results": [bar(0, 1.0), bar(1, 1.0)]}, indent=2)
     land(root, "rates/a b/100%+.json", answer, at(300))
     # The second line is cut off on purpose.
-    land(root, "positions/p.json", '{"currency_pair": "EURUSD", "position_size": 5}\r\n{"curr\n\n{"currency_pair": ""}', at(300))
+    lines = '{"currency_pair": "EURUSD", "position_size": 5}\r\n{"curr\n\n{"currency_pair": ""}'
+    land(root, "positions/p.json", lines, at(300))
     load_raw(tables, source)
     land(root, "rates/deep/er/old.json", answer, at(1))
     load_raw(tables, source)
@@ -162,7 +166,8 @@ def test_the_command_line_runs_from_landed_files_to_the_headline(spark, tmp_path
 
 def test_the_command_line_runs_a_single_job(spark, tmp_path, sample_data):
     output = str(tmp_path / "plan")
-    assert main(["job", "rate_pull_plan", "--data", sample_data, "--run-time", "2025-12-15T23:00Z", "--output", output]) == 0
+    command = ["job", "rate_pull_plan", "--data", sample_data, "--run-time", "2025-12-15T23:00Z", "--output", output]
+    assert main(command) == 0
     assert_as_defined(spark.read.parquet(output), "rate_pull_plan", sample_data)
     with pytest.raises(SystemExit):
         main(["job", "total_var", "--data", sample_data, "--zone", "UTC"])

@@ -54,7 +54,9 @@ def test_coverage_is_near_the_exact_counts(spark, data):
 
 def test_coverage_of_many_holdings_is_unmoved_by_repeats_and_partitioning(spark):
     lines = spark.range(200_000).selectExpr(
-        "string(date_add(DATE '2025-01-01', int(log2(id + 1)))) AS date", "string(id DIV 50) AS currency_pair", "string(id % 700) AS desk"
+        "string(date_add(DATE '2025-01-01', int(log2(id + 1)))) AS date",
+        "string(id DIV 50) AS currency_pair",
+        "string(id % 700) AS desk",
     )
     once = sorted(estimate_coverage(lines.coalesce(1)).drop("line_count").collect())
     assert once[-1][1:] == pytest.approx((4000, 700, 200_000), rel=0.03)
@@ -63,12 +65,14 @@ def test_coverage_of_many_holdings_is_unmoved_by_repeats_and_partitioning(spark)
 
 def test_sampling_error_equals_the_spread_over_all_resamples(spark):
     series = {"ONE": [0.01], "TWO": [0.02, -0.01], "SAME": [0.013] * 4, "TIED": [0.01, -0.03, 0.01, 0.0, 0.02, -0.004]}
-    returns = returns_frame(spark, {pair: dict(enumerate(values, start=1 - len(values))) for pair, values in series.items()})
+    ending_today = {pair: dict(enumerate(values, start=1 - len(values))) for pair, values in series.items()}
+    returns = returns_frame(spark, ending_today)
     schema = "date date, currency_pair string, direction string, position_size double"
     for direction, probability in (("LONG", 0.05), ("SHORT", 0.95)):
         positions = frame(spark, [(day(0), pair, direction, -1000.0) for pair in series], schema)
         resamples = {pair: list(product(values, repeat=len(values))) for pair, values in series.items()}
-        expected = [(pair, np.std(1000 * abs(np.quantile(drawn, probability, axis=1)))) for pair, drawn in resamples.items()]
+        tails = {pair: np.quantile(drawn, probability, axis=1) for pair, drawn in resamples.items()}
+        expected = [(pair, np.std(1000 * abs(tail))) for pair, tail in tails.items()]
         errors = standard_errors(value_positions(positions, returns))
         assert_rows(errors.select("currency_pair", "standard_error_usd"), expected)
 
@@ -76,7 +80,8 @@ def test_sampling_error_equals_the_spread_over_all_resamples(spark):
 def test_sampling_error_agrees_with_a_simulation(spark, data):
     held = [row for row in defined_rows("latest_fact", data) if row["side"] and row["var_95_usd"] is not None]
     scenarios = defaultdict(list)
-    for row in defined_rows("trailing_lookback", data, where=f"date = '{held[0]['date']}' AND scenario_return IS NOT NULL"):
+    of_that_day = f"date = '{held[0]['date']}' AND scenario_return IS NOT NULL"
+    for row in defined_rows("trailing_lookback", data, where=of_that_day):
         scenarios[row["currency_pair"]].append(row["scenario_return"])
     found = {row.currency_pair: row for row in var_sampling_error(spark, data).collect()}
     assert len(found) == len(held)
@@ -103,4 +108,5 @@ def test_correlation_of_series_that_hardly_move_on_their_common_days(spark):
     }
     book = frame(spark, [("Spot", pair) for pair in series], "desk string, currency_pair string")
     found = correlate_holdings(book, returns_frame(spark, series)).where("pair_a = 'BUSY'")
-    assert_rows(found.select("pair_b", "common_days", "correlation"), [("FAINT", 40, 1), ("STUCK", 40, None), ("UNSEEN", 0, None)])
+    expected = [("FAINT", 40, 1), ("STUCK", 40, None), ("UNSEEN", 0, None)]
+    assert_rows(found.select("pair_b", "common_days", "correlation"), expected)

@@ -13,12 +13,23 @@ from tailgauge.sources.tables import read_table
 from tests.building import add_rows, at, landed
 from tests.comparing import assert_rows, run_sql
 
-JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+JSON_TYPES = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    dict: "object",
+    list: "array",
+}
 TEXT, WHOLE, NUMBER = (str,), (int,), (int, float)
 DECLARED = {
     "rates": {"ticker": TEXT, "results": (list,)},
     "bar": {"t": WHOLE, "n": WHOLE, **dict.fromkeys(("o", "c", "h", "l", "v", "vw"), NUMBER)},
-    "positions": {"position_size": NUMBER, **dict.fromkeys(("date", "currency_pair", "desk", "direction", "generated_at"), TEXT)},
+    "positions": {
+        "position_size": NUMBER,
+        **dict.fromkeys(("date", "currency_pair", "desk", "direction", "generated_at"), TEXT),
+    },
 }
 
 
@@ -52,7 +63,8 @@ def test_the_last_repeated_name_counts_and_trailing_text_spoils_a_record(spark,
 
 def test_only_line_feeds_end_a_position_line(spark, tricky_data):
     lines = records.position_lines(records.split_lines(read_table(spark, tricky_data, "position_files")))
-    assert_rows(lines.select("desk", "position_size", "source_file"), [("Spot", None, "a.json"), (None, None, "a.json")])
+    expected = [("Spot", None, "a.json"), (None, None, "a.json")]
+    assert_rows(lines.select("desk", "position_size", "source_file"), expected)
 
 
 def test_rescue_equals_a_check_of_every_record(spark, data):

@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tailgauge.datasets import open_datasets
 from tailgauge.market.returns import return_series
@@ -74,7 +75,8 @@ def test_the_volatility_forecast_beats_the_naive_one_on_held_out_days(spark, sam
     forecasts = volatility_forecast(spark, sample_data)
     assert_rows(forecasts.drop("predicted_volatility"), expected)
     rows = forecasts.toPandas()
-    model_error, naive_error = (np.linalg.norm(rows[f"{kind}_volatility"] - rows.actual_volatility) for kind in ("predicted", "naive"))
+    model_error = np.linalg.norm(rows.predicted_volatility - rows.actual_volatility)
+    naive_error = np.linalg.norm(rows.naive_volatility - rows.actual_volatility)
     assert model_error < 0.92 * naive_error
     assert rows.predicted_volatility.between(0, 1).all()
 
@@ -94,7 +96,7 @@ def test_the_breach_model_ranks_and_calibrates_held_out_days(spark, sample_data)
 def test_predictions_ignore_later_rates(spark, sample_data):
     data = open_datasets(spark, sample_data)
     returns, positions = data.returns, data.desk_positions
-    shaken = returns.selectExpr("* EXCEPT (daily_return)", "daily_return * IF(date > '2025-09-10', -3, 1) AS daily_return")
+    shaken = returns.withColumn("daily_return", F.expr("daily_return * IF(date > '2025-09-10', -3, 1)"))
 
     def early_predictions(known):
         forecasts = forecast_volatility(known).drop("actual_volatility")
@@ -119,7 +121,8 @@ def test_models_can_be_trained_on_degenerate_examples(spark):
     for cutoff in (day(35), day(60)):
         assert list(forecast_volatility(steady, cutoff).toPandas().predicted_volatility.round(4).unique()) == [0.01]
     held = [(day(number), "EURUSD", "Spot", "LONG", size) for number, size in enumerate([5.0, -5.0] * 20)]
-    positions = frame(spark, held, "date date, currency_pair string, desk string, direction string, position_size double")
+    schema = "date date, currency_pair string, desk string, direction string, position_size double"
+    positions = frame(spark, held, schema)
     assert predict_breaches(positions, steady, day(20)).toPandas().breach_probability.between(0, 1).all()
 
 
@@ -137,13 +140,20 @@ def assert_good_clusters(rows: pd.DataFrame) -> None:
 def test_risk_classes_are_a_settled_k_means_split(spark, data):
     matrix = return_matrix(data, fewest=30)
     classes = pair_risk_clusters(spark, data)
-    assert_rows(classes.drop("cluster"), zip(matrix, matrix.std(), matrix.quantile(0.05), matrix.quantile(0.95), strict=True))
+    profiles = zip(matrix, matrix.std(), matrix.quantile(0.05), matrix.quantile(0.95), strict=True)
+    assert_rows(classes.drop("cluster"), profiles)
     assert_good_clusters(classes.toPandas())
 
 
 @pytest.mark.parametrize(
     "volatilities",
-    [[0.1], [0.1] * 3, [0.1, 0.1, 0.2], [1e-9, 2e-9, 3e-9, 3e-9, 5.0], np.random.default_rng(0).lognormal(size=3000).tolist()],
+    [
+        [0.1],
+        [0.1] * 3,
+        [0.1, 0.1, 0.2],
+        [1e-9, 2e-9, 3e-9, 3e-9, 5.0],
+        np.random.default_rng(0).lognormal(size=3000).tolist(),
+    ],
     ids=["one", "all equal", "two distinct", "one far off", "many"],
 )
 def test_risk_classes_of_odd_profiles(spark, volatilities):
@@ -155,8 +165,9 @@ def test_risk_classes_of_odd_profiles(spark, volatilities):
 def test_factors_equal_a_full_decomposition(spark, data):
     matrix = return_matrix(data, fewest=30).fillna(0)
     _, strengths, directions = np.linalg.svd(matrix - matrix.mean(), full_matrices=False)
+    shares = strengths**2 / (strengths**2).sum()
     expected = [
-        (factor + 1, pair, loading * np.sign(max(directions[factor], key=abs)), strengths[factor] ** 2 / (strengths**2).sum())
+        (factor + 1, pair, loading * np.sign(max(directions[factor], key=abs)), shares[factor])
         for factor in range(3)
         for pair, loading in zip(matrix, directions[factor], strict=True)
     ]
@@ -166,7 +177,8 @@ def test_factors_equal_a_full_decomposition(spark, data):
 def test_factors_without_variance_are_left_out(spark):
     moves = np.random.default_rng(0).normal(0, 0.01, 40)
     pegged = {"PEGUSD": dict.fromkeys(range(40), 0.003)}
-    one_factor = returns_frame(spark, {"EURUSD": dict(enumerate(3 * moves)), "USDCHF": dict(enumerate(-4 * moves)), **pegged})
+    mirrored = {"EURUSD": dict(enumerate(3 * moves)), "USDCHF": dict(enumerate(-4 * moves))}
+    one_factor = returns_frame(spark, mirrored | pegged)
     assert_rows(principal_factors(one_factor), [(1, "EURUSD", -0.6, 1), (1, "USDCHF", 0.8, 1), (1, "PEGUSD", 0, 1)])
     assert principal_factors(returns_frame(spark, pegged)).count() == 0
 
@@ -175,7 +187,8 @@ def test_regimes_learned_from_some_pairs_are_found_in_others(spark):
     chance = np.random.default_rng(2)
     turbulent = np.cumsum(chance.random((40, 500)) < 0.02, axis=1) % 2 == 1
     values = chance.normal(size=turbulent.shape) * np.where(turbulent, 3, 1) * chance.uniform(0.001, 0.02, (40, 1))
-    series = return_series(returns_frame(spark, {f"{pair:02}": dict(enumerate(values[pair, : 500 - pair])) for pair in range(40)}))
+    by_pair = {f"{pair:02}": dict(enumerate(values[pair, : 500 - pair])) for pair in range(40)}
+    series = return_series(returns_frame(spark, by_pair))
     model = fit_regimes(series.where("currency_pair < '30'"))
     assert np.diag(model.transitions) == pytest.approx([0.98, 0.98], abs=0.01)
     assert model.variances[1] / model.variances[0] == pytest.approx(9, rel=0.2)
@@ -197,5 +210,6 @@ def test_every_return_gets_a_regime_and_turbulent_days_move_more(spark, data):
 @pytest.mark.parametrize("job", [volatility_forecast, var_breach_model, pair_risk_clusters, volatility_regimes])
 def test_the_same_input_gives_the_same_model_on_any_partitioning(spark, sample_data, job):
     first = sorted(job(spark, sample_data).collect())
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    other_tasks = {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, other_tasks):
         assert sorted(job(spark, sample_data).collect()) == first

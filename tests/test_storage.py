@@ -79,7 +79,8 @@ def test_compaction_merges_files_and_survives_a_stop(spark, table, monkeypatch):
 
 def test_a_large_month_is_compacted_into_several_files(spark, table):
     for version in range(6):
-        table.append(spark.range(2000).selectExpr(f"DATE '{JANUARY}' AS date", f"{version} AS version", "hash(id) AS amount"))
+        columns = f"DATE '{JANUARY}' AS date", f"{version} AS version", "hash(id) AS amount"
+        table.append(spark.range(2000).selectExpr(*columns))
     table.compact(target_bytes=table.usage_by_month()[JANUARY].size // 3)
     assert 1 < table.usage_by_month()[JANUARY].files <= 3
     assert table.read().distinct().count() == table.read().count() == 12_000

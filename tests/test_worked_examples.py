@@ -89,9 +89,11 @@ def test_the_quick_check_of_a_return_agrees_with_its_rule(spark):
 
 
 def test_both_limits_of_the_lookback_apply(spark):
-    returns = returns_frame(spark, {"DENSE": dict.fromkeys(range(-39, 1), 0.01), "SPARSE": {-36: 0.5, -35: 0.2, 0: 0.1}})
+    series = {"DENSE": dict.fromkeys(range(-39, 1), 0.01), "SPARSE": {-36: 0.5, -35: 0.2, 0: 0.1}}
+    returns = returns_frame(spark, series)
     reach = list_scenarios(returns).groupBy("currency_pair").agg({"scenario_date": "min", "recency": "max"})
-    assert_rows(reach.select("currency_pair", "min(scenario_date)", "max(recency)"), [("DENSE", day(-29), 30), ("SPARSE", day(-35), 2)])
+    expected = [("DENSE", day(-29), 30), ("SPARSE", day(-35), 2)]
+    assert_rows(reach.select("currency_pair", "min(scenario_date)", "max(recency)"), expected)
 
 
 def test_a_null_return_takes_a_place_in_the_lookback(spark):
@@ -106,7 +108,8 @@ def test_weighted_volatility_follows_its_recursion_through_a_very_long_series(sp
         if value is not None:
             variance = value**2 if variance is None else 0.94 * variance + 0.06 * value**2
         expected.append((day(number), variance and variance**0.5))
-    assert_rows(with_ewma_volatility(returns_frame(spark, {"EURUSD": values})).select("date", "ewma_volatility"), expected)
+    weighted = with_ewma_volatility(returns_frame(spark, {"EURUSD": values}))
+    assert_rows(weighted.select("date", "ewma_volatility"), expected)
 
 
 def test_change_texts(spark):
@@ -161,13 +164,19 @@ def test_a_saturday_rate_does_not_break_a_gap(spark):
     gaps = plan_backfill(frame(spark, [("EURUSD",), ("GBPUSD",)], "currency_pair string"), closes, until=day(10))
     assert_rows(
         gaps.drop("landing_file"),
-        [("EURUSD", day(0), day(0), 1), ("EURUSD", day(2), day(4), 2), ("EURUSD", day(6), day(9), 4), ("GBPUSD", day(0), day(9), 9)],
+        [
+            ("EURUSD", day(0), day(0), 1),
+            ("EURUSD", day(2), day(4), 2),
+            ("EURUSD", day(6), day(9), 4),
+            ("GBPUSD", day(0), day(9), 9),
+        ],
     )
 
 
 def test_an_alert_compares_with_what_was_known_then_and_outlives_its_correction(spark, tmp_path):
-    deliveries = [(0, 1.0, at(1)), (2, 1.15, at(2)), (1, 1.1, at(3)), (2, 1.15, at(4)), (1, 2.0, at(5)), (2, 1.7, at(5))]
-    data = add_rows(tmp_path, rate_documents=[document("EURUSD", [bar(n, close)], time) for n, close, time in deliveries])
+    deliveries = [(0, 1.0, 1), (2, 1.15, 2), (1, 1.1, 3), (2, 1.15, 4), (1, 2.0, 5), (2, 1.7, 5)]
+    documents = [document("EURUSD", [bar(number, close)], at(arrival)) for number, close, arrival in deliveries]
+    data = add_rows(tmp_path, rate_documents=documents)
     assert_rows(
         stream_rate_jump_alerts(spark, data).select("date", "ingestion_time", "prev_date", "move"),
         [(day(2), at(2), day(0), 0.15), (day(1), at(5), day(0), 1.0), (day(2), at(5), day(1), -0.15)],
