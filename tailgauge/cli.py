@@ -1,4 +1,4 @@
-"""The command line: the daily run, single jobs, and table upkeep."""
+"""The command line: the daily run, single jobs, audits and table upkeep."""
 
 import argparse
 import inspect
@@ -6,7 +6,10 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from tailgauge.jobs import JOBS, JOBS_BY_TOPIC
+from tailgauge.plans import audit, upkeep
 from tailgauge.plans.daily import run
 from tailgauge.plans.monitor import headline, publish_monitor, read_monitor
 from tailgauge.plans.refresh import ImplausibleReturnsError
@@ -14,6 +17,9 @@ from tailgauge.session import build_session
 from tailgauge.sources.feeds import landed_files, landing_folders, loaded_history
 from tailgauge.storage.warehouse import open_tables
 
+AUDITS = {"tables": audit.table_totals, "dates": audit.rows_by_date, "files": audit.loaded_files}
+OUTPUT_HELP = "new folder for the result as Parquet; without it the first rows are shown"
+
 
 class UsageError(Exception):
     """The arguments don't fit together."""
@@ -49,12 +55,18 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run one job on a data folder or a warehouse")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="one of those that `list` shows")
     job.add_argument("--data", required=True, help="folder of the input tables, or a warehouse to read from")
-    job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    job.add_argument("--output", help=OUTPUT_HELP)
     job.add_argument("--warehouse", help="where a job with stored tables keeps them from one run to the next")
-    job.add_argument("--run-time", type=datetime.fromisoformat, help="for download plans; now by default")
-    job.add_argument("--zone", help="for download plans: the time zone whose calendar day counts")
+    job.add_argument("--run-time", type=datetime.fromisoformat, help="for jobs with a run date; now by default")
+    job.add_argument("--zone", help="the time zone whose calendar day is the run date")
     job.set_defaults(command=_job)
 
+    check = commands.add_parser("audit", help="control totals of a warehouse")
+    check.add_argument("by", choices=AUDITS, help="what to total by")
+    check.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    check.add_argument("--output", help=OUTPUT_HELP)
+    check.set_defaults(command=_audit)
+
     compact = commands.add_parser("compact", help="merge small files, and list the data folders no longer in use")
     compact.add_argument("--warehouse", required=True, help="folder of the stored tables")
     compact.set_defaults(command=_compact)
@@ -82,20 +94,26 @@ def _job(arguments: argparse.Namespace) -> None:
         raise UsageError(f"{arguments.name} takes no --{unused[0].replace('_', '-')}")
     if "run_time" in accepted:
         options.setdefault("run_time", datetime.now(UTC))
-    result = job(build_session(), arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    _deliver(job(build_session(), arguments.data, **options), arguments.output)
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    _deliver(AUDITS[arguments.by](open_tables(build_session(), arguments.warehouse)), arguments.output)
 
 
 def _compact(arguments: argparse.Namespace) -> None:
     tables = open_tables(build_session(), arguments.warehouse)
-    for table in (tables.rates, tables.positions, tables.fact):
-        table.compact()
-    for table in (tables.rates, tables.positions, tables.returns, tables.fact):
-        for folder in table.superseded_folders():
-            print(folder)
+    upkeep.compact_rates(tables).orderBy("month_start", ascending=False).show()
+    tables.positions.compact()
+    tables.fact.compact()
+    print("No longer in use:", *upkeep.unused_folders(tables), sep="\n")
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
 
 
 def _list(arguments: argparse.Namespace) -> None:

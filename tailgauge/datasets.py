@@ -23,7 +23,7 @@ from tailgauge.storage.warehouse import is_warehouse, open_tables
 
 
 class Datasets:
-    """Lazy DataFrames over the input tables of a folder."""
+    """The datasets as derived from the input tables of a folder. Each is planned when it is first asked for."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -59,6 +59,11 @@ class Datasets:
         """Day-over-day returns as doubles."""
         return compute_returns(self.closes)
 
+    @cached_property
+    def stored_returns(self) -> DataFrame:
+        """The returns computed once, for a job that makes several passes over them."""
+        return materialize(self.returns.drop("prev_close_rate"))
+
     @cached_property
     def positions(self) -> DataFrame:
         """The position in force for each pair and day."""
@@ -87,12 +92,12 @@ class Datasets:
     @cached_property
     def latest_fact(self) -> DataFrame:
         """The positions and amounts on the fact's greatest date."""
-        return value_latest(self.position_lines, self.returns)
+        return value_latest(self.position_lines, self.stored_returns)
 
     @cached_property
     def latest_book(self) -> DataFrame:
         """The desks' exposed positions and their amounts on the desk fact's greatest date."""
-        return exposed(value_latest(self.position_lines, self.returns, DESK_PAIR_DAY))
+        return exposed(value_latest(self.position_lines, self.stored_returns, DESK_PAIR_DAY))
 
     def with_stored_closes(self) -> Self:
         """The same datasets with the closes computed once, for a job that makes several passes over them."""
@@ -100,12 +105,6 @@ class Datasets:
         stored.closes = materialize(self.closes)
         return stored
 
-    def with_stored_returns(self) -> Self:
-        """The same datasets with the returns computed once."""
-        stored = copy(self)
-        stored.returns = materialize(self.returns)
-        return stored
-
 
 class StoredDatasets(Datasets):
     """The same datasets, read from the tables of a warehouse wherever the daily run keeps one."""
@@ -138,6 +137,10 @@ class StoredDatasets(Datasets):
     def returns(self) -> DataFrame:
         return for_analysis(self._tables.returns.read())
 
+    @cached_property
+    def stored_returns(self) -> DataFrame:
+        return self.returns
+
     @cached_property
     def positions(self) -> DataFrame:
         return self._tables.positions.read()
@@ -157,9 +160,6 @@ class StoredDatasets(Datasets):
     def with_stored_closes(self) -> Self:
         return self
 
-    def with_stored_returns(self) -> Self:
-        return self
-
 
 def open_datasets(spark: SparkSession, folder: str) -> Datasets:
     """The datasets of a warehouse if the folder is one, and otherwise those of its input tables."""

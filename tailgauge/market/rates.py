@@ -1,31 +1,24 @@
 """Typed daily bars, and which version of a bar is in force."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.functions.calendar import utc_day_of_millis
+from tailgauge.functions.numbers import as_count, as_price, as_volume
 from tailgauge.operators.latest import latest_versions, with_whole_key
-from tailgauge.schemas import PAIR_DAY, PRICE
-
-
-class BarColumn(NamedTuple):
-    """Where in a delivered bar a column comes from, and the type it gets."""
-
-    field: str
-    type: str
-
+from tailgauge.schemas import PAIR_DAY
 
+# Each typed column, with the vendor's name for it and its conversion.
 BAR_COLUMNS = {
-    "open": BarColumn("o", PRICE),
-    "close": BarColumn("c", PRICE),
-    "high": BarColumn("h", PRICE),
-    "low": BarColumn("l", PRICE),
-    "number_of_transactions": BarColumn("n", "int"),
-    "trading_volume": BarColumn("v", "bigint"),
-    "vwap": BarColumn("vw", PRICE),
+    "open": ("o", as_price),
+    "close": ("c", as_price),
+    "high": ("h", as_price),
+    "low": ("l", as_price),
+    "number_of_transactions": ("n", as_count),
+    "trading_volume": ("v", as_volume),
+    "vwap": ("vw", as_price),
 }
 
 # The newest version of a bar wins; the other columns only settle ties.
@@ -52,7 +45,8 @@ def flatten_bars(documents: DataFrame, columns: Sequence[str] = tuple(BAR_COLUMN
 
     The fields behind the wanted columns are picked before the list is taken apart, so that no others are read.
     """
-    fields = ["t", *(BAR_COLUMNS[name].field for name in columns)]
+    wanted = {name: BAR_COLUMNS[name] for name in columns}
+    fields = ["t", *(field for field, _ in wanted.values())]
     bars = F.arrays_zip(*(F.col(f"results.{field}").alias(field) for field in fields))
     pair = F.get(F.split("ticker", ":"), 1)
     return (
@@ -61,7 +55,7 @@ def flatten_bars(documents: DataFrame, columns: Sequence[str] = tuple(BAR_COLUMN
         .select(
             utc_day_of_millis(F.col("bar.t")).alias("date"),
             "currency_pair",
-            *(_typed(BAR_COLUMNS[name]).alias(name) for name in columns),
+            *(convert(F.col(f"bar.{field}")).alias(name) for name, (field, convert) in wanted.items()),
             "source_file",
             "ingestion_time",
         )
@@ -87,10 +81,3 @@ def latest_closes(documents: DataFrame) -> DataFrame:
     """The close in force for each date and pair."""
     winners = latest_versions(close_versions(documents), PAIR_DAY, CLOSE_PRECEDENCE)
     return winners.select("date", "currency_pair", "close")
-
-
-def _typed(column: BarColumn) -> Column:
-    value = F.col(f"bar.{column.field}")
-    typed = value.try_cast(column.type)
-    # The cast alone would take 2^63 for the greatest bigint.
-    return F.when(value < 2.0**63, typed) if column.type == "bigint" else typed

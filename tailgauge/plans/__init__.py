@@ -1 +1 @@
-"""Whole runs: refreshing the derived tables, the daily run, and publishing the risk monitor."""
+"""Whole runs: the daily run, refreshing the derived tables, publishing the risk monitor, audits and upkeep."""

@@ -93,3 +93,16 @@ def refresh_returns(tables: Tables, closes: DataFrame, basis: Any = None) -> Non
         examples = ", ".join(f"{row.currency_pair} on {row.date} ({row.daily_return:+.1%})" for row in first)
         listing = f"All are listed in {tables.rejected_returns.path}"
         raise ImplausibleReturnsError(f"{outcome.violating_rows} implausible returns: {examples}. {listing}")
+
+
+def report_refresh(tables: Tables, closes: DataFrame) -> DataFrame:
+    """`try_refresh_returns`, with the outcome as one row beside the control totals of the table then in force."""
+    outcome = try_refresh_returns(tables, closes)
+    return tables.returns.read().agg(
+        F.lit("published" if outcome.is_published else "failed").alias("status"),
+        F.lit(outcome.candidate_rows).cast("bigint").alias("candidate_rows"),
+        F.lit(outcome.dropped_rows).cast("bigint").alias("dropped_rows"),
+        F.lit(outcome.violating_rows).cast("bigint").alias("violating_rows"),
+        F.count("*").alias("stored_rows"),
+        F.zeroifnull(F.sum("close_rate")).cast("decimal(38,6)").alias("stored_close_sum"),
+    )

@@ -11,9 +11,9 @@ from tailgauge.storage.scratch import materialize
 
 def load_book_and_returns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The latest book of a folder and all its returns. Both are stored, as the portfolio jobs read them repeatedly."""
-    data = open_datasets(spark, data_dir).with_stored_returns()
+    data = open_datasets(spark, data_dir)
     book = data.latest_book.select("date", "desk", "currency_pair", "exposure_usd", "var_95_usd")
-    return materialize(book), data.returns
+    return materialize(book), data.stored_returns
 
 
 def with_return_series(holdings: DataFrame, returns: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.functions.money import if_open, in_usd, signed, value_at_risk
 from tailgauge.functions.windows import holding_series, pair_series
-from tailgauge.market.lookback import with_tails, within_reach
+from tailgauge.market.lookback import with_tails
 from tailgauge.market.returns import rolling_volatility
 from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
 from tailgauge.operators.joins import left_join_by_series
@@ -21,6 +21,8 @@ from tailgauge.operators.latest import with_whole_key
 from tailgauge.risk.positions import latest_positions
 from tailgauge.schemas import PAIR_DAY
 
+RECENT_DAYS = 7
+
 FACT_COLUMNS = [
     "date",
     "currency_pair",
@@ -62,16 +64,13 @@ def value_positions(
 
 
 def value_latest(lines: DataFrame, returns: DataFrame, keys: Sequence[str] = PAIR_DAY) -> DataFrame:
-    """The valued positions of the last date on which one can be valued, from raw lines.
+    """The valued positions of the last date on which one can be valued, from raw lines and stored returns.
 
-    That date is found from the keys alone, as text: a line's date is valid if it reads exactly as a return's does.
-    The text then filters the scan, so no other day's lines are parsed, ranked or valued.
+    That date is found first. It then filters the scan, so no other day's lines are parsed, ranked or valued.
     """
-    held = with_whole_key(lines, keys).select(*PAIR_DAY).distinct()
-    priced = returns.select("currency_pair", F.col("date").cast("string"))
-    latest = held.join(priced.hint("merge"), PAIR_DAY, "semi").agg(F.max("date")).scalar()
-    positions = latest_positions(lines.where(F.col("date") == latest), keys)
-    return value_positions(positions, within_reach(returns, latest.cast("date")))
+    latest = _latest_priced_date(with_whole_key(lines, keys), returns) or REPORTING_START
+    positions = latest_positions(lines.where(F.col("date") == latest.isoformat()), keys)
+    return value_positions(positions, returns, start=max(latest, REPORTING_START))
 
 
 def build_fact(history: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:
@@ -96,6 +95,22 @@ def exposed(valued: DataFrame) -> DataFrame:
     return valued.where(F.col("exposure_usd") != 0)
 
 
+def _latest_priced_date(lines: DataFrame, returns: DataFrame) -> date | None:
+    """The greatest date on which a line's pair has a return row. Older lines are read only if no recent one has.
+
+    Dates are compared as text, which the scan can do: a line's date is valid if it reads exactly as a return's does.
+    """
+    day = F.col("date")
+    priced = returns.select("currency_pair", day.cast("string"))
+    recent_days = [row.date for row in priced.select(day).distinct().orderBy(day.desc()).take(RECENT_DAYS)]
+    for searched in (day.isin(recent_days), ~day.isin(recent_days)):
+        held = lines.where(searched).select(*PAIR_DAY).distinct()
+        found = held.join(priced.where(searched), PAIR_DAY, "semi").agg(F.max(day)).first()[0]
+        if found:
+            return date.fromisoformat(found)
+    return None
+
+
 def _with_amounts(positions: DataFrame) -> DataFrame:
     at_risk = value_at_risk(F.col("percentile_5"), F.col("percentile_95"))
     return positions.withColumnRenamed("close_rate", "current_rate").withColumns(

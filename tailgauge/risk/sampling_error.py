@@ -21,7 +21,7 @@ from tailgauge.risk.fact import value_latest
 def var_sampling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard error of each open position's latest Value-at-Risk."""
     data = open_datasets(spark, data_dir)
-    return standard_errors(value_latest(data.position_lines, data.returns))
+    return standard_errors(value_latest(data.position_lines, data.stored_returns))
 
 
 def standard_errors(valued: DataFrame, most_returns: int = LOOKBACK.rows) -> DataFrame:

@@ -1,7 +1,5 @@
 """Declared schemas of the input tables and of the tables that the daily run keeps."""
 
-PRICE = "decimal(18,6)"
-
 BARS = "array<struct<t:bigint, o:double, c:double, h:double, l:double, n:bigint, v:double, vw:double>>"
 
 _LANDED_FILES = "file_path string, modified_at timestamp, body string"

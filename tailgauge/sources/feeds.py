@@ -1,11 +1,13 @@
 """The places that the two feeds can come from, each as a pair of streams of typed raw rows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.session import scoped_settings
 from tailgauge.sources import records
 from tailgauge.sources.tables import file_stream_options, read_table, stream_table
 from tailgauge.storage import files
@@ -80,9 +82,18 @@ def landing_folders(spark: SparkSession, root: str, files_per_batch: int | None
     return Source("landing_folders", rates, positions, for_many_small_files)
 
 
+@contextmanager
+def watching(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Iterator[Source]:
+    """The feeds of a landing root, or else those of a folder's typed tables, with their settings in force."""
+    open_source = landing_folders if _is_landing_root(spark, folder) else loaded_history
+    source = open_source(spark, folder, files_per_batch)
+    with scoped_settings(spark, source.settings):
+        yield source
+
+
 def landed_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The rate files and the position files, one whole text per row: from a landing root, or else from the tables."""
-    if not files.exists(spark, f"{folder}/{RATES_FOLDER}"):
+    if not _is_landing_root(spark, folder):
         return read_table(spark, folder, "rate_files"), read_table(spark, folder, "position_files")
 
     def whole_files(feed: str) -> DataFrame:
@@ -92,6 +103,10 @@ def landed_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return whole_files(RATES_FOLDER), whole_files(POSITIONS_FOLDER)
 
 
+def _is_landing_root(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/{RATES_FOLDER}")
+
+
 def _as_landed(rows: DataFrame, root: str, text: str) -> DataFrame:
     """Each row's text with the path and time of its file."""
     encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")

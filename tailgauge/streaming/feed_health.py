@@ -9,7 +9,7 @@ from tailgauge.functions.calendar import iso_date, utc_day, utc_day_of_millis, u
 from tailgauge.operators.expectations import Rule, breaks_any
 from tailgauge.rules import RAW_POSITION_RULES, RAW_RATE_RULES
 from tailgauge.session import scoped_settings
-from tailgauge.sources.tables import stream_table
+from tailgauge.sources.feeds import watching
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
 
@@ -27,15 +27,12 @@ def stream_feed_health(
     """
     tables = open_tables(spark, warehouse)
     health = tables.table("feed_health", SCHEMA)
-    counts = hourly_counts(
-        stream_table(spark, data_dir, "rate_documents", files_per_batch),
-        stream_table(spark, data_dir, "position_lines", files_per_batch),
-    )
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+    one_state_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with watching(spark, data_dir, files_per_batch) as source, scoped_settings(spark, one_state_store_per_core):
         batch_flow(
-            counts,
+            hourly_counts(source.rates(), source.positions()),
             lambda changed: health.upsert(changed, FEED_HOUR, ["row_count"]),
-            tables.progress("feed_health", "both_feeds"),
+            tables.progress("feed_health", source.name),
             output_mode="update",
         )
     return health.read()

@@ -8,7 +8,7 @@ from tailgauge.market.rates import CLOSE_PRECEDENCE, DELIVERY, close_versions
 from tailgauge.methodology import IMPLAUSIBLE_MOVE
 from tailgauge.operators.ordered import ordered_groups, previous
 from tailgauge.schemas import PAIR_DAY
-from tailgauge.sources.tables import stream_table
+from tailgauge.sources.feeds import watching
 from tailgauge.storage.scratch import materialize
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
@@ -40,8 +40,8 @@ def stream_rate_jump_alerts(
         deliveries.upsert(batch, DELIVERY, CLOSE_PRECEDENCE)
         refresh_pairs(alerts, batch, deliveries.read(), find_jumps)
 
-    documents = stream_table(spark, data_dir, "rate_documents", files_per_batch)
-    batch_flow(close_versions(documents), take, tables.progress("jump_alerts", "rate_documents"))
+    with watching(spark, data_dir, files_per_batch) as source:
+        batch_flow(close_versions(source.rates()), take, tables.progress("jump_alerts", source.name))
     return alerts.read()
 
 

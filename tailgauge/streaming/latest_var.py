@@ -10,7 +10,7 @@ from tailgauge.market.returns import compute_returns
 from tailgauge.risk.fact import value_history, with_positions
 from tailgauge.risk.positions import POSITION_PRECEDENCE, position_versions
 from tailgauge.schemas import PAIR_DAY, POSITIONS
-from tailgauge.sources.tables import stream_table
+from tailgauge.sources.feeds import watching
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
 from tailgauge.streaming.per_pair import refresh_pairs
@@ -37,12 +37,11 @@ def stream_latest_var(
         state.upsert(batch, [*PAIR_DAY, "feed"], PRECEDENCE)
         refresh_pairs(latest, batch, state.read(), _newest_by_pair)
 
-    closes = close_versions(stream_table(spark, data_dir, "rate_documents", files_per_batch))
-    positions = position_versions(stream_table(spark, data_dir, "position_lines", files_per_batch))
-    both = closes.withColumn("feed", F.lit("rates")).unionByName(
-        positions.withColumn("feed", F.lit("positions")), allowMissingColumns=True
-    )
-    batch_flow(both, take, tables.progress("latest_var", "both_feeds"))
+    with watching(spark, data_dir, files_per_batch) as source:
+        closes = close_versions(source.rates()).withColumn("feed", F.lit("rates"))
+        positions = position_versions(source.positions()).withColumn("feed", F.lit("positions"))
+        both = closes.unionByName(positions, allowMissingColumns=True)
+        batch_flow(both, take, tables.progress("latest_var", source.name))
     return latest.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailgauge import schemas
 from tailgauge.functions.money import LONG, SHORT, total_size
-from tailgauge.sources.tables import stream_table
+from tailgauge.sources.feeds import watching
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
 from tailgauge.streaming.ingest import upsert_positions
@@ -29,8 +29,8 @@ def stream_net_positions(
         months = upsert_positions(winners, lines, schemas.DESK_PAIR_DAY)
         totals.rewrite(months, lambda _: net_by_pair(winners.read(months)))
 
-    lines = stream_table(spark, data_dir, "position_lines", files_per_batch)
-    batch_flow(lines, take, tables.progress("net_positions", "position_lines"))
+    with watching(spark, data_dir, files_per_batch) as source:
+        batch_flow(source.positions(), take, tables.progress("net_positions", source.name))
     return totals.read()
 
 

@@ -13,7 +13,7 @@ from tailgauge.market.rates import bar_versions
 from tailgauge.operators.ordered import ordered_groups, previous
 from tailgauge.risk.positions import position_versions
 from tailgauge.schemas import DESK_PAIR_DAY, PAIR_DAY
-from tailgauge.sources.tables import stream_table
+from tailgauge.sources.feeds import watching
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
 
@@ -37,11 +37,8 @@ def stream_position_rate_match(
         months = seen.upsert(batch, [*DESK_PAIR_DAY, "ingestion_time"], precedence=[])
         matches.rewrite(months, lambda _: match_arrivals(seen.read(months)))
 
-    both = arrivals(
-        stream_table(spark, data_dir, "rate_documents", files_per_batch),
-        stream_table(spark, data_dir, "position_lines", files_per_batch),
-    )
-    batch_flow(both, take, tables.progress("rate_matches", "both_feeds"))
+    with watching(spark, data_dir, files_per_batch) as source:
+        batch_flow(arrivals(source.rates(), source.positions()), take, tables.progress("rate_matches", source.name))
     return matches.read()
 
 

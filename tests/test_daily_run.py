@@ -9,13 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from tailgauge.cli import main
 from tailgauge.plans import monitor
+from tailgauge.plans.audit import loaded_files
 from tailgauge.plans.daily import run
 from tailgauge.plans.fact_changes import merge_changes, var_fact_changes
 from tailgauge.plans.refresh import ImplausibleReturnsError, try_refresh_returns
 from tailgauge.sources.feeds import landing_folders, loaded_history
 from tailgauge.sources.rescue import feed_field_rescue
 from tailgauge.storage.warehouse import open_tables
-from tailgauge.streaming.ingest import load_raw, loaded_files
+from tailgauge.streaming.ingest import load_raw
+from tailgauge.streaming.latest_var import stream_latest_var
 from tests.building import add_rows, at, bar, closes_frame, day, document, line
 from tests.comparing import assert_as_defined, assert_rows
 
@@ -147,6 +149,14 @@ def test_fields_are_rescued_from_real_files_too(spark, tmp_path):
     )
 
 
+def test_the_latest_figure_can_be_kept_straight_from_the_landing_folders(spark, tmp_path, warehouse):
+    land(tmp_path, "positions/a.json", json.dumps(line(1, "USDJPY"), default=str), at(1))
+    for arrival, close, at_risk in [(1, 101, 10), (2, 98, 20)]:
+        answer = {"ticker": "C:USDJPY", "results": [bar(0, 100), bar(1, close)]}
+        land(tmp_path, f"rates/daily/{arrival}.json", json.dumps(answer), at(arrival))
+        assert_rows(stream_latest_var(spark, str(tmp_path), warehouse).select("var_95_usd"), [(at_risk,)])
+
+
 def test_the_command_line_runs_from_landed_files_to_the_headline(spark, tmp_path, warehouse, capsys):
     def land_closes(name: str, closes: dict[int, float]) -> None:
         answer = {"ticker": "C:USDJPY", "results": [bar(number, close) for number, close in closes.items()]}
@@ -160,6 +170,10 @@ def test_the_command_line_runs_from_landed_files_to_the_headline(spark, tmp_path
     land_closes("second.json", {2: 1})
     assert main(command) == 1
     assert "USDJPY on 2025-01-03" in capsys.readouterr().err
+    assert main(["audit", "tables", "--warehouse", warehouse]) == 0
+    assert "|rates|3|1|202.0|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["audit", "dates", "--warehouse", warehouse]) == 0
+    assert "|2025-01-03|1|0|0|0|NULL|" in capsys.readouterr().out.replace(" ", "")
     assert main(["compact", "--warehouse", warehouse]) == 0
     assert "/rates/data/" in capsys.readouterr().out
 

@@ -51,6 +51,11 @@ def test_a_filter_on_the_fact_reaches_the_scan(spark, sample_data, plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(currency_pair,EURUSD\)", plan_of(one_pair, "formatted"))
 
 
+def test_the_latest_book_scans_the_lines_of_one_date(spark, sample_data, plan_of):
+    plan = plan_of(open_datasets(spark, sample_data).latest_book, "formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(date,\d{4}-\d\d-\d\d\)", plan)
+
+
 @pytest.mark.parametrize("dataset", ["fact", "desk_fact", "latest_fact", "latest_book"])
 def test_neither_feed_is_ever_broadcast(spark, sample_data, plan_of, dataset):
     assert "Broadcast" not in plan_of(getattr(open_datasets(spark, sample_data), dataset))

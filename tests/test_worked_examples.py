@@ -51,6 +51,16 @@ def test_headline_of_three_days(spark, three_days):
     assert_rows(risk_monitor_refresh(spark, three_days), [(day(3), 89.1, 9.9, "↓ -19.0%", "down")])
 
 
+@pytest.mark.parametrize(("last_held", "loss"), [(19, 10), (3, 10), (-1, None)])
+def test_the_latest_date_is_found_however_far_the_rates_run_ahead(spark, tmp_path, last_held, loss):
+    data = add_rows(
+        tmp_path,
+        rate_documents=[document("USDJPY", [bar(number, 100.0) for number in range(-5, 20)], at(20))],
+        position_lines=[line(last_held - 1, "USDJPY", 5.0), line(last_held, "USDJPY"), line(19, "NOQUOT")],
+    )
+    assert_rows(reports.stress_loss(spark, data), [(loss,)])
+
+
 def test_bars_are_typed_without_losing_rows(spark, tmp_path):
     bars = [
         bar(0, 1.0000005, v=7.9),
