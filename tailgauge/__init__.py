@@ -1,10 +1,13 @@
 """Foreign-exchange Value-at-Risk on Apache Spark, from landed files to risk reports."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few numpy routines that run inside tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the quality gate rejected the returns."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tailgauge").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except UsageError as error:
@@ -49,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--history", metavar="DATA", help="data folder with rate_documents and position_lines")
     daily.add_argument("--landed", metavar="DATA", help="data folder with rate_files and position_files")
     daily.add_argument("--full", action="store_true", help="rebuild everything from these sources alone")
+    daily.add_argument("--by-desk", action="store_true", help="also keep the positions and the fact by desk")
     daily.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
     daily.set_defaults(command=_run)
 
@@ -81,7 +85,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise UsageError("name at least one of --landing, --history and --landed")
     spark = build_session()
     sources = [source(spark, place, arguments.files_per_batch) for source, place in places.items() if place]
-    tables = run(spark, arguments.warehouse, sources, "full" if arguments.full else "incremental")
+    tables = run(spark, arguments.warehouse, sources, "full" if arguments.full else "incremental", arguments.by_desk)
     publish_monitor(tables)
     headline(read_monitor(tables)).show(truncate=False)
 

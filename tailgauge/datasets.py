@@ -145,6 +145,10 @@ class StoredDatasets(Datasets):
     def positions(self) -> DataFrame:
         return self._tables.positions.read()
 
+    @cached_property
+    def desk_positions(self) -> DataFrame:
+        return self._tables.desk_positions.read() if self._tables.keeps_desks() else super().desk_positions
+
     @cached_property
     def history(self) -> DataFrame:
         return with_positions(self.returns, self.positions)
@@ -153,6 +157,10 @@ class StoredDatasets(Datasets):
     def fact(self) -> DataFrame:
         return self._tables.fact.read()
 
+    @cached_property
+    def desk_fact(self) -> DataFrame:
+        return self._tables.desk_fact.read() if self._tables.keeps_desks() else super().desk_fact
+
     @cached_property
     def latest_fact(self) -> DataFrame:
         return on_latest_date(self._tables.fact.read_last_month())

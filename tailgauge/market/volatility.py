@@ -22,11 +22,14 @@ def market_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beside_market_average(returns: DataFrame) -> DataFrame:
-    """The average is an aggregate that is joined back, as a window by date would put all pairs into one task."""
+    """The average is an aggregate that is joined back, as a window by date would put all pairs into one task.
+
+    It has one row per date, so the calendar bounds the broadcast.
+    """
     volatility = rolling_volatility(pair_series()).alias("volatility_30d")
     by_pair = materialize(returns.select("date", "currency_pair", volatility))
     market = by_pair.groupBy("date").agg(F.avg("volatility_30d").alias("market_volatility_30d"))
-    return by_pair.join(market, "date")
+    return by_pair.join(F.broadcast(market), "date")
 
 
 def with_ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:

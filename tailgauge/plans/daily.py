@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.market.returns import for_analysis
 from tailgauge.plans.refresh import refresh_returns
-from tailgauge.risk.fact import build_fact, with_positions
+from tailgauge.risk.fact import build_desk_fact, build_fact, with_positions
 from tailgauge.sources.feeds import Source, landed_files, loaded_history
 from tailgauge.storage.scratch import scratch_path
+from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import Editions, Tables, open_tables
-from tailgauge.streaming.ingest import Listener, ingest
+from tailgauge.streaming.ingest import Listener, ignore_change, ingest
 
 Mode = Literal["incremental", "full"]
 
@@ -28,30 +29,46 @@ def run(
     warehouse: str,
     sources: Sequence[Source],
     mode: Mode = "incremental",
-    on_change: Listener = lambda table: None,
+    by_desk: bool = False,
+    on_change: Listener = ignore_change,
 ) -> Tables:
     """Bring all seven tables of a warehouse up to date, and stop when the available input is done.
 
     An incremental run takes in only what is new. If it stops halfway, running it again finishes the work. A full
     run rebuilds everything from the sources as they are now, in a new edition of the warehouse; readers keep the
     old one until it has succeeded. Implausible returns end either with an error, before returns or fact change.
+
+    `by_desk` adds the positions and the fact by desk, and later incremental runs then keep these current too.
     """
+
+    def update(tables: Tables) -> Tables:
+        ingest(tables, sources, by_desk, on_change)
+        _refresh_derived(tables)
+        return tables
+
     if mode == "incremental":
-        return _update(open_tables(spark, warehouse), sources, on_change)
+        return update(open_tables(spark, warehouse))
     if mode == "full":
         with Editions(spark, warehouse).renew() as folder:
-            return _update(Tables(spark, folder), sources, on_change)
+            return update(Tables(spark, folder))
     raise ValueError(f"the mode must be 'incremental' or 'full', not {mode!r}")
 
 
-def _update(tables: Tables, sources: Sequence[Source], on_change: Listener) -> Tables:
-    ingest(tables, sources, on_change)
-    # A derived table notes the versions it came from, and is left alone as long as these are in force.
-    basis = {"rates": tables.rates.version()}
+def _refresh_derived(tables: Tables) -> None:
+    """A derived table notes the versions that it came from, and is left alone as long as these are in force."""
+    basis = _versions_of(tables.rates)
     if tables.returns.basis() != basis:
-        refresh_returns(tables, tables.rates.read(), basis)
-    basis = {"returns": tables.returns.version(), "positions": tables.positions.version()}
+        refresh_returns(tables, tables.rates.read().select("date", "currency_pair", "close"), basis)
+    returns = for_analysis(tables.returns.read())
+
+    basis = _versions_of(tables.returns, tables.positions)
     if tables.fact.basis() != basis:
-        history = with_positions(for_analysis(tables.returns.read()), tables.positions.read())
-        tables.fact.replace(build_fact(history), basis)
-    return tables
+        tables.fact.replace(build_fact(with_positions(returns, tables.positions.read())), basis)
+
+    basis = _versions_of(tables.returns, tables.desk_positions)
+    if tables.keeps_desks() and tables.desk_fact.basis() != basis:
+        tables.desk_fact.replace(build_desk_fact(tables.desk_positions.read(), returns), basis)
+
+
+def _versions_of(*inputs: SnapshotTable) -> dict[str, int]:
+    return {table.name: table.version() for table in inputs}

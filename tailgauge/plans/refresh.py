@@ -45,7 +45,7 @@ def var_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -
 
 def desk_var_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the stored fact for every desk's own positions, with signed exposure."""
-    desk_fact = open_tables(spark, warehouse).table("desk_fact")
+    desk_fact = open_tables(spark, warehouse).desk_fact
     desk_fact.replace(open_datasets(spark, data_dir).desk_fact)
     return desk_fact.read()
 
@@ -60,7 +60,7 @@ def expectation_report(spark: SparkSession, data_dir: str, warehouse: str | None
         lambda: count_breaches(return_candidates(data.closes), RETURN_RULES),
     )
     log, entry = open_tables(spark, warehouse).quality_log, f"report-{uuid4().hex}"
-    log.record(entry, (count for table in counts for count in table))
+    log.record(entry, [count for table in counts for count in table])
     return log.read().where(f"entry = '{entry}'").select(*RuleCount._fields)
 
 

@@ -90,7 +90,7 @@ def allocate_to_holdings(book: DataFrame, returns: DataFrame) -> DataFrame:
     desks = results.select("desk", _ascending(F.transform("results", dated)).alias("ranked"))
     desk_tail = low_tail("ranked.result")
     return (
-        holdings.join(desks, "desk")
+        salted_left_join(holdings, desks, "desk", salt_by=["currency_pair"])
         .withColumn("in_desk_order", F.transform("ranked.age", own_result))
         .select(
             "desk",

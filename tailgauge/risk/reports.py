@@ -139,12 +139,12 @@ def concentration(fact: DataFrame) -> DataFrame:
     """Per date: the top pair, the top three's share, the Herfindahl index and how many pairs make 80 percent."""
     amount, place, total = F.col("var_95_usd"), F.col("place"), F.col("total")
     days = ordered_groups(fact.select("date", "currency_pair", amount), ["date"], _largest_first()).where(amount > 0)
-    totals = days.rows().groupBy("date").agg(F.sum(amount).alias("total"))
+    one_row_per_date = F.broadcast(days.rows().groupBy("date").agg(F.sum(amount).alias("total")))
     share = amount / total
     return (
         days.with_columns(place=running_count(), leading=running_sum(amount))
         .rows()
-        .join(totals, "date")
+        .join(one_row_per_date, "date")
         .groupBy("date")
         .agg(
             F.count("*").alias("pair_count"),

@@ -43,5 +43,7 @@ FACT = (
     "volatility_30d double, current_rate decimal(18,6)"
 )
 
+DESK_FACT = f"{FACT}, exposure_usd double"
+
 PAIR_DAY = ["currency_pair", "date"]
 DESK_PAIR_DAY = ["currency_pair", "date", "desk"]

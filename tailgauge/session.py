@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A window over a series does much work per byte, so even a small shuffle is worth sharing among the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One daily run generates several hundred classes; with the default of 100 each batch would compile them anew.

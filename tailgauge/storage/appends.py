@@ -16,6 +16,10 @@ class AppendTable:
         self.path = f"{parent}/{name}"
         self._schema = schema
 
+    def sources(self) -> list[str]:
+        """The names of the sources that have been loaded."""
+        return files.list_names(self.spark, self.path)
+
     def folder(self, source: str) -> str:
         """Where the rows of a source are appended."""
         return f"{self.path}/{source}"
@@ -26,7 +30,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The committed rows of all sources."""
-        sources = files.list_names(self.spark, self.path)
+        sources = self.sources()
         if not sources:
             return self.spark.createDataFrame([], self._schema).limit(0)
         parts = (self.spark.read.schema(self._schema).parquet(self.folder(source)) for source in sources)

@@ -1,7 +1,8 @@
 """The stored record of how many rows broke each quality rule."""
 
 import json
-from collections.abc import Iterable
+import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tailgauge.operators.expectations import RuleCount
 from tailgauge.storage import files
 
+logger = logging.getLogger(__name__)
+
 SCHEMA = "entry string, recorded_at timestamp, rule string, action string, checked_rows bigint, failed_rows bigint"
 
 
@@ -19,13 +22,16 @@ class QualityLog:
         self._spark = spark
         self._path = path
 
-    def record(self, entry: str, counts: Iterable[RuleCount]) -> None:
+    def record(self, entry: str, counts: Sequence[RuleCount]) -> None:
         """Record counts under a name. A name is recorded once, so a replayed batch is not counted again."""
         if files.exists(self._spark, f"{self._path}/{entry}.json"):
             return
         stamp = {"entry": entry, "recorded_at": datetime.now(UTC).isoformat()}
         lines = "".join(json.dumps(stamp | count._asdict()) + "\n" for count in counts)
         files.publish_text(self._spark, self._path, f"{entry}.json", lines)
+        for rule, action, checked_rows, failed_rows in counts:
+            if failed_rows:
+                logger.warning("%s: %d of %d rows break %s (%s)", entry, failed_rows, checked_rows, rule, action)
 
     def read(self) -> DataFrame:
         """One row per entry and rule."""

@@ -5,6 +5,7 @@ overwritten, so a job may stop at any point, and a reader keeps the state it sta
 month rewrites only the months that a change touches.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from threading import Lock
 from typing import Any
@@ -19,6 +20,8 @@ from tailgauge.operators.latest import latest_versions
 from tailgauge.storage import files
 from tailgauge.storage.versions import Version, VersionLog
 
+logger = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Data folders by the first day of their month, or under WHOLE_TABLE if the table is not laid out by month.
@@ -38,6 +41,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, by_month: bool = False):
         self.spark = spark
         self.path = path
+        self.name = path.rsplit("/", 1)[-1]
         self._schema = schema
         self._by_month = by_month
         self._log = VersionLog(spark, f"{path}/versions")
@@ -162,7 +166,8 @@ class SnapshotTable:
         return {name.removeprefix("month="): [f"{folder}/{name}"] for name in names}
 
     def _publish(self, base: Version, schema: StructType, folders: Folders, basis: Any = None) -> None:
-        self._log.publish(base, {"schema": schema.jsonValue(), "folders": folders, "basis": basis})
+        version = self._log.publish(base, {"schema": schema.jsonValue(), "folders": folders, "basis": basis})
+        logger.info("Published version %d of %s", version.number, self.path)
 
 
 def _folders(version: Version) -> Folders:

@@ -50,12 +50,18 @@ class Tables:
         self.returns = self.table("returns", schemas.RETURNS)
         self.rejected_returns = self.table("rejected_returns")
         self.fact = self.table("fact", schemas.FACT, by_month=True)
+        self.desk_positions = self.table("desk_positions", schemas.POSITIONS, by_month=True)
+        self.desk_fact = self.table("desk_fact", schemas.DESK_FACT)
         self.quality_log = QualityLog(spark, f"{folder}/quality_log")
 
     def table(self, name: str, schema: str | None = None, by_month: bool = False) -> SnapshotTable:
         """A table of this edition, by name."""
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, by_month)
 
+    def keeps_desks(self) -> bool:
+        """Whether the positions are also stored by desk. Once they are, every run keeps them current."""
+        return self.desk_positions.version() > 0
+
     def progress(self, table: str, source: str) -> str:
         """The checkpoint folder of the stream that feeds a table from a source."""
         return f"{self.folder}/progress/{table}/{source}"

@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from tailgauge import schemas
 from tailgauge.datasets import open_datasets
 from tailgauge.jobs import JOBS
 from tailgauge.plans.daily import run
 from tailgauge.sources.feeds import loaded_history
 from tailgauge.sources.tables import read_table
+from tailgauge.storage.warehouse import open_tables
+from tests.building import add_rows, awkward_tables
 from tests.comparing import assert_as_defined
 
 # Between them these use every dataset.
@@ -41,3 +44,21 @@ def test_a_job_gives_the_same_rows_from_the_warehouse(spark, awkward_data, loade
 def test_the_latest_figures_open_only_the_last_month_of_the_fact(spark, loaded_warehouse):
     opened = [Path(file) for file in open_datasets(spark, loaded_warehouse).latest_fact.inputFiles()]
     assert {(file.parents[3].name, file.parent.name) for file in opened} == {("fact", "month=2025-03-01")}
+
+
+@pytest.mark.parametrize("name", ["rates", "positions", "returns", "fact"])
+def test_stored_tables_have_their_declared_columns(spark, loaded_warehouse, name):
+    stored = getattr(open_tables(spark, loaded_warehouse), name).read()
+    assert stored.dtypes == spark.createDataFrame([], getattr(schemas, name.upper())).dtypes
+
+
+def test_desk_tables_catch_up_when_first_asked_for_and_are_kept_from_then_on(spark, tmp_path, warehouse):
+    tables = awkward_tables(seed=1, wild=False)
+    data = add_rows(tmp_path / "data", rate_documents=tables["rate_documents"])
+    for part, by_desk in enumerate([False, True, False]):
+        add_rows(tmp_path / "data", position_lines=tables["position_lines"][part::3])
+        run(spark, warehouse, [loaded_history(spark, data)], by_desk=by_desk)
+    stored = open_datasets(spark, warehouse)
+    assert all("/desk_fact/" in file for file in stored.desk_fact.inputFiles())
+    assert_as_defined(stored.desk_positions, "desk_positions_upsert", data)
+    assert_as_defined(stored.desk_fact, "desk_var_fact", data)
