@@ -59,11 +59,6 @@ class Datasets:
         """Day-over-day returns as doubles."""
         return compute_returns(self.closes)
 
-    @cached_property
-    def stored_returns(self) -> DataFrame:
-        """The returns computed once, for a job that makes several passes over them."""
-        return materialize(self.returns.drop("prev_close_rate"))
-
     @cached_property
     def positions(self) -> DataFrame:
         """The position in force for each pair and day."""
@@ -91,13 +86,13 @@ class Datasets:
 
     @cached_property
     def latest_fact(self) -> DataFrame:
-        """The positions and amounts on the fact's greatest date."""
-        return value_latest(self.position_lines, self.stored_returns)
+        """The positions and amounts on the fact's greatest date. They are stored, so cheap to read again."""
+        return value_latest(self.position_lines, self.returns)
 
     @cached_property
     def latest_book(self) -> DataFrame:
-        """The desks' exposed positions and their amounts on the desk fact's greatest date."""
-        return exposed(value_latest(self.position_lines, self.stored_returns, DESK_PAIR_DAY))
+        """The desks' exposed positions and their amounts on the desk fact's greatest date; likewise stored."""
+        return exposed(value_latest(self.position_lines, self.returns, DESK_PAIR_DAY))
 
     def with_stored_closes(self) -> Self:
         """The same datasets with the closes computed once, for a job that makes several passes over them."""
@@ -137,10 +132,6 @@ class StoredDatasets(Datasets):
     def returns(self) -> DataFrame:
         return for_analysis(self._tables.returns.read())
 
-    @cached_property
-    def stored_returns(self) -> DataFrame:
-        return self.returns
-
     @cached_property
     def positions(self) -> DataFrame:
         return self._tables.positions.read()

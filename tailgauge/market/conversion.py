@@ -38,28 +38,30 @@ def usd_routes(closes: DataFrame) -> DataFrame:
     aside the few links that further hops can use.
     """
     links = currency_links(usable_quotes(closes))
-    routes, unsettled = materialize_counted(_direct_routes(links), F.col("route").isNull())
-    if unsettled:
-        far_links = materialize(links.join(routes.where(F.col("route").isNull()), CURRENCY_DAY, "semi"))
-        unsettled_before = None
-        while unsettled not in (0, unsettled_before):
-            unsettled_before = unsettled
-            routes, unsettled = materialize_counted(_one_hop_further(routes, far_links), F.col("route").isNull())
-    return routes.select(*CURRENCY_DAY, "route.*")
+    near = materialize(_direct_routes(links))
+    far_links = materialize(_with_onward_routes(links.join(near, CURRENCY_DAY, "anti"), near))
+    far, unsettled_before = _shortest(far_links), None
+    while True:
+        offers = far.unionByName(_with_onward_routes(far_links, far), allowMissingColumns=True)
+        far, unsettled = materialize_counted(_shortest(offers), F.col("route").isNull())
+        if unsettled in (0, unsettled_before):
+            return near.union(far).select(*CURRENCY_DAY, "route.*")
+        unsettled_before = unsettled
 
 
 def _direct_routes(links: DataFrame) -> DataFrame:
+    is_home, leads_home = F.col("currency") == REPORTING_CURRENCY, F.col("neighbour") == REPORTING_CURRENCY
     home = _route(F.lit(0), F.lit(None).cast("string"), F.lit(1.0))
-    route = F.when(F.col("currency") == REPORTING_CURRENCY, home).when(
-        F.col("neighbour") == REPORTING_CURRENCY, _through(home)
-    )
-    return _shortest(links.withColumn("route", route))
+    route = F.when(is_home, home).otherwise(_through(home))
+    return _shortest(links.where(is_home | leads_home).withColumn("route", route))
 
 
-def _one_hop_further(routes: DataFrame, links: DataFrame) -> DataFrame:
-    neighbours = routes.where(F.col("route").isNotNull()).withColumnRenamed("currency", "neighbour")
-    offers = links.join(neighbours, ["date", "neighbour"]).select(*CURRENCY_DAY, _through(F.col("route")))
-    return _shortest(routes.union(offers))
+def _with_onward_routes(links: DataFrame, routes: DataFrame) -> DataFrame:
+    """Give each link the `route` by way of its neighbour; null if that has none."""
+    onward = F.col("onward")
+    neighbours = routes.select("date", F.col("currency").alias("neighbour"), F.col("route").alias("onward"))
+    joined = links.join(neighbours, ["date", "neighbour"], "left")
+    return joined.withColumn("route", F.when(onward.isNotNull(), _through(onward))).drop("onward")
 
 
 def _through(onward: Column) -> Column:

@@ -13,10 +13,12 @@ def return_candidates(closes: DataFrame) -> DataFrame:
 
     Any further columns of `closes` are kept.
     """
-    return (
-        closes.withColumnRenamed("close", "close_rate")
-        .withColumn("prev_close_rate", F.lag("close_rate").over(pair_series()))
-        .withColumn("daily_return", relative_move(F.col("close_rate"), F.col("prev_close_rate")))
+    close, previous = F.col("close"), F.lag("close").over(pair_series())
+    return closes.select(
+        *(name for name in closes.columns if name != "close"),
+        close.alias("close_rate"),
+        previous.alias("prev_close_rate"),
+        relative_move(close, previous).alias("daily_return"),
     )
 
 

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from tailgauge.datasets import open_datasets
 from tailgauge.market.returns import return_series
 from tailgauge.operators.joins import salted_left_join
-from tailgauge.storage.scratch import materialize
 
 
 def load_book_and_returns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The latest book of a folder and all its returns. Both are stored, as the portfolio jobs read them repeatedly."""
+    """The latest book of a folder, which is stored, and all its returns."""
     data = open_datasets(spark, data_dir)
-    book = data.latest_book.select("date", "desk", "currency_pair", "exposure_usd", "var_95_usd")
-    return materialize(book), data.stored_returns
+    return data.latest_book.select("date", "desk", "currency_pair", "exposure_usd", "var_95_usd"), data.returns
 
 
 def with_return_series(holdings: DataFrame, returns: DataFrame) -> DataFrame:

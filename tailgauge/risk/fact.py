@@ -11,17 +11,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailgauge.functions.calendar import iso_date
 from tailgauge.functions.money import if_open, in_usd, signed, value_at_risk
 from tailgauge.functions.windows import holding_series, pair_series
 from tailgauge.market.lookback import with_tails
 from tailgauge.market.returns import rolling_volatility
 from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
 from tailgauge.operators.joins import left_join_by_series
-from tailgauge.operators.latest import with_whole_key
 from tailgauge.risk.positions import latest_positions
 from tailgauge.schemas import PAIR_DAY
+from tailgauge.storage.scratch import materialize_measured
 
-RECENT_DAYS = 7
+RECENT_DATES = 7
 
 FACT_COLUMNS = [
     "date",
@@ -37,6 +38,9 @@ FACT_COLUMNS = [
     "current_rate",
 ]
 
+# What can be said of a position without the earlier positions that its volatility needs.
+VALUED_COLUMNS = (*(name for name in FACT_COLUMNS if name != "volatility_30d"), "exposure_usd")
+
 
 def with_positions(market: DataFrame, positions: DataFrame) -> DataFrame:
     """Put each pair's position of the day beside its close or return. `is_held` is true where there is one.
@@ -63,14 +67,22 @@ def value_positions(
     return _with_amounts(positions.join(with_tails(returns, start, lookback).hint("merge"), PAIR_DAY))
 
 
-def value_latest(lines: DataFrame, returns: DataFrame, keys: Sequence[str] = PAIR_DAY) -> DataFrame:
-    """The valued positions of the last date on which one can be valued, from raw lines and stored returns.
+def value_latest(
+    lines: DataFrame, returns: DataFrame, keys: Sequence[str] = PAIR_DAY, columns: Sequence[str] = VALUED_COLUMNS
+) -> DataFrame:
+    """The valued positions of the last date on which one can be valued, from raw lines. The result is stored.
 
-    That date is found first. It then filters the scan, so no other day's lines are parsed, ranked or valued.
+    Only the last few dates that have lines are ranked and valued, and the scan skips the others. Should none of
+    these have a rate, all dates are tried.
     """
-    latest = _latest_priced_date(with_whole_key(lines, keys), returns) or REPORTING_START
-    positions = latest_positions(lines.where(F.col("date") == latest.isoformat()), keys)
-    return value_positions(positions, returns, start=max(latest, REPORTING_START))
+    day, recent = F.col("date"), _recent_dates(lines)
+    recent_lines = lines.where(day.isin([when.isoformat() for when in recent]))
+    for tried, start in ((recent_lines, min(recent, default=REPORTING_START)), (lines, REPORTING_START)):
+        positions = latest_positions(tried, keys)
+        valued, latest = materialize_measured(value_positions(positions, returns, start).select(*columns), F.max(day))
+        if latest:
+            return valued.where(day == latest)
+    return valued
 
 
 def build_fact(history: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:
@@ -95,28 +107,18 @@ def exposed(valued: DataFrame) -> DataFrame:
     return valued.where(F.col("exposure_usd") != 0)
 
 
-def _latest_priced_date(lines: DataFrame, returns: DataFrame) -> date | None:
-    """The greatest date on which a line's pair has a return row. Older lines are read only if no recent one has.
-
-    Dates are compared as text, which the scan can do: a line's date is valid if it reads exactly as a return's does.
-    """
-    day = F.col("date")
-    priced = returns.select("currency_pair", day.cast("string"))
-    recent_days = [row.date for row in priced.select(day).distinct().orderBy(day.desc()).take(RECENT_DAYS)]
-    for searched in (day.isin(recent_days), ~day.isin(recent_days)):
-        held = lines.where(searched).select(*PAIR_DAY).distinct()
-        found = held.join(priced.where(searched), PAIR_DAY, "semi").agg(F.max(day)).first()[0]
-        if found:
-            return date.fromisoformat(found)
-    return None
+def _recent_dates(lines: DataFrame) -> list[date]:
+    days = lines.select("date").distinct().select(iso_date(F.col("date")).alias("day"))
+    return [day for (day,) in days.orderBy(F.desc("day")).take(RECENT_DATES) if day and day >= REPORTING_START]
 
 
 def _with_amounts(positions: DataFrame) -> DataFrame:
     at_risk = value_at_risk(F.col("percentile_5"), F.col("percentile_95"))
-    return positions.withColumnRenamed("close_rate", "current_rate").withColumns(
+    return positions.withColumns(
         {
+            "current_rate": F.col("close_rate"),
             "var_95_base_currency": if_open(at_risk),
-            "var_95_usd": if_open(in_usd(at_risk)),
-            "exposure_usd": signed(in_usd(F.col("position_size"))),
+            "var_95_usd": if_open(in_usd(at_risk, "close_rate")),
+            "exposure_usd": signed(in_usd(F.col("position_size"), "close_rate")),
         }
     )

@@ -10,7 +10,6 @@ from tailgauge.datasets import open_datasets
 from tailgauge.functions.money import in_usd
 from tailgauge.methodology import STRESS_MOVE, TREND_ROWS
 from tailgauge.operators.ordered import ordered_groups, running_count, running_sum
-from tailgauge.storage.scratch import materialize
 
 # What the monitor shows in front of a rise, a fall and no change.
 UP, DOWN, LEVEL = "↑ +", "↓ ", "→ "
@@ -112,10 +111,10 @@ def portfolio_total(latest: DataFrame) -> DataFrame:
 
 
 def pair_shares(latest: DataFrame) -> DataFrame:
-    """Each pair's part in one date's Value-at-Risk, largest first."""
-    by_pair = materialize(latest.groupBy("currency_pair").agg(F.sum("var_95_usd").alias("var_95_usd")))
+    """Each pair's part in one date's Value-at-Risk, largest first. The rows are read twice, so should be stored."""
+    by_pair = latest.groupBy("currency_pair").agg(F.sum("var_95_usd").alias("var_95_usd"))
     return (
-        by_pair.withColumn("total_var_95_usd", portfolio_total(by_pair).scalar())
+        by_pair.withColumn("total_var_95_usd", portfolio_total(latest).scalar())
         .withColumn("share", F.try_divide("var_95_usd", "total_var_95_usd"))
         .orderBy(*_largest_first())
     )

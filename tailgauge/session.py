@@ -15,8 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A window over a series does much work per byte, so even a small shuffle is worth sharing among the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # One daily run generates several hundred classes; with the default of 100 each batch would compile them anew.
+    # Room for the generated code of a whole run, so that later batches and jobs don't compile it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python line behind every expression more than doubles the calls to the JVM while a plan is built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

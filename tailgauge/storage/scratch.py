@@ -2,6 +2,7 @@
 
 import tempfile
 from threading import Lock
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,8 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, taking an aggregate of all the rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
 def materialize_counted(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
     """`materialize`, counting in the same pass the rows that meet a condition."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
-    return stored, observation.get["rows"]
+    return materialize_measured(rows, F.count_if(F.lit(condition)))

@@ -3,12 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.datasets import open_datasets
 from tailgauge.jobs import JOBS
 from tailgauge.operators.latest import latest_versions
+from tailgauge.risk import fact
+from tailgauge.storage.scratch import materialize_measured
 
 WINDOWS_OVER_HISTORY = ["daily_var_history", "expected_shortfall", "ten_day_var", "ewma_var", "filtered_historical_var"]
 
@@ -51,11 +53,20 @@ def test_a_filter_on_the_fact_reaches_the_scan(spark, sample_data, plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(currency_pair,EURUSD\)", plan_of(one_pair, "formatted"))
 
 
-def test_the_latest_book_scans_the_lines_of_one_date(spark, sample_data, plan_of):
-    plan = plan_of(open_datasets(spark, sample_data).latest_book, "formatted")
-    assert re.search(r"PushedFilters: .*EqualTo\(date,\d{4}-\d\d-\d\d\)", plan)
+def test_the_latest_book_scans_only_the_lines_of_recent_dates(spark, sample_data, plan_of, monkeypatch):
+    plans = []
 
+    def note_plan(rows: DataFrame, measure: Column) -> tuple:
+        plans.append(plan_of(rows, "formatted"))
+        return materialize_measured(rows, measure)
 
-@pytest.mark.parametrize("dataset", ["fact", "desk_fact", "latest_fact", "latest_book"])
+    monkeypatch.setattr(fact, "materialize_measured", note_plan)
+    assert not open_datasets(spark, sample_data).latest_book.isEmpty()
+    (plan,) = plans
+    assert re.search(r"PushedFilters: .*In\(date, \[2025-12-", plan)
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("dataset", ["fact", "desk_fact"])
 def test_neither_feed_is_ever_broadcast(spark, sample_data, plan_of, dataset):
     assert "Broadcast" not in plan_of(getattr(open_datasets(spark, sample_data), dataset))

@@ -52,11 +52,12 @@ def test_headline_of_three_days(spark, three_days):
 
 
 @pytest.mark.parametrize(("last_held", "loss"), [(19, 10), (3, 10), (-1, None)])
-def test_the_latest_date_is_found_however_far_the_rates_run_ahead(spark, tmp_path, last_held, loss):
+def test_the_latest_date_is_found_however_far_the_feeds_run_on_without_meeting(spark, tmp_path, last_held, loss):
+    unpriced = [line(number, "NOQUOT") for number in range(20)]
     data = add_rows(
         tmp_path,
         rate_documents=[document("USDJPY", [bar(number, 100.0) for number in range(-5, 20)], at(20))],
-        position_lines=[line(last_held - 1, "USDJPY", 5.0), line(last_held, "USDJPY"), line(19, "NOQUOT")],
+        position_lines=[line(last_held - 1, "USDJPY", 5.0), line(last_held, "USDJPY"), *unpriced],
     )
     assert_rows(reports.stress_loss(spark, data), [(loss,)])
 
