@@ -17,7 +17,7 @@ from tailgauge.operators.latest import on_latest_date
 from tailgauge.risk.fact import build_desk_fact, build_fact, exposed, value_latest, with_positions
 from tailgauge.risk.positions import latest_positions
 from tailgauge.schemas import DESK_PAIR_DAY
-from tailgauge.sources.tables import read_table
+from tailgauge.sources.tables import has_table, read_table
 from tailgauge.storage.scratch import materialize
 from tailgauge.storage.warehouse import is_warehouse, open_tables
 
@@ -150,7 +150,7 @@ class StoredDatasets(Datasets):
 
     @cached_property
     def desk_fact(self) -> DataFrame:
-        return self._tables.desk_fact.read() if self._tables.keeps_desks() else super().desk_fact
+        return self._tables.desk_fact.read() if self._tables.desk_fact.version() else super().desk_fact
 
     @cached_property
     def latest_fact(self) -> DataFrame:
@@ -161,5 +161,7 @@ class StoredDatasets(Datasets):
 
 
 def open_datasets(spark: SparkSession, folder: str) -> Datasets:
-    """The datasets of a warehouse if the folder is one, and otherwise those of its input tables."""
-    return StoredDatasets(spark, folder) if is_warehouse(spark, folder) else Datasets(spark, folder)
+    """The datasets of a folder's input tables, or of the warehouse that it holds instead."""
+    if has_table(spark, folder, "rate_documents") or not is_warehouse(spark, folder):
+        return Datasets(spark, folder)
+    return StoredDatasets(spark, folder)

@@ -8,6 +8,7 @@ from tailgauge.market.rates import CLOSE_PRECEDENCE, DELIVERY, close_versions
 from tailgauge.operators.latest import latest_versions
 from tailgauge.operators.ordered import following, ordered_groups, previous, running_count
 from tailgauge.schemas import PAIR_DAY
+from tailgauge.storage.scratch import materialize
 
 
 def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_history(versions: DataFrame) -> DataFrame:
     """One row for each delivery that changed a close. A bar may have any number of deliveries."""
-    deliveries = latest_versions(versions, DELIVERY, CLOSE_PRECEDENCE).drop("open")
+    deliveries = materialize(latest_versions(versions, DELIVERY, CLOSE_PRECEDENCE).drop("open"))
     is_change = F.col("before").isNull() | ~F.col("close").eqNullSafe(F.col("before.close"))
     return (
         ordered_groups(deliveries, PAIR_DAY, ["ingestion_time"])

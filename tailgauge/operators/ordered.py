@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tailgauge.functions.windows import so_far, whole
-from tailgauge.storage.scratch import materialize, materialize_counted
+from tailgauge.storage.scratch import materialize
 
 LARGEST_WHOLE_GROUP = 500_000
 
@@ -110,12 +110,12 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Prepare rows for scans. The order must leave no ties within a group.
 
-    The groups are measured first: slicing costs a further shuffle, which is saved when all of them are small.
+    The groups are measured first: slicing costs a further shuffle, which is saved when all of them are small. So
+    the rows are read more than once, and should be stored.
     """
     limit = largest_whole_group or LARGEST_WHOLE_GROUP
-    stored, row_count = materialize_counted(rows)
-    if row_count <= limit or stored.groupBy(*keys).count().agg(F.max("count")).first()[0] <= limit:
-        return OrderedGroups(stored.withColumn("_slice", F.lit(0)), keys, order, False)
+    if rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+        return OrderedGroups(rows.withColumn("_slice", F.lit(0)), keys, order, False)
     # Written out, so that every later pass, and every retried task, sees the same slices.
-    ranges = stored.repartitionByRange(*keys, *order)
+    ranges = rows.repartitionByRange(*keys, *order)
     return OrderedGroups(materialize(ranges.withColumn("_slice", F.spark_partition_id())), keys, order, True)

@@ -1,6 +1,7 @@
 """The datasets and figures behind the risk monitor.
 
-The jobs at the top take the fact of a data folder or a warehouse. The functions below them take any fact.
+The jobs at the top take the fact of a data folder or a warehouse. The functions below them take any fact, or
+the stored rows of its latest date.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from tailgauge.datasets import open_datasets
 from tailgauge.functions.money import in_usd
 from tailgauge.methodology import STRESS_MOVE, TREND_ROWS
 from tailgauge.operators.ordered import ordered_groups, running_count, running_sum
+from tailgauge.storage.scratch import materialize
 
 # What the monitor shows in front of a rise, a fall and no change.
 UP, DOWN, LEVEL = "↑ +", "↓ ", "→ "
@@ -111,7 +113,7 @@ def portfolio_total(latest: DataFrame) -> DataFrame:
 
 
 def pair_shares(latest: DataFrame) -> DataFrame:
-    """Each pair's part in one date's Value-at-Risk, largest first. The rows are read twice, so should be stored."""
+    """Each pair's part in one date's Value-at-Risk, largest first."""
     by_pair = latest.groupBy("currency_pair").agg(F.sum("var_95_usd").alias("var_95_usd"))
     return (
         by_pair.withColumn("total_var_95_usd", portfolio_total(latest).scalar())
@@ -137,11 +139,12 @@ def latest_change(changes: DataFrame) -> DataFrame:
 def concentration(fact: DataFrame) -> DataFrame:
     """Per date: the top pair, the top three's share, the Herfindahl index and how many pairs make 80 percent."""
     amount, place, total = F.col("var_95_usd"), F.col("place"), F.col("total")
-    days = ordered_groups(fact.select("date", "currency_pair", amount), ["date"], _largest_first()).where(amount > 0)
-    one_row_per_date = F.broadcast(days.rows().groupBy("date").agg(F.sum(amount).alias("total")))
+    at_risk = materialize(fact.select("date", "currency_pair", amount)).where(amount > 0)
+    one_row_per_date = F.broadcast(at_risk.groupBy("date").agg(F.sum(amount).alias("total")))
     share = amount / total
     return (
-        days.with_columns(place=running_count(), leading=running_sum(amount))
+        ordered_groups(at_risk, ["date"], _largest_first())
+        .with_columns(place=running_count(), leading=running_sum(amount))
         .rows()
         .join(one_row_per_date, "date")
         .groupBy("date")

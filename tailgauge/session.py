@@ -8,20 +8,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
+    # Room for the generated code of a whole run, so that later batches and jobs don't compile it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression more than doubles the calls to the JVM while a plan is built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These give way to whatever the cluster or the command line has set.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A window over a series does much work per byte, so even a small shuffle is worth sharing among the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Room for the generated code of a whole run, so that later batches and jobs don't compile it again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Noting the Python line behind every expression more than doubles the calls to the JVM while a plan is built.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 MAX_PARALLEL_STEPS = 8
@@ -29,8 +33,12 @@ MAX_PARALLEL_STEPS = 8
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with suitable defaults. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("tailgauge").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tailgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = dict(spark.sparkContext.getConf().getAll()) | dict(settings or {})
+    for name, default in SQL_DEFAULTS.items():
+        spark.conf.set(name, configured.get(name, default))
+    return spark
 
 
 @contextmanager

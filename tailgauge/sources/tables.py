@@ -12,6 +12,11 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 TEXT_BYTES_PER_TASK = 64 * 1024
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder holds an input table."""
+    return files.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
     rows = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
