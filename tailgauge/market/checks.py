@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tailgauge.datasets import open_datasets
 from tailgauge.functions.money import base_currency, quote_currency
 from tailgauge.functions.windows import pair_series
-from tailgauge.market.conversion import CURRENCY_DAY, currency_links, usable_quotes
+from tailgauge.market.conversion import CURRENCY_DAY, usable_quotes, usd_links
 from tailgauge.methodology import REPORTING_CURRENCY
 
 FROZEN_AFTER_ROWS = 4
@@ -56,8 +56,8 @@ def compare_crosses(closes: DataFrame, tolerance: float = CROSS_RATE_TOLERANCE)
     quotes = usable_quotes(closes)
     usd_value = F.when(F.col("is_base"), F.col("close")).otherwise(1 / F.col("close"))
     usd_values = (
-        currency_links(quotes)
-        .where((F.col("neighbour") == REPORTING_CURRENCY) & (F.col("currency") != REPORTING_CURRENCY))
+        usd_links(quotes)
+        .where(F.col("currency") != REPORTING_CURRENCY)
         .groupBy(*CURRENCY_DAY)
         .agg(F.max_by(usd_value, "is_base"))
     )

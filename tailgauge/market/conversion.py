@@ -30,6 +30,12 @@ def currency_links(quotes: DataFrame) -> DataFrame:
     )
 
 
+def usd_links(quotes: DataFrame) -> DataFrame:
+    """The links of the pairs that have a USD side. The scan itself can skip the crosses."""
+    pair = F.col("currency_pair")
+    return currency_links(quotes.where(pair.startswith(REPORTING_CURRENCY) | pair.endswith(REPORTING_CURRENCY)))
+
+
 def usd_routes(closes: DataFrame) -> DataFrame:
     """`hops`, `via_pair` and `usd_per_unit` for each date and quoted currency; all null without a chain to USD.
 
@@ -37,9 +43,9 @@ def usd_routes(closes: DataFrame) -> DataFrame:
     against USD itself, so the closes, which should be stored, are read only twice: for that first hop, and to set
     aside the few links that further hops can use.
     """
-    links = currency_links(usable_quotes(closes))
-    near = materialize(_direct_routes(links))
-    far_links = materialize(_with_onward_routes(links.join(near, CURRENCY_DAY, "anti"), near))
+    quotes = usable_quotes(closes)
+    near = materialize(_direct_routes(usd_links(quotes)))
+    far_links = materialize(_with_onward_routes(currency_links(quotes).join(near, CURRENCY_DAY, "anti"), near))
     far, unsettled_before = _shortest(far_links), None
     while True:
         offers = far.unionByName(_with_onward_routes(far_links, far), allowMissingColumns=True)
@@ -50,10 +56,9 @@ def usd_routes(closes: DataFrame) -> DataFrame:
 
 
 def _direct_routes(links: DataFrame) -> DataFrame:
-    is_home, leads_home = F.col("currency") == REPORTING_CURRENCY, F.col("neighbour") == REPORTING_CURRENCY
     home = _route(F.lit(0), F.lit(None).cast("string"), F.lit(1.0))
-    route = F.when(is_home, home).otherwise(_through(home))
-    return _shortest(links.where(is_home | leads_home).withColumn("route", route))
+    route = F.when(F.col("currency") == REPORTING_CURRENCY, home).otherwise(_through(home))
+    return _shortest(links.withColumn("route", route))
 
 
 def _with_onward_routes(links: DataFrame, routes: DataFrame) -> DataFrame:

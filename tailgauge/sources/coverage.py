@@ -24,9 +24,10 @@ def estimate_coverage(lines: DataFrame) -> DataFrame:
         "desks": F.when(desk.isNotNull(), F.xxhash64(desk)),
         "holdings": F.when(pair.isNotNull() & desk.isNotNull(), F.xxhash64(pair, desk)),
     }
-    sketches = (F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items())
+    sketches = (F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in counted)
     return (
-        lines.groupBy(iso_date(F.col("date")).alias("day"))
+        lines.withColumns({"day": iso_date(F.col("date")), **counted})
+        .groupBy(day)
         .agg(F.count("*").alias("line_count"), *sketches)
         .where(day.isNotNull())
         .withColumn("period", F.explode(F.array(day.cast("string"), month_label(day), F.lit("all"))))

@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import pytest
 
-from tailgauge.sources import records
+from tailgauge.jobs import JOBS
+from tailgauge.sources import records, tables
 from tailgauge.sources.inference import feed_schema_inference
 from tailgauge.sources.rescue import feed_field_rescue
 from tailgauge.sources.tables import read_table
 from tests.building import add_rows, at, landed
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, assert_same_rows, run_sql
 
 JSON_TYPES = {
     str: "string",
@@ -88,6 +89,15 @@ def test_inference_equals_a_walk_through_every_record(spark, data):
     assert_rows(feed_schema_inference(spark, data), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["rate_files_ingest", "position_files_ingest", "feed_field_rescue", "feed_schema_inference"]
+)
+def test_sharing_a_small_table_among_the_cores_changes_no_row(spark, wild_data, monkeypatch, name):
+    unshared = JOBS[name](spark, wild_data).toArrow()
+    monkeypatch.setattr(tables, "TEXT_BYTES_PER_TASK", 1)
+    assert_same_rows(JOBS[name](spark, wild_data).toArrow(), unshared)
+
+
 def all_records(data: str) -> Iterator[tuple]:
     for feed, table in (("rates", "rate_files"), ("positions", "position_files")):
         for file in run_sql(f"SELECT * FROM {table}", data).to_pylist():
