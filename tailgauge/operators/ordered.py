@@ -1,7 +1,7 @@
 """Running sums and neighbour look-ups over groups of any size.
 
 A window function sorts each group in one task. That is fine for a series with one row per day, but not for all
-the versions of a much-polled bar, or for a ranking of every pair. Here large groups are cut into consecutive
+the versions of a much-polled bar, or for a ranking of every pair. Here the rows are cut into consecutive
 slices by range partitioning. Each slice is windowed on its own, and what it needs from the group's other slices
 comes from a summary with one row per slice.
 """
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from tailgauge.functions.windows import so_far, whole
 from tailgauge.storage.scratch import materialize
 
-LARGEST_WHOLE_GROUP = 500_000
-
 
 class Scan(NamedTuple):
     """A window function that can be put together from slices.
@@ -73,17 +71,13 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[Column | str]
-    _is_sliced: bool
 
     def with_columns(self, **scans: Scan) -> Self:
         """Add a column for each scan."""
         in_slice = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        added = {name: scan.within(scan.value, in_slice) for name, scan in scans.items()}
-        rows = self._rows
-        if self._is_sliced:
-            # Only a slice's first and last group can reach beyond it: at most two rows per shuffle partition.
-            rows = rows.join(F.broadcast(self._from_other_slices(scans)), [*self._keys, "_slice"], "left")
-            added = {name: scans[name].combine(own, F.col(name)) for name, own in added.items()}
+        added = {name: scan.combine(scan.within(scan.value, in_slice), F.col(name)) for name, scan in scans.items()}
+        # Only a slice's first and last group can reach beyond it: at most two rows per shuffle partition.
+        rows = self._rows.join(F.broadcast(self._from_other_slices(scans)), [*self._keys, "_slice"], "left")
         return replace(self, _rows=rows.withColumns(added).select(*self._rows.columns, *scans))
 
     def where(self, condition: Column) -> Self:
@@ -105,17 +99,11 @@ class OrderedGroups:
         )
 
 
-def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest_whole_group: int | None = None
-) -> OrderedGroups:
+def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
     """Prepare rows for scans. The order must leave no ties within a group.
 
-    The groups are measured first: slicing costs a further shuffle, which is saved when all of them are small. So
-    the rows are read more than once, and should be stored.
+    The rows are read twice, first to choose the slices' bounds, so they should be stored if they are costly.
     """
-    limit = largest_whole_group or LARGEST_WHOLE_GROUP
-    if rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
-        return OrderedGroups(rows.withColumn("_slice", F.lit(0)), keys, order, False)
     # Written out, so that every later pass, and every retried task, sees the same slices.
     ranges = rows.repartitionByRange(*keys, *order)
-    return OrderedGroups(materialize(ranges.withColumn("_slice", F.spark_partition_id())), keys, order, True)
+    return OrderedGroups(materialize(ranges.withColumn("_slice", F.spark_partition_id())), keys, order)

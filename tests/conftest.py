@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from tailgauge.operators import ordered
 from tailgauge.session import build_session, scoped_settings
 from tests.building import add_rows, awkward_tables
 
@@ -52,9 +51,8 @@ def warehouse(tmp_path) -> str:
 
 
 @pytest.fixture
-def every_group_is_hot(spark, monkeypatch):
-    """Sends small data down the path for large groups, with slices that stay apart."""
-    monkeypatch.setattr(ordered, "LARGEST_WHOLE_GROUP", 1)
+def every_group_is_hot(spark):
+    """Keeps many small partitions apart, so that even small groups are cut into slices."""
     many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 23}
     with scoped_settings(spark, many_tasks):
         yield

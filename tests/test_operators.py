@@ -30,8 +30,7 @@ def test_rules_are_counted_apart_and_only_drop_rules_remove_rows(spark):
     assert_rows(rows.where(breaks_any(rules, "fail")), [(5,), (None,)])
 
 
-@pytest.mark.parametrize("largest_whole_group", [1, 1000])
-def test_scans_equal_a_walk_through_each_group(spark, every_group_is_hot, largest_whole_group):
+def test_scans_equal_a_walk_through_each_group(spark, every_group_is_hot):
     chance = random.Random(3)
     rows = [(chance.choice("hhhhhhabcd"), time, time if chance.random() < 0.04 else None) for time in range(400)]
     expected = []
@@ -43,7 +42,7 @@ def test_scans_equal_a_walk_through_each_group(spark, every_group_is_hot, larges
             after = min((other for _, other, _ in group if other > time), default=None)
             expected.append((key, time, mark, place, sum(row[1] for row in group[:place]), before, after))
     table = frame(spark, rows, "key string, time int, mark int")
-    scanned = ordered_groups(table, ["key"], ["time"], largest_whole_group).with_columns(
+    scanned = ordered_groups(table, ["key"], ["time"]).with_columns(
         place=running_count(),
         total=running_sum(F.col("time")),
         before=previous(F.col("mark")),
