@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,57 @@ from pyspark.sql import functions as F
 from tailgauge.llm.bpe.coding import encode_and_decode
 from tailgauge.llm.bpe.vocabulary import Vocabulary
 from tailgauge.llm.chat import format_conversations, parse_turns, texts_under_mask
+from tailgauge.llm.decontamination import flag_contaminated
+from tailgauge.llm.embedding_dedup import embedding_near_duplicates
+from tailgauge.llm.jaccard.join import jaccard_join
+from tailgauge.llm.jaccard.shingles import Similarity
+from tailgauge.llm.pages.extraction import extract_main_text, fit_block_classifier
+from tailgauge.llm.quality import fit_quality, score_quality
 from tailgauge.llm.secret_scan import ENTROPY_KIND, RULES, scan_secrets
 from tailgauge.llm.sharding import ShardTree, assign_shards, shard_of
 from tailgauge.llm.tables import read_table, text_or_empty
+from tailgauge.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+class Evaluation(NamedTuple):
+    """A column of the labels, the fold of the ids that is never learnt from, and the score that predicts a 1."""
+
+    label: str
+    folds: int
+    held_out_fold: int
+    threshold: float
+
+    def is_held_out(self) -> Column:
+        """Whether a row's doc_id is in the held-out fold."""
+        return F.crc32(F.col("doc_id").cast("string").cast("binary")) % self.folds == self.held_out_fold
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The (doc_id, label) of the other folds."""
+        labels = read_table(spark, data_dir, "labels")
+        return labels.where(~self.is_held_out()).select("doc_id", F.col(self.label).alias("label"))
+
+    def report(self, scored: DataFrame) -> DataFrame:
+        """Each document's fold, score and prediction."""
+        predicted = (F.col("score") >= self.threshold).cast("int")
+        return scored.select("doc_id", self.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+TOXICITY = Evaluation("toxic", folds=3, held_out_fold=1, threshold=0.7)
+QUALITY = Evaluation("quality", folds=5, held_out_fold=0, threshold=0.3)
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share 90 percent of their three-word shingles, and give each its component and links."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, exact or edited, and where."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the result."""
     read_back = format_conversations(turns).select(
@@ -53,6 +98,25 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return TOXICITY.report(score_toxicity(documents, fit_toxicity(documents, TOXICITY.training_labels(spark, data_dir))))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return QUALITY.report(score_quality(documents, fit_quality(documents, QUALITY.training_labels(spark, data_dir))))
+
+
+def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def hash_tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal documents by id to 2 regions of 2 racks of 2 shards, and show where each would lie with a ninth shard."""
     tree = ShardTree.regular(regions=2, racks_per_region=2, shards_per_rack=2)
@@ -65,6 +129,11 @@ def hash_tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(measured, tree).withColumn("grown_shard", shard_of(F.col("doc_id"), tree.grown()))
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of equal label from a cosine of 0.93, and keep one of each component."""
+    return embedding_near_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.93, within="label")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest both the ids and the decoded text."""
     documents = read_table(spark, data_dir, "documents")

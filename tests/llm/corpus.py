@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string"
+LABELS = "doc_id long, label int"
 
 
 def table(spark: SparkSession, rows, schema: str = DOCUMENTS) -> DataFrame:
@@ -27,6 +28,14 @@ def prose(chance: random.Random, vocabulary: list[str], length: int) -> list[str
     return chance.choices(vocabulary, [1 / rank for rank in range(3, len(vocabulary) + 3)], k=length)
 
 
+def least_reachable(nodes, links) -> dict:
+    least = {node: node for node in nodes}
+    while any(least[a] != least[b] for a, b in links):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
