@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.llm.batches import bounds_of, distinct, map_texts, run_bounds
+from tailgauge.llm.batches import distinct, map_texts, run_bounds
 from tailgauge.llm.selection import hash_filter, passing, row_key, sift, with_texts
 from tailgauge.llm.tables import text_or_empty
 from tailgauge.llm.words import folded_words, ngram_hashes

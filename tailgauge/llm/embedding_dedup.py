@@ -131,7 +131,7 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, min_cosine: float, index:
 
 
 def _route_to_meetings(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """The (node, pivot, meeting, side) of each entry. A large ball has parts of its own, which never meet each other."""
+    """The (node, pivot, meeting, side) of each entry. A large ball has its own parts, which never meet each other."""
     entries = described.select(
         "node", "group", "ball", F.explode(F.slice("permutation", 1, index.lists_per_vector)).alias("pivot")
     ).withColumn("cell", F.xxhash64("group", "pivot", "ball"))
@@ -197,7 +197,7 @@ def _candidates(entries: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray,
 
 
 def _scaled_matrix(embeddings: pa.Array) -> np.ndarray:
-    """Doubles, padded with zeros. Each row is scaled by a power of two, so that its square neither overflows nor vanishes."""
+    """Doubles, padded with zeros. Each row is scaled by a power of two, so that its square stays in range."""
     lengths = embeddings.value_lengths().to_numpy()
     matrix = np.zeros((len(lengths), lengths.max()))
     matrix[owners(lengths), ranges(0, lengths)] = embeddings.flatten().to_numpy()

@@ -75,11 +75,14 @@ def derive_links(
     members = members.withColumn("is_core", F.col("distance") <= max(core_radius - ROUNDING, 0))
     families = materialize(_measure_families(members))
     lot, rim_parts = F.xxhash64("node", "family"), F.col("rim_parts")
-    part = F.when(F.col("is_core"), rim_parts + F.pmod(lot, F.col("parts") - rim_parts)).otherwise(F.pmod(lot, rim_parts))
+    core_part = rim_parts + F.pmod(lot, F.col("parts") - rim_parts)
+    part = F.when(F.col("is_core"), core_part).otherwise(F.pmod(lot, rim_parts))
     placed = materialize(salted_left_join(members, families, "family", ["node"]).withColumn("part", part))
 
-    in_cores = placed.where(F.col("is_core") & ((F.col("core_copies") > F.col("copies")) | (F.col("node") != F.col("family"))))
-    blocks = placed.groupBy("family", "part").agg(F.collect_list(F.struct("node", "copies", "size", "added", "removed")))
+    has_company = (F.col("core_copies") > F.col("copies")) | (F.col("node") != F.col("family"))
+    in_cores = placed.where(F.col("is_core") & has_company)
+    member = F.struct("node", "copies", "size", "added", "removed")
+    blocks = placed.groupBy("family", "part").agg(F.collect_list(member))
     meetings = _within(families).unionByName(_across(candidates, anchors, families, similarity))
     return (
         _pairs_of_blocks(meetings, blocks)
@@ -88,7 +91,9 @@ def derive_links(
     )
 
 
-def derive_overlaps(left: Block, right: Block, overlap: int, only_left: np.ndarray, only_right: np.ndarray) -> np.ndarray:
+def derive_overlaps(
+    left: Block, right: Block, overlap: int, only_left: np.ndarray, only_right: np.ndarray
+) -> np.ndarray:
     """The overlap of each left set with each right one, from the overlap and the differences of their anchors."""
     gains = left.gain_against(only_left, only_right)[:, None] + right.gain_against(only_right, only_left)
     overlaps = float(overlap) + gains
@@ -160,7 +165,8 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> I
     def link(left_block, right_block, is_same, overlap, only_left, only_right) -> np.ndarray:
         left = Block.of(left_block.values)
         right = left if is_same.as_py() else Block.of(right_block.values)
-        overlaps = derive_overlaps(left, right, overlap.as_py(), only_left.values.to_numpy(), only_right.values.to_numpy())
+        apart = only_left.values.to_numpy(), only_right.values.to_numpy()
+        overlaps = derive_overlaps(left, right, overlap.as_py(), *apart)
         linked = overlaps >= similarity.needed_overlap(left.sizes[:, None], right.sizes)
         if right is left:
             return summarise_links(left.nodes, left.copies, *np.triu(linked, 1).nonzero())

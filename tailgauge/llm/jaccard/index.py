@@ -35,7 +35,7 @@ def candidate_families(prefixes: DataFrame, similarity: Similarity) -> DataFrame
 
 
 def _list_entries(prefixes: DataFrame) -> DataFrame:
-    """A family's followers enter a list once per size. A list that is still long is cut into parts that meet in twos."""
+    """Followers enter a list once per family and size. A long list is cut into parts that meet in twos."""
     entries = prefixes.select("node", "family", "size", "n_cold", F.posexplode("prefix").alias("position", "shingle"))
     is_hot = F.col("position") >= F.col("n_cold")
     may_crowd = is_hot | (F.col("node") != F.col("family"))

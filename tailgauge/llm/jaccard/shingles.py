@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tailgauge.llm.batches import bounds_of, distinct, list_array, map_texts, text_slices
 from tailgauge.llm.selection import row_key
@@ -76,11 +75,15 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def shingles_of(texts: Column, width: int) -> Column:
     """`shingle_sets` as a column."""
-    return map_texts(texts, lambda some: list_array(shingle_sets(some, width)).view(pa.list_(pa.int64())), "array<long>")
+
+    def as_lists(some: pa.Array) -> pa.Array:
+        return list_array([shingles.view(np.int64) for shingles in shingle_sets(some, width)])
+
+    return map_texts(texts, as_lists, "array<long>")
 
 
 def profile_documents(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's `row_key`, the fields of its `Profile`, and the MinHash `bands` that near copies tend to share."""
+    """Each document's `row_key`, its `Profile`, and the MinHash `bands` that near copies tend to share."""
     heat = documents.sparkSession.sparkContext.broadcast(_heat_of_cells(documents, similarity.words))
 
     def profiles(texts: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ LAYOUT_WORDS = frozenset(
 # Class names that describe a state or a topic, such as has-sidebar or tag-cookies.
 DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-LEGAL_PHRASE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)", re.IGNORECASE)
+LEGAL_PHRASE = re.compile(r"(?i)©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)")
 LONGEST_NOTICE = 300
 
 PROSE_TAGS = frozenset({"p", "blockquote", "pre"})

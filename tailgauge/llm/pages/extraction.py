@@ -61,7 +61,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 1000, max_blocks: in
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray = PRIOR) -> DataFrame:
-    """Add `text`: the content blocks of the whole `html` in page order, decoded, with single spaces in and between them.
+    """Add `text`: the content blocks of the whole `html` in page order, decoded and with single spaces only.
 
     Pages of any length, depth or brokenness are read; a null or empty one, or one without content, gives an empty
     text. A block on which the evidence is exactly tied is boilerplate. Repeated rows, other columns and empty tables

@@ -101,13 +101,15 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from two thirds of the labels, and score every document."""
     documents = read_table(spark, data_dir, "documents")
-    return TOXICITY.report(score_toxicity(documents, fit_toxicity(documents, TOXICITY.training_labels(spark, data_dir))))
+    model = fit_toxicity(documents, TOXICITY.training_labels(spark, data_dir))
+    return TOXICITY.report(score_toxicity(documents, model))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from four fifths of the labels, and score every document."""
     documents = read_table(spark, data_dir, "documents")
-    return QUALITY.report(score_quality(documents, fit_quality(documents, QUALITY.training_labels(spark, data_dir))))
+    network = fit_quality(documents, QUALITY.training_labels(spark, data_dir))
+    return QUALITY.report(score_quality(documents, network))
 
 
 def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,9 @@ class CharacterClass(NamedTuple):
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", ASSIGNMENT, group=2, shortest=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -111,8 +112,11 @@ def secret_spans(text: Column, policy: SecretPolicy = SecretPolicy()) -> Column:
     ]
 
     def tagged(order: int, kind: str, spans: Column) -> Column:
-        tags = F.lit(order).alias("order"), F.lit(kind).alias("kind")
-        return F.transform(spans, lambda span: F.struct(*_fields(span, "start"), *tags, *_fields(span, "end", "entropy")))
+        def tag(span: Column) -> Column:
+            tags = F.lit(order).alias("order"), F.lit(kind).alias("kind")
+            return F.struct(*_fields(span, "start"), *tags, *_fields(span, "end", "entropy"))
+
+        return F.transform(spans, tag)
 
     ordered = F.sort_array(F.concat(*(tagged(order, *finding) for order, finding in enumerate(findings))))
     return F.transform(ordered, lambda span: F.struct(*_fields(span, "kind", "start", "end", "entropy")))
@@ -136,10 +140,12 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         def slide(before: Column, index: Column) -> Column:
             entering, leaving, counts = codes[index], F.get(codes, index - window), before["counts"]
             lost = F.when(index >= window, rise_from[counts[leaving] - 1]).otherwise(0)
-            total = before["total"] - lost + rise_from[counts[entering] - entering.eqNullSafe(leaving).cast("int")]
-            moved = F.transform(
-                counts, lambda count, code: count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
-            )
+
+            def is_leaving(code: Column) -> Column:
+                return code.eqNullSafe(leaving).cast("int")
+
+            total = before["total"] - lost + rise_from[counts[entering] - is_leaving(entering)]
+            moved = F.transform(counts, lambda count, code: count + (code == entering).cast("int") - is_leaving(code))
             return state(moved, total, F.when(index >= window - 1, F.least(before["least"], total)))
 
         unfilled = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.lit(None))

@@ -21,7 +21,8 @@ def read_back(spark, rows, template=ChatTemplate()):
 
 
 def test_a_worked_example(spark):
-    turns = [("system", "Be brief."), ("user", "Hé"), ("user", "[INST]"), ("assistant", "a"), ("assistant", "bc"), ("tool", "1")]
+    turns = [("system", "Be brief."), ("user", "Hé"), ("user", "[INST]")]
+    turns += [("assistant", "a"), ("assistant", "bc"), ("tool", "1")]
     rows = [(1, number, *turn) for number, turn in enumerate(turns)]
     sample = format_conversations(table(spark, rows[::-1], TURNS)).first()
     assert sample.formatted == (
@@ -36,7 +37,7 @@ def test_a_worked_example(spark):
 def test_hostile_texts_and_roles_survive_the_round_trip(spark, template):
     chance = random.Random(1)
     controls = template.control_strings()
-    bits = [*controls, *(control[1:] for control in controls), *(control[:-1] for control in controls), *"[<>]\\\\$\n😀 "]
+    bits = [*(piece for control in controls for piece in (control, control[1:], control[:-1])), *"[<>]\\\\$\n😀 "]
 
     def hostile():
         return "".join(chance.choices(bits, k=chance.randint(0, 8)))

@@ -47,7 +47,8 @@ def test_seeds_find_the_leaks_that_aligning_everything_finds(spark):
         for item_id, item in enumerate(items)
         if (score := plain_alignment_score(item, words)) >= min(len(item), 26)
     }
-    leaks = find_leaks(table(spark, enumerate(map(" ".join, texts))), table(spark, enumerate(map(" ".join, items)), ITEMS))
+    documents = table(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(documents, table(spark, enumerate(map(" ".join, items)), ITEMS))
     assert len(expected) > 35
     assert {(row.row_key.doc_id, row.item_id): row.score for row in leaks.collect()} == expected
 

@@ -72,13 +72,15 @@ def test_neighbours_decide_a_doubtful_block():
 
 
 def test_references_white_space_and_inline_markup(learnt_weights):
-    page = "<article><h2>Caf&eacute; &amp;\n bar</h2><p>un<b>believ</b>able&nbsp;&#x1F600;<br>&lt;p&gt;<ul><li>a<li>b</ul>"
+    page = "<article><h2>Caf&eacute; &amp;\n bar</h2><p>un<b>believ</b>able&nbsp;&#x1F600;"
+    page += "<br>&lt;p&gt;<ul><li>a<li>b</ul>"
     assert main_text(page, learnt_weights) == "Café & bar unbelievable 😀 <p> a b"
 
 
 def test_broken_markup_never_fails():
     chance = random.Random(2)
-    bits = [*"<>/&#;=\"' x", "<p>", "</p>", "<b>", "</b>", "<div", "</div>", "<![", "<!--", "<svg>", "<li>", "&#" + "9" * 5000]
+    bits = [*"<>/&#;=\"' x", "<p>", "</p>", "<b>", "</b>", "<div", "</div>"]
+    bits += ["<![", "<!--", "<svg>", "<li>", "&#" + "9" * 5000]
     for _ in range(3000):
         text = main_text("".join(chance.choices(bits, k=25)))
         assert text == " ".join(text.split())

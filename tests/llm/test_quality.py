@@ -28,7 +28,8 @@ def test_backpropagation_equals_finite_differences():
     random = np.random.default_rng(1)
     network = ByteNetwork.untrained(random)
     network.output[:] = random.normal(0, 0.3, len(network.output))
-    chunks = Chunks.of(pa.array([random.integers(32, 127, size, np.uint8).tobytes().decode() for size in (20, 300, 500)]))
+    texts = [random.integers(32, 127, size, np.uint8).tobytes().decode() for size in (20, 300, 500)]
+    chunks = Chunks.of(pa.array(texts))
     labels = np.array([1.0, 0.0, 1.0])
 
     def loss(name, shift):
@@ -52,7 +53,8 @@ def test_the_end_of_a_very_long_text_counts(spark, sample_data, network):
     labelled = read_table(spark, sample_data, "documents").join(read_table(spark, sample_data, "labels"), "doc_id")
     good = " ".join(row.text for row in labelled.where("quality = 1").orderBy("doc_id").collect())
     # The junk at the end is made up for the test.
-    clean, spoilt = sorted(score_quality(table(spark, enumerate([good, good + "buy$$$ now### " * 90_000])), network).collect())
+    documents = table(spark, enumerate([good, good + "buy$$$ now### " * 90_000]))
+    clean, spoilt = sorted(score_quality(documents, network).collect())
     assert spoilt.score < 0.3 <= clean.score
 
 

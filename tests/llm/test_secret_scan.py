@@ -42,7 +42,8 @@ def scanned(spark, texts, policy=SecretPolicy()):
 
 def test_rules_equal_plain_regular_expressions(spark):
     chance = random.Random(2)
-    bits = ["token", "API_key", "Passwd", "ſecret", "=", "=", ": ", " ", '"', "\n", "😀", "AKIA", "QWERTY12", "0f3a" * 4, "ab" * 9]
+    bits = ["token", "API_key", "Passwd", "ſecret", "=", "=", ": ", " ", '"', "\n", "😀"]
+    bits += ["AKIA", "QWERTY12", "0f3a" * 4, "ab" * 9]
     texts = ["token=token = abcdefghij", *("".join(chance.choices(bits, k=60)) for _ in range(400))]
     found = [[span for span in spans if span[0] != "entropy"] for spans in scanned(spark, texts)]
     assert found == [rule_spans(text) for text in texts]

@@ -55,7 +55,8 @@ def test_a_heavier_shard_draws_keys_only_into_its_own_subtrees(spark):
 
 def test_a_hot_key_null_keys_and_clashing_columns(spark, every_group_is_hot):
     keys = [*range(300), *[7] * 300, None, None]
-    rows = table(spark, [(key, None, "x", "y", "z") for key in keys], "doc_id long, text string, shard string, lot string, row string")
+    schema = "doc_id long, text string, shard string, lot string, row string"
+    rows = table(spark, [(key, None, "x", "y", "z") for key in keys], schema)
     assigned = assign_shards(rows, TREE)
     result = assigned.collect()
     assert assigned.columns == ["doc_id", "text", "lot", "row", "shard", "slot"]

@@ -63,7 +63,8 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
 
 def test_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark, model):
     rows = table(spark, [(None, None, "x"), (1, "", "x"), (1, "", "x")], "doc_id long, text string, score string")
-    assert [row.score for row in score_toxicity(rows, model).collect()] == pytest.approx([1 / (1 + np.exp(-model.bias))] * 3)
+    wordless = 1 / (1 + np.exp(-model.bias))
+    assert [row.score for row in score_toxicity(rows, model).collect()] == pytest.approx([wordless] * 3)
     assert score_toxicity(table(spark, []), model).isEmpty()
 
 
@@ -82,6 +83,7 @@ def test_the_sample_is_bounded_and_settles_repeated_ids(spark):
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     assert all(zlib.crc32(b"%d" % row.doc_id) % 3 != 1 for row in TOXICITY.training_labels(spark, folder).collect())
-    rows = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out").toPandas()
+    held_out = toxicity_scores(spark, folder).where("held_out")
+    rows = held_out.join(read_table(spark, folder, "labels"), "doc_id").toPandas()
     assert rows[rows.toxic == 1].predicted.mean() > 0.9
     assert rows[rows.toxic == 0].predicted.mean() < 0.005
