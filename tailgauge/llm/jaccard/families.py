@@ -4,12 +4,12 @@ MinHash bands only propose the anchors. The join is exact however the sets are d
 proposal costs time and nothing else.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailgauge.llm.jaccard.shingles import Similarity, shingles_of
 from tailgauge.llm.selection import with_texts
-from tailgauge.operators.joins import salted_left_join
+from tailgauge.operators.joins import SALTS, salted_left_join
 from tailgauge.storage.scratch import materialize
 
 
@@ -51,10 +51,10 @@ def fetch_shingles(nodes: DataFrame, sets: DataFrame, documents: DataFrame, simi
 
 def _propose_anchors(sets: DataFrame) -> DataFrame:
     """Each set picks the most central set with which it shares a band: the one whose bands are fullest."""
-    banded = sets.select("node", F.explode("bands").alias("band"))
-    crowds = banded.groupBy("band").count().where(F.col("count") > 1)
+    banded = sets.select("node", F.pmod(F.xxhash64("node"), SALTS).alias("salt"), F.explode("bands").alias("band"))
+    crowds = banded.groupBy("band", "salt").count().withColumn("count", F.sum("count").over(Window.partitionBy("band")))
     crowded = materialize(
-        banded.join(crowds, "band")
+        banded.join(crowds.where(F.col("count") > 1), ["band", "salt"])
         .groupBy("node")
         .agg(F.sum("count").alias("centrality"), F.collect_list("band").alias("bands"))
         .select("node", "centrality", F.explode("bands").alias("band"))
