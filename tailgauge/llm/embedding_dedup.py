@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.llm.batches import bounds_of, owners, ranges, run_bounds, weighted_slices, whole_runs
 from tailgauge.llm.links import LINK_SUMMARY, summarise_links, summary_batches, with_components
+from tailgauge.llm.selection import draw
 from tailgauge.operators.joins import salted_left_join
 from tailgauge.storage.scratch import materialize, materialize_counted
 
@@ -92,8 +93,7 @@ def _choose_pivots(vectors: DataFrame, count: int, min_cosine: float, index: Piv
     wanted = min(math.ceil(index.pivots_per_root * math.sqrt(count)), index.max_pivots)
     if not wanted:
         return np.ones((1, 1))
-    lot = F.shiftrightunsigned(F.xxhash64("vec_id", "embedding"), 11) / 2.0**53
-    drawn = vectors.where(lot < (2 * wanted + 64) / count).orderBy(lot).limit(wanted).select("embedding").toArrow()
+    drawn = draw(vectors, F.xxhash64("vec_id", "embedding"), wanted).select("embedding").toArrow()
     if not drawn.num_rows:
         drawn = vectors.select("embedding").limit(1).toArrow()
     sample = _scaled_matrix(drawn["embedding"].combine_chunks())

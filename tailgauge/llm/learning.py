@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailgauge.llm.selection import draw
 from tailgauge.llm.tables import text_or_empty
 
 
@@ -15,14 +16,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     Null ids, labels and texts teach nothing and are left out. An id with several labels gets their mean, and one
     with several texts the first in sort order.
     """
-    drawn = (
-        labels.select("doc_id", F.col("label").cast("double"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.avg("label").alias("label"), F.xxhash64("doc_id").alias("lot"))
-        .orderBy("lot")
-        .limit(max_rows)
-    )
+    known = labels.select("doc_id", F.col("label").cast("double")).dropna()
+    by_id = known.groupBy("doc_id").agg(F.avg("label").alias("label"), F.xxhash64("doc_id").alias("lot"))
+    drawn = draw(by_id, F.col("lot"), max_rows)
     texts = documents.where(F.isnotnull("text")).select("doc_id", text_or_empty().alias("text"))
     return texts.join(F.broadcast(drawn), "doc_id").groupBy("lot", "label").agg(F.min("text").alias("text"))
 

@@ -18,6 +18,7 @@ from tailgauge.llm.learning import Adam, probability
 from tailgauge.llm.pages.blocks import Block, parse_page
 from tailgauge.llm.pages.evidence import PRIOR_WEIGHTS, Markup, block_evidence
 from tailgauge.llm.pages.min_cut import source_side
+from tailgauge.llm.selection import draw
 from tailgauge.llm.tables import text_or_empty
 
 PRIOR = np.array(list(PRIOR_WEIGHTS.values()))
@@ -41,7 +42,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 1000, max_blocks: in
         rows = (np.column_stack(block_evidence(parse_page(html))).tolist() for html in pages_html.to_pylist())
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
-    drawn = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
+    drawn = draw(pages.select("page_id"), F.xxhash64("page_id"), max_pages)
     sample = pages.join(F.broadcast(drawn), "page_id", "left_semi").groupBy("page_id").agg(F.min("html").alias("html"))
     blocks = (
         sample.select(F.explode(map_texts(text_or_empty("html"), examples, "array<array<double>>")).alias("block"))

@@ -14,12 +14,23 @@ from tailgauge.llm.tables import text_or_empty
 FILTER_WORDS = 1 << 21
 BIT_SHIFTS = (46, 52, 58)
 
+SPARE_DRAWS = 64
+
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Keys sort by id, with null ids last."""
     return F.struct(F.isnull("doc_id").alias("is_anonymous"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def draw(rows: DataFrame, lot: Column, at_most: int) -> DataFrame:
+    """A sample for fitting a model: the rows with the least 64-bit hashes as their `lot`.
+
+    A threshold thins the rows first, so that about twice the sample meets in one task, not that much per partition.
+    """
+    share = (2 * at_most + SPARE_DRAWS) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(at_most)
+
+
 def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the one column of `keys`, and those whose key certainly isn't."""
     words = _filter_words(keys, F.xxhash64(*keys.columns))
