@@ -17,8 +17,15 @@ from tailgauge.plans.refresh import ImplausibleReturnsError
 from tailgauge.session import build_session
 from tailgauge.sources.feeds import landed_files, landing_folders, loaded_history
 from tailgauge.storage.warehouse import open_tables
-
-AUDITS = {"tables": audit.table_totals, "dates": audit.rows_by_date, "files": audit.loaded_files}
+from tailgauge.streaming.drift import schema_drift
+
+AUDITS = {
+    "tables": audit.table_totals,
+    "dates": audit.rows_by_date,
+    "files": audit.loaded_files,
+    "drift": schema_drift,
+    "storage": upkeep.storage_report,
+}
 OUTPUT_HELP = "new folder for the result as Parquet; without it the first rows are shown"
 
 
@@ -108,8 +115,8 @@ def _audit(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     tables = open_tables(build_session(), arguments.warehouse)
     upkeep.compact_rates(tables).orderBy("month_start", ascending=False).show()
-    tables.positions.compact()
-    tables.fact.compact()
+    for table in upkeep.growing_tables(tables):
+        table.compact()
     print("No longer in use:", *upkeep.unused_folders(tables), sep="\n")
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tailgauge.market.rates import bar_versions, latest_bars, latest_closes
 from tailgauge.market.returns import compute_returns, for_analysis
+from tailgauge.methodology import REPORTING_START
 from tailgauge.operators.latest import on_latest_date
-from tailgauge.risk.fact import build_desk_fact, build_fact, exposed, value_latest, with_positions
+from tailgauge.risk.fact import build_desk_fact, build_fact, exposed, value_latest, value_positions, with_positions
 from tailgauge.risk.positions import latest_positions
 from tailgauge.schemas import DESK_PAIR_DAY
-from tailgauge.sources.tables import has_table, read_table
+from tailgauge.sources.tables import read_table
 from tailgauge.storage.scratch import materialize
 from tailgauge.storage.warehouse import is_warehouse, open_tables
 
@@ -39,6 +40,16 @@ class Datasets:
         """Every delivered position line."""
         return read_table(self._spark, self._folder, "position_lines")
 
+    @cached_property
+    def instruments(self) -> DataFrame:
+        """The configured pairs as written."""
+        return read_table(self._spark, self._folder, "instruments")
+
+    @cached_property
+    def desk_limits(self) -> DataFrame:
+        """Every limit that was set for a desk."""
+        return read_table(self._spark, self._folder, "desk_limits")
+
     @cached_property
     def rates(self) -> DataFrame:
         """The bar in force for each pair and day."""
@@ -77,23 +88,36 @@ class Datasets:
     @cached_property
     def fact(self) -> DataFrame:
         """Value-at-Risk by pair and day."""
-        return build_fact(self.history)
+        return self.fresh_fact()
 
     @cached_property
     def desk_fact(self) -> DataFrame:
         """Value-at-Risk and exposure by desk, pair and day."""
-        return build_desk_fact(self.desk_positions, self.returns)
+        return self.fresh_desk_fact()
 
     @cached_property
     def latest_fact(self) -> DataFrame:
         """The positions and amounts on the fact's greatest date. They are stored, so cheap to read again."""
-        return value_latest(self.position_lines, self.returns)
+        return self.latest_scenarios
+
+    @cached_property
+    def latest_scenarios(self) -> DataFrame:
+        """The same positions, each with the `sorted_returns` behind its figure."""
+        return value_latest(self.position_lines, self.with_stored_closes().returns)
 
     @cached_property
     def latest_book(self) -> DataFrame:
         """The desks' exposed positions and their amounts on the desk fact's greatest date; likewise stored."""
         return exposed(value_latest(self.position_lines, self.returns, DESK_PAIR_DAY))
 
+    def fresh_fact(self) -> DataFrame:
+        """The fact worked out from the closes and positions in force, whatever a warehouse has stored of it."""
+        return build_fact(compute_returns(with_positions(self.closes, self.positions)))
+
+    def fresh_desk_fact(self) -> DataFrame:
+        """Likewise the fact by desk."""
+        return build_desk_fact(self.desk_positions, compute_returns(self.closes))
+
     def with_stored_closes(self) -> Self:
         """The same datasets with the closes computed once, for a job that makes several passes over them."""
         stored = copy(self)
@@ -116,6 +140,14 @@ class StoredDatasets(Datasets):
     def position_lines(self) -> DataFrame:
         return self._tables.raw_positions.read().drop("file_path", "run")
 
+    @cached_property
+    def instruments(self) -> DataFrame:
+        return self._tables.instruments.read() if self._tables.instruments.version() else super().instruments
+
+    @cached_property
+    def desk_limits(self) -> DataFrame:
+        return self._tables.desk_limits.read()
+
     @cached_property
     def rates(self) -> DataFrame:
         return self._tables.rates.read()
@@ -156,12 +188,21 @@ class StoredDatasets(Datasets):
     def latest_fact(self) -> DataFrame:
         return on_latest_date(self._tables.fact.read_last_month())
 
+    @cached_property
+    def latest_scenarios(self) -> DataFrame:
+        (latest,) = self.latest_fact.agg(F.coalesce(F.max("date"), F.lit(REPORTING_START))).first()
+        return value_positions(self.latest_fact.drop("percentile_5", "percentile_95"), self.returns, latest)
+
+    @cached_property
+    def latest_book(self) -> DataFrame:
+        if not self._tables.desk_fact.version():
+            return super().latest_book
+        return materialize(exposed(on_latest_date(self._tables.desk_fact.read_last_month())))
+
     def with_stored_closes(self) -> Self:
         return self
 
 
 def open_datasets(spark: SparkSession, folder: str) -> Datasets:
     """The datasets of a folder's input tables, or of the warehouse that it holds instead."""
-    if has_table(spark, folder, "rate_documents") or not is_warehouse(spark, folder):
-        return Datasets(spark, folder)
-    return StoredDatasets(spark, folder)
+    return StoredDatasets(spark, folder) if is_warehouse(spark, folder) else Datasets(spark, folder)

@@ -32,8 +32,9 @@ def as_text(value: Column) -> Column:
 
 
 def as_whole_number(value: Column) -> Column:
-    """A JSON number written without a fraction or exponent that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+    """A JSON number that is whole, however it is written, and fits 64 bits."""
+    whole = F.try_variant_get(value, "$", "bigint")
+    return F.when(F.schema_of_variant(value) == "BIGINT", whole).when(as_number(value) == whole, whole)
 
 
 def as_number(value: Column) -> Column:
@@ -52,6 +53,17 @@ def as_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def as_json(value: Column, source: Column) -> Column:
+    """The value as JSON text, given the text that it was parsed from.
+
+    Spark writes a number beyond the doubles as the string "Infinity". It is made a number again, unless it lies
+    inside a list or an object whose source really has that word.
+    """
+    is_surely_number = (_spark_type(value) == "DOUBLE") | ~source.contains("Infinity")
+    written = F.to_json(value)
+    return F.when(is_surely_number, F.regexp_replace(written, '"(-?)Infinity"', r"$1\1e999")).otherwise(written)
+
+
 def _spark_type(value: Column) -> Column:
     """The type's name without its members or precision."""
     return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)

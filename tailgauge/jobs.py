@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tailgauge.market import checks, conversion, history, scenarios, tails, volatility
+from tailgauge.market import checks, conversion, history, resampling, scenarios, tails, volatility
 from tailgauge.models import breaches, clusters, factors, forecast, garch, regimes
-from tailgauge.plans import daily, fact_changes, monitor, refresh
+from tailgauge.plans import daily, fact_changes, lineage, monitor, refresh
 from tailgauge.risk import (
     backtest,
     controls,
@@ -14,6 +14,7 @@ from tailgauge.risk import (
     desks,
     diversification,
     first_reported,
+    limits,
     measures,
     reports,
     sampling_error,
@@ -67,6 +68,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         inference.feed_schema_inference,
         coverage.approx_distinct_holdings,
         history.rate_version_history,
+        lineage.source_file_impact,
         checks.suspect_rates,
         checks.cross_rate_check,
         controls.unpriced_positions,
@@ -98,6 +100,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         correlations.pair_correlations,
         correlations.correlated_pair_groups,
         desks.var_change_attribution,
+        limits.var_limit_usage,
         desks.desk_var_trend,
         desks.desk_var_rollup,
         backtest.desk_drawdown,
@@ -108,6 +111,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         valuation.cross_pair_var_usd,
         valuation.currency_shock_exposure,
         valuation.positions_asof_valuation,
+        resampling.rate_bars_resample,
     ),
     "Between daily runs": (
         feed_health.stream_feed_health,

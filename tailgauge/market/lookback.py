@@ -17,7 +17,7 @@ from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
 def sorted_trailing(returns: str, lookback: Lookback = LOOKBACK) -> Column:
     """The non-null values that a column of returns has in the row's lookback, ascending."""
     # A null takes a place in the lookback, but `collect_list` skips it. So NaN stands in until the rows are cut out.
-    newest = _trailing(f"coalesce({returns}, double('NaN'))", lookback)
+    newest = trailing(f"coalesce({returns}, double('NaN'))", lookback)
     return F.sort_array(F.array_remove(newest, float("nan")))
 
 
@@ -40,7 +40,7 @@ def list_scenarios(returns: DataFrame, start: date = REPORTING_START, lookback:
     """One row per date from `start` on, pair and scenario; `recency` 1 is the day's own return."""
     return (
         within_reach(returns, start, lookback)
-        .withColumn("scenarios", _trailing("struct(date, daily_return)", lookback))
+        .withColumn("scenarios", trailing("struct(date, daily_return)", lookback))
         .where(F.col("date") >= start)
         .select("date", "currency_pair", F.posexplode_outer("scenarios").alias("place", "scenario"))
         .select(
@@ -66,7 +66,7 @@ def with_returns_by_age(returns: DataFrame, lookback: Lookback = LOOKBACK) -> Da
     return returns.withColumn("padded", padded).withColumn("returns_by_age", by_age).drop("padded")
 
 
-def _trailing(value: str, lookback: Lookback) -> Column:
+def trailing(value: str, lookback: Lookback = LOOKBACK) -> Column:
     """A SQL value of each row in the row's lookback, newest first. Only SQL can state a range of days over a date."""
     within_days = f"PARTITION BY currency_pair ORDER BY date RANGE {lookback.days} PRECEDING"
     return F.slice(F.reverse(F.expr(f"collect_list({value}) OVER ({within_days})")), 1, lookback.rows)

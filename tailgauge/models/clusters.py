@@ -4,6 +4,8 @@ Every step of k-means is a pass over the pairs, so it pays to start close to the
 coarse histogram of the pairs, whose size is bounded by its grid and on which many random starts are cheap.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ AXES = ["x", "y", "z"]
 # Histogram cells widen away from the mean, so even a trillion pairs span fewer than 120 of them on each axis.
 CELL_WIDTH = 0.25
 RANDOM_STARTS = 16
-MOST_STEPS = 100
+MOST_STEPS = 1000
 
 # Means are cut to this many places, so that the order in which partial sums meet can't move a centre.
 DECIMALS = 10
@@ -52,7 +54,7 @@ def cluster_pairs(profiles: DataFrame, classes: int = RISK_CLASSES) -> DataFrame
     if not len(centres):
         return points.select(*profiles.columns, F.lit(1).alias("cluster"))
     clusters = _summarise(points, centres)
-    for _ in range(MOST_STEPS):
+    for _ in _steps_until_converged():
         moved = _next_centres(clusters, classes)
         if np.array_equal(moved, centres):
             break
@@ -62,6 +64,11 @@ def cluster_pairs(profiles: DataFrame, classes: int = RISK_CLASSES) -> DataFrame
     return _assign(points, centres).select(*profiles.columns, number.alias("cluster"))
 
 
+def _steps_until_converged() -> Iterator[int]:
+    yield from range(MOST_STEPS)
+    raise ArithmeticError(f"k-means has not converged after {MOST_STEPS} steps")
+
+
 def _standardised(profiles: DataFrame) -> DataFrame:
     moments = profiles.agg(*(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in MEASURES)).first()
     return profiles.withColumns(
@@ -126,7 +133,7 @@ def _weighted_k_means(
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * distances(points[chosen]).min(axis=1)
     centres = points[chosen]
-    for _ in range(MOST_STEPS):
+    for _ in _steps_until_converged():
         nearest = distances(centres).argmin(axis=1)
         moved = np.array([np.average(points, axis=0, weights=weights * (nearest == i)) for i in np.unique(nearest)])
         if np.array_equal(moved, centres):

@@ -22,7 +22,7 @@ from tailgauge.storage.scratch import materialize
 # The regimes are numbered by rising variance.
 TURBULENT = 1
 
-MOST_STEPS = 50
+MOST_STEPS = 500
 SMALLEST_GAIN_PER_RETURN = 1e-4
 PAIRS_PER_BLOCK = 1024
 DECIMALS = 6
@@ -61,7 +61,7 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_regimes(series: DataFrame) -> RegimeModel:
-    """Fit the model to the rows of `return_series`, with one pass over them per step."""
+    """Fit the model to the rows of `return_series`, with one pass over them per step. Not converging is an error."""
     model, likelihood = FIRST_GUESS, -np.inf
     sums = [F.zeroifnull(F.sum(F.get("counts", place))) for place in range(COUNT_ENDS[-1])]
     for _ in range(MOST_STEPS):
@@ -69,16 +69,17 @@ def fit_regimes(series: DataFrame) -> RegimeModel:
         starts, transitions, days, squares, (reached,) = np.split(np.array(parts.agg(*sums).first()), COUNT_ENDS[:-1])
         model = _most_likely(starts, transitions.reshape(2, 2), days, squares)
         if reached - likelihood <= SMALLEST_GAIN_PER_RETURN * days.sum():
-            break
+            order = np.argsort(model.variances)
+            return RegimeModel(model.start[order], model.transitions[np.ix_(order, order)], model.variances[order])
         likelihood = reached
-    order = np.argsort(model.variances)
-    return RegimeModel(model.start[order], model.transitions[np.ix_(order, order)], model.variances[order])
+    raise ArithmeticError(f"the regime model has not converged after {MOST_STEPS} steps")
 
 
 def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
     """One row per return, with its regime.
 
-    `turbulence_probability` weighs the days on both sides, and `filtered_probability` only the earlier ones.
+    `turbulence_probability` weighs the days on both sides, and `filtered_probability` only the day and those before
+    it: there, even the pair's own volatility is the one known so far.
     """
     labelled = series.mapInArrow(partial(_probabilities, model), SCHEMA)
     return labelled.withColumn("regime", F.when(F.col("turbulence_probability") > 0.5, "turbulent").otherwise("calm"))
@@ -112,7 +113,7 @@ def _expected_counts(model: RegimeModel, batches: Iterable[pa.RecordBatch]) -> I
 
 def _probabilities(model: RegimeModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in series_blocks(batches, PAIRS_PER_BLOCK):
-        found = _forward_backward(model, block)
+        found, at_the_time = _forward_backward(model, block), _forward_backward(model, block, hindsight=False)
         pair, day = np.nonzero(block.is_filled)
         yield pa.record_batch(
             {
@@ -120,16 +121,17 @@ def _probabilities(model: RegimeModel, batches: Iterable[pa.RecordBatch]) -> Ite
                 "currency_pair": block.pairs.take(pair),
                 "daily_return": block.returns[pair, day],
                 "turbulence_probability": found.smoothed[day, pair, TURBULENT].round(DECIMALS),
-                "filtered_probability": found.filtered[day, pair, TURBULENT].round(DECIMALS),
+                "filtered_probability": at_the_time.filtered[day, pair, TURBULENT].round(DECIMALS),
             }
         )
 
 
-def _forward_backward(model: RegimeModel, block: SeriesBlock) -> _Posterior:
+def _forward_backward(model: RegimeModel, block: SeriesBlock, hindsight: bool = True) -> _Posterior:
     """Regime probabilities by day, pair and regime. Padding is 0 and so, like a frozen quote, carries no evidence."""
     squares = block.returns.T**2
     moved = squares > 0
-    squares = np.divide(squares * moved.sum(axis=0), squares.sum(axis=0), out=np.zeros_like(squares), where=moved)
+    total = np.sum if hindsight else np.cumsum
+    squares = np.divide(squares * total(moved, axis=0), total(squares, axis=0), out=np.zeros_like(squares), where=moved)
     log_density = -0.5 * (np.log(model.variances) + squares[..., None] / model.variances) * moved[..., None]
     peak = log_density.max(axis=2, keepdims=True)
     evidence = np.exp(log_density - peak)

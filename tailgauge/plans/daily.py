@@ -1,19 +1,25 @@
 """The daily run: from whatever has landed to the Value-at-Risk fact."""
 
+import logging
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailgauge.market.returns import for_analysis
-from tailgauge.plans.refresh import refresh_returns
-from tailgauge.risk.fact import build_desk_fact, build_fact, with_positions
+from tailgauge.plans.revisions import update_facts, update_returns
+from tailgauge.plans.upkeep import keep_up
+from tailgauge.session import in_parallel
 from tailgauge.sources.feeds import Source, landed_files, loaded_history
+from tailgauge.sources.instruments import validate_instruments
+from tailgauge.sources.tables import has_table, read_table
 from tailgauge.storage.scratch import scratch_path
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import Editions, Tables, open_tables
 from tailgauge.streaming.ingest import Listener, ignore_change, ingest
 
+logger = logging.getLogger(__name__)
+
 Mode = Literal["incremental", "full"]
 
 
@@ -32,18 +38,19 @@ def run(
     by_desk: bool = False,
     on_change: Listener = ignore_change,
 ) -> Tables:
-    """Bring all seven tables of a warehouse up to date, and stop when the available input is done.
+    """Bring all tables of a warehouse up to date, and stop when the available input is done.
 
-    An incremental run takes in only what is new. If it stops halfway, running it again finishes the work. A full
-    run rebuilds everything from the sources as they are now, in a new edition of the warehouse; readers keep the
-    old one until it has succeeded. Implausible returns end either with an error, before returns or fact change.
+    An incremental run takes in only what is new, and writes only the rows that change. If it stops halfway, running
+    it again finishes the work. A full run rebuilds everything from the sources as they are now, in a new edition of
+    the warehouse; readers keep the old one until it has succeeded. Implausible returns end either with an error,
+    before returns or fact change.
 
     `by_desk` adds the positions and the fact by desk, and later incremental runs then keep these current too.
     """
 
     def update(tables: Tables) -> Tables:
-        ingest(tables, sources, by_desk, on_change)
-        _refresh_derived(tables)
+        load(tables, sources, by_desk, on_change)
+        settle(tables)
         return tables
 
     if mode == "incremental":
@@ -54,21 +61,34 @@ def run(
     raise ValueError(f"the mode must be 'incremental' or 'full', not {mode!r}")
 
 
-def _refresh_derived(tables: Tables) -> None:
-    """A derived table notes the versions that it came from, and is left alone as long as these are in force."""
-    basis = _versions_of(tables.rates)
-    if tables.returns.basis() != basis:
-        refresh_returns(tables, tables.rates.read().select("date", "currency_pair", "close"), basis)
-    returns = for_analysis(tables.returns.read())
+def load(tables: Tables, sources: Sequence[Source], by_desk: bool = False, on_change: Listener = ignore_change) -> None:
+    """The first half of a run: take in both feeds, and the instruments and limits that lie beside them."""
+
+    def configure() -> None:
+        _copy_if_changed(tables.desk_limits, sources)
+        if _copy_if_changed(tables.instruments, sources):
+            invalid = validate_instruments(tables.instruments.read()).where(F.col("status") != "ok").count()
+            if invalid:
+                logger.warning("%d configured pairs have no valid base size and are not pulled", invalid)
+
+    in_parallel(tables.spark, lambda: ingest(tables, sources, by_desk, on_change), configure)
 
-    basis = _versions_of(tables.returns, tables.positions)
-    if tables.fact.basis() != basis:
-        tables.fact.replace(build_fact(with_positions(returns, tables.positions.read())), basis)
 
-    basis = _versions_of(tables.returns, tables.desk_positions)
-    if tables.keeps_desks() and tables.desk_fact.basis() != basis:
-        tables.desk_fact.replace(build_desk_fact(tables.desk_positions.read(), returns), basis)
+def settle(tables: Tables) -> None:
+    """The second half: bring returns and facts up to date, and then, even if they were rejected, do the upkeep."""
+    try:
+        update_returns(tables)
+        update_facts(tables)
+    finally:
+        keep_up(tables)
 
 
-def _versions_of(*inputs: SnapshotTable) -> dict[str, int]:
-    return {table.name: table.version() for table in inputs}
+def _copy_if_changed(table: SnapshotTable, sources: Sequence[Source]) -> bool:
+    """Store the input table of the same name from the last source that has one. An empty one replaces nothing."""
+    for source in reversed(sources):
+        if has_table(table.spark, source.folder, table.name):
+            rows = read_table(table.spark, source.folder, table.name)
+            (checksum,) = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")).first()
+            if checksum:
+                return checksum != table.basis() and table.replace(rows, checksum)
+    return False

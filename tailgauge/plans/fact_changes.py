@@ -6,15 +6,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.datasets import open_datasets
+from tailgauge.datasets import Datasets, open_datasets
 from tailgauge.functions.money import HALF_A_CENT
-from tailgauge.market.rates import latest_closes
+from tailgauge.market.rates import CLOSE_PRECEDENCE, close_versions
 from tailgauge.market.returns import compute_returns
-from tailgauge.risk.fact import build_fact, with_positions
-from tailgauge.risk.positions import latest_positions
+from tailgauge.operators.latest import latest_versions
+from tailgauge.plans.revisions import revalue, with_previous_row
+from tailgauge.risk.positions import POSITION_PRECEDENCE, position_versions
 from tailgauge.schemas import PAIR_DAY
+from tailgauge.session import in_parallel, scoped_settings
 from tailgauge.sources import records
 from tailgauge.sources.feeds import landed_texts
+from tailgauge.storage.derived import first_dates, rows_since
+from tailgauge.storage.scratch import materialize
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import open_tables
 
@@ -31,13 +35,16 @@ TOLERANCES = {
 def var_fact_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Work out which fact rows the landed files insert, update or delete, and merge those into the stored fact.
 
-    A warehouse that has no fact yet first gets that of the loaded history.
+    Only each landed pair's days from its earliest landed date on are valued and compared. A warehouse that has no
+    fact yet first gets that of the loaded history.
     """
-    tables = open_tables(spark, warehouse)
+    tables, loaded = open_tables(spark, warehouse), open_datasets(spark, data_dir)
     if tables.fact.version() == 0:
-        tables.fact.replace(open_datasets(spark, data_dir).fact)
+        tables.fact.replace(loaded.fresh_fact())
+    closes, positions = _landed_versions(spark, data_dir)
+    starts, old = first_dates(closes.select(*PAIR_DAY).union(positions.select(*PAIR_DAY))), tables.fact.read()
     changes = tables.table("fact_changes")
-    changes.replace(compare_facts(tables.fact.read(), _fact_with_landed_files(spark, data_dir)))
+    changes.replace(compare_facts(rows_since(old, starts), _revalued(old, starts, loaded, closes, positions)))
     merge_changes(tables.fact, changes.read())
     return changes.read().select(
         "date",
@@ -69,11 +76,8 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_changes(fact: SnapshotTable, changes: DataFrame) -> None:
-    """Apply the rows of `compare_facts` to the months they touch. Applying them again changes nothing."""
-    arriving = changes.where(F.col("change_type") != "delete").select("date", "currency_pair", "new.*")
-    fact.rewrite(
-        fact.months_touched_by(changes), lambda stored: arriving.unionByName(stored.join(changes, PAIR_DAY, "anti"))
-    )
+    """Patch the stored fact with the rows of `compare_facts`. Applying them again changes nothing."""
+    fact.patch(changes.select(*PAIR_DAY, "new.*", F.isnull("new").alias("is_deleted")), PAIR_DAY)
 
 
 def _differs(name: str) -> Column:
@@ -84,10 +88,22 @@ def _differs(name: str) -> Column:
     return unequal & ~(F.abs(new - old) <= TOLERANCES[name]).eqNullSafe(True)
 
 
-def _fact_with_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    loaded = open_datasets(spark, data_dir)
+def _landed_versions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     rate_files, position_files = landed_texts(spark, data_dir)
-    landed_lines = records.position_lines(records.split_lines(position_files))
-    documents = loaded.rate_documents.unionByName(records.rate_documents(rate_files))
-    lines = loaded.position_lines.unionByName(landed_lines.drop("file_path"))
-    return build_fact(compute_returns(with_positions(latest_closes(documents), latest_positions(lines))))
+    with scoped_settings(spark, records.JSON_SETTINGS):
+        return in_parallel(
+            spark,
+            lambda: materialize(close_versions(records.rate_documents(rate_files))),
+            lambda: materialize(position_versions(records.position_lines(records.split_lines(position_files)))),
+        )
+
+
+def _revalued(
+    old: DataFrame, starts: DataFrame, loaded: Datasets, closes: DataFrame, positions: DataFrame
+) -> DataFrame:
+    def returns_since(reach: DataFrame) -> DataFrame:
+        versions = with_previous_row(close_versions(loaded.rate_documents).union(closes), reach)
+        return compute_returns(latest_versions(versions, PAIR_DAY, CLOSE_PRECEDENCE).select(*PAIR_DAY, "close"))
+
+    lines = rows_since(position_versions(loaded.position_lines).union(positions), starts)
+    return revalue(old, starts, latest_versions(lines, PAIR_DAY, POSITION_PRECEDENCE), returns_since)

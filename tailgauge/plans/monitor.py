@@ -9,7 +9,7 @@ from tailgauge.operators.latest import on_latest_date
 from tailgauge.risk import reports
 from tailgauge.session import in_parallel
 from tailgauge.storage.snapshots import SnapshotTable
-from tailgauge.storage.warehouse import Editions, Tables, open_tables
+from tailgauge.storage.warehouse import Tables, open_tables
 
 DATASETS = {
     "daily_var_history": reports.number_history,
@@ -22,7 +22,7 @@ DATASETS = {
 def risk_monitor_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the fact, publish all report datasets from that one state, and return the three headline figures."""
     tables = open_tables(spark, warehouse)
-    tables.fact.replace(open_datasets(spark, data_dir).fact)
+    tables.fact.replace(open_datasets(spark, data_dir).fresh_fact())
     publish_monitor(tables)
     return headline(read_monitor(tables))
 
@@ -30,7 +30,7 @@ def risk_monitor_refresh(spark: SparkSession, data_dir: str, warehouse: str | No
 def publish_monitor(tables: Tables) -> None:
     """Write the datasets from the stored fact as it is now. Readers get all four new ones or all four old ones."""
     fact = tables.fact.read()
-    with _editions(tables).renew() as folder:
+    with tables.monitor.renew() as folder:
 
         def write(name: str) -> None:
             SnapshotTable(tables.spark, f"{folder}/{name}").replace(DATASETS[name](fact))
@@ -40,7 +40,7 @@ def publish_monitor(tables: Tables) -> None:
 
 def read_monitor(tables: Tables) -> dict[str, DataFrame]:
     """The published datasets, by name."""
-    folder = _editions(tables).current()
+    folder = tables.monitor.current()
     return {name: SnapshotTable(tables.spark, f"{folder}/{name}").read() for name in DATASETS}
 
 
@@ -53,7 +53,3 @@ def headline(monitor: dict[str, DataFrame]) -> DataFrame:
         "var_change_display",
         "change_class",
     )
-
-
-def _editions(tables: Tables) -> Editions:
-    return Editions(tables.spark, f"{tables.folder}/monitor")

@@ -1,5 +1,6 @@
 """Refreshing the derived tables, with the quality gate in front of the returns."""
 
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -39,14 +40,14 @@ def daily_returns(spark: SparkSession, data_dir: str, warehouse: str | None = No
 def var_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the stored fact: one-day 95 percent historical Value-at-Risk per pair and day, with volatility."""
     fact = open_tables(spark, warehouse).fact
-    fact.replace(open_datasets(spark, data_dir).fact)
+    fact.replace(open_datasets(spark, data_dir).fresh_fact())
     return fact.read()
 
 
 def desk_var_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the stored fact for every desk's own positions, with signed exposure."""
     desk_fact = open_tables(spark, warehouse).desk_fact
-    desk_fact.replace(open_datasets(spark, data_dir).desk_fact)
+    desk_fact.replace(open_datasets(spark, data_dir).fresh_desk_fact())
     return desk_fact.read()
 
 
@@ -70,24 +71,36 @@ def try_refresh_returns(tables: Tables, closes: DataFrame, basis: Any = None) ->
     Otherwise the last good table stays in force, and the offending rows are stored as `rejected_returns`.
     """
     candidates, observation = return_candidates(closes), Observation()
-    rows = expect(candidates, RETURN_RULES, observation).withColumns(
-        {"daily_return": F.col("daily_return").try_cast("decimal(18,16)"), "processed_time": F.current_timestamp()}
-    )
 
-    def failed_rows(action: str) -> int:
-        return sum(count.failed_rows for count in rule_counts(RETURN_RULES, observation.get) if count.action == action)
+    def passes() -> bool:
+        return not _failed_rows(rule_counts(RETURN_RULES, observation.get), "fail")
+
+    tables.returns.replace(as_stored(expect(candidates, RETURN_RULES, observation)), basis, approve=passes)
+    return record_verdict(tables, candidates, rule_counts(RETURN_RULES, observation.get))
+
+
+def as_stored(returns: DataFrame) -> DataFrame:
+    """Candidates in the form of the returns table."""
+    narrowed = F.col("daily_return").try_cast("decimal(18,16)")
+    return returns.withColumns({"daily_return": narrowed, "processed_time": F.current_timestamp()})
+
 
-    is_published = tables.returns.replace(rows, basis, approve=lambda: failed_rows("fail") == 0)
-    tables.quality_log.record(f"returns-{uuid4().hex}", rule_counts(RETURN_RULES, observation.get))
-    if not is_published:
+def record_verdict(tables: Tables, candidates: DataFrame, counts: Sequence[RuleCount]) -> ReturnsRefresh:
+    """Log the rule counts of some candidates, and store those that make the refresh fail."""
+    tables.quality_log.record(f"returns-{uuid4().hex}", counts)
+    dropped, violating = _failed_rows(counts, "drop"), _failed_rows(counts, "fail")
+    if violating:
         tables.rejected_returns.replace(candidates.where(breaks_any(RETURN_RULES, "fail")))
-    dropped = failed_rows("drop")
-    return ReturnsRefresh(is_published, observation.get["checked_rows"] - dropped, dropped, failed_rows("fail"))
+    return ReturnsRefresh(not violating, counts[0].checked_rows - dropped, dropped, violating)
 
 
 def refresh_returns(tables: Tables, closes: DataFrame, basis: Any = None) -> None:
-    """`try_refresh_returns`, with a rejection raised as an error that names the first offending rows."""
-    outcome = try_refresh_returns(tables, closes, basis)
+    """`try_refresh_returns`, with a rejection raised as an error."""
+    raise_if_rejected(tables, try_refresh_returns(tables, closes, basis))
+
+
+def raise_if_rejected(tables: Tables, outcome: ReturnsRefresh) -> None:
+    """The error names the first offending rows."""
     if not outcome.is_published:
         first = tables.rejected_returns.read().orderBy("date", "currency_pair").take(EXAMPLES_IN_ERROR)
         examples = ", ".join(f"{row.currency_pair} on {row.date} ({row.daily_return:+.1%})" for row in first)
@@ -106,3 +119,7 @@ def report_refresh(tables: Tables, closes: DataFrame) -> DataFrame:
         F.count("*").alias("stored_rows"),
         F.zeroifnull(F.sum("close_rate")).cast("decimal(38,6)").alias("stored_close_sum"),
     )
+
+
+def _failed_rows(counts: Sequence[RuleCount], action: str) -> int:
+    return sum(count.failed_rows for count in counts if count.action == action)

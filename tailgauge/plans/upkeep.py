@@ -1,11 +1,36 @@
-"""Keeping the stored tables in few, large files."""
+"""Keeping the stored tables in few, large files, and listing the files that are no longer used."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.functions.calendar import month_start
-from tailgauge.storage.files import Usage
-from tailgauge.storage.warehouse import Tables
+from tailgauge.session import in_parallel
+from tailgauge.storage.files import Usage, total_usage
+from tailgauge.storage.snapshots import SnapshotTable
+from tailgauge.storage.versions import VersionLog
+from tailgauge.storage.warehouse import Editions, Tables
+
+
+def keep_up(tables: Tables) -> None:
+    """Compact what has become fragmented, and publish the list of unused folders under `unused_folders`."""
+    in_parallel(tables.spark, *(table.tidy for table in growing_tables(tables)))
+    lists, unused = VersionLog(tables.spark, f"{tables.folder}/unused_folders"), {"folders": unused_folders(tables)}
+    if (last := lists.latest()).content != unused:
+        lists.publish(last, unused)
+
+
+def growing_tables(tables: Tables) -> list[SnapshotTable]:
+    """The tables to which the daily run adds files."""
+    keyed = [tables.rates, tables.positions, tables.desk_positions, tables.returns, tables.fact, tables.desk_fact]
+    return [*keyed, tables.rescued_values, tables.feed_shapes, tables.pull_plans, tables.pull_results]
+
+
+def storage_report(tables: Tables) -> DataFrame:
+    """For the three keyed tables as they are now: control totals, used and unused files, and the most of one month."""
+    figures = {tables.rates: "close", tables.positions: "position_size", tables.desk_positions: "position_size"}
+    return reduce(DataFrame.union, (_storage_of(table, figure) for table, figure in figures.items()))
 
 
 def compact_rates(tables: Tables) -> DataFrame:
@@ -26,9 +51,24 @@ def compact_rates(tables: Tables) -> DataFrame:
 
 
 def unused_folders(tables: Tables) -> list[str]:
-    """The data folders that the keyed and derived tables have left behind."""
-    kept = tables.rates, tables.positions, tables.returns, tables.fact
-    return [folder for table in kept for folder in table.superseded_folders()]
+    """The folders of a warehouse that nothing uses: replaced data of any table, old reports and old editions."""
+    editions = Editions(tables.spark, tables.folder.rpartition("/")[0])
+    # While a full run fills its edition, that one is not yet in force, but is not unused either.
+    old_editions = [folder for folder in editions.superseded() if folder != tables.folder]
+    replaced = [folder for table in tables.stored() for folder in table.superseded_folders()]
+    return [*old_editions, *tables.monitor.superseded(), *replaced]
+
+
+def _storage_of(table: SnapshotTable, figure: str) -> DataFrame:
+    spark, folders = table.spark, table.live_folders()
+    live, dead, most = total_usage(spark, folders), total_usage(spark, table.superseded_folders()), F.lit(0)
+    if folders:
+        placed = spark.read.schema("date date").parquet(*folders).select(month_start("date"), "_metadata.file_path")
+        most = placed.distinct().groupBy(placed.columns[0]).count().agg(F.zeroifnull(F.max("count"))).scalar()
+    counts = {"live_files": live.files, "live_bytes": live.size, "dead_files": dead.files, "max_month_files": most}
+    totals = F.count("*").alias("row_count"), F.sum(figure).cast("double").alias("value_sum")
+    measured = table.read().agg(F.lit(table.name).alias("table_name"), *totals)
+    return measured.withColumns({name: F.lit(count).cast("long") for name, count in counts.items()})
 
 
 def _files_of_month(usage: dict[str, Usage]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.operators.components import connected_components
+from tailgauge.operators.joins import salted_left_join
 from tailgauge.risk.books import load_book_and_returns, with_return_series
 from tailgauge.storage.scratch import materialize
 
@@ -53,7 +54,7 @@ def group_pairs(book: DataFrame, returns: DataFrame, threshold: float = STRONG_C
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.sum("var_95_usd").alias("group_var_usd")
     )
-    return members.join(groups, "component").select(
+    return salted_left_join(members, groups, "component", salt_by=["node"]).select(
         F.col("node").alias("currency_pair"), "group_id", "group_size", "group_var_usd"
     )
 
@@ -68,14 +69,14 @@ def _correlations_by_desk(
         return _correlate_tiles(holdings, low_tile, high_tile, weakest)
 
     tile_counts = book.groupBy("desk").agg(F.ceil(F.count("*") / pairs_per_tile).cast("int").alias("tiles"))
-    tiled = book.join(tile_counts, "desk").select(
+    tiled = salted_left_join(book, tile_counts, "desk", salt_by=["currency_pair"]).select(
         "desk",
         "currency_pair",
         F.pmod(F.hash("currency_pair"), F.col("tiles")).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_tile"),
     )
     return (
-        with_return_series(tiled, returns)
+        with_return_series(materialize(tiled), returns)
         .groupBy("desk", F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
         .applyInArrow(correlate, "a string, b string, common_days int, correlation double")
     )

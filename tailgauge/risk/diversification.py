@@ -4,6 +4,8 @@ Each position carries its scenario returns as a short array by age. A book's res
 which an ordinary aggregate adds up before the shuffle, however many positions a desk has.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ def component_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate_to_holdings(*load_book_and_returns(spark, data_dir))
 
 
-def diversify_desks(valued: DataFrame, **totals: Column) -> DataFrame:
-    """One row per date and desk, from valued positions with their `returns_by_age`. `totals` are further aggregates."""
+def diversify_desks(valued: DataFrame, book: Sequence[str] = ("date", "desk"), **totals: Column) -> DataFrame:
+    """One row per book, from valued positions with their `returns_by_age`. `totals` are further aggregates."""
     return (
-        valued.groupBy("date", "desk")
+        valued.groupBy(*book)
         .agg(
             F.count("*").alias("position_count"),
             _results_by_age().alias("results"),
@@ -45,8 +47,7 @@ def diversify_desks(valued: DataFrame, **totals: Column) -> DataFrame:
         )
         .withColumn("results", _ascending("results"))
         .select(
-            "date",
-            "desk",
+            *book,
             "position_count",
             F.size("results").alias("scenario_count"),
             F.abs(low_tail("results")).alias("diversified_var_usd"),
@@ -56,13 +57,29 @@ def diversify_desks(valued: DataFrame, **totals: Column) -> DataFrame:
 
 
 def close_out_each_pair(book: DataFrame, returns: DataFrame) -> DataFrame:
-    """The firm's results are summed once, and each pair's own are then taken away from them."""
+    """The firm's results are summed once, and each pair's own are then taken away from them.
+
+    Taking away a scenario's largest result could cancel all digits of the others, so those are also summed apart.
+    """
     exposure = F.col("exposure_usd")
     net = book.groupBy("currency_pair").agg(F.sum(exposure).alias("exposure_usd"))
     pairs = materialize(net.join(_scenarios_of(book, returns), "currency_pair"))
-    others = F.zip_with("firm", "returns_by_age", lambda firm, own: firm - F.zeroifnull(exposure * own))
+    pairs = pairs.withColumn("largest", pairs.agg(_by_age(lambda result, _: F.max(F.abs(result)))).scalar())
+
+    def is_largest(result: Column, age: Column | int) -> Column:
+        return F.abs(result) == F.get("largest", age)
+
+    def sums(result: Column, age: int) -> Column:
+        leading, lesser = F.when(is_largest(result, age), result), F.when(~is_largest(result, age), result)
+        return F.struct(F.sum(leading).alias("leading"), F.zeroifnull(F.sum(lesser)).alias("lesser"))
+
+    def without_own(firm: Column, age: Column) -> Column:
+        return (firm["leading"] - F.zeroifnull(exposure * F.get("returns_by_age", age))) + firm["lesser"]
+
+    others = F.transform("sums", without_own)
     return (
-        pairs.withColumn("firm", pairs.agg(_results_by_age()).scalar())
+        pairs.withColumn("sums", pairs.agg(_by_age(sums)).scalar())
+        .withColumn("firm", F.transform("sums", lambda firm: firm["leading"] + firm["lesser"]))
         .withColumns({"with_pair": _ascending("firm"), "without_pair": _ascending(others)})
         .select(
             "currency_pair",
@@ -111,8 +128,12 @@ def _scenarios_of(book: DataFrame, returns: DataFrame) -> DataFrame:
 
 def _results_by_age() -> Column:
     """An aggregate: a group's result in the scenario of each age; null where none of its positions has that one."""
+    return _by_age(lambda result, _: F.sum(result))
+
+
+def _by_age(aggregate: Callable[[Column, int], Column]) -> Column:
     exposure, returns = F.col("exposure_usd"), F.col("returns_by_age")
-    return F.array(*(F.sum(exposure * F.get(returns, age)) for age in range(LOOKBACK.days + 1)))
+    return F.array(*(aggregate(exposure * F.get(returns, age), age) for age in range(LOOKBACK.days + 1)))
 
 
 def _ascending(results: Column | str) -> Column:

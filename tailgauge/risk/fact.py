@@ -11,18 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.functions.calendar import iso_date
 from tailgauge.functions.money import if_open, in_usd, signed, value_at_risk
 from tailgauge.functions.windows import holding_series, pair_series
 from tailgauge.market.lookback import with_tails
 from tailgauge.market.returns import rolling_volatility
 from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
 from tailgauge.operators.joins import left_join_by_series
-from tailgauge.risk.positions import latest_positions
+from tailgauge.risk.positions import latest_positions, position_versions
 from tailgauge.schemas import PAIR_DAY
-from tailgauge.storage.scratch import materialize_measured
-
-RECENT_DATES = 7
+from tailgauge.storage.scratch import materialize
 
 FACT_COLUMNS = [
     "date",
@@ -39,7 +36,7 @@ FACT_COLUMNS = [
 ]
 
 # What can be said of a position without the earlier positions that its volatility needs.
-VALUED_COLUMNS = (*(name for name in FACT_COLUMNS if name != "volatility_30d"), "exposure_usd")
+VALUED_COLUMNS = (*(name for name in FACT_COLUMNS if name != "volatility_30d"), "exposure_usd", "sorted_returns")
 
 
 def with_positions(market: DataFrame, positions: DataFrame) -> DataFrame:
@@ -67,22 +64,17 @@ def value_positions(
     return _with_amounts(positions.join(with_tails(returns, start, lookback).hint("merge"), PAIR_DAY))
 
 
-def value_latest(
-    lines: DataFrame, returns: DataFrame, keys: Sequence[str] = PAIR_DAY, columns: Sequence[str] = VALUED_COLUMNS
-) -> DataFrame:
-    """The valued positions of the last date on which one can be valued, from raw lines. The result is stored.
+def value_latest(lines: DataFrame, returns: DataFrame, keys: Sequence[str] = PAIR_DAY) -> DataFrame:
+    """The valued positions of the last date on which one has a return, from raw lines. The result is stored.
 
-    Only the last few dates that have lines are ranked and valued, and the scan skips the others. Should none of
-    these have a rate, all dates are tried.
+    That date is found from the keys alone. Only its lines are then ranked and valued, and the scan skips the others.
     """
-    day, recent = F.col("date"), _recent_dates(lines)
-    recent_lines = lines.where(day.isin([when.isoformat() for when in recent]))
-    for tried, start in ((recent_lines, min(recent, default=REPORTING_START)), (lines, REPORTING_START)):
-        positions = latest_positions(tried, keys)
-        valued, latest = materialize_measured(value_positions(positions, returns, start).select(*columns), F.max(day))
-        if latest:
-            return valued.where(day == latest)
-    return valued
+    held_days = position_versions(lines, keys).groupBy("currency_pair").agg(F.collect_set("date").alias("held_days"))
+    priced = returns.join(held_days.hint("merge"), "currency_pair").where(F.array_contains("held_days", F.col("date")))
+    (latest,) = priced.agg(F.greatest(F.max("date"), F.lit(REPORTING_START))).first()
+    positions = latest_positions(lines.where(F.col("date") == latest.isoformat()), keys)
+    valued = value_positions(positions, returns.where(F.col("date") <= latest), latest)
+    return materialize(valued.select(*VALUED_COLUMNS))
 
 
 def build_fact(history: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from tailgauge.datasets import open_datasets
 from tailgauge.functions.money import LONG, SHORT, feared, in_usd
 from tailgauge.methodology import CONFIDENCE, LOOKBACK
-from tailgauge.risk.fact import VALUED_COLUMNS, value_latest
 
 
 def var_sampling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard error of each open position's latest Value-at-Risk."""
-    data = open_datasets(spark, data_dir)
-    latest = value_latest(data.position_lines, data.returns, columns=[*VALUED_COLUMNS, "sorted_returns"])
-    return standard_errors(latest)
+    return standard_errors(open_datasets(spark, data_dir).latest_scenarios)
 
 
 def standard_errors(valued: DataFrame, most_returns: int = LOOKBACK.rows) -> DataFrame:

@@ -4,7 +4,7 @@ If Value-at-Risk is right, the number of breaches in the last 250 days is binomi
 that distribution the real number lies.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailgauge.datasets import open_datasets
@@ -15,6 +15,8 @@ from tailgauge.risk.backtest import is_breach, with_outcomes
 from tailgauge.risk.diversification import diversify_desks
 
 TESTED_DAYS = 250
+# With fewer days than this, one or two unlucky ones would decide the zone.
+FEWEST_DAYS = 60
 
 # The cumulative probabilities at which the yellow and the red zone begin.
 YELLOW_FROM, RED_FROM = 0.95, 0.9999
@@ -27,21 +29,28 @@ def desk_traffic_light(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def desk_outcomes(desk_positions: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each desk's diversified figure and next result per day, both over the positions that can be backtested."""
+    """Each desk's diversified figure per day, and its result on its next trading day.
+
+    Both cover the positions that can be backtested on that day; a pair that trades again only later is left out.
+    """
     outcomes = with_outcomes(desk_positions, with_returns_by_age(returns))
     at_risk, pnl = F.col("diversified_var_usd"), F.col("pnl_usd")
-    by_desk = diversify_desks(outcomes, pnl_usd=F.sum(pnl))
+    by_desk = (
+        diversify_desks(outcomes, ["date", "desk", "next_date"], pnl_usd=F.sum(pnl))
+        .withColumn("previous_date", F.lag("date").over(Window.partitionBy("desk").orderBy("date", "next_date")))
+        .where(~F.col("date").eqNullSafe(F.col("previous_date")))
+    )
     return by_desk.select("date", "desk", at_risk, pnl, is_breach(pnl, at_risk).alias("breach"))
 
 
 def assign_zones(outcomes: DataFrame, days: int = TESTED_DAYS) -> DataFrame:
-    """Add the recent `observations` and `breaches`, the chance of at most that many, and the `zone`."""
+    """Add the recent `observations` and `breaches`, the chance of at most that many, and from 60 days the `zone`."""
     recent, breaches, chance = last_rows(desk_series(), days), F.col("breaches"), F.col("cumulative_probability")
     zone = F.when((breaches == 0) | (chance < YELLOW_FROM), "green").when(chance < RED_FROM, "yellow").otherwise("red")
     return (
         outcomes.withColumns({"observations": F.count("*").over(recent), "breaches": F.count_if("breach").over(recent)})
         .withColumn("cumulative_probability", _binomial_cdf(breaches, F.col("observations"), float(1 - CONFIDENCE)))
-        .withColumn("zone", zone)
+        .withColumn("zone", F.when(F.col("observations") >= FEWEST_DAYS, zone))
     )
 
 

@@ -6,6 +6,7 @@ _LANDED_FILES = "file_path string, modified_at timestamp, body string"
 
 INPUT_TABLES = {
     "instruments": "currency_pair string, base_size string",
+    "desk_limits": "desk string, valid_from date, var_limit_usd double",
     "rate_documents": f"source_file string, ticker string, results {BARS}, ingestion_time timestamp",
     "position_lines": (
         "date string, currency_pair string, desk string, direction string, position_size double, "
@@ -45,5 +46,12 @@ FACT = (
 
 DESK_FACT = f"{FACT}, exposure_usd double"
 
+RESCUED_VALUES = (
+    "run int, feed string, file_path string, line_number int, field string, reason string, raw_value string, "
+    "path string, json_type string"
+)
+
+FEED_SHAPES = "run int, feed string, path string, json_type string, value_count bigint, rescued_count bigint"
+
 PAIR_DAY = ["currency_pair", "date"]
 DESK_PAIR_DAY = ["currency_pair", "date", "desk"]

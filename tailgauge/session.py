@@ -26,6 +26,7 @@ SQL_DEFAULTS = {
     # A window over a series does much work per byte, so even a small shuffle is worth sharing among the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 MAX_PARALLEL_STEPS = 8

@@ -2,13 +2,13 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailgauge.datasets import open_datasets
 from tailgauge.functions.calendar import month_start, utc_day
 from tailgauge.functions.money import signed
-from tailgauge.functions.windows import desk_series
+from tailgauge.functions.windows import whole
 from tailgauge.risk.positions import position_versions
 from tailgauge.schemas import DESK_PAIR_DAY
 from tailgauge.sources.downloads import RUN_TIME, RUN_ZONE, run_date
@@ -27,11 +27,16 @@ def position_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_silences(lines: DataFrame, today: date) -> DataFrame:
-    """A desk is expected on every calendar day from its first. A silence `is_ongoing` if it lasts until today."""
-    day, next_day = F.col("date"), F.col("next_day")
-    reported = position_versions(lines, DESK_PAIR_DAY).where(day < today).select("desk", day).distinct()
+    """A desk is expected on every calendar day from its first. A silence `is_ongoing` if it lasts until today.
+
+    Names that differ only in case or surrounding spaces are one desk, shown in the spelling of its fullest day.
+    """
+    day, next_day, series = F.col("date"), F.col("next_day"), Window.partitionBy("folded").orderBy("date")
+    spellings = position_versions(lines, DESK_PAIR_DAY).where(day < today).groupBy("desk", day).count()
+    usual_name = F.max(F.struct("count", "desk")).over(whole(series))["desk"]
     return (
-        reported.withColumn("next_day", F.lead(day, default=today).over(desk_series()))
+        spellings.withColumn("folded", F.lower(F.trim("desk")))
+        .withColumns({"next_day": F.lead(day, default=today).over(series), "desk": usual_name})
         .select(
             "desk",
             F.date_add(day, 1).alias("from_date"),

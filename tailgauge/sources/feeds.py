@@ -18,21 +18,28 @@ POSITIONS_FOLDER = "landing/positions"
 WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 # What opening a landed file counts for when files are dealt out to tasks. With Spark's default of 4 MB a task would
-# get only 32 of them, and would write a tiny file of its own.
-OPEN_COST_BYTES = 128 * 1024
+# get only a few of them, and would write a tiny file of its own.
+OPEN_COST_BYTES = 32 * 1024
+
+# Landed files come without Hadoop's checksum files, and looking for one fails on a name with a colon.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 @dataclass(frozen=True)
 class Source:
-    """How to open both feeds, and any session settings under which to read them.
+    """How to open both feeds of a folder, and any session settings under which to read them.
 
-    Progress is kept under the name, so a name must always stand for the same place.
+    Progress is kept under the name, so a name must always stand for the same place. A source of JSON files also has
+    a stream of their whole `texts`, and can tell which files it has `skipped`.
     """
 
     name: str
+    folder: str
     rates: Callable[[], DataFrame]
     positions: Callable[[], DataFrame]
-    settings: Mapping[str, int] = field(default_factory=dict)
+    texts: Callable[[], DataFrame] | None = None
+    skipped: Callable[[], list[str]] | None = None
+    settings: Mapping[str, int | str] = field(default_factory=dict)
 
 
 def loaded_history(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Source:
@@ -40,6 +47,7 @@ def loaded_history(spark: SparkSession, data_dir: str, files_per_batch: int | No
     no_path = F.lit(None).cast("string")
     return Source(
         "loaded_history",
+        data_dir,
         lambda: stream_table(spark, data_dir, "rate_documents", files_per_batch),
         lambda: stream_table(spark, data_dir, "position_lines", files_per_batch).withColumn("file_path", no_path),
     )
@@ -48,27 +56,35 @@ def loaded_history(spark: SparkSession, data_dir: str, files_per_batch: int | No
 def landed_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Source:
     """The tables `rate_files` and `position_files`, which hold the text of one file per row."""
 
-    def rates() -> DataFrame:
-        return records.rate_documents(stream_table(spark, data_dir, "rate_files", files_per_batch))
-
-    def positions() -> DataFrame:
-        lines = records.split_lines(stream_table(spark, data_dir, "position_files", files_per_batch))
-        return records.position_lines(lines)
+    def stream(table: str) -> DataFrame:
+        return stream_table(spark, data_dir, table, files_per_batch)
 
-    return Source("landed_files", rates, positions)
+    return Source(
+        "landed_files",
+        data_dir,
+        rates=lambda: records.rate_documents(stream("rate_files")),
+        positions=lambda: records.position_lines(records.split_lines(stream("position_files"))),
+        texts=lambda: of_both_feeds(stream("rate_files"), stream("position_files")),
+        settings=records.JSON_SETTINGS,
+    )
 
 
 def landing_folders(spark: SparkSession, root: str, files_per_batch: int | None = None) -> Source:
     """JSON files at any depth below `landing/rates` and `landing/positions`, with paths relative to the root.
 
     A rate document is read whole, as it may span lines. Position files are read by line, so a large one is
-    shared among tasks.
+    shared among tasks. Names that begin with a dot or an underscore mark unfinished files; they are not loaded, but
+    listed as skipped.
     """
-    options = {**file_stream_options(files_per_batch), "recursiveFileLookup": True}
+    options = {**file_stream_options(files_per_batch), **WITHOUT_CHECKSUMS, "recursiveFileLookup": True}
 
-    def rates() -> DataFrame:
-        whole = spark.readStream.load(f"{root}/{RATES_FOLDER}", "binaryFile", WHOLE_FILES, **options)
-        return records.rate_documents(_as_landed(whole, root, "content"))
+    def whole_files(feed: str) -> DataFrame:
+        found = spark.readStream.load(f"{root}/{feed}", "binaryFile", WHOLE_FILES, **options)
+        return _as_landed(found, root, "content")
+
+    def skipped() -> list[str]:
+        feeds = (f"{root}/{RATES_FOLDER}", f"{root}/{POSITIONS_FOLDER}")
+        return [path.removeprefix(f"{root}/") for feed in feeds for path in files.hidden_paths(spark, feed)]
 
     def positions() -> DataFrame:
         lines = spark.readStream.load(f"{root}/{POSITIONS_FOLDER}", "text", "line string", lineSep="\n", **options)
@@ -79,7 +95,15 @@ def landing_folders(spark: SparkSession, root: str, files_per_batch: int | None
         # By default Spark spends a task of its own on looking up each new file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
-    return Source("landing_folders", rates, positions, for_many_small_files)
+    return Source(
+        "landing_folders",
+        root,
+        rates=lambda: records.rate_documents(whole_files(RATES_FOLDER)),
+        positions=positions,
+        texts=lambda: of_both_feeds(whole_files(RATES_FOLDER), whole_files(POSITIONS_FOLDER)),
+        skipped=skipped,
+        settings=records.JSON_SETTINGS | for_many_small_files,
+    )
 
 
 @contextmanager
@@ -97,12 +121,17 @@ def landed_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
         return read_table(spark, folder, "rate_files"), read_table(spark, folder, "position_files")
 
     def whole_files(feed: str) -> DataFrame:
-        found = spark.read.load(f"{folder}/{feed}", "binaryFile", WHOLE_FILES, recursiveFileLookup=True)
-        return _as_landed(found, folder, "content")
+        reader = spark.read.options(**WITHOUT_CHECKSUMS, recursiveFileLookup=True)
+        return _as_landed(reader.load(f"{folder}/{feed}", "binaryFile", WHOLE_FILES), folder, "content")
 
     return whole_files(RATES_FOLDER), whole_files(POSITIONS_FOLDER)
 
 
+def of_both_feeds(rates: DataFrame, positions: DataFrame) -> DataFrame:
+    """Rows of the two feeds in one table, with the `feed` of each."""
+    return rates.withColumn("feed", F.lit("rates")).unionByName(positions.withColumn("feed", F.lit("positions")))
+
+
 def _is_landing_root(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/{RATES_FOLDER}")
 

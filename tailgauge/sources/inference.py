@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.functions.json_values import as_list, as_object, json_type
+from tailgauge.session import scoped_settings
 from tailgauge.sources import records
-from tailgauge.sources.feeds import landed_texts
-from tailgauge.storage.scratch import materialize_counted
+from tailgauge.sources.feeds import landed_texts, of_both_feeds
+from tailgauge.storage.scratch import materialize
 from tailgauge.storage.warehouse import open_tables
 
 LEVELS_PER_PASS = 3
@@ -17,36 +18,33 @@ FILE = ["feed", "file_path", "modified_at"]
 
 def feed_schema_inference(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store every path and JSON type in the landed files, with how often and since when it occurs."""
-    rate_files, position_files = landed_texts(spark, data_dir)
-    rates = rate_files.withColumn("feed", F.lit("rates"))
-    lines = records.split_lines(position_files).withColumn("feed", F.lit("positions"))
     inferred = open_tables(spark, warehouse).table("feed_schemas")
-    inferred.replace(infer_schemas(rates.unionByName(lines.drop("line_number"))))
+    with scoped_settings(spark, records.JSON_SETTINGS):
+        inferred.replace(_summarise(count_values(of_both_feeds(*landed_texts(spark, data_dir)))))
     return inferred.read()
 
 
-def infer_schemas(texts: DataFrame) -> DataFrame:
-    """Summarise JSON records (feed, file_path, modified_at, body) by feed, path and type, at any depth.
+def count_values(files: DataFrame) -> DataFrame:
+    """Count as `copies` the values of each file (feed, file_path, modified_at, body) by path and type, at any depth.
 
     A row either has a `value` that is still to be visited, or the `json_type` that was found. One pass walks as
     many levels as the feeds normally have. Only values that lie deeper go into a further pass.
     """
-    values = records.with_fields(texts).select(
+    texts = F.when(F.col("feed") == "rates", F.array("body")).otherwise(F.split("body", "\n"))
+    values = records.with_fields(files.withColumn("body", F.explode(texts))).select(
         *FILE,
-        F.lit(1).alias("copies"),
         F.lit(None).cast("string").alias("json_type"),
         F.explode_outer("fields").alias("path", "value"),
     )
-    values, rest, tallies = values.where(F.col("path").isNotNull()), F.col("rest"), []
+    values, tallies = values.where(F.col("path").isNotNull()), []
     while True:
         for _ in range(LEVELS_PER_PASS):
             values = _descend(values)
-        by_file = values.groupBy(*FILE, "path", "json_type", F.to_json("value").alias("rest"))
-        tally, unvisited = materialize_counted(by_file.agg(F.sum("copies").alias("copies")), rest.isNotNull())
-        tallies.append(tally.where(rest.isNull()))
-        if not unvisited:
-            return _summarise(reduce(DataFrame.unionByName, tallies))
-        values = tally.where(rest.isNotNull()).withColumn("value", F.parse_json(rest))
+        tally = materialize(values.groupBy(*FILE, "path", "json_type").agg(F.count("*").alias("copies")))
+        tallies.append(tally.where(F.isnotnull("json_type")))
+        if tally.where(F.isnull("json_type")).isEmpty():
+            return reduce(DataFrame.unionByName, tallies)
+        values = materialize(values.where(F.isnull("json_type")))
 
 
 def _descend(values: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def _descend(values: DataFrame) -> DataFrame:
     )
     visited = node(path, F.coalesce("json_type", found), no_value)
     nodes = F.concat(F.array(visited), members)
-    return values.withColumn("found", json_type(value)).select(*FILE, "copies", F.inline(nodes))
+    return values.withColumn("found", json_type(value)).select(*FILE, F.inline(nodes))
 
 
 def _summarise(tallies: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.sources.tables import read_table
+from tailgauge.datasets import open_datasets
 
 # A size as the configuration writes it, such as 2_800_000 or 910000.5.
 NUMBER = r"\A[+-]?[0-9][0-9_]*(\.[0-9]+)?\z"
@@ -11,7 +11,7 @@ NUMBER = r"\A[+-]?[0-9][0-9_]*(\.[0-9]+)?\z"
 
 def instrument_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the configured pairs: there must be some, and each base size must be a positive number."""
-    return validate_instruments(read_table(spark, data_dir, "instruments"))
+    return validate_instruments(open_datasets(spark, data_dir).instruments)
 
 
 def load_valid_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

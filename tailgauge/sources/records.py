@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 from tailgauge.functions.json_values import as_list, as_number, as_object, as_text, as_whole_number
 
+# Jobs parse under these settings. With the first, the last of repeated names counts instead of spoiling the record.
+# The second keeps splits small, as JSON compresses so well that much parsing can hide in one.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.files.maxPartitionBytes": "32m"}
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # Declared fields, each with the reader of its type.
 Declared = Mapping[str, Callable[[Column], Column]]
 
@@ -37,8 +43,8 @@ POSITION_FIELDS: Declared = {
 
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of each file, with the line as `body` and its `line_number` from 1."""
-    lines = files.select("file_path", "modified_at", F.posexplode(F.split("body", "\n")).alias("line_number", "body"))
-    return lines.withColumn("line_number", F.col("line_number") + 1)
+    lines = F.posexplode(F.split(_unmarked("body"), "\n")).alias("line_number", "body")
+    return files.select("file_path", "modified_at", lines).withColumn("line_number", F.col("line_number") + 1)
 
 
 def without_blanks(lines: DataFrame) -> DataFrame:
@@ -49,13 +55,12 @@ def without_blanks(lines: DataFrame) -> DataFrame:
 def with_fields(records: DataFrame) -> DataFrame:
     """Add `fields`, the map of name to VARIANT that `body` holds; null unless it is exactly one JSON object.
 
-    This switches on the session setting under which the last of repeated names counts. Without it Spark would
-    reject the whole record.
+    Spark's parser also rejects a record with over 1,000 levels, a name of over 50,000 characters or a text of over
+    20 million. Such a record counts as damaged, and is rescued whole.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Inside a list that ends with a marker it cannot.
     marker = F.xxhash64("body")
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), marker.cast("string"), F.lit("]")))
+    listed = F.try_parse_json(F.concat(F.lit("["), _unmarked("body"), F.lit(","), marker.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("_listed", "$[1]", "bigint") == marker
     fields = F.when(is_whole, F.try_variant_get("_listed", "$[0]", "map<string,variant>"))
     # Exploding a list of one keeps Spark from parsing the text anew for each filter that follows.
@@ -99,5 +104,9 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _unmarked(text: str) -> Column:
+    return F.when(F.col(text).startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(F.col(text))
+
+
 def _typed(fields: Column, declared: Declared) -> list[Column]:
     return [read(fields[name]).alias(name) for name, read in declared.items()]

@@ -3,29 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.json_values import as_list, as_object
+from tailgauge.functions.json_values import as_json, as_list, as_object, json_type
+from tailgauge.session import scoped_settings
 from tailgauge.sources import records
-from tailgauge.sources.feeds import landed_texts
+from tailgauge.sources.feeds import landed_texts, of_both_feeds
 from tailgauge.storage.warehouse import open_tables
 
 MALFORMED, MISTYPED, UNKNOWN = "malformed", "mistyped", "unknown"
-WHOLE_RECORD = "$"
+WHOLE_RECORD, ANY_BAR = "$", "results[]"
 
 
 def feed_field_rescue(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the unknown fields, mistyped values and damaged records of both feeds' landed files."""
-    rate_files, position_files = landed_texts(spark, data_dir)
     rescued = open_tables(spark, warehouse).table("rescued_data")
-    rescued.replace(rescue_rate_files(rate_files).unionByName(rescue_position_files(position_files)))
+    with scoped_settings(spark, records.JSON_SETTINGS):
+        rescued.replace(rescue_files(of_both_feeds(*landed_texts(spark, data_dir))).drop("path", "json_type"))
     return rescued.read()
 
 
+def rescue_files(files: DataFrame) -> DataFrame:
+    """The findings in the files of both feeds. A finding's `path` is its field without the place in the list."""
+    is_rates = F.col("feed") == "rates"
+    return rescue_rate_files(files.where(is_rates)).union(rescue_position_files(files.where(~is_rates)))
+
+
 def rescue_rate_files(files: DataFrame) -> DataFrame:
     """One row per finding in a rate document or one of its bars."""
 
     def check_bar(bar: Column, place: Column) -> Column:
         name = F.concat(F.lit("results["), place.cast("string"), F.lit("]"))
-        as_whole = _check(name, F.when(~F.is_variant_null(bar), MISTYPED), bar)
+        as_whole = _check(name, F.lit(ANY_BAR), F.when(~F.is_variant_null(bar), MISTYPED), bar)
         return F.coalesce(_check_fields(as_object(bar), records.BAR_FIELDS, inside=name), F.array(as_whole))
 
     fields = F.col("fields")
@@ -40,9 +47,9 @@ def rescue_position_files(files: DataFrame) -> DataFrame:
     return _findings("positions", lines, _check_fields(F.col("fields"), records.POSITION_FIELDS))
 
 
-def _check(field: Column, reason: Column, value: Column) -> Column:
+def _check(field: Column, path: Column, reason: Column, value: Column) -> Column:
     """The outcome for one value. The reason is null if nothing is wrong with it."""
-    return F.struct(field.alias("field"), reason.alias("reason"), value.alias("value"))
+    return F.struct(field.alias("field"), path.alias("path"), reason.alias("reason"), value.alias("value"))
 
 
 def _check_fields(fields: Column, declared: records.Declared, inside: Column | None = None) -> Column:
@@ -53,18 +60,22 @@ def _check_fields(fields: Column, declared: records.Declared, inside: Column | N
         reason = F.when(~name.isin(*declared), UNKNOWN).when(F.is_variant_null(value), None)
         for known, read in declared.items():
             reason = reason.when((name == known) & read(value).isNull(), MISTYPED)
-        return _check(name if inside is None else F.concat_ws(".", inside, name), reason, value)
+        if inside is None:
+            return _check(name, name, reason, value)
+        return _check(F.concat_ws(".", inside, name), F.concat(F.lit(f"{ANY_BAR}."), name), reason, value)
 
     return F.transform(F.map_entries(fields), check)
 
 
 def _findings(feed: str, parsed: DataFrame, checks: Column) -> DataFrame:
-    reason, value = F.col("reason"), F.col("value")
-    malformed = _check(F.lit(WHOLE_RECORD), F.lit(MALFORMED), F.col("body").cast("variant"))
-    outcomes = F.when(F.col("fields").isNull(), F.array(malformed)).otherwise(checks)
-    raw_value = F.when(reason == MALFORMED, value.cast("string")).otherwise(F.to_json(value))
-    return (
-        parsed.select("file_path", "line_number", F.inline(outcomes))
-        .where(reason.isNotNull())
-        .select(F.lit(feed).alias("feed"), "file_path", "line_number", "field", reason, raw_value.alias("raw_value"))
+    def described(check: Column) -> Column:
+        value = check["value"]
+        return check.withField("raw_value", as_json(value, F.col("body"))).withField("value", json_type(value))
+
+    whole, damaged = F.lit(WHOLE_RECORD), F.lit(MALFORMED)
+    malformed = _check(whole, whole, damaged, damaged).withField("raw_value", F.col("body"))
+    failed = F.transform(F.filter(checks, lambda check: check["reason"].isNotNull()), described)
+    findings = F.inline(F.when(F.col("fields").isNull(), F.array(malformed)).otherwise(failed))
+    return parsed.select(F.lit(feed).alias("feed"), "file_path", "line_number", findings).select(
+        "feed", "file_path", "line_number", "field", "reason", "raw_value", "path", F.col("value").alias("json_type")
     )

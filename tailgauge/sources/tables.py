@@ -1,16 +1,10 @@
-"""The five input tables. Each is `<name>.parquet` in a data folder, as one file or a folder of files."""
+"""The input tables. Each is `<name>.parquet` in a data folder, as one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.schemas import INPUT_TABLES
 from tailgauge.storage import files
 
-TEXT_TABLES = ("rate_files", "position_files")
-
-# The least that Spark gives a scanning task by default, and how much compressed JSON is worth a task of its own.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-TEXT_BYTES_PER_TASK = 64 * 1024
-
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a folder holds an input table."""
@@ -19,27 +13,16 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread_if_small(rows, data_dir, name)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream: first the files that it has, later those that are added."""
     reader = spark.readStream.schema(INPUT_TABLES[name]).options(**file_stream_options(files_per_batch))
     # A file stream takes a folder or a pattern; the braces make a pattern that matches a single file too.
-    return _spread_if_small(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def file_stream_options(files_per_batch: int | None = None) -> dict[str, str | int]:
     """Options under which no file is missed. By default Spark skips those a week older than the newest it has seen."""
     return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-
-
-def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """JSON compresses so well that much parsing can hide in one split. A table with a split per core is left alone."""
-    if name not in TEXT_TABLES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.usage(rows.sparkSession, f"{data_dir}/{name}.parquet").size
-    tasks = min(cores, size // TEXT_BYTES_PER_TASK)
-    return rows.repartition(tasks, "file_path") if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows

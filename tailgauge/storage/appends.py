@@ -24,13 +24,18 @@ class AppendTable:
         """Where the rows of a source are appended."""
         return f"{self.path}/{source}"
 
+    def last_batch(self, source: str) -> int:
+        """The number of the last batch that has been committed for a source; -1 if there is none."""
+        commits = files.list_names(self.spark, f"{self.folder(source)}/_spark_metadata")
+        return max((int(name.partition(".")[0]) for name in commits), default=-1)
+
     def stream(self, source: str) -> DataFrame:
         """The committed rows of a source, as a stream."""
         return self.spark.readStream.schema(self._schema).parquet(self.folder(source))
 
-    def read(self) -> DataFrame:
-        """The committed rows of all sources."""
-        sources = self.sources()
+    def read(self, source: str | None = None) -> DataFrame:
+        """The committed rows of one source, or of all."""
+        sources = [name for name in self.sources() if source in (None, name)]
         if not sources:
             return self.spark.createDataFrame([], self._schema).limit(0)
         parts = (self.spark.read.schema(self._schema).parquet(self.folder(source)) for source in sources)

@@ -1,5 +1,6 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -24,6 +25,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system on which a path lies, such as file or hdfs."""
+    return _locate(spark, path)[0].getUri().getScheme()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -35,8 +41,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in _all_names(spark, folder) if not _is_hidden(name))
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth that Spark's readers pass over because of their name."""
+    names = _all_names(spark, folder)
+    hidden = [f"{folder}/{name}" for name in names if _is_hidden(name)]
+    # Asking about each of many files would be slow, so the search for subfolders ends once all are accounted for.
+    unseen = _folder_count(spark, folder) - 1
+    for name in sorted(names, key=lambda name: "." in name):
+        if unseen <= 0:
+            break
+        unseen -= (folders := _folder_count(spark, f"{folder}/{name}"))
+        if folders and not _is_hidden(name):
+            hidden += hidden_paths(spark, f"{folder}/{name}")
+    return sorted(hidden)
 
 
 def usage(spark: SparkSession, folder: str) -> Usage:
@@ -46,6 +66,12 @@ def usage(spark: SparkSession, folder: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def total_usage(spark: SparkSession, folders: Iterable[str]) -> Usage:
+    """The `usage` of several folders together."""
+    parts = [usage(spark, folder) for folder in folders]
+    return Usage(sum(part.files for part in parts), sum(part.size for part in parts))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
@@ -76,3 +102,22 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def _all_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names are joined in the JVM, as fetching them one by one would take several calls each."""
+    file_system, location = _locate(spark, folder)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{in_braces[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:]
+
+
+def _folder_count(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getDirectoryCount()
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")

@@ -16,15 +16,19 @@ SCHEMA = "entry string, recorded_at timestamp, rule string, action string, check
 
 
 class QualityLog:
-    """One small JSON-lines file per checked batch or refresh."""
+    """One small JSON-lines file per checked load or refresh."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
 
+    def has(self, entry: str) -> bool:
+        """Whether counts have been recorded under a name."""
+        return files.exists(self._spark, f"{self._path}/{entry}.json")
+
     def record(self, entry: str, counts: Sequence[RuleCount]) -> None:
-        """Record counts under a name. A name is recorded once, so a replayed batch is not counted again."""
-        if files.exists(self._spark, f"{self._path}/{entry}.json"):
+        """Record counts under a name. A name is recorded once, so nothing is counted twice."""
+        if self.has(entry):
             return
         stamp = {"entry": entry, "recorded_at": datetime.now(UTC).isoformat()}
         lines = "".join(json.dumps(stamp | count._asdict()) + "\n" for count in counts)

@@ -1,12 +1,12 @@
 """Tables whose content is replaced, upserted or compacted without readers seeing a half-written state.
 
 Every change writes new Parquet folders and then publishes a version that lists the folders in force. Nothing is
-overwritten, so a job may stop at any point, and a reader keeps the state it started with. A table laid out by
-month rewrites only the months that a change touches.
+overwritten, so a job may stop at any point, and a reader keeps the state it started with. A change by key writes
+only the changed rows, as a patch that readers lay over the others until compaction folds it in.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -18,11 +18,15 @@ from pyspark.sql.types import StructType
 from tailgauge.functions.calendar import month_start
 from tailgauge.operators.latest import latest_versions
 from tailgauge.storage import files
+from tailgauge.storage.scratch import materialize
 from tailgauge.storage.versions import Version, VersionLog
 
 logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Routine upkeep leaves files alone from this mean size, and patches up to this share of the table's other bytes.
+TOLERATED_FILE_BYTES = 32 * 1024 * 1024
+TOLERATED_PATCH_SHARE = 0.25
 
 # Data folders by the first day of their month, or under WHOLE_TABLE if the table is not laid out by month.
 Folders = dict[str, list[str]]
@@ -48,11 +52,11 @@ class SnapshotTable:
         self._append_lock = Lock()
 
     def version(self) -> int:
-        """How many changes have been published."""
-        return self._log.latest().number
+        """How many changes of the rows have been published. Compaction is not one."""
+        return _revision(self._log.latest())
 
     def basis(self) -> Any:
-        """What the content was computed from, if the last change was a `replace` that said so."""
+        """What the content was computed from, if its last change said so."""
         return self._log.latest().content.get("basis")
 
     def read(self, months: Months = None) -> DataFrame:
@@ -60,118 +64,213 @@ class SnapshotTable:
         return self._read(self._log.latest(), months)
 
     def read_last_month(self) -> DataFrame:
-        """The rows of the newest month that has any. No other month's files are opened."""
-        version = self._log.latest()
-        return self._read(version, sorted(_folders(version))[-1:])
+        """The rows of the newest month that has any. No earlier month's files are opened."""
+        state = self._log.latest()
+        for month in sorted(_folders(state).keys() | _patched_months(state), reverse=True):
+            rows = self._read(state, [month])
+            if month not in _patched_months(state) or not rows.isEmpty():
+                return rows
+        return self._read(state, [])
+
+    def changed_since(self, version: int) -> DataFrame | None:
+        """The keys that changed after a version; None if the table has since been replaced, or compacted past it."""
+        state = self._log.latest()
+        if version < state.content.get("folded", state.number):
+            return None
+        return self._patch_rows(state, _patches(state)).where(F.col("version_made") > version)
 
     def replace(self, rows: DataFrame, basis: Any = None, approve: Callable[[], bool] = lambda: True) -> bool:
         """Replace all rows, if `approve` agrees once they are written. Returns whether they were published."""
-        base = self._log.latest()
+        state = self._log.latest()
         written = self._write(self._balanced(rows))
         approved = approve()
         if approved:
-            self._publish(base, rows.schema, written, basis)
+            self._publish_whole(state, rows.schema, written, basis)
         return approved
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files beside the present ones."""
+    def append(self, rows: DataFrame, basis: Any = None) -> None:
+        """Add rows as new files beside the present ones, in a table that is not changed by key."""
         written = self._write(self._balanced(rows))
         with self._append_lock:
-            base = self._log.latest()
-            folders = _folders(base)
+            state = self._log.latest()
+            if _patches(state):
+                raise ValueError(f"{self.path} has been changed by key, so rows can't just be appended")
+            folders = _folders(state)
             for month, added in written.items():
                 folders[month] = folders.get(month, []) + added
-            self._publish(base, rows.schema, folders)
-
-    def rewrite(self, months: Months, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some months by `change(those rows)`, which must stay within these months."""
-        if months is not None and not months:
-            return
-        base = self._log.latest()
-        rows = change(self._read(base, months))
-        written = self._write(self._balanced(rows))
-        kept = {month: paths for month, paths in _folders(base).items() if months is not None and month not in months}
-        self._publish(base, rows.schema, kept | written)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> Months:
-        """Keep for each key the stored or changed row that ranks highest, and return the months touched.
+            self._publish_whole(state, rows.schema, folders, basis)
+
+    def patch(self, rows: DataFrame, keys: Sequence[str], basis: Any = None) -> None:
+        """Put each row in place of the one with its key, or if it `is_deleted` remove that. Keys must not be null."""
+        state = self._log.latest()
+        schema, revision = self._read(state, []).schema, _revision(state) + 1
+        is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
+        marked = rows.select(*schema.names, is_deleted.alias("is_deleted"), F.lit(revision).alias("version_made"))
+        folder = self._write_folder(marked.hint("rebalance", "version_made"))
+        months = self.months_touched_by(self.spark.read.schema(marked.schema).parquet(f"{self.path}/{folder}"))
+        if months or basis is not None:
+            patches = _patches(state) | ({folder: months} if months else {})
+            layout = {"schema": schema.jsonValue(), "keys": list(keys), "patches": patches}
+            self._publish(state, **layout, basis=basis, revision=revision)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
+        """Keep for each key the stored or changed row that ranks highest. Only the new winners are written.
 
         The winner doesn't depend on what came first, so late, repeated and replayed changes are harmless.
         """
-        months = self.months_touched_by(changes)
-        self.rewrite(months, lambda stored: latest_versions(stored.unionByName(changes), keys, precedence))
-        return months
+        newest = latest_versions(self.read([]).unionByName(changes), keys, precedence)
+        if self.version() == 0:
+            self.replace(newest)
+            return
+        newest = materialize(newest)
+        rivals = self.read(self.months_touched_by(newest)).join(newest, list(keys), "semi")
+        contest = newest.withColumn("is_stored", F.lit(False)).unionByName(rivals.withColumn("is_stored", F.lit(True)))
+        self.patch(latest_versions(contest, keys, precedence).where(~F.col("is_stored")), keys)
 
-    def months_touched_by(self, rows: DataFrame) -> Months:
-        """The months that have to be rewritten to take in these rows."""
-        if not self._by_month or self.version() == 0:
-            return None
-        months = _with_month(rows).select("month").distinct().select(F.col("month").cast("string"))
-        return [month for (month,) in months.collect()]
+    def months_touched_by(self, rows: DataFrame) -> list[str]:
+        """The parts of the table to which some rows belong."""
+        month = month_start("date").cast("string") if self._by_month else F.lit(WHOLE_TABLE)
+        return sorted(month for (month,) in rows.select(month).distinct().collect())
 
     def usage_by_month(self) -> dict[str, files.Usage]:
-        """The data files and bytes of each month."""
-        totals = {}
-        for month, paths in _folders(self._log.latest()).items():
-            parts = [files.usage(self.spark, f"{self.path}/{path}") for path in paths]
-            totals[month] = files.Usage(sum(part.files for part in parts), sum(part.size for part in parts))
-        return totals
+        """The data files and bytes of each month, without the patches."""
+        return {month: self._usage(paths) for month, paths in _folders(self._log.latest()).items()}
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite each month that has more files than its size calls for. Other months are not read."""
-        if not self._by_month:
-            raise ValueError(f"{self.path} is not laid out by month")
-        base = self._log.latest()
-        wanted = {}
-        for month, used in self.usage_by_month().items():
-            file_count = max(1, used.size // target_bytes)
-            if used.files > file_count:
-                wanted[month] = file_count
-        if not wanted:
+        """Fold the patches in, and rewrite each month that has more files than its size calls for."""
+        state, usage = self._log.latest(), self.usage_by_month()
+        fragmented = {month for month, used in usage.items() if _is_fragmented(used, target_bytes)}
+        if months := fragmented | _patched_months(state):
+            self._publish_rewritten(state, months, target_bytes, patches={}, folded=_revision(state))
+
+    def tidy(self) -> None:
+        """Compact only as far as it pays: fold the patches in once they are large, and otherwise merge small files."""
+        state, usage = self._log.latest(), self.usage_by_month()
+        patches = self._usage(_patches(state))
+        if patches.size > TOLERATED_PATCH_SHARE * sum(used.size for used in usage.values()):
+            self.compact()
             return
-        rows = self._read(base, wanted)
-        file_counts = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry)).cast("map<date,int>")
-        target_file = F.pmod(F.xxhash64(*rows.columns), file_counts[F.col("month")])
-        written = self._write(_with_month(rows).repartition(sum(wanted.values()), "month", target_file))
-        self._publish(base, rows.schema, _folders(base) | written)
+        if _is_fragmented(patches, TOLERATED_FILE_BYTES):
+            merged = self._patch_rows(state, _patches(state)).repartition(_file_count(patches.size, TARGET_FILE_BYTES))
+            state = self._publish(state, patches={self._write_folder(merged): sorted(_patched_months(state))})
+        if months := {month for month, used in usage.items() if _is_fragmented(used, TOLERATED_FILE_BYTES)}:
+            unpatched = Version(state.number, state.content | {"patches": {}})
+            self._publish_rewritten(unpatched, months, TARGET_FILE_BYTES, patches=_patches(state))
+
+    def live_folders(self) -> list[str]:
+        """The data folders that the current version uses."""
+        state = self._log.latest()
+        return [f"{self.path}/{path}" for paths in (*_folders(state).values(), _patches(state)) for path in paths]
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version doesn't use. They can go once no job reads or writes them."""
-        found = [f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")]
-        if self._by_month:
-            found = [path for folder in found for (path,) in self._months_in(folder).values()]
-        in_force = {path for paths in _folders(self._log.latest()).values() for path in paths}
-        return [f"{self.path}/{path}" for path in found if path not in in_force]
-
-    def _read(self, version: Version, months: Months) -> DataFrame:
-        schema = StructType.fromJson(version.content["schema"]) if version.number else self._schema
-        if schema is None:
+        found = []
+        for name in files.list_names(self.spark, f"{self.path}/data"):
+            found += [path for (path,) in self._months_in(f"data/{name}").values()] or [f"data/{name}"]
+        return sorted({f"{self.path}/{path}" for path in found} - set(self.live_folders()))
+
+    def _read(self, state: Version, months: Months) -> DataFrame:
+        wanted = _folders(state).keys() | _patched_months(state) if months is None else set(months)
+
+        def unpatched(chosen: set[str]) -> DataFrame:
+            return self._scan(state, [path for month in sorted(chosen) for path in _folders(state).get(month, ())])
+
+        patched = wanted & _patched_months(state)
+        if not patched:
+            return unpatched(wanted)
+        changes = self._patch_rows(state, [path for path, own in _patches(state).items() if patched.intersection(own)])
+        if self._by_month and months is not None:
+            changes = changes.where(month_start("date").cast("string").isin(*patched))
+        kept = unpatched(patched).join(changes, state.content["keys"], "anti")
+        arrived = changes.where(~F.col("is_deleted")).drop("is_deleted", "version_made")
+        return arrived.unionByName(kept).unionByName(unpatched(wanted - patched))
+
+    def _patch_rows(self, state: Version, paths: Collection[str]) -> DataFrame:
+        rows = self._scan(state, paths, is_deleted="boolean", version_made="integer")
+        return latest_versions(rows, state.content["keys"], ["version_made"]) if len(paths) > 1 else rows
+
+    def _scan(self, state: Version, paths: Collection[str], **more_columns: str) -> DataFrame:
+        if not state.number and self._schema is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        chosen = [paths for month, paths in _folders(version).items() if months is None or month in months]
-        if not chosen:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{path}" for paths in chosen for path in paths))
+        schema = StructType.fromJson(state.content["schema"]) if state.number else StructType.fromDDL(self._schema)
+        for column in more_columns.items():
+            schema.add(*column)
+        if not paths:
+            return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<{schema.simpleString()}>))").limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{path}" for path in paths))
+
+    def _usage(self, paths: Iterable[str]) -> files.Usage:
+        return files.total_usage(self.spark, [f"{self.path}/{path}" for path in paths])
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each month in as few tasks as its size allows; Spark splits the months that are large."""
         return _with_month(rows).hint("rebalance", "month") if self._by_month else rows
 
     def _write(self, rows: DataFrame) -> Folders:
+        if self._by_month:
+            return self._months_in(self._write_folder(rows, partition_by="month"))
+        return {WHOLE_TABLE: [self._write_folder(rows)]}
+
+    def _write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy="month" if self._by_month else None)
-        return self._months_in(folder) if self._by_month else {WHOLE_TABLE: [folder]}
+        without_marker = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        without_marker.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        return folder
 
     def _months_in(self, folder: str) -> Folders:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
-        return {name.removeprefix("month="): [f"{folder}/{name}"] for name in names}
+        return {name.removeprefix("month="): [f"{folder}/{name}"] for name in names if name.startswith("month=")}
+
+    def _publish_rewritten(self, state: Version, months: set[str], target_bytes: int, **content: Any) -> None:
+        patch_share = self._usage(_patches(state)).size // len(months)
+        sizes = {month: self._usage(_folders(state).get(month, ())).size + patch_share for month in months}
+        wanted = {month: _file_count(size, target_bytes) for month, size in sizes.items()}
+        rows = self._read(state, months)
+        if self._by_month:
+            counts = F.create_map(*(F.lit(part) for entry in wanted.items() for part in entry)).cast("map<date,int>")
+            target_file = F.pmod(F.xxhash64(*rows.columns), counts[F.col("month")])
+            rows = _with_month(rows).repartition(sum(wanted.values()), "month", target_file)
+        else:
+            rows = rows.repartition(wanted[WHOLE_TABLE])
+        kept = {month: paths for month, paths in _folders(state).items() if month not in months}
+        self._publish(state, folders=kept | self._write(rows), **content)
+
+    def _publish_whole(self, state: Version, schema: StructType, folders: Folders, basis: Any) -> None:
+        revision = _revision(state) + 1
+        content = {"schema": schema.jsonValue(), "folders": folders, "patches": {}, "basis": basis}
+        self._publish(state, **content, revision=revision, folded=revision)
+
+    def _publish(self, state: Version, **content: Any) -> Version:
+        """`revision` counts the changes of the rows, and `folded` is the last of them that is not held in a patch."""
+        defaults = {"revision": state.number, "folded": state.number}
+        published = self._log.publish(state, defaults | state.content | content)
+        logger.info("Published version %d of %s", published.number, self.path)
+        return published
+
+
+def _revision(state: Version) -> int:
+    return state.content.get("revision", state.number)
+
+
+def _folders(state: Version) -> Folders:
+    return dict(state.content.get("folders", {}))
+
+
+def _patches(state: Version) -> dict[str, list[str]]:
+    """The months that each patch folder touches."""
+    return state.content.get("patches", {})
+
+
+def _patched_months(state: Version) -> set[str]:
+    return {month for months in _patches(state).values() for month in months}
+
 
-    def _publish(self, base: Version, schema: StructType, folders: Folders, basis: Any = None) -> None:
-        version = self._log.publish(base, {"schema": schema.jsonValue(), "folders": folders, "basis": basis})
-        logger.info("Published version %d of %s", version.number, self.path)
+def _file_count(size: int, bytes_per_file: int) -> int:
+    return max(1, size // bytes_per_file)
 
 
-def _folders(version: Version) -> Folders:
-    return dict(version.content.get("folders", {}))
+def _is_fragmented(used: files.Usage, bytes_per_file: int) -> bool:
+    return used.files > _file_count(used.size, bytes_per_file)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ class Editions:
     """A folder whose whole content is swapped at once, by filling a new subfolder and then pointing to it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._root = root
         self._log = VersionLog(spark, f"{root}/versions")
 
@@ -27,6 +28,11 @@ class Editions:
         """The folder in force."""
         return f"{self._root}/{self._log.latest().content.get('folder', 'edition-first')}"
 
+    def superseded(self) -> list[str]:
+        """The folders that have been replaced, or were never finished."""
+        names = (name for name in files.list_names(self._spark, self._root) if name.startswith("edition-"))
+        return sorted({f"{self._root}/{name}" for name in names} - {self.current()})
+
     @contextmanager
     def renew(self) -> Iterator[str]:
         """Give an empty folder that comes into force if the block ends without an error."""
@@ -47,17 +53,32 @@ class Tables:
         self.staged_rates = AppendTable(spark, folder, "staged_rates", schemas.STAGED_RATES)
         self.rates = self.table("rates", schemas.RATES, by_month=True)
         self.positions = self.table("positions", schemas.POSITIONS, by_month=True)
-        self.returns = self.table("returns", schemas.RETURNS)
+        self.returns = self.table("returns", schemas.RETURNS, by_month=True)
         self.rejected_returns = self.table("rejected_returns")
         self.fact = self.table("fact", schemas.FACT, by_month=True)
         self.desk_positions = self.table("desk_positions", schemas.POSITIONS, by_month=True)
-        self.desk_fact = self.table("desk_fact", schemas.DESK_FACT)
+        self.desk_fact = self.table("desk_fact", schemas.DESK_FACT, by_month=True)
+        self.instruments = self.table("instruments", schemas.INPUT_TABLES["instruments"])
+        self.desk_limits = self.table("desk_limits", schemas.INPUT_TABLES["desk_limits"])
+        self.rescued_values = self.table("rescued_values", schemas.RESCUED_VALUES)
+        self.feed_shapes = self.table("feed_shapes", schemas.FEED_SHAPES)
+        self.skipped_files = self.table("skipped_files", "file_path string")
+        self.pull_plans = self.table("pull_plans")
+        self.pull_results = self.table("pull_results")
+        self.monitor = Editions(spark, f"{folder}/monitor")
+        self._runs = VersionLog(spark, f"{folder}/runs")
         self.quality_log = QualityLog(spark, f"{folder}/quality_log")
 
     def table(self, name: str, schema: str | None = None, by_month: bool = False) -> SnapshotTable:
         """A table of this edition, by name."""
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, by_month)
 
+    def stored(self) -> list[SnapshotTable]:
+        """Every table that holds data, those of other jobs and of the current monitor included."""
+        folders = (self.folder, self.monitor.current())
+        paths = (f"{folder}/{name}" for folder in folders for name in files.list_names(self.spark, folder))
+        return [SnapshotTable(self.spark, path) for path in paths if files.exists(self.spark, f"{path}/data")]
+
     def keeps_desks(self) -> bool:
         """Whether the positions are also stored by desk. Once they are, every run keeps them current."""
         return self.desk_positions.version() > 0
@@ -68,8 +89,11 @@ class Tables:
 
     def start_run(self) -> int:
         """Note that a load begins, and return its number, counted from 1."""
-        runs = VersionLog(self.spark, f"{self.folder}/runs")
-        return runs.publish(runs.latest(), {"started_at": datetime.now(UTC).isoformat()}).number
+        return self._runs.publish(self._runs.latest(), {"started_at": datetime.now(UTC).isoformat()}).number
+
+    def last_run(self) -> int:
+        """The number of the last load that began."""
+        return self._runs.latest().number
 
 
 def open_tables(spark: SparkSession, warehouse: str | None = None) -> Tables:
@@ -78,5 +102,6 @@ def open_tables(spark: SparkSession, warehouse: str | None = None) -> Tables:
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
-    """Whether a load has ever been run into this folder."""
-    return files.exists(spark, f"{Editions(spark, folder).current()}/runs")
+    """Whether a folder has no input tables, but a load has been run into it."""
+    has_input = files.exists(spark, f"{folder}/rate_documents.parquet")
+    return not has_input and files.exists(spark, f"{Editions(spark, folder).current()}/runs")

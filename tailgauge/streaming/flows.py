@@ -1,5 +1,6 @@
 """The two ways in which a stream reaches a stored table."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,37 +12,35 @@ REPORT_EVERY_SECONDS = 2
 _OBSERVATION = "quality"
 
 
-def append_flow(
-    stream: DataFrame,
-    folder: str,
-    progress: str,
-    rules: Sequence[Rule] = (),
-    report: Callable[[int, list[RuleCount]], None] = lambda batch_id, counts: None,
-) -> None:
-    """Append the available rows to a Parquet folder exactly once, and report each batch's rule counts."""
+def append_flow(stream: DataFrame, folder: str, progress: str, rules: Sequence[Rule] = ()) -> list[RuleCount]:
+    """Append the available rows to a Parquet folder exactly once, and return their rule counts."""
     checked = expect(stream, rules, _OBSERVATION) if rules else stream
     query = _start(checked.writeStream.format("parquet").option("path", folder), progress)
-    reported = set()
-
-    def report_new_batches() -> None:
-        for batch in query.recentProgress if rules else ():
-            if batch.batchId not in reported and _OBSERVATION in batch.observedMetrics:
-                report(batch.batchId, rule_counts(rules, batch.observedMetrics[_OBSERVATION].asDict()))
-                reported.add(batch.batchId)
-
+    of_batch, has_ended = {}, False
     try:
-        while not query.awaitTermination(REPORT_EVERY_SECONDS):
-            report_new_batches()
+        # Spark keeps only the last hundred progress reports, so they are fetched along the way.
+        while not has_ended:
+            has_ended = query.awaitTermination(REPORT_EVERY_SECONDS)
+            for batch in query.recentProgress if rules else ():
+                if _OBSERVATION in batch.observedMetrics:
+                    of_batch[batch.batchId] = Counter(batch.observedMetrics[_OBSERVATION].asDict())
     finally:
         query.stop()
-        report_new_batches()
+    return rule_counts(rules, sum(of_batch.values(), Counter()))
 
 
 def batch_flow(
     stream: DataFrame, apply: Callable[[DataFrame], object], progress: str, output_mode: str = "append"
 ) -> None:
     """Hand each available batch to `apply`. After a stop the last batch comes again, so `apply` must be idempotent."""
-    query = _start(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: apply(batch)), progress)
+    numbered_batch_flow(stream, lambda batch, _: apply(batch), progress, output_mode)
+
+
+def numbered_batch_flow(
+    stream: DataFrame, apply: Callable[[DataFrame, int], object], progress: str, output_mode: str = "append"
+) -> None:
+    """`batch_flow` with each batch's number, which is the same when the batch comes again."""
+    query = _start(stream.writeStream.outputMode(output_mode).foreachBatch(apply), progress)
     try:
         query.awaitTermination()
     finally:

@@ -9,10 +9,11 @@ from tailgauge.methodology import IMPLAUSIBLE_MOVE
 from tailgauge.operators.ordered import ordered_groups, previous
 from tailgauge.schemas import PAIR_DAY
 from tailgauge.sources.feeds import watching
+from tailgauge.storage.derived import differences, first_dates, rows_since
 from tailgauge.storage.scratch import materialize
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
-from tailgauge.streaming.per_pair import refresh_pairs
+from tailgauge.streaming.state import follow_state
 
 DELIVERIES = (
     "date date, currency_pair string, ingestion_time timestamp, source_file string, "
@@ -36,9 +37,14 @@ def stream_rate_jump_alerts(
     deliveries = tables.table("jump_alerts_state", DELIVERIES, by_month=True)
     alerts = tables.table("jump_alerts", ALERTS)
 
+    def revise(changed: DataFrame) -> DataFrame:
+        starts = first_dates(changed)
+        found = find_jumps(materialize(_deliveries_in_play(deliveries.read(), starts)))
+        return differences(rows_since(alerts.read(), starts), rows_since(found, starts), DELIVERY)
+
     def take(batch: DataFrame) -> None:
         deliveries.upsert(batch, DELIVERY, CLOSE_PRECEDENCE)
-        refresh_pairs(alerts, batch, deliveries.read(), find_jumps)
+        follow_state(alerts, DELIVERY, deliveries, find_jumps, revise)
 
     with watching(spark, data_dir, files_per_batch) as source:
         batch_flow(close_versions(source.rates()), take, tables.progress("jump_alerts", source.name))
@@ -80,6 +86,17 @@ def find_jumps(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _deliveries_in_play(deliveries: DataFrame, starts: DataFrame) -> DataFrame:
+    """Those from each pair's start on, and back to the last day that was known when the first of these came."""
+    day, arrival = F.col("date"), F.col("ingestion_time")
+    affected = deliveries.join(starts, "currency_pair").where(day >= F.col("since"))
+    firsts = materialize(affected.groupBy(*starts.columns).agg(F.min(arrival).alias("first")))
+    was_known = (day < F.col("since")) & (arrival <= F.col("first"))
+    reach = F.coalesce(F.max(F.when(was_known, day)), F.min(day)).alias("since")
+    reaches = deliveries.join(firsts, "currency_pair").groupBy("currency_pair").agg(reach)
+    return rows_since(deliveries, materialize(reaches))
+
+
 def _is_far_from(earlier_close: Column) -> Column:
     return F.abs(F.col("close") - earlier_close) >= IMPLAUSIBLE_MOVE * F.abs(earlier_close)
 

@@ -7,13 +7,16 @@ from tailgauge.functions.windows import pair_series, whole
 from tailgauge.market.lookback import within_reach
 from tailgauge.market.rates import CLOSE_PRECEDENCE, close_versions
 from tailgauge.market.returns import compute_returns
+from tailgauge.methodology import LOOKBACK
 from tailgauge.risk.fact import value_history, with_positions
 from tailgauge.risk.positions import POSITION_PRECEDENCE, position_versions
 from tailgauge.schemas import PAIR_DAY, POSITIONS
 from tailgauge.sources.feeds import watching
+from tailgauge.storage.derived import first_dates, rows_just_before, rows_since
+from tailgauge.storage.scratch import materialize
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
-from tailgauge.streaming.per_pair import refresh_pairs
+from tailgauge.streaming.state import follow_state
 
 # Both feeds share one state table, so a batch changes both at once. Each leaves the other's columns null.
 STATE = f"feed string, {POSITIONS}, open decimal(18,6), close decimal(18,6)"
@@ -33,9 +36,12 @@ def stream_latest_var(
     state = tables.table("latest_var_state", STATE, by_month=True)
     latest = tables.table("latest_var", LATEST)
 
+    def revise(changed: DataFrame) -> DataFrame:
+        return _revised(latest.read(), state.read(), first_dates(changed))
+
     def take(batch: DataFrame) -> None:
         state.upsert(batch, [*PAIR_DAY, "feed"], PRECEDENCE)
-        refresh_pairs(latest, batch, state.read(), _newest_by_pair)
+        follow_state(latest, ["currency_pair"], state, _newest_by_pair, revise)
 
     with watching(spark, data_dir, files_per_batch) as source:
         closes = close_versions(source.rates()).withColumn("feed", F.lit("rates"))
@@ -45,6 +51,21 @@ def stream_latest_var(
     return latest.read()
 
 
+def _revised(latest: DataFrame, state: DataFrame, starts: DataFrame) -> DataFrame:
+    """The patch for changes from each pair's start on, for which only those days and their lookback are valued.
+
+    A pair's older history counts only if its newest figure lay among those days and none is left there.
+    """
+    reach = starts.withColumn("since", F.date_sub("since", LOOKBACK.days))
+    recent = rows_since(state, reach).union(rows_just_before(state.where(F.col("feed") == "rates"), reach, 1))
+    fresh = materialize(rows_since(_newest_by_pair(recent), starts))
+    lost = rows_since(latest, starts).join(fresh, "currency_pair", "anti").select("currency_pair")
+    if lost.isEmpty():
+        return fresh
+    older = lost.join(_newest_by_pair(state.join(lost, "currency_pair", "semi")), "currency_pair", "left")
+    return fresh.unionByName(older).withColumn("is_deleted", F.isnull("date"))
+
+
 def _newest_by_pair(state: DataFrame) -> DataFrame:
     """Each pair's last held day is found first, so that only its lookback is gathered."""
     feed, day, last_held = F.col("feed"), F.col("date"), F.col("last_held")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tailgauge import schemas
 from tailgauge.functions.money import LONG, SHORT, total_size
+from tailgauge.risk.positions import POSITION_PRECEDENCE, position_versions
 from tailgauge.sources.feeds import watching
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
-from tailgauge.streaming.ingest import upsert_positions
+from tailgauge.streaming.state import follow_pair_days
 
 SCHEMA = "date date, currency_pair string, desk_count bigint, long_size double, short_size double, net_size double"
 
@@ -18,16 +19,16 @@ def stream_net_positions(
 ) -> DataFrame:
     """Keep the firm's totals per date and pair current while lines and corrections arrive.
 
-    The touched months are summed anew from the winning lines. Adding and taking back differences would be less
-    work, but it would go wrong on a replayed batch and leave floating-point residue where a total should be 0.
+    The touched pairs and dates are summed anew from the winning lines. Adding and taking back differences would be
+    less work, but it would go wrong on a replayed batch and leave floating-point residue where a total should be 0.
     """
     tables = open_tables(spark, warehouse)
     winners = tables.table("net_positions_state", schemas.POSITIONS, by_month=True)
     totals = tables.table("net_positions", SCHEMA, by_month=True)
 
     def take(lines: DataFrame) -> None:
-        months = upsert_positions(winners, lines, schemas.DESK_PAIR_DAY)
-        totals.rewrite(months, lambda _: net_by_pair(winners.read(months)))
+        winners.upsert(position_versions(lines, schemas.DESK_PAIR_DAY), schemas.DESK_PAIR_DAY, POSITION_PRECEDENCE)
+        follow_pair_days(totals, schemas.PAIR_DAY, winners, net_by_pair)
 
     with watching(spark, data_dir, files_per_batch) as source:
         batch_flow(source.positions(), take, tables.progress("net_positions", source.name))

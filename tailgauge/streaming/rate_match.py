@@ -16,6 +16,7 @@ from tailgauge.schemas import DESK_PAIR_DAY, PAIR_DAY
 from tailgauge.sources.feeds import watching
 from tailgauge.storage.warehouse import open_tables
 from tailgauge.streaming.flows import batch_flow
+from tailgauge.streaming.state import follow_pair_days
 
 MATCH_HOURS = 48
 
@@ -34,8 +35,8 @@ def stream_position_rate_match(
     matches = tables.table("rate_matches", MATCHES, by_month=True)
 
     def take(batch: DataFrame) -> None:
-        months = seen.upsert(batch, [*DESK_PAIR_DAY, "ingestion_time"], precedence=[])
-        matches.rewrite(months, lambda _: match_arrivals(seen.read(months)))
+        seen.upsert(batch, [*DESK_PAIR_DAY, "ingestion_time"], precedence=[])
+        follow_pair_days(matches, [*DESK_PAIR_DAY, "position_time"], seen, match_arrivals)
 
     with watching(spark, data_dir, files_per_batch) as source:
         batch_flow(arrivals(source.rates(), source.positions()), take, tables.progress("rate_matches", source.name))

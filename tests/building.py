@@ -19,6 +19,7 @@ _BAR = pa.struct({name: _WHOLE if name in ("t", "n") else _NUMBER for name in "t
 _FILES = {"file_path": _TEXT, "modified_at": _INSTANT, "body": _TEXT}
 _COLUMNS = {
     "instruments": {"currency_pair": _TEXT, "base_size": _TEXT},
+    "desk_limits": {"desk": _TEXT, "valid_from": pa.date32(), "var_limit_usd": _NUMBER},
     "rate_documents": {"source_file": _TEXT, "ticker": _TEXT, "results": pa.list_(_BAR), "ingestion_time": _INSTANT},
     "position_lines": {
         "date": _TEXT,
@@ -122,9 +123,16 @@ def awkward_tables(seed: int, wild: bool) -> dict[str, list[dict]]:
         "position_lines": lines,
         "rate_files": list(_rate_files(chance)),
         "position_files": list(_position_files(chance, lines)),
+        "desk_limits": list(_limits(chance)),
     }
 
 
+def _limits(chance: random.Random) -> Iterator[dict]:
+    for desk in DESKS[1:] * 12:
+        amount = chance.choice([None, NAN, INFINITY, -5.0, 0.0, *(chance.uniform(100, 400) for _ in range(10))])
+        yield {"desk": desk, "valid_from": chance.choice([None, *map(day, range(5, 80, 7))]), "var_limit_usd": amount}
+
+
 def _quoted_days(chance: random.Random, pair: str) -> list[int]:
     special = {
         "EURUSD": range(-300, LAST_DAY),

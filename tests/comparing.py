@@ -40,13 +40,19 @@ def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> int:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    _assert_close(actual.column_names, _tuples(actual), _tuples(expected))
+    _assert_close(actual.column_names, _tuples(_with_text_dates(actual)), _tuples(_with_text_dates(expected)))
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     _assert_close(result.columns, _tuples(result.toArrow()), list(expected))
 
 
+def _with_text_dates(table: pa.Table) -> pa.Table:
+    """The week of Python's first date begins before that date."""
+    fields = [field.with_type(pa.string()) if field.type == pa.date32() else field for field in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailgauge.cli import main
+from tailgauge.operators.expectations import RuleCount
 from tailgauge.plans import monitor
 from tailgauge.plans.audit import loaded_files
 from tailgauge.plans.daily import run
@@ -16,9 +17,9 @@ from tailgauge.plans.refresh import ImplausibleReturnsError, try_refresh_returns
 from tailgauge.sources.feeds import landing_folders, loaded_history
 from tailgauge.sources.rescue import feed_field_rescue
 from tailgauge.storage.warehouse import open_tables
-from tailgauge.streaming.ingest import load_raw
+from tailgauge.streaming.ingest import load_raw, position_files_ingest
 from tailgauge.streaming.latest_var import stream_latest_var
-from tests.building import add_rows, at, bar, closes_frame, day, document, line
+from tests.building import add_rows, at, bar, closes_frame, day, document, landed, line
 from tests.comparing import assert_as_defined, assert_rows
 
 
@@ -71,12 +72,13 @@ def test_a_stopped_run_is_finished_by_the_next_and_a_further_one_changes_nothing
     keyed = [tables.rates, tables.positions, tables.returns, tables.fact]
     versions = [table.version() for table in keyed]
     run(spark, warehouse, sources)
-    assert [table.version() for table in keyed] == versions == [2, 2, 1, 1]
+    assert [table.version() for table in keyed] == versions == [1, 1, 1, 1]
     assert_as_defined(tables.staged_rates.read().drop("processed_time"), "rate_bars_flatten", awkward_data)
     assert_as_defined(tables.rates.read(), "rates_upsert", awkward_data)
     assert_as_defined(tables.positions.read(), "positions_upsert", awkward_data)
     assert_as_defined(tables.fact.read(), "var_fact", awkward_data)
-    assert_as_defined(tables.quality_log.read().drop("entry", "recorded_at"), "expectation_report", awkward_data)
+    logged = tables.quality_log.read().groupBy("rule", "action").sum("checked_rows", "failed_rows")
+    assert_as_defined(logged.toDF(*RuleCount._fields), "expectation_report", awkward_data)
 
 
 def test_a_full_run_forgets_withdrawn_input_and_an_incremental_run_goes_on_from_it(spark, tmp_path, warehouse):
@@ -137,6 +139,22 @@ def test_landed_files_are_loaded_once_however_old_their_time(spark, tmp_path, wa
     )
 
 
+def test_every_odd_file_is_loaded_or_reported(spark, tmp_path, warehouse):
+    answer, marked = '{"ticker": "C:EURUSD"}', '\N{BYTE ORDER MARK}{"currency_pair": "EURUSD"}'
+    too_deep = '{"ticker": "C:EURUSD", "note": ' + "[" * 1001 + "]" * 1001 + "}"
+    texts = {"rates/a/C:EURUSD_1.json": answer, "rates/a/deep.json": too_deep, "positions/marked.json": marked}
+    hidden = ["positions/.x.json", "positions/_desk.json", "rates/_redo/ok.json", "rates/v1.0/b/_c.json"]
+    for path, text in (texts | dict.fromkeys(hidden, answer)).items():
+        land(tmp_path, path, text, at(0))
+    tables = run(spark, warehouse, [landing_folders(spark, str(tmp_path))])
+    assert_rows(loaded_files(tables).select("file_name"), [("C:EURUSD_1.json",), ("marked.json",)])
+    assert_rows(tables.skipped_files.read(), [(f"landing/{path.removesuffix('/ok.json')}",) for path in hidden])
+    rescued = tables.rescued_values.read().select("file_path", "raw_value")
+    assert_rows(rescued, [("landing/rates/a/deep.json", too_deep)])
+    as_table = add_rows(tmp_path / "data", position_files=[landed("positions/marked.json", marked)])
+    assert_rows(position_files_ingest(spark, as_table).select("currency_pair"), [("EURUSD",)])
+
+
 def test_fields_are_rescued_from_real_files_too(spark, tmp_path):
     land(tmp_path, "rates/daily/a.json", '{"ticker": 5}', at(0))
     land(tmp_path, "positions/b.json", '{}\n\n{"book": "G10"}', at(0))

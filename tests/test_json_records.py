@@ -7,12 +7,13 @@ from collections.abc import Iterator
 import pytest
 
 from tailgauge.jobs import JOBS
-from tailgauge.sources import records, tables
+from tailgauge.session import scoped_settings
+from tailgauge.sources import records
 from tailgauge.sources.inference import feed_schema_inference
 from tailgauge.sources.rescue import feed_field_rescue
 from tailgauge.sources.tables import read_table
 from tests.building import add_rows, at, landed
-from tests.comparing import assert_rows, assert_same_rows, run_sql
+from tests.comparing import assert_rows, run_sql
 
 JSON_TYPES = {
     str: "string",
@@ -89,13 +90,25 @@ def test_inference_equals_a_walk_through_every_record(spark, data):
     assert_rows(feed_schema_inference(spark, data), expected)
 
 
-@pytest.mark.parametrize(
-    "name", ["rate_files_ingest", "position_files_ingest", "feed_field_rescue", "feed_schema_inference"]
-)
-def test_sharing_a_small_table_among_the_cores_changes_no_row(spark, wild_data, monkeypatch, name):
-    unshared = JOBS[name](spark, wild_data).toArrow()
-    monkeypatch.setattr(tables, "TEXT_BYTES_PER_TASK", 1)
-    assert_same_rows(JOBS[name](spark, wild_data).toArrow(), unshared)
+def test_a_whole_number_may_be_written_with_a_fraction_or_an_exponent(spark, tmp_path):
+    body = '{"results": [{"t": 1735776000000.0, "n": 5e1}, {"t": 1e19, "n": 5.5}]}'
+    data = add_rows(tmp_path, rate_files=[landed("rates/a/b.json", body)])
+    bars = JOBS["rate_files_ingest"](spark, data).select("results.t", "results.n")
+    assert_rows(bars, [([1735776000000, None], [50, None])])
+
+
+def test_a_number_beyond_the_doubles_stays_a_number(spark, tmp_path):
+    data = add_rows(tmp_path, rate_files=[landed("rates/a/b.json", '{"x": -1e400, "y": [[[[[1e400]]]]]}')])
+    assert_rows(feed_field_rescue(spark, data).select("raw_value"), [("-1e999",), ("[[[[[1e999]]]]]",)])
+    numbers = feed_schema_inference(spark, data).where("json_type != 'array'").select("path", "json_type")
+    assert_rows(numbers, [("x", "number"), ("y[][][][][]", "number")])
+
+
+def test_a_job_sets_its_parser_up_itself_and_leaves_the_session_as_it_was(spark, tricky_data):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    with scoped_settings(spark, {setting: "false"}):
+        assert JOBS["rate_files_ingest"](spark, tricky_data).where("ticker = 'C:EURUSD'").count() == 1
+        assert spark.conf.get(setting) == "false"
 
 
 def all_records(data: str) -> Iterator[tuple]:

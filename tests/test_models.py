@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tailgauge.datasets import open_datasets
 from tailgauge.market.returns import return_series
 from tailgauge.methodology import TRAINING_CUTOFF
+from tailgauge.models import clusters, regimes
 from tailgauge.models.breaches import predict_breaches, var_breach_model
 from tailgauge.models.clusters import MEASURES, cluster_pairs, pair_risk_clusters
 from tailgauge.models.factors import principal_factors, return_principal_factors
@@ -101,7 +102,8 @@ def test_predictions_ignore_later_rates(spark, sample_data):
     def early_predictions(known):
         forecasts = forecast_volatility(known).drop("actual_volatility")
         chances = predict_breaches(positions, known).drop("breach")
-        return [sorted(rows.where("date <= '2025-09-10'").collect()) for rows in (forecasts, chances)]
+        states = label_regimes(return_series(known), regimes.FIRST_GUESS).drop("turbulence_probability", "regime")
+        return [sorted(rows.where("date <= '2025-09-10'").collect()) for rows in (forecasts, chances, states)]
 
     assert early_predictions(shaken) == early_predictions(returns)
 
@@ -213,3 +215,10 @@ def test_the_same_input_gives_the_same_model_on_any_partitioning(spark, sample_d
     other_tasks = {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with scoped_settings(spark, other_tasks):
         assert sorted(job(spark, sample_data).collect()) == first
+
+
+@pytest.mark.parametrize(("module", "job"), [(clusters, pair_risk_clusters), (regimes, volatility_regimes)])
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_data, monkeypatch, module, job):
+    monkeypatch.setattr(module, "MOST_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        job(spark, sample_data)

@@ -1,7 +1,6 @@
 import random
 from itertools import groupby
 
-import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 

@@ -3,14 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.datasets import open_datasets
 from tailgauge.jobs import JOBS
 from tailgauge.operators.latest import latest_versions
 from tailgauge.risk import fact
-from tailgauge.storage.scratch import materialize_measured
+from tailgauge.storage.scratch import materialize
 
 WINDOWS_OVER_HISTORY = ["daily_var_history", "expected_shortfall", "ten_day_var", "ewma_var", "filtered_historical_var"]
 
@@ -53,17 +53,17 @@ def test_a_filter_on_the_fact_reaches_the_scan(spark, sample_data, plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(currency_pair,EURUSD\)", plan_of(one_pair, "formatted"))
 
 
-def test_the_latest_book_scans_only_the_lines_of_recent_dates(spark, sample_data, plan_of, monkeypatch):
+def test_the_latest_book_scans_only_the_lines_of_its_date(spark, sample_data, plan_of, monkeypatch):
     plans = []
 
-    def note_plan(rows: DataFrame, measure: Column) -> tuple:
+    def note_plan(rows: DataFrame) -> DataFrame:
         plans.append(plan_of(rows, "formatted"))
-        return materialize_measured(rows, measure)
+        return materialize(rows)
 
-    monkeypatch.setattr(fact, "materialize_measured", note_plan)
+    monkeypatch.setattr(fact, "materialize", note_plan)
     assert not open_datasets(spark, sample_data).latest_book.isEmpty()
     (plan,) = plans
-    assert re.search(r"PushedFilters: .*In\(date, \[2025-12-", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(date,2025-12-", plan)
     assert "Broadcast" not in plan
 
 

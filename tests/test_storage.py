@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tailgauge.operators.expectations import RuleCount
-from tailgauge.storage import scratch
+from tailgauge.storage import scratch, snapshots
 from tailgauge.storage.quality_log import QualityLog
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.versions import VersionLog
@@ -25,13 +25,35 @@ def upsert(table: SnapshotTable, *rows: tuple) -> None:
     table.upsert(frame(table.spark, rows, SCHEMA), ["date"], ["version"])
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(table):
+def test_an_upsert_writes_only_the_rows_that_win(spark, table):
     upsert(table, (day(0), 1, 10), (day(40), 2, 20))
-    january_files = table.read([JANUARY]).inputFiles()
-    upsert(table, (day(40), 1, 99), (day(41), 1, 30))
+    january_files, folders = table.read([JANUARY]).inputFiles(), table.live_folders()
+    upsert(table, (day(0), 1, 10), (day(40), 1, 99), (day(41), 1, 30))
     assert table.read([JANUARY]).inputFiles() == january_files
     assert_rows(table.read(), [(day(0), 1, 10), (day(40), 2, 20), (day(41), 1, 30)])
-    assert [Path(folder).name for folder in table.superseded_folders()] == [f"month={FEBRUARY}"]
+    (patch,) = set(table.live_folders()) - set(folders)
+    assert_rows(spark.read.parquet(patch).select("date"), [(day(41),)])
+    assert table.superseded_folders() == []
+
+    table.compact()
+    assert table.read([JANUARY]).inputFiles() == january_files
+    assert {Path(folder).name for folder in table.superseded_folders()} == {f"month={FEBRUARY}", Path(patch).name}
+
+
+def test_upkeep_merges_small_patches_and_folds_large_ones_in(table, monkeypatch):
+    rows = [(day(0), 1, 10), (day(0), 2, 20), (day(0), 3, 30), (day(40), 1, 40)]
+    for row in rows:
+        upsert(table, row)
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "TOLERATED_PATCH_SHARE", 100)
+        table.tidy()
+    assert len(table.read().inputFiles()) == 2
+    assert_rows(table.changed_since(3).select("date"), [(day(40),)])
+    assert_rows(table.read(), rows[2:])
+
+    table.tidy()
+    assert table.changed_since(3) is None and table.changed_since(table.version()).isEmpty()
+    assert_rows(table.read(), rows[2:])
 
 
 def test_a_reader_keeps_the_state_it_started_with(table):
@@ -50,10 +72,13 @@ def test_a_write_that_fails_or_is_not_approved_changes_nothing(spark, table):
     assert_rows(table.read(), [(day(0), 1, 10)])
 
 
-def test_a_rewrite_can_empty_a_month(table):
+def test_a_patch_can_empty_a_month(table):
     upsert(table, (day(0), 1, 10), (day(40), 1, 20))
-    table.rewrite([JANUARY], lambda stored: stored.where("amount < 0"))
-    assert_rows(table.read(), [(day(40), 1, 20)])
+    table.patch(table.read([FEBRUARY]).selectExpr("*", "true AS is_deleted"), ["date"])
+    for _ in range(2):
+        assert_rows(table.read(), [(day(0), 1, 10)])
+        assert_rows(table.read_last_month(), [(day(0), 1, 10)])
+        table.compact()
 
 
 def test_compaction_merges_files_and_survives_a_stop(spark, table, monkeypatch):

@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailgauge.jobs import JOBS
+from tailgauge.storage.quality_log import QualityLog
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import open_tables
-from tests.building import add_rows, awkward_tables
+from tests.building import add_rows, at, awkward_tables, bar, day, document, line
 from tests.comparing import assert_as_defined, assert_rows, defined_rows
 
 APPENDS = ["rate_files_ingest", "position_files_ingest", "rate_bars_flatten"]
@@ -39,16 +40,16 @@ def test_the_table_is_current_after_every_delivery(spark, tmp_path, warehouse, d
 
 @pytest.mark.parametrize("name", UPSERTS)
 def test_a_batch_replayed_after_a_stop_does_no_harm(spark, tmp_path, warehouse, deliveries, monkeypatch, name):
-    rewrite = SnapshotTable.rewrite
+    upsert = SnapshotTable.upsert
 
-    def rewrite_and_stop(*arguments):
-        rewrite(*arguments)
+    def upsert_and_stop(*arguments):
+        upsert(*arguments)
         raise RuntimeError("stopped after a write")
 
     for delivery in deliveries[:2]:
         data = add_rows(tmp_path / "data", **delivery)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped after a write"):
-            patched.setattr(SnapshotTable, "rewrite", rewrite_and_stop)
+            patched.setattr(SnapshotTable, "upsert", upsert_and_stop)
             JOBS[name](spark, data, warehouse)
         assert_as_defined(JOBS[name](spark, data, warehouse), name, data)
 
@@ -61,11 +62,39 @@ def test_several_batches_in_one_run(spark, tmp_path, warehouse, deliveries, name
     assert open_tables(spark, warehouse).table(name.removeprefix("stream_")).version() == len(deliveries)
 
 
-def test_warnings_are_counted_once_per_row(spark, tmp_path, warehouse, deliveries):
+def test_a_batch_of_one_line_derives_only_its_own_key(spark, tmp_path, warehouse, monkeypatch):
+    lines = [line(number, pair) for number in range(9) for pair in ("EURUSD", "USDJPY")]
+    data = add_rows(tmp_path / "data", position_lines=lines)
+    JOBS["stream_net_positions"](spark, data, warehouse)
+    add_rows(tmp_path / "data", position_lines=[line(3, "EURUSD", desk="Swaps")])
+    monkeypatch.setattr(SnapshotTable, "tidy", lambda table: None)
+    JOBS["stream_net_positions"](spark, data, warehouse)
+    written = open_tables(spark, warehouse).table("net_positions").changed_since(1)
+    assert_rows(written.select("date", "currency_pair", "net_size"), [(day(3), "EURUSD", 2000)])
+
+
+def test_the_latest_figure_falls_back_or_goes_when_its_return_is_dropped(spark, tmp_path, warehouse):
+    first = [document(pair, [bar(number, 1.0) for number in (0, 199, 200)], at(200)) for pair in ("EURUSD", "USDJPY")]
+    lines = [line(0, "EURUSD"), line(200, "EURUSD"), line(200, "USDJPY")]
+    JOBS["stream_latest_var"](spark, add_rows(tmp_path / "data", rate_documents=first, position_lines=lines), warehouse)
+    withdrawn = [document(pair, [bar(200, None)], at(201)) for pair in ("EURUSD", "USDJPY")]
+    latest = JOBS["stream_latest_var"](spark, add_rows(tmp_path / "data", rate_documents=withdrawn), warehouse)
+    assert_rows(latest.select("currency_pair", "date"), [("EURUSD", day(0))])
+
+
+def test_warnings_are_counted_once_per_row_even_across_a_stop(spark, tmp_path, warehouse, deliveries, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
     for delivery in [*deliveries, {}]:
         data = add_rows(tmp_path / "data", **delivery)
-        JOBS["rate_files_ingest"](spark, data, warehouse)
-        JOBS["position_files_ingest"](spark, data, warehouse)
+        for name in ("rate_files_ingest", "position_files_ingest"):
+            if delivery is deliveries[1]:
+                with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+                    patched.setattr(QualityLog, "record", stop)
+                    JOBS[name](spark, data, warehouse)
+            else:
+                JOBS[name](spark, data, warehouse)
     documents, lines = defined_rows("rate_files_ingest", data), defined_rows("position_files_ingest", data)
     checked = {
         "valid_ticker": [row["ticker"] for row in documents],

@@ -9,10 +9,10 @@ from tailgauge.datasets import open_datasets
 from tailgauge.jobs import JOBS
 from tailgauge.plans.daily import run
 from tailgauge.sources.feeds import loaded_history
-from tailgauge.sources.tables import read_table
+from tailgauge.storage.appends import AppendTable
 from tailgauge.storage.warehouse import open_tables
 from tests.building import add_rows, awkward_tables
-from tests.comparing import assert_as_defined
+from tests.comparing import assert_as_defined, assert_same_rows
 
 # Between them these use every dataset.
 READERS = [
@@ -25,6 +25,7 @@ READERS = [
     "cross_pair_var_usd",
     "desk_var_trend",
     "historical_stress_replay",
+    "var_limit_usage",
 ]
 
 
@@ -32,7 +33,6 @@ READERS = [
 def loaded_warehouse(spark, awkward_data, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("loaded"))
     run(spark, folder, [loaded_history(spark, awkward_data)])
-    read_table(spark, awkward_data, "instruments").write.parquet(f"{folder}/instruments.parquet")
     return folder
 
 
@@ -52,7 +52,7 @@ def test_stored_tables_have_their_declared_columns(spark, loaded_warehouse, name
     assert stored.dtypes == spark.createDataFrame([], getattr(schemas, name.upper())).dtypes
 
 
-def test_desk_tables_catch_up_when_first_asked_for_and_are_kept_from_then_on(spark, tmp_path, warehouse):
+def test_desk_tables_catch_up_when_first_asked_for_and_are_kept_from_then_on(spark, tmp_path, warehouse, monkeypatch):
     tables = awkward_tables(seed=1, wild=False)
     data = add_rows(tmp_path / "data", rate_documents=tables["rate_documents"])
     for part, by_desk in enumerate([False, True, False]):
@@ -62,3 +62,12 @@ def test_desk_tables_catch_up_when_first_asked_for_and_are_kept_from_then_on(spa
     assert all("/desk_fact/" in file for file in stored.desk_fact.inputFiles())
     assert_as_defined(stored.desk_positions, "desk_positions_upsert", data)
     assert_as_defined(stored.desk_fact, "desk_var_fact", data)
+    monkeypatch.delattr(AppendTable, "read")
+    assert_as_defined(JOBS["historical_stress_replay"](spark, warehouse), "historical_stress_replay", data)
+
+
+def test_the_sampling_error_needs_no_raw_table(spark, awkward_data, loaded_warehouse, monkeypatch):
+    monkeypatch.delattr(AppendTable, "read")
+    job = JOBS["var_sampling_error"]
+    stored, derived = (job(spark, folder).toArrow() for folder in (loaded_warehouse, awkward_data))
+    assert_same_rows(stored, derived)

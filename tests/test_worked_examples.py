@@ -16,8 +16,8 @@ from tailgauge.plans.monitor import risk_monitor_refresh
 from tailgauge.plans.refresh import var_fact
 from tailgauge.risk import reports
 from tailgauge.risk.controls import check_bands
-from tailgauge.risk.diversification import allocate_to_holdings
-from tailgauge.risk.traffic_light import assign_zones
+from tailgauge.risk.diversification import allocate_to_holdings, close_out_each_pair
+from tailgauge.risk.traffic_light import assign_zones, desk_outcomes
 from tailgauge.rules import VALID_RETURN
 from tailgauge.sources.desk_feeds import find_silences, position_restatements
 from tailgauge.sources.downloads import plan_backfill, rate_pull_plan, run_date
@@ -220,6 +220,32 @@ def test_the_zones_of_250_days_begin_at_18_and_27_breaches(spark):
     assert_rows(zones.select("breaches", "zone"), [(17, "green"), (18, "yellow"), (26, "yellow"), (27, "red")])
 
 
+def test_one_observation_gives_no_zone(spark):
+    zones = assign_zones(frame(spark, [(day(0), "Spot", True)], "date date, desk string, breach boolean"))
+    assert_rows(zones.select("observations", "zone"), [(1, None)])
+
+
+def test_a_desk_is_tested_on_its_next_trading_day_alone(spark):
+    returns = returns_frame(spark, {"USDJPY": {0: -0.01, 1: 0.02}, "USDCHF": {0: -0.01, 9: -0.1}})
+    held = [(day(0), pair, "Spot", "LONG", 100.0, "a", at(0)) for pair in ("USDJPY", "USDCHF")]
+    positions = frame(spark, held, schemas.POSITIONS)
+    assert_rows(desk_outcomes(positions, returns), [(day(0), "Spot", 1, 2, False)])
+
+
+def test_a_misspelt_desk_is_the_same_desk(spark, tmp_path):
+    lines = [line(0, "EURUSD"), line(0, "USDJPY"), line(1, "EURUSD", desk="SPOT "), line(3, "EURUSD")]
+    silences = find_silences(read_table(spark, add_rows(tmp_path, position_lines=lines), "position_lines"), day(4))
+    assert_rows(silences, [("Spot", day(2), day(2), 1, False)])
+
+
+def test_closing_out_an_outsized_position_leaves_the_others_exact(spark):
+    returns = returns_frame(spark, {"BIG": {0: -0.0123}, "SMALL": {0: -0.014355}})
+    held = [(day(0), "BIG", 1e18), (day(0), "SMALL", 1e3)]
+    book = frame(spark, held, "date date, currency_pair string, exposure_usd double")
+    without = close_out_each_pair(book, returns).select("currency_pair", "var_without_pair_usd")
+    assert_rows(without, [("BIG", 14.355), ("SMALL", 1.23e16)])
+
+
 def test_a_desk_that_has_stopped_reporting_has_an_ongoing_silence(spark, tmp_path):
     lines = [line(0, "EURUSD"), line(1, None), line(3, "EURUSD"), line(99, "EURUSD"), line(5, "EURUSD", desk="New")]
     silences = find_silences(read_table(spark, add_rows(tmp_path, position_lines=lines), "position_lines"), day(6))
