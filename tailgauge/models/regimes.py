@@ -27,6 +27,9 @@ SMALLEST_GAIN_PER_RETURN = 1e-4
 PAIRS_PER_BLOCK = 1024
 DECIMALS = 6
 
+# The daily volatilities that a pair may have, about a fifth apart.
+POSSIBLE_VOLATILITIES = np.geomspace(1e-7, 1, 90)
+
 # Where each part of a task's counts ends: starts, transitions, days and squares by regime, and the log-likelihood.
 COUNT_ENDS = [2, 6, 8, 10, 11]
 
@@ -48,7 +51,6 @@ FIRST_GUESS = RegimeModel(np.array([0.75, 0.25]), np.array([[0.97, 0.03], [0.09,
 
 class _Posterior(NamedTuple):
     squares: np.ndarray
-    filtered: np.ndarray
     smoothed: np.ndarray
     transition_counts: np.ndarray
     log_likelihood: float
@@ -79,7 +81,7 @@ def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
     """One row per return, with its regime.
 
     `turbulence_probability` weighs the days on both sides, and `filtered_probability` only the day and those before
-    it: there, even the pair's own volatility is the one known so far.
+    it, even for the pair's own volatility.
     """
     labelled = series.mapInArrow(partial(_probabilities, model), SCHEMA)
     return labelled.withColumn("regime", F.when(F.col("turbulence_probability") > 0.5, "turbulent").otherwise("calm"))
@@ -113,7 +115,7 @@ def _expected_counts(model: RegimeModel, batches: Iterable[pa.RecordBatch]) -> I
 
 def _probabilities(model: RegimeModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in series_blocks(batches, PAIRS_PER_BLOCK):
-        found, at_the_time = _forward_backward(model, block), _forward_backward(model, block, hindsight=False)
+        found = _forward_backward(model, block)
         pair, day = np.nonzero(block.is_filled)
         yield pa.record_batch(
             {
@@ -121,17 +123,30 @@ def _probabilities(model: RegimeModel, batches: Iterable[pa.RecordBatch]) -> Ite
                 "currency_pair": block.pairs.take(pair),
                 "daily_return": block.returns[pair, day],
                 "turbulence_probability": found.smoothed[day, pair, TURBULENT].round(DECIMALS),
-                "filtered_probability": at_the_time.filtered[day, pair, TURBULENT].round(DECIMALS),
+                "filtered_probability": _as_known_then(model, block)[day, pair].round(DECIMALS),
             }
         )
 
 
-def _forward_backward(model: RegimeModel, block: SeriesBlock, hindsight: bool = True) -> _Posterior:
+def _as_known_then(model: RegimeModel, block: SeriesBlock) -> np.ndarray:
+    """The chance of turbulence by day and pair. A pair's volatility is unknown too, and is learnt along the way."""
+    variances = POSSIBLE_VOLATILITIES[:, None] ** 2 * model.variances
+    expected, chances = model.start, []
+    for squares in block.returns.T[..., None, None] ** 2:
+        log_density = -0.5 * (np.log(variances) + squares / variances) * (squares > 0)
+        # The floor keeps a volatility that has long looked impossible within reach, should a peg break.
+        joint = np.maximum(expected, 1e-30) * np.exp(log_density - log_density.max(axis=(1, 2), keepdims=True))
+        joint /= joint.sum(axis=(1, 2), keepdims=True)
+        chances.append(joint[..., TURBULENT].sum(axis=1))
+        expected = joint @ model.transitions
+    return np.array(chances)
+
+
+def _forward_backward(model: RegimeModel, block: SeriesBlock) -> _Posterior:
     """Regime probabilities by day, pair and regime. Padding is 0 and so, like a frozen quote, carries no evidence."""
     squares = block.returns.T**2
     moved = squares > 0
-    total = np.sum if hindsight else np.cumsum
-    squares = np.divide(squares * total(moved, axis=0), total(squares, axis=0), out=np.zeros_like(squares), where=moved)
+    squares = np.divide(squares * moved.sum(axis=0), squares.sum(axis=0), out=np.zeros_like(squares), where=moved)
     log_density = -0.5 * (np.log(model.variances) + squares[..., None] / model.variances) * moved[..., None]
     peak = log_density.max(axis=2, keepdims=True)
     evidence = np.exp(log_density - peak)
@@ -151,4 +166,4 @@ def _forward_backward(model: RegimeModel, block: SeriesBlock, hindsight: bool =
 
     arrivals = (evidence * future * block.is_filled.T[..., None])[1:]
     transition_counts = model.transitions * (filtered[:-1].reshape(-1, 2).T @ arrivals.reshape(-1, 2))
-    return _Posterior(squares, filtered, filtered * future, transition_counts, float((np.log(scale) + peak).sum()))
+    return _Posterior(squares, filtered * future, transition_counts, float((np.log(scale) + peak).sum()))
