@@ -4,7 +4,7 @@ Nothing is shuffled. A task cuts its partition into pieces, merges each differen
 again in the order of the texts. A partition with more than `INDEX_BYTES` of text is indexed in several windows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,11 +28,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Repeated rows, other columns and empty tables pass through, except that a column
     named `token_ids` is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _share(documents, vocabulary)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return encode_texts(batches, shared.value)
+        return encode_texts(batches, shared())
 
     return documents.withColumn("token_ids", token_ids(text_or_empty()))
 
@@ -43,12 +43,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, a null list is empty, and bytes that aren't UTF-8 become U+FFFD. Rows and other
     columns pass through as in `encode`.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _share(encoded, vocabulary)
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         parts = weighted_slices(pc.list_value_length(ids).to_numpy(), SLICE_BYTES)
-        return pa.concat_arrays([decode_ids(ids[part], shared.value) for part in parts])
+        return pa.concat_arrays([decode_ids(ids[part], shared()) for part in parts])
 
     return encoded.withColumn("decoded", decoded(F.coalesce("token_ids", F.array())))
 
@@ -58,13 +58,13 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, packed: bool
 
     With `packed`, the ids are one binary value of little-endian unsigned 32-bit integers, as training loaders read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _share(documents, vocabulary)
 
     @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded string")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in encode_texts(batches, shared.value):
+        for ids in encode_texts(batches, shared()):
             counts = pc.list_value_length(ids).cast(pa.int64())
-            columns = [_packed(ids) if packed else ids, counts, decode_ids(ids, shared.value)]
+            columns = [_packed(ids) if packed else ids, counts, decode_ids(ids, shared())]
             yield pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "decoded"])
 
     fields = {name: F.col("token_ids")[name] for name in ("token_ids", "n_tokens", "decoded")}
@@ -95,6 +95,12 @@ def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)], pa.string())
 
 
+def _share(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[], Vocabulary]:
+    """Only the plain fields are broadcast, so that executors need not have this package."""
+    fields = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    return lambda: Vocabulary(**fields.value)
+
+
 def _encode_window(window: list[tuple[pa.Array, np.ndarray]], vocabulary: Vocabulary) -> Iterator[pa.Array]:
     numbered = pa.chunked_array([pieces for pieces, _ in window], pa.binary()).dictionary_encode().combine_chunks()
     ids_of_piece = encode_pieces(numbered.dictionary, vocabulary)
