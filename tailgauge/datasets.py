@@ -142,7 +142,7 @@ class StoredDatasets(Datasets):
 
     @cached_property
     def instruments(self) -> DataFrame:
-        return self._tables.instruments.read() if self._tables.instruments.version() else super().instruments
+        return self._tables.instruments.read()
 
     @cached_property
     def desk_limits(self) -> DataFrame:

@@ -50,8 +50,9 @@ def first_dates(rows: DataFrame, days_before: int = 0) -> DataFrame:
 
 
 def rows_since(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """The rows of the pairs of `first_dates`, from each one's date on."""
-    return rows.join(starts, "currency_pair").where(F.col("date") >= F.col("since")).select(*rows.columns)
+    """The rows of the pairs of `first_dates`, from each one's date on. The scan skips what precedes them all."""
+    recent = rows.where(F.col("date") >= starts.agg(F.min("since")).scalar())
+    return recent.join(starts, "currency_pair").where(F.col("date") >= F.col("since")).select(*rows.columns)
 
 
 def rows_just_before(
