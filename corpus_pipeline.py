@@ -19,8 +19,8 @@ from tailgauge.storage.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that are predicted toxic."""
-    model = fit_toxicity(docs, TOXICITY.training_labels(spark, sf_dir))
+    """Learn toxicity from the folder's labelled documents, and drop all of `docs` that are predicted toxic."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), TOXICITY.training_labels(spark, sf_dir))
     return docs.where(toxicity_of(text_or_empty(), model) < TOXICITY.threshold)
 
 
