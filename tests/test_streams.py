@@ -42,8 +42,8 @@ def test_the_table_is_current_after_every_delivery(spark, tmp_path, warehouse, d
 def test_a_batch_replayed_after_a_stop_does_no_harm(spark, tmp_path, warehouse, deliveries, monkeypatch, name):
     upsert = SnapshotTable.upsert
 
-    def upsert_and_stop(*arguments):
-        upsert(*arguments)
+    def upsert_and_stop(*arguments, **options):
+        upsert(*arguments, **options)
         raise RuntimeError("stopped after a write")
 
     for delivery in deliveries[:2]:
