@@ -17,20 +17,25 @@ from tailgauge.llm.tables import read_table, text_or_empty
 from tailgauge.llm.toxicity import fit_toxicity, toxicity_of
 from tailgauge.storage.scratch import materialize
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the folder's labelled documents, and drop all of `docs` that are predicted toxic."""
+    _prefer_small_batches(spark)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), TOXICITY.training_labels(spark, sf_dir))
     return docs.where(toxicity_of(text_or_empty(), model) < TOXICITY.threshold)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by 80 percent of its five-word shingles."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, exact or edited."""
+    _prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,6 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `round_trips`, which says that decoding the ids gives the text back."""
+    _prefer_small_batches(spark)
     coded = encode_and_decode(docs, standard_vocabulary())
     return coded.withColumn("round_trips", F.col("decoded") == text_or_empty()).drop("decoded")
 
@@ -64,3 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of each batch of texts outside the heap, and Spark's default batch is 64 MB.
+
+    A size that is already configured is respected. This one stays in force, as a stage's rows are computed later.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
