@@ -4,6 +4,7 @@ Any one order of all shingles gives the same exact result, but rare shingles fir
 Shingles are ranked by their heat, which a count sketch over the whole corpus gives, and then longest first.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -119,13 +120,12 @@ def _bands(sets: list[np.ndarray]) -> np.ndarray:
 
 def _heat_of_cells(documents: DataFrame, width: int) -> np.ndarray:
     """One byte per cell of the sketch: the logarithm of its count above the level that chance alone gives."""
-    strips = "strip long, counts binary"
-    of_tasks = documents.select(text_or_empty()).mapInArrow(partial(_count_shingles, width=width), strips)
-    counts = np.zeros((SKETCH_STRIPS, SKETCH_CELLS // SKETCH_STRIPS), np.float32)
-    for strip, packed in of_tasks.repartition("strip").mapInArrow(_add_strips, strips).collect():
-        counts[strip] = _unpack(packed)
-    excess = np.maximum(counts - np.quantile(counts, COLD_SHARE_OF_CELLS), 0)
-    return np.ceil(np.log2(excess + 1)).astype(np.uint8).ravel()
+    count = partial(_count_shingles, width=width)
+    of_tasks = documents.select(text_or_empty()).mapInArrow(count, "strip long, counts binary")
+    heat = np.zeros((SKETCH_STRIPS, SKETCH_CELLS // SKETCH_STRIPS), np.uint8)
+    for strip, levels in of_tasks.repartition("strip").mapInArrow(_heat_of_strips, "strip long, heat binary").collect():
+        heat[strip] = np.frombuffer(levels, np.uint8)
+    return heat.ravel()
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -133,25 +133,20 @@ def _count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
     for (texts,) in (batch.columns for batch in batches):
         for part in text_slices(texts):
             np.add.at(counts, _cells(np.concatenate(shingle_sets(texts[part], width))), np.float32(1))
-    return _pack(dict(enumerate(counts.reshape(SKETCH_STRIPS, -1))))
-
-
-def _add_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for strip, packed in zip(batch["strip"].to_pylist(), batch["counts"]):
-            totals[strip] = totals.get(strip, 0) + _unpack(packed.as_py())
-    return _pack(totals)
-
-
-def _pack(strips: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if used := [strip for strip, counts in strips.items() if counts.any()]:
+    strips = counts.reshape(SKETCH_STRIPS, -1)
+    if len(used := np.flatnonzero(strips.any(axis=1))):
         packed = [pa.compress(strips[strip], "zstd", asbytes=True) for strip in used]
         yield pa.record_batch({"strip": used, "counts": packed})
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 4 * SKETCH_CELLS // SKETCH_STRIPS, "zstd"), np.float32)
+def _heat_of_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(partial(np.zeros, SKETCH_CELLS // SKETCH_STRIPS))
+    for batch in batches:
+        for strip, packed in zip(batch["strip"].to_pylist(), batch["counts"]):
+            totals[strip] += np.frombuffer(pa.decompress(packed.as_py(), 4 * len(totals[strip]), "zstd"), np.float32)
+    for strip, counts in totals.items():
+        excess = np.maximum(counts - np.quantile(counts, COLD_SHARE_OF_CELLS), 0)
+        yield pa.record_batch({"strip": [strip], "heat": [np.ceil(np.log2(excess + 1)).astype(np.uint8).tobytes()]})
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
