@@ -5,7 +5,7 @@ Only anchors are ever intersected in full. If S is anchor A with the signed chan
     |S ∩ T| = |A ∩ B| + s·B + A·t + s·t
 
 and the last three terms need just the few changed shingles. Families are cut into blocks of bounded weight, and a
-task works out one pair of blocks at a time. The sets in a family's core, close to the anchor, need no comparison
+task works out one pair of blocks at a time. The sets in a family's core, close to its centre, need no comparison
 with each other, since Jaccard distance obeys the triangle inequality.
 """
 
@@ -69,25 +69,29 @@ class Block(NamedTuple):
 
 
 def derive_links(
-    members: DataFrame, candidates: DataFrame, anchors: DataFrame, similarity: Similarity, core_radius: float
+    members: DataFrame, candidates: DataFrame, anchors: DataFrame, similarity: Similarity, count_links: bool
 ) -> DataFrame:
-    """Link summaries for all sets within each family and across candidate families. A core counts as fully linked."""
-    members = members.withColumn("is_core", F.col("distance") <= max(core_radius - ROUNDING, 0))
+    """Link summaries for all sets within each family and across candidate families.
+
+    Any two sets within half the reach of one centre link, so such a core is only counted. Without `count_links` the
+    counts only tell whether a set has links, and the core is all that links with the anchor.
+    """
+    members, radius = (_with_offset(members), similarity.reach / 2) if count_links else (members, similarity.reach)
+    members = members.withColumn("is_core", F.col("offset" if count_links else "distance") <= max(radius - ROUNDING, 0))
     families = materialize(_measure_families(members))
     lot, rim_parts = F.xxhash64("node", "family"), F.col("rim_parts")
     core_part = rim_parts + F.pmod(lot, F.col("parts") - rim_parts)
     part = F.when(F.col("is_core"), core_part).otherwise(F.pmod(lot, rim_parts))
     placed = materialize(salted_left_join(members, families, "family", ["node"]).withColumn("part", part))
 
-    has_company = (F.col("core_copies") > F.col("copies")) | (F.col("node") != F.col("family"))
-    in_cores = placed.where(F.col("is_core") & has_company)
+    in_cores = placed.where(F.col("is_core") & (F.col("core_copies") > F.col("copies")))
     member = F.struct("node", "copies", "size", "added", "removed")
     blocks = placed.groupBy("family", "part").agg(F.collect_list(member))
     meetings = _within(families).unionByName(_across(candidates, anchors, families, similarity))
     return (
         _pairs_of_blocks(meetings, blocks)
         .mapInArrow(partial(_link_blocks, similarity=similarity), LINK_SUMMARY)
-        .union(in_cores.select("node", F.col("core_copies") - F.col("copies"), "family"))
+        .union(in_cores.select("node", F.col("core_copies") - F.col("copies"), "core_node"))
     )
 
 
@@ -104,6 +108,26 @@ def derive_overlaps(
     return overlaps
 
 
+def _with_offset(members: DataFrame) -> DataFrame:
+    """Add each set's distance from its family's centre: the anchor with the changes on which two followers agree.
+
+    Where the original of some copies is missing, that undoes the anchor's own edits and halves the distances.
+    """
+
+    def agreed(changes: str) -> Column:
+        lot = F.xxhash64("node")
+        return F.array_intersect(F.min_by(changes, lot), F.max_by(changes, lot)).alias(f"all_{changes}")
+
+    followers = members.where(F.col("node") != F.col("family"))
+    centres = followers.groupBy("family").agg(agreed("added"), agreed("removed"))
+    own, central = F.concat("added", "removed"), F.concat("all_added", "all_removed")
+    apart = F.size(own) + F.size(central) - 2 * F.size(F.array_intersect(own, central))
+    centre_size = F.col("size") - F.size("added") + F.size("removed") + F.size("all_added") - F.size("all_removed")
+    offset = F.when(F.isnotnull("all_added"), 2 * apart / (F.col("size") + centre_size + apart)).otherwise(0)
+    centred = salted_left_join(members, centres, "family", ["node"])
+    return materialize(centred.select(*members.columns, offset.alias("offset")))
+
+
 def _measure_families(members: DataFrame) -> DataFrame:
     def parts_for(chosen: Column) -> Column:
         weight = SET_WEIGHT + F.size("added") + F.size("removed")
@@ -114,6 +138,7 @@ def _measure_families(members: DataFrame) -> DataFrame:
         parts_for(~is_core).alias("rim_parts"),
         (parts_for(~is_core) + parts_for(is_core)).alias("parts"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(is_core, F.col("node"))).alias("core_node"),
         F.max("distance").alias("radius"),
         F.max(F.col("size") - F.size("added") + F.size("removed")).alias("anchor_size"),
     )

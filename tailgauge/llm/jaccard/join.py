@@ -32,8 +32,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     null id takes part, but names a component only if nothing else can. Other columns are ignored, and an empty table
     gives an empty one.
     """
-    # Any two sets within half the reach of their anchor link.
-    return _link_rows(documents, similarity, core_radius=similarity.reach / 2).select(
+    return _link_rows(documents, similarity, count_links=True).select(
         "row_key.doc_id",
         F.col("size").cast("long").alias("n_shingles"),
         F.col("least.doc_id").alias("component_id"),
@@ -46,8 +45,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Null and wordless texts all stay. Of rows that are equal in id and text, any one stays.
     """
-    # Links aren't counted here, so sets that link with their anchor need no comparison with each other.
-    rows = _link_rows(documents, similarity, core_radius=similarity.reach)
+    rows = _link_rows(documents, similarity, count_links=False)
     verdicts = materialize(
         rows.where(F.col("links") > 0).select("row_key", (F.col("row_key") == F.col("least")).alias("stays")).distinct()
     )
@@ -57,7 +55,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return alone.union(judged.where(F.isnull("stays")).union(winners).select("row.*"))
 
 
-def _link_rows(documents: DataFrame, similarity: Similarity, core_radius: float) -> DataFrame:
+def _link_rows(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each row's `row_key`, set `size`, number of `links`, and the `least` row key of its component."""
     profiles = materialize(profile_documents(documents, similarity).withColumn("node", F.monotonically_increasing_id()))
     sets = materialize(
@@ -70,7 +68,7 @@ def _link_rows(documents: DataFrame, similarity: Similarity, core_radius: float)
     prefixes = profiles.join(members.select("node", "family"), "node")
     candidates = materialize(candidate_families(prefixes, similarity))
     anchors = fetch_shingles(candidates.select(F.explode(F.array("left", "right"))), sets, documents, similarity)
-    summaries = derive_links(members, candidates, anchors, similarity, core_radius)
+    summaries = derive_links(members, candidates, anchors, similarity, count_links)
 
     linked = with_components(sets.select("node", "digest", "copies", "row_key"), summaries, "row_key")
     of_digest = linked.select("digest", "least", (F.col("links") + F.col("copies") - 1).alias("links"))

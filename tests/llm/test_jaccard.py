@@ -66,6 +66,14 @@ def test_split_lists_and_families_lose_no_link(spark, monkeypatch):
     assert sorted(jaccard_join(table(spark, rows), similarity).collect()) == compare_all_pairs(rows, similarity)
 
 
+def test_a_crowd_of_copies_without_their_original_is_counted_but_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(answers, "derive_overlaps", None)
+    original = [f"w{place}" for place in range(50)]
+    rows = [(at, " ".join([*original[:at], f"edit{at}", *original[at + 1 :]])) for at in range(50)]
+    joined = jaccard_join(table(spark, rows), Similarity(words=1, percent=90))
+    assert sorted(joined.collect()) == [(doc_id, 50, 0, 49) for doc_id in range(50)]
+
+
 def test_a_probe_skips_unfit_sizes_and_the_late_part_of_a_block():
     entries = np.array([(50, 0), (100, 0), (100, 5), (100, 6), (100, 9), (101, 0)])
     (probe, read), *_ = reachable_entries(np.zeros(6, np.int64), *entries.T, Similarity(3, 90))
