@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.functions.money import if_open, in_usd, signed, value_at_risk
-from tailgauge.functions.windows import holding_series, pair_series
-from tailgauge.market.lookback import with_tails
+from tailgauge.functions.windows import holding_series, pair_series, whole
+from tailgauge.market.lookback import with_tails, within_reach
 from tailgauge.market.returns import rolling_volatility
 from tailgauge.methodology import LOOKBACK, REPORTING_START, Lookback
 from tailgauge.operators.joins import left_join_by_series
 from tailgauge.risk.positions import latest_positions, position_versions
 from tailgauge.schemas import PAIR_DAY
-from tailgauge.storage.scratch import materialize
+from tailgauge.storage.scratch import materialize, materialize_measured
 
 FACT_COLUMNS = [
     "date",
@@ -67,14 +67,17 @@ def value_positions(
 def value_latest(lines: DataFrame, returns: DataFrame, keys: Sequence[str] = PAIR_DAY) -> DataFrame:
     """The valued positions of the last date on which one has a return, from raw lines. The result is stored.
 
-    That date is found from the keys alone. Only its lines are then ranked and valued, and the scan skips the others.
+    That date is found from the keys alone, in the pass that gathers one lookback per pair. Only its lines are then
+    ranked and valued, and the scan skips the others.
     """
-    held_days = position_versions(lines, keys).groupBy("currency_pair").agg(F.collect_set("date").alias("held_days"))
-    priced = returns.join(held_days.hint("merge"), "currency_pair").where(F.array_contains("held_days", F.col("date")))
-    (latest,) = priced.agg(F.greatest(F.max("date"), F.lit(REPORTING_START))).first()
-    positions = latest_positions(lines.where(F.col("date") == latest.isoformat()), keys)
-    valued = value_positions(positions, returns.where(F.col("date") <= latest), latest)
-    return materialize(valued.select(*VALUED_COLUMNS))
+    day, last_held = F.col("date"), F.col("last_held")
+    held_days = position_versions(lines, keys).groupBy("currency_pair").agg(F.collect_set(day).alias("held_days"))
+    if_held = F.when(F.array_contains("held_days", day), day)
+    marked = returns.join(held_days.hint("merge"), "currency_pair").withColumn("last_held", if_held).drop("held_days")
+    recent = within_reach(marked.withColumn("last_held", F.max(last_held).over(whole(pair_series()))), last_held)
+    tails, latest = materialize_measured(with_tails(recent).where(day == last_held), F.max(day))
+    positions = latest_positions(lines.where(day == (latest or REPORTING_START).isoformat()), keys)
+    return materialize(_with_amounts(positions.join(tails.hint("merge"), PAIR_DAY)).select(*VALUED_COLUMNS))
 
 
 def build_fact(history: DataFrame, start: date = REPORTING_START, lookback: Lookback = LOOKBACK) -> DataFrame:
