@@ -29,6 +29,13 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# On a local disk, Spark's default way of renaming a stream's progress files starts several processes for each.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 MAX_PARALLEL_STEPS = 8
 
 
@@ -37,7 +44,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tailgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     configured = dict(spark.sparkContext.getConf().getAll()) | dict(settings or {})
-    for name, default in SQL_DEFAULTS.items():
+    defaults = SQL_DEFAULTS | (LOCAL_DEFAULTS if spark.sparkContext.master.startswith("local") else {})
+    for name, default in defaults.items():
         spark.conf.set(name, configured.get(name, default))
     return spark
 
