@@ -102,11 +102,6 @@ def exposed(valued: DataFrame) -> DataFrame:
     return valued.where(F.col("exposure_usd") != 0)
 
 
-def _recent_dates(lines: DataFrame) -> list[date]:
-    days = lines.select("date").distinct().select(iso_date(F.col("date")).alias("day"))
-    return [day for (day,) in days.orderBy(F.desc("day")).take(RECENT_DATES) if day and day >= REPORTING_START]
-
-
 def _with_amounts(positions: DataFrame) -> DataFrame:
     at_risk = value_at_risk(F.col("percentile_5"), F.col("percentile_95"))
     return positions.withColumns(
