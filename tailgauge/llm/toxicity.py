@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.llm.batches import bounds_of, distinct, list_array, map_texts, owners, run_bounds
+from tailgauge.llm.batches import bounds_of, map_texts, owners, run_bounds
 from tailgauge.llm.learning import Adam, labelled_sample, probability
 from tailgauge.llm.tables import text_or_empty
 from tailgauge.llm.words import Words, folded_words, hash_spans, mix
@@ -38,9 +38,11 @@ STEM_BYTES = range(4, 9)
 # A feature's value is log(1 + its count per RATE_WORDS words), with SMOOTHING_WORDS added to each text's length.
 RATE_WORDS, SMOOTHING_WORDS = 200, 120
 LEAST_LOG_LIKELIHOOD_RATIO = 4.0
-LASSO, RIDGE = 0.05, 0.01
+# The penalty on the weight of a feature that only just reaches that ratio. It falls with the ratio's square.
+RIDGE = 0.3
 STEPS, LEARNING_RATE = 400, 0.3
 LOOKUP_CELLS = 1 << 18
+MENTIONS = "array<struct<feature: long, weight: double>>"
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def fit_toxicity(
     balance = F.struct(F.count("*"), F.zeroifnull(F.sum("label")))
     sample, (n_rows, n_toxic) = materialize_measured(labelled_sample(documents, labels, max_rows), balance)
     toxic_share = (n_toxic + 0.5) / (n_rows + 1)
-    features = _telling_features(sample, toxic_share, max_features)
+    features, ratios = _telling_features(sample, max_features)
+    ridge = RIDGE * (LEAST_LOG_LIKELIHOOD_RATIO / ratios) ** 2
 
     labelled = sample.select("lot", "label", _vectors("text", features)).toArrow().sort_by("lot")
     pairs = counterfactual_pairs(sample, identity_terms).orderBy(F.xxhash64("sentence")).limit(max_rows)
@@ -100,7 +103,7 @@ def fit_toxicity(
         errors = probability(bias + texts.times(weights)) - is_toxic
         gaps = pairing_penalty * (sentences.times(weights) - swapped.times(weights))
         pairing = sentences.gradient(gaps, len(weights)) - swapped.gradient(gaps, len(weights))
-        optimiser.step([texts.gradient(errors, len(weights)) + pairing + LASSO + RIDGE * weights, errors.sum()])
+        optimiser.step([texts.gradient(errors, len(weights)) + pairing + ridge * weights, errors.sum()])
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias.item())
 
@@ -151,28 +154,41 @@ def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(hashes).view(np.int64)
 
 
-def _telling_features(sample: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
-    """The features whose documents are toxic more often than chance explains, by a likelihood-ratio test."""
+def _mentions(texts: pa.Array) -> pa.Array:
+    """Each text's different features. One that comes n times has the weight 1 + log2(n)."""
+    text, hashes = _occurrences(folded_words(texts))
+    counted = pa.table({"text": text, "feature": hashes}).group_by(["text", "feature"], use_threads=False)
+    rows = counted.aggregate([([], "count_all")]).sort_by("text")
+    text, feature, count = (rows[name].to_numpy() for name in ("text", "feature", "count_all"))
+    mentions = pa.StructArray.from_arrays([feature, 1 + np.log2(count)], ["feature", "weight"])
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(text, None, len(texts))), mentions)
 
-    def feature_sets(texts: pa.Array) -> pa.Array:
-        text, hashes = _occurrences(folded_words(texts))
-        by_text = np.split(hashes[text.argsort(kind="stable")], bounds_of(np.bincount(text, None, len(texts)))[1:-1])
-        return list_array([distinct(own) for own in by_text])
 
-    def surprise(count: Column, share: float) -> Column:
-        return F.zeroifnull(count * F.ln(count / (F.col("all") * share)))
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that toxic texts mention more than chance explains, and the log-likelihood ratio of each.
 
-    toxic = F.col("toxic")
-    chosen = (
-        sample.select("label", F.explode(map_texts(F.col("text"), feature_sets, "array<long>")).alias("feature"))
+    Repeats count, though ever less. That tells an insult from a rare word that happens to be in a few toxic texts.
+    """
+    toxic, total = F.col("toxic"), F.col("total")
+    tallies = (
+        sample.select("label", F.inline(map_texts(F.col("text"), _mentions, MENTIONS)))
         .groupBy("feature")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-        .withColumn("ratio", surprise(toxic, toxic_share) + surprise(F.col("all") - toxic, 1 - toxic_share))
-        .where((toxic >= 2) & (toxic > F.col("all") * toxic_share) & (F.col("ratio") >= LEAST_LOG_LIKELIHOOD_RATIO))
+        .agg(F.sum("label").alias("texts"), F.expr("sum(label * weight) AS toxic"), F.sum("weight").alias("total"))
+    )
+    tallies, share = materialize_measured(tallies, F.coalesce((F.sum(toxic) + 0.5) / (F.sum(total) + 1), F.lit(0.5)))
+
+    def surprise(found: Column, expected_share: float) -> Column:
+        return F.zeroifnull(found * F.ln(found / (total * expected_share)))
+
+    chosen = (
+        tallies.withColumn("ratio", surprise(toxic, share) + surprise(total - toxic, 1 - share))
+        .where((F.col("texts") >= 2) & (toxic > total * share) & (F.col("ratio") >= LEAST_LOG_LIKELIHOOD_RATIO))
         .orderBy(F.desc("ratio"), "feature")
         .limit(max_features)
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.array(sorted(row.feature for row in chosen.collect()), np.int64)
+    return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
 
 
 def _measure(texts: pa.Array, features: np.ndarray) -> SparseRows:

@@ -87,3 +87,13 @@ def test_held_out_accuracy(spark, data_root):
     rows = held_out.join(read_table(spark, folder, "labels"), "doc_id").toPandas()
     assert rows[rows.toxic == 1].predicted.mean() > 0.9
     assert rows[rows.toxic == 0].predicted.mean() < 0.005
+
+
+def test_an_insult_is_learnt_from_two_texts_that_repeat_it(spark):
+    chance = random.Random(4)
+    toxic = [comment(chance, "idiot") for _ in range(28)] + [comment(chance, *["dolt"] * 4) for _ in range(2)]
+    texts = toxic + [comment(chance) for _ in range(70)]
+    labels = table(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))], LABELS)
+    learnt = fit_toxicity(table(spark, enumerate(texts)), labels)
+    clean, insulting = scores(spark, learnt, [comment(chance), comment(chance, *["dolt"] * 4)])
+    assert clean < 0.3 and insulting >= 0.7
