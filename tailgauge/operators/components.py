@@ -1,27 +1,39 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailgauge.operators.joins import salted_left_join
 from tailgauge.storage.scratch import materialize, materialize_counted
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each row of `nodes` (node, ...) a `component` shared by all nodes that `edges` (a, b) connect.
 
-    In each step every node merges into whichever of itself and its neighbours has the least hash. That removes a
-    steady share of the nodes, so even a long chain takes only logarithmically many steps. The component is named
-    after one of its nodes.
+    The component is named after one of its nodes. A hub or a component of any size is shared among tasks.
+    """
+    steps = contraction_steps(edges)
+    if not steps:
+        return nodes.withColumn("component", F.col("node"))
+    traced = nodes.join(reduce(_trace_back, reversed(steps)), "node", "left")
+    return traced.withColumn("component", F.coalesce("survivor", "node")).drop("survivor")
+
+
+def contraction_steps(edges: DataFrame) -> list[DataFrame]:
+    """The stored (node, survivor) of each step, until no link is left.
+
+    Every node merges into the least of itself and its neighbours. The first step compares the nodes themselves, which
+    settles every group that is linked to its least member. Later steps compare fresh hashes. That removes a steady
+    share of the nodes, so even a long chain takes only logarithmically many steps.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
+    steps = []
     links, remaining = materialize_counted(_distinct_links(edges))
-    step = 0
     while remaining:
-        merges = materialize(_merges(links, seed=step))
-        labelled = _follow(labelled, "component", merges)
-        links, remaining = materialize_counted(_distinct_links(_follow(_follow(links, "a", merges), "b", merges)))
-        step += 1
-    return labelled
+        steps.append(materialize(_merges(links, step=len(steps))))
+        links, remaining = materialize_counted(_distinct_links(_between_survivors(links, steps[-1])))
+    return steps
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -29,15 +41,24 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("a", "b"))
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("merged"), F.least(*ends).alias("lower_end"))
-        .groupBy("merged")
-        .agg(F.min("lower_end")["node"].alias("survivor"))
-    )
+def _ends(links: DataFrame) -> DataFrame:
+    return links.withColumn("node", F.explode(F.array("a", "b")))
+
+
+def _merges(links: DataFrame, step: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        lot = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
+
+    return _ends(links).groupBy("node").agg(F.min(F.least(ranked("a"), ranked("b")))["node"].alias("survivor"))
+
+
+def _between_survivors(links: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = salted_left_join(_ends(links), merges, "node", salt_by=["a", "b"])
+    return moved.groupBy("a", "b").agg(F.min("survivor"), F.max("survivor")).drop("a", "b").toDF("a", "b")
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges, F.col(column) == F.col("merged"), "left")
-    return joined.withColumn(column, F.coalesce("survivor", column)).drop("merged", "survivor")
+def _trace_back(later: DataFrame, merges: DataFrame) -> DataFrame:
+    """The last survivor of each node of a step. Going backwards joins each step's few nodes, never all of them."""
+    traced = salted_left_join(merges, later.toDF("survivor", "last"), "survivor", salt_by=["node"])
+    return traced.select("node", F.coalesce("last", "survivor").alias("survivor"))

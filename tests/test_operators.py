@@ -4,7 +4,7 @@ from itertools import groupby
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tailgauge.operators.components import connected_components
+from tailgauge.operators.components import connected_components, contraction_steps
 from tailgauge.operators.expectations import Rule, breaks_any, count_breaches, expect, rule_counts
 from tailgauge.operators.joins import left_join_by_series, salted_left_join
 from tailgauge.operators.latest import latest_versions
@@ -91,3 +91,13 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     found = connected_components(spark.range(142).toDF("node"), edges).toPandas()
     groups = sorted(sorted(members) for _, members in found.groupby("component").node)
     assert groups == [list(range(100)), list(range(100, 140)), [140], [141]]
+
+
+def test_groups_linked_to_their_least_member_take_one_step(spark):
+    (merges,) = contraction_steps(spark.range(3000).selectExpr("id AS a", "id % 3 AS b"))
+    assert_rows(merges, [(node, node % 3) for node in range(3000)])
+
+
+def test_components_without_any_link(spark):
+    found = connected_components(spark.range(2).toDF("node"), frame(spark, [], "a bigint, b bigint"))
+    assert_rows(found, [(0, 0), (1, 1)])
