@@ -1,8 +1,12 @@
-"""Near duplicates among embeddings, through a pivot-permutation index (Chávez et al., 2008; Tellez et al., 2013).
+"""Near duplicates among embeddings.
 
-Each vector is described by its nearest pivots in order, and is entered in the inverted lists of the first few. Two
-vectors that meet in a list and share enough pivots are candidates, and their exact cosine decides. There are about
-4 √n pivots, so lists, and the work per vector, grow with the root of the table.
+By default the search is exact: all vectors that may link form one list, and every two of them are compared, a tile at
+a time. The work grows with the square of a list, and is shared evenly among tasks.
+
+On request, a pivot-permutation index (Chávez et al., 2008; Tellez et al., 2013) gives up links for speed. Each vector
+is described by its nearest pivots in order, and is entered in the inverted lists of the first few. Two vectors that
+meet in a list and share enough pivots are candidates, and their exact cosine decides. There are about 4 √n pivots, so
+those lists, and the work per vector, grow with the root of the table.
 
 Long lists are cut into parts that meet in twos. A crowd of copies would still take quadratic work, but a crowd is
 bound to supply a pivot. The vectors within half the linking angle of a pivot, its ball, all link with each other, so
@@ -27,6 +31,7 @@ from tailgauge.operators.joins import salted_left_join
 from tailgauge.storage.scratch import materialize, materialize_counted
 
 VECTORS_PER_PART = 512
+VECTORS_PER_TILE = 2048
 NUMBERS_AT_ONCE = 1 << 20
 NO_BALL = -1
 ROUNDING = 1e-12
@@ -34,7 +39,10 @@ ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. Pivots are a sample of the rows, of at most `max_pivots`; every row is indexed."""
+    """The shape of the index. Pivots are a sample of the rows, of at most `max_pivots`; every row is indexed.
+
+    It can miss most links of a large, loose group: many pivots fall inside it, and their order there is mostly noise.
+    """
 
     permutation_length: int = 16
     lists_per_vector: int = 4
@@ -44,12 +52,13 @@ class PivotIndex:
 
 
 def embedding_near_duplicates(
-    embeddings: DataFrame, min_cosine: float = 0.93, within: str | None = "label", index: PivotIndex = PivotIndex()
+    embeddings: DataFrame, min_cosine: float = 0.93, within: str | None = "label", index: PivotIndex | None = None
 ) -> DataFrame:
     """One row (vec_id, n_links, component_id, kept) for each row (vec_id, embedding).
 
-    Vectors of equal length that are equal in column `within` link if the index finds them and their cosine, in double
-    precision, is at least `min_cosine`. `component_id` is the least id that links lead to, and that row is `kept`.
+    Vectors of equal length that are equal in column `within` link if their cosine, in double precision, is at least
+    `min_cosine`. Every link is found, unless an approximate `index` is given. `component_id` is the least id that
+    links lead to, and that row is `kept`.
 
     A vector links with nothing if it is null, empty or zero, holds a null or a non-finite number, or has a null in
     `within`. Repeated rows link with each other. A row with a null id takes part, but names a component only if
@@ -62,7 +71,9 @@ def embedding_near_duplicates(
     rows, n_usable = materialize_counted(rows, F.isnotnull("group"))
     vectors = rows.where(F.isnotnull("group"))
 
-    description = _describe(vectors, _choose_pivots(vectors, n_usable, min_cosine, index), min_cosine, index)
+    # The exact search needs pivots only for their balls.
+    shape = index or PivotIndex(permutation_length=1)
+    description = _describe(vectors, _choose_pivots(vectors, n_usable, min_cosine, shape), min_cosine, shape)
     described = materialize(vectors.select("node", "group", description.alias("by")).select("node", "group", "by.*"))
     compared = (
         _route_to_meetings(described, index)
@@ -130,19 +141,20 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, min_cosine: float, index:
     return describe("embedding")
 
 
-def _route_to_meetings(described: DataFrame, index: PivotIndex) -> DataFrame:
+def _route_to_meetings(described: DataFrame, index: PivotIndex | None) -> DataFrame:
     """The (node, pivot, meeting, side) of each entry. A large ball has its own parts, which never meet each other."""
-    entries = described.select(
-        "node", "group", "ball", F.explode(F.slice("permutation", 1, index.lists_per_vector)).alias("pivot")
-    ).withColumn("cell", F.xxhash64("group", "pivot", "ball"))
+    pivot = F.explode(F.slice("permutation", 1, index.lists_per_vector)) if index else F.lit(0)
+    part_size = VECTORS_PER_PART if index else VECTORS_PER_TILE
+    entries = described.select("node", "group", "ball", pivot.alias("pivot"))
+    entries = entries.withColumn("cell", F.xxhash64("group", "pivot", "ball"))
     of_list = Window.partitionBy("group", "pivot")
     in_order = of_list.orderBy("section")
     sections = (
         entries.groupBy("group", "pivot", "ball", "cell")
         .count()
-        .withColumn("section", F.when(F.col("count") > VECTORS_PER_PART, F.col("ball")).otherwise(NO_BALL))
+        .withColumn("section", F.when(F.col("count") > part_size, F.col("ball")).otherwise(NO_BALL))
         .groupBy("group", "pivot", "section")
-        .agg(F.ceil(F.sum("count") / VECTORS_PER_PART).alias("parts"), F.collect_list("cell").alias("cells"))
+        .agg(F.ceil(F.sum("count") / part_size).alias("parts"), F.collect_list("cell").alias("cells"))
         .withColumns({"end": F.sum("parts").over(in_order), "all_parts": F.sum("parts").over(of_list)})
         .select("section", "parts", "end", "all_parts", F.explode("cells").alias("cell"))
     )
@@ -158,7 +170,9 @@ def _route_to_meetings(described: DataFrame, index: PivotIndex) -> DataFrame:
     )
 
 
-def _link_meetings(batches: Iterator[pa.RecordBatch], min_cosine: float, index: PivotIndex) -> Iterator[pa.RecordBatch]:
+def _link_meetings(
+    batches: Iterator[pa.RecordBatch], min_cosine: float, index: PivotIndex | None
+) -> Iterator[pa.RecordBatch]:
     return summary_batches(
         _link_meeting(entries[first:end], min_cosine, index)
         for entries in whole_runs(batches, "meeting")
@@ -167,19 +181,32 @@ def _link_meetings(batches: Iterator[pa.RecordBatch], min_cosine: float, index:
     )
 
 
-def _link_meeting(entries: pa.RecordBatch, min_cosine: float, index: PivotIndex) -> np.ndarray:
-    first, second = _candidates(entries, index)
+def _link_meeting(entries: pa.RecordBatch, min_cosine: float, index: PivotIndex | None) -> np.ndarray:
+    """Single precision settles the pairs that are clear of the threshold by more than its error, doubles the rest."""
+    side, ball = entries["side"].to_numpy(), entries["ball"].to_numpy()
+    left, right = slice(side.searchsorted(0, "right")), slice(side.searchsorted(0), None)
     matrix = _scaled_matrix(entries["embedding"])
     squares = np.einsum("ij,ij->i", matrix, matrix)
-    links = np.zeros(len(first), bool)
-    for some in weighted_slices(np.full(len(first), matrix.shape[1]), NUMBERS_AT_ONCE):
-        a, b = first[some], second[some]
-        links[some] = np.einsum("ij,ij->i", matrix[a], matrix[b]) / np.sqrt(squares[a] * squares[b]) >= min_cosine
+    units = (matrix / np.sqrt(squares)[:, None]).astype(np.float32)
+    rough, error = units[left] @ units[right].T, (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    may_link = rough >= min_cosine - error
+    if index:
+        may_link &= _candidates(entries, left, right, index)
+
+    first, second = np.unravel_index(np.flatnonzero(may_link), may_link.shape)
+    links, second = rough[first, second] >= min_cosine + error, second + right.start
+    is_open = (first < second) & ((ball[first] != ball[second]) | (ball[first] == NO_BALL))
+    doubtful = np.flatnonzero(is_open & ~links)
+    for some in weighted_slices(np.full(len(doubtful), matrix.shape[1]), NUMBERS_AT_ONCE):
+        pairs = doubtful[some]
+        a, b = first[pairs], second[pairs]
+        links[pairs] = np.einsum("ij,ij->i", matrix[a], matrix[b]) / np.sqrt(squares[a] * squares[b]) >= min_cosine
+    links &= is_open
     return summarise_links(entries["node"].to_numpy(), np.ones(len(entries)), first[links], second[links])
 
 
-def _candidates(entries: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share enough pivots. A pair that meets in several lists belongs to that of the lowest pivot."""
+def _candidates(entries: pa.RecordBatch, left: slice, right: slice, index: PivotIndex) -> np.ndarray:
+    """Which pairs share enough pivots. A pair that meets in several lists belongs to that of the lowest pivot."""
     permutations = entries["permutation"].flatten().to_numpy().reshape(len(entries), -1)
     pivots, column = np.unique(permutations, return_inverse=True)
     row = np.arange(len(entries))[:, None]
@@ -187,13 +214,8 @@ def _candidates(entries: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray,
     holds[row, column] = listed[row, column[:, : index.lists_per_vector]] = 1
     listed_lower = listed[:, : pivots.searchsorted(entries["pivot"][0].as_py())]
 
-    side, ball = entries["side"].to_numpy(), entries["ball"].to_numpy()
-    left, right = slice(side.searchsorted(0, "right")), slice(side.searchsorted(0), None)
     shares_enough = holds[left] @ holds[right].T >= min(index.min_shared_pivots, permutations.shape[1])
-    first, second = (shares_enough & (listed_lower[left] @ listed_lower[right].T == 0)).nonzero()
-    second += right.start
-    is_open = (first < second) & ((ball[first] != ball[second]) | (ball[first] == NO_BALL))
-    return first[is_open], second[is_open]
+    return shares_enough & (listed_lower[left] @ listed_lower[right].T == 0)
 
 
 def _scaled_matrix(embeddings: pa.Array) -> np.ndarray:

@@ -46,6 +46,30 @@ def test_crowds_and_split_lists_count_every_link_once(spark, monkeypatch):
     assert rows == [(row, linked[row].sum(), component[row], component[row] == row) for row in range(len(vectors))]
 
 
+def test_a_large_loose_group_loses_no_link(spark):
+    random = np.random.default_rng(3)
+    loose = at_cosine(random, np.tile(random.normal(size=64), (2000, 1)), 0.94)
+    vectors = np.vstack([loose, random.normal(size=(1000, 64))]).astype(np.float32).astype(float)
+    embeddings = table(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    rows = sorted(embedding_near_duplicates(embeddings).collect())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & ~np.eye(len(units), dtype=bool)
+    component = least_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    assert sum(row.n_links for row in rows) == linked.sum()
+    assert rows == [(row, linked[row].sum(), component[row], component[row] == row) for row in range(len(vectors))]
+
+
+def test_tiles_are_exact_among_crowds_and_right_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_TILE", 40)
+    random = np.random.default_rng(4)
+    centre, apart = np.tile(random.normal(size=16), (200, 1)), random.normal(size=(150, 16))
+    crowds = [at_cosine(random, centre, cosine) for cosine in (0.999, 0.95)]
+    vectors = np.vstack([*crowds, apart, at_cosine(random, apart, 0.93)])
+    rows, linked = found_and_exact(spark, vectors, np.arange(len(vectors)) % 2, index=None)
+    component = least_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    assert rows == [(row, linked[row].sum(), component[row], component[row] == row) for row in range(len(vectors))]
+
+
 def test_odd_vectors_labels_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
