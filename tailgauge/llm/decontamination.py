@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items are seeds. Where a document has one, the passage around it is joined to the item,
+All word n-grams of the items are seeds. Where a document has one, the passage around it is joined to the item,
 and Smith-Waterman alignment of their words says how much of the item is there. Case and punctuation don't count.
 The corpus is scanned but never shuffled: only the documents with a seed travel.
 """
@@ -29,19 +29,15 @@ ITEMS_PER_ROW = 256
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What counts as a leak, and which n-grams are rare enough to look for one.
+    """What counts as a leak, and how long the n-grams are that look for one.
 
     A passage leaks an item if it scores `min_similarity` of what an exact copy would, which a copy with a third of
     its words replaced just does, or as much as `min_words` words in a row.
-
-    An n-gram is a seed if the whole corpus has it at most `rare_count` times. Mass copying makes even a leak's own
-    n-grams frequent, so the more distinctive half of each item's n-grams are seeds whatever their count.
     """
 
     min_similarity: float = 0.5
     min_words: int = 13
     seed_words: int = 3
-    rare_count: int = 20
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -55,7 +51,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
         .distinct()
         .withColumns({"item": F.monotonically_increasing_id(), "words": _word_hashes(F.col("text"))})
     )
-    seeds = materialize(_rare_seeds(items, documents, rule))
+    seeds = materialize(_seeds(items, rule))
     hits = materialize(_seed_hits(documents, seeds, rule))
     passages = materialize(
         salted_left_join(hits, seeds, "seed", ["row_key"])
@@ -126,33 +122,16 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return *divmod(int(best[end]), unit), end - 1
 
 
-def _rare_seeds(items: DataFrame, documents: DataFrame, rule: LeakRule) -> DataFrame:
-    ngrams = materialize(
-        items.select("item", F.size("words").alias("n_words"), F.inline(_ngrams(F.col("text"), rule.seed_words)))
-        .drop("position")
-        .distinct()
-    )
-    uses = (
-        _seed_hits(documents, ngrams, rule)
-        .select("seed", F.lit(False).alias("is_item"))
-        .union(ngrams.select("seed", F.lit(True)))
-        .groupBy("seed")
-        .agg(F.count_if("is_item").alias("in_items"), F.count_if(~F.col("is_item")).alias("in_corpus"))
-    )
-    commonness = F.percent_rank().over(Window.partitionBy("item").orderBy("in_items", F.desc("bytes"), "seed"))
-    return (
-        salted_left_join(ngrams, uses, "seed", ["item"])
-        .withColumn("is_rare", (F.col("in_corpus") <= rule.rare_count) | (commonness <= 0.5))
-        .where("is_rare")
-        .select("seed", "item", "n_words")
-    )
+def _seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
+    ngrams = items.select("item", F.size("words").alias("n_words"), F.inline(_ngrams(F.col("text"), rule.seed_words)))
+    return ngrams.drop("position").distinct()
 
 
 def _seed_hits(documents: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
     """Every occurrence of a seed in the corpus, and a few other n-grams that pass the seeds' Bloom filter."""
     wanted = documents.sparkSession.sparkContext.broadcast(hash_filter(seeds, F.col("seed")))
     hits = F.inline(_ngrams(text_or_empty(), rule.seed_words, wanted))
-    return documents.select(row_key().alias("row_key"), "text").select("row_key", hits).drop("bytes")
+    return documents.select(row_key().alias("row_key"), "text").select("row_key", hits)
 
 
 def _ngrams(text: Column, width: int, wanted: Broadcast | None = None) -> Column:
@@ -162,11 +141,10 @@ def _ngrams(text: Column, width: int, wanted: Broadcast | None = None) -> Column
         at = passing(wanted.value, seeds) if wanted else np.arange(len(seeds))
         at = at[at + width <= words.bounds[words.bounds.searchsorted(at, "right")]]
         positions = at - words.bounds[words.bounds.searchsorted(at, "right") - 1]
-        lengths = sum(words.lengths[at + offset] for offset in range(width))
-        found = pa.StructArray.from_arrays([seeds[at], positions, lengths], ["seed", "position", "bytes"])
+        found = pa.StructArray.from_arrays([seeds[at], positions], ["seed", "position"])
         return pa.ListArray.from_arrays(at.searchsorted(words.bounds), found)
 
-    return map_texts(text, ngrams, "array<struct<seed: long, position: long, bytes: long>>")
+    return map_texts(text, ngrams, "array<struct<seed: long, position: long>>")
 
 
 def _word_hashes(text: Column) -> Column:

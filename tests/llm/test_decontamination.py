@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from tailgauge.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, smith_waterman
+from tailgauge.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated, smith_waterman
 from tests.llm.corpus import invented_words, prose, table
 
 ITEMS = "item_id long, text string"
@@ -20,6 +20,18 @@ def plain_alignment_score(item, passage):
     return best
 
 
+def found_and_exact(spark, texts, items, rule=LeakRule()):
+    exact = {
+        (doc_id, item_id): score
+        for doc_id, words in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := plain_alignment_score(item, words)) >= 2 * min(rule.min_similarity * len(item), rule.min_words)
+    }
+    documents = table(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(documents, table(spark, enumerate(map(" ".join, items)), ITEMS), rule)
+    return {(row.row_key.doc_id, row.item_id): row.score for row in leaks.collect()}, exact
+
+
 def test_alignment_equals_the_plain_table():
     chance = random.Random(1)
     for _ in range(300):
@@ -53,6 +65,20 @@ def test_seeds_find_the_leaks_that_aligning_everything_finds(spark):
     assert {(row.row_key.doc_id, row.item_id): row.score for row in leaks.collect()} == expected
 
 
+def test_heavily_edited_copies_are_found_beside_many_exact_ones(spark):
+    # The items and their corrupted copies are made up for the test. Each copy keeps one run of three words.
+    chance = random.Random(3)
+    items = [invented_words(chance, 16) for _ in range(4)]
+    texts = items * 25
+    for item in items:
+        for run in range(0, 13, 3):
+            replaced = {*range(run - 1, -1, -3), *range(run + 3, 16, 3)}
+            texts.append(["0" if place in replaced else word for place, word in enumerate(item)])
+    found, exact = found_and_exact(spark, texts, items)
+    assert len(found) == len(exact) == len(texts)
+    assert found == exact
+
+
 def test_mass_copies_long_texts_nulls_ties_and_clashing_columns(spark):
     edited = "WHICH river flows through the “old capital” of a northern kingdom"
     rows = [(number, f"Né 😀 {number}: {edited}! More.") for number in range(100, 200)]
