@@ -1,43 +1,51 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-All word n-grams of the items are seeds. Where a document has one, the passage around it is joined to the item,
-and Smith-Waterman alignment of their words says how much of the item is there. Case and punctuation don't count.
-The corpus is scanned but never shuffled: only the documents with a seed travel.
+Pairs of nearby words of the items are seeds. Where a document has enough of an item's seeds for a leak to be possible,
+the passage is joined to the item, and Smith-Waterman alignment of their words says how much of the item is there.
+The result is that of aligning every item with every document. Case and punctuation don't count.
+The corpus is scanned but never shuffled: only the documents with such a passage travel.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailgauge.llm.batches import distinct, map_texts, run_bounds
-from tailgauge.llm.selection import hash_filter, passing, row_key, sift, with_texts
+from tailgauge.llm.seeds import GAP, MATCH, MISMATCH, REACH, STRETCHES, SeedIndex
+from tailgauge.llm.selection import row_key, sift, with_texts
 from tailgauge.llm.tables import text_or_empty
-from tailgauge.llm.words import folded_words, ngram_hashes
+from tailgauge.llm.words import folded_words
 from tailgauge.operators.joins import salted_left_join
-from tailgauge.storage.scratch import materialize
+from tailgauge.storage.scratch import materialize, materialize_measured
 
-MATCH, MISMATCH, GAP = 2, -1, -1
-# An alignment with a positive score spans fewer than this many item lengths.
-REACH = 1 + MATCH // -GAP
 ITEMS_PER_ROW = 256
+# A larger benchmark is dealt over several indexes, and the corpus is scanned once for each.
+WORDS_PER_INDEX = 1 << 19
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What counts as a leak, and how long the n-grams are that look for one.
+    """What counts as a leak.
 
     A passage leaks an item if it scores `min_similarity` of what an exact copy would, which a copy with a third of
-    its words replaced just does, or as much as `min_words` words in a row.
+    its words replaced just does, or as much as `min_words` words in a row. Items of fewer than `min_item_words` words
+    can't be told from ordinary text, and match nothing.
     """
 
     min_similarity: float = 0.5
     min_words: int = 13
-    seed_words: int = 3
+    min_item_words: int = 3
+
+    def least_scores(self, lengths: np.ndarray) -> np.ndarray:
+        """The score below which a passage can't leak an item, for items of so many words."""
+        return np.ceil(MATCH * np.minimum(self.min_similarity * lengths, self.min_words) - ROUNDING).astype(np.int64)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -46,19 +54,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     Documents are (doc_id, text) and items (item_id, text). `start` and `end` count code points of the whole text,
     the end exclusive. Of equally good passages, the one that ends first is given.
     """
-    items = materialize(
+    items, n_words = materialize_measured(
         benchmark.select("item_id", text_or_empty().alias("text"))
         .distinct()
-        .withColumns({"item": F.monotonically_increasing_id(), "words": _word_hashes(F.col("text"))})
-    )
-    seeds = materialize(_seeds(items, rule))
-    hits = materialize(_seed_hits(documents, seeds, rule))
-    passages = materialize(
-        salted_left_join(hits, seeds, "seed", ["row_key"])
-        .where(F.isnotnull("item"))
-        .groupBy("row_key", "item")
-        .agg(F.collect_set(F.floor(F.col("position") / F.col("n_words"))).alias("stretches"))
+        .withColumns({"item": F.monotonically_increasing_id(), "words": _word_hashes(F.col("text"))}),
+        F.sum(F.size("words")),
     )
+    n_indexes = math.ceil((n_words or 1) / WORDS_PER_INDEX)
+    usable = items.where(F.size("words") >= rule.min_item_words)
+    shares = (usable.where(F.pmod(F.xxhash64("item"), n_indexes) == number) for number in range(n_indexes))
+    passages = reduce(DataFrame.union, (_seeded_passages(documents, share, rule) for share in shares))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("item"))
     by_document = materialize(
         salted_left_join(passages, items.drop("text"), "item", ["row_key"])
@@ -79,9 +84,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     """One row (doc_id, contaminated, n_items, item_id, similarity, start, end) for each document.
 
     The last four describe the most similar leak, among equals that of the least item id; a clean document has a
-    similarity of 0 and nulls. Null and empty texts, and items shorter than a seed, match nothing. Repeated items count
-    once. Repeated rows and null or repeated ids are judged each by its own text. Other columns are ignored, and either
-    table may be empty.
+    similarity of 0 and nulls. Null and empty texts, and items too short for the rule, match nothing. Repeated items
+    count once. Repeated rows and null or repeated ids are judged each by its own text. Other columns are ignored, and
+    either table may be empty.
     """
     leak = F.struct("item_id", "similarity", "start", "end")
     worst = (
@@ -122,29 +127,21 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return *divmod(int(best[end]), unit), end - 1
 
 
-def _seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
-    ngrams = items.select("item", F.size("words").alias("n_words"), F.inline(_ngrams(F.col("text"), rule.seed_words)))
-    return ngrams.drop("position").distinct()
-
-
-def _seed_hits(documents: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
-    """Every occurrence of a seed in the corpus, and a few other n-grams that pass the seeds' Bloom filter."""
-    wanted = documents.sparkSession.sparkContext.broadcast(hash_filter(seeds, F.col("seed")))
-    hits = F.inline(_ngrams(text_or_empty(), rule.seed_words, wanted))
-    return documents.select(row_key().alias("row_key"), "text").select("row_key", hits)
-
-
-def _ngrams(text: Column, width: int, wanted: Broadcast | None = None) -> Column:
-    def ngrams(texts: pa.Array) -> pa.Array:
-        words = folded_words(texts)
-        seeds = ngram_hashes(words.hashes(), width).view(np.int64)
-        at = passing(wanted.value, seeds) if wanted else np.arange(len(seeds))
-        at = at[at + width <= words.bounds[words.bounds.searchsorted(at, "right")]]
-        positions = at - words.bounds[words.bounds.searchsorted(at, "right") - 1]
-        found = pa.StructArray.from_arrays([seeds[at], positions], ["seed", "position"])
-        return pa.ListArray.from_arrays(at.searchsorted(words.bounds), found)
-
-    return map_texts(text, ngrams, "array<struct<seed: long, position: long>>")
+def _seeded_passages(documents: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The stored (row_key, item, stretches) of each document and each item that it may leak."""
+    ids, words = (column.combine_chunks() for column in items.select("item", "words").toArrow().columns)
+    lengths = words.value_lengths().to_numpy().astype(np.int64)
+    index = SeedIndex(ids.to_numpy(), words.flatten().to_numpy().view(np.uint64), lengths, rule.least_scores(lengths))
+    shared = documents.sparkSession.sparkContext.broadcast(index)
+    stretches = map_texts(text_or_empty(), lambda texts: shared.value.stretches(folded_words(texts)), STRETCHES)
+    passages = materialize(
+        documents.select(row_key().alias("row_key"), "text")
+        .select("row_key", F.inline(stretches))
+        .groupBy("row_key", "item")
+        .agg(F.collect_set("stretch").alias("stretches"))
+    )
+    shared.destroy()
+    return passages
 
 
 def _word_hashes(text: Column) -> Column:

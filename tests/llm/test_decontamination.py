@@ -2,8 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from tailgauge.llm import decontamination, seeds
 from tailgauge.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated, smith_waterman
+from tailgauge.llm.words import folded_words
 from tests.llm.corpus import invented_words, prose, table
 
 ITEMS = "item_id long, text string"
@@ -79,6 +83,39 @@ def test_heavily_edited_copies_are_found_beside_many_exact_ones(spark):
     assert found == exact
 
 
+def test_evenly_spaced_edits_are_found_through_several_indexes(spark, monkeypatch):
+    # The items and their corrupted copies are made up for the test. No copy keeps three words in a row.
+    monkeypatch.setattr(decontamination, "WORDS_PER_INDEX", 60)
+    chance = random.Random(4)
+    items = [invented_words(chance, length) for length in (15, 30, 60)]
+    texts = [["0" if place % 3 == 2 else word for place, word in enumerate(item)] for item in items]
+    texts += [[word for place, word in enumerate(item) if place % 3 != 2] for item in items]
+    texts += [[new for word in item for new in (word, "0")] for item in items]
+    texts += [items[2][::2], ["0" if place % 2 else word for place, word in enumerate(items[2])]]
+    found, exact = found_and_exact(spark, texts, items)
+    assert len(found) == len(exact) == len(texts)
+    assert found == exact
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(0.2), LeakRule(0.8, 3)])
+def test_every_leak_touches_a_seeded_stretch(rule, monkeypatch):
+    monkeypatch.setattr(seeds, "HITS_AT_ONCE", 2000)
+    chance = random.Random(5)
+    items = [chance.choices("abcdefghij", k=chance.randint(3, 16)) for _ in range(40)]
+    texts = [chance.choices("abcdefghij", k=chance.randint(1, 90)) for _ in range(100)]
+    item_words, text_words = (folded_words(pa.array(map(" ".join, some))) for some in (items, texts))
+    lengths = item_words.counts()
+    index = seeds.SeedIndex(np.arange(len(items)), item_words.hashes(), lengths, rule.least_scores(lengths))
+    touched = []
+    for text, seeded in zip(texts, index.stretches(text_words).to_pylist()):
+        for number, item in enumerate(items):
+            score, first, last = smith_waterman(np.array(item), np.array(text))
+            if score / (2 * len(item)) >= rule.min_similarity or score >= 2 * rule.min_words:
+                spanned = range(first // len(item), last // len(item) + 1)
+                touched.append(any({"item": number, "stretch": stretch} in seeded for stretch in spanned))
+    assert len(touched) > 100 and all(touched)
+
+
 def test_mass_copies_long_texts_nulls_ties_and_clashing_columns(spark):
     edited = "WHICH river flows through the “old capital” of a northern kingdom"
     rows = [(number, f"Né 😀 {number}: {edited}! More.") for number in range(100, 200)]
