@@ -81,13 +81,22 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets by rule, digest the rules' spans, and list all spans, those by entropy too."""
+    """Count each document's secrets by rule, digest the rules' spans, and list all spans, those by entropy too.
+
+    A rule's span is its whole match, so that of an assignment begins with the name.
+    """
+    kinds = F.lit([*(rule.kind for rule in RULES), ENTROPY_KIND])
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+    def whole_match(span: Column) -> Column:
+        place = span["match_start"].alias("start"), F.array_position(kinds, span["kind"]).alias("order")
+        return F.struct(*place, span["kind"].alias("kind"), span["end"].alias("end"))
+
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        written = F.transform(matches, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(F.array_distinct(written), ",")
 
     return scan_secrets(read_table(spark, data_dir, "documents")).select(

@@ -79,10 +79,11 @@ class SecretPolicy:
 
 
 def scan_secrets(documents: DataFrame, policy: SecretPolicy = SecretPolicy()) -> DataFrame:
-    """Add `secrets`: the (kind, start, end, entropy) of every secret in the whole `text`.
+    """Add `secrets`: the (kind, start, end, entropy, match_start) of every secret in the whole `text`.
 
     Offsets count code points from 0 and the end is exclusive. Spans are ordered by start, then as the policy lists
     rules and classes; those of different kinds may overlap. Only spans of kind `entropy` have an entropy.
+    `start` is that of the secret itself; `match_start` also takes in what led up to it, such as `token = `.
 
     A null or empty text has no secrets. Rows are scanned one by one, so repeated rows and nulls elsewhere pass
     through, as does an empty table. A column named `secrets` is replaced.
@@ -114,12 +115,12 @@ def secret_spans(text: Column, policy: SecretPolicy = SecretPolicy()) -> Column:
     def tagged(order: int, kind: str, spans: Column) -> Column:
         def tag(span: Column) -> Column:
             tags = F.lit(order).alias("order"), F.lit(kind).alias("kind")
-            return F.struct(*_fields(span, "start"), *tags, *_fields(span, "end", "entropy"))
+            return F.struct(*_fields(span, "start"), *tags, *_fields(span, "end", "entropy", "match_start"))
 
         return F.transform(spans, tag)
 
     ordered = F.sort_array(F.concat(*(tagged(order, *finding) for order, finding in enumerate(findings))))
-    return F.transform(ordered, lambda span: F.struct(*_fields(span, "kind", "start", "end", "entropy")))
+    return F.transform(ordered, lambda span: F.struct(*_fields(span, "kind", "start", "end", "entropy", "match_start")))
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
@@ -168,7 +169,7 @@ def _by_entropy(text: Column, characters: CharacterClass, policy: SecretPolicy)
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The (start, end, value) of a group in each leftmost, non-overlapping match.
+    """The (start, end, value) of a group in each leftmost, non-overlapping match, and the `match_start`.
 
     Spark reports no positions, so a text with matches is cut after each of them and the lengths are added up.
     """
@@ -178,8 +179,13 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
     def span(value: Column, end: Column) -> Column:
         return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
+    def with_match_start(found: Column, match: Column) -> Column:
+        return found.withField("match_start", found["end"] - F.length(match))
+
     def located(values: Column) -> Column:
-        return F.when(F.size(values) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
+        spans = F.zip_with(F.zip_with(values, ends, span), matches, with_match_start)
+        return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), group), located)
 

@@ -19,10 +19,10 @@ RANDOM_KEY = "q7Zp2LxV9bTn4KcR8mWd3HsY"
 ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def rule_spans(text):
+def rule_spans(text, whole=False):
     shapes = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in shapes
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -117,7 +117,8 @@ def test_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark):
 def test_the_report(spark, sample_data):
     report = secret_scan(spark, sample_data)
     assert "Exchange" not in plan_of(report) and not runs_python(report)
-    expected = {row.doc_id: rule_spans(row.text) for row in read_table(spark, sample_data, "documents").collect()}
+    documents = read_table(spark, sample_data, "documents").collect()
+    expected = {row.doc_id: rule_spans(row.text, whole=True) for row in documents}
     assert any(expected.values())
     for row in report.collect():
         spans = expected.pop(row.doc_id)
@@ -127,3 +128,12 @@ def test_the_report(spark, sample_data):
         assert row.base_sha256 == sha256(",".join(written).encode()).hexdigest()
         assert set(written) <= set(row.spans.split(","))
     assert not expected
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'😀 token = "{"a" * 32}"', f"secret=x {'0' * 31}api_key:abcdefgh", None]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:43,hex:11:43", "hex:9:41,assign:40:56", ""]
+    rows = sorted(secret_scan(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == expected
+    assert [row.base_sha256 for row in rows] == [sha256(spans.encode()).hexdigest() for spans in expected]
