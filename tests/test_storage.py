@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tailgauge.operators.expectations import RuleCount
-from tailgauge.storage import scratch, snapshots
+from tailgauge.storage import files, scratch, snapshots
 from tailgauge.storage.quality_log import QualityLog
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.versions import VersionLog
@@ -147,3 +147,22 @@ def test_scratch_lies_in_the_checkpoint_folder_and_is_never_local_on_a_cluster(s
         scratch.scratch_path(spark, "rows")
     monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     assert scratch.scratch_path(spark, "rows").startswith(f"{tmp_path}/")
+
+
+def test_hidden_files_on_a_mount_are_found_without_a_jvm_call_per_folder(spark, tmp_path, monkeypatch):
+    hidden = [".a.json", "7/10:30 é,%20/_b.json", "8/c.json._COPYING_", "_redo/_d.json"]
+    for path in [*hidden, "_day=1/e.json", *(f"{number}/e.json" for number in range(600))]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).touch()
+    (tmp_path / "9/an/empty/folder").mkdir(parents=True)
+    root = tmp_path.as_uri()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def count_and_send(command, *arguments, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", count_and_send)
+    assert files.hidden_paths(spark, root) == [f"{root}/{path.removesuffix('/_d.json')}" for path in hidden]
+    assert sum(calls) < 300
