@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailgauge.jobs import JOBS
+from tailgauge.session import scoped_settings
+from tailgauge.storage import snapshots
 from tailgauge.storage.quality_log import QualityLog
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import open_tables
@@ -104,3 +106,16 @@ def test_warnings_are_counted_once_per_row_even_across_a_stop(spark, tmp_path, w
     }
     logged = open_tables(spark, warehouse).quality_log.read().groupBy("rule").sum("checked_rows", "failed_rows")
     assert_rows(logged, [(rule, len(values), values.count(None)) for rule, values in checked.items()])
+
+
+@pytest.mark.parametrize("name", ["stream_net_positions"])
+def test_months_that_a_batch_shared_among_tasks_are_not_rewritten(spark, tmp_path, warehouse, monkeypatch, name):
+    for pair in ("EURUSD", "USDJPY"):
+        data = add_rows(tmp_path / "data", position_lines=[line(number, pair) for number in range(360)])
+    monkeypatch.setattr(snapshots, "TOLERATED_FILE_BYTES", 8 * 1024)
+    tiny_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 100, "spark.sql.shuffle.partitions": 2}
+    with scoped_settings(spark, tiny_tasks | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_as_defined(JOBS[name](spark, data, warehouse), name, data)
+    stored = open_tables(spark, warehouse).stored()
+    assert [table.superseded_folders() for table in stored] == [[], []]
+    assert any(used.files > 1 for table in stored for used in table.usage_by_month().values())
