@@ -111,6 +111,26 @@ def test_a_large_month_is_compacted_into_several_files(spark, table):
     assert table.read().distinct().count() == table.read().count() == 12_000
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(table):
+    for version in (1, 2):
+        rows = [(day(31 * month), version, month) for month in range(12)]
+        upsert(table, *rows)
+    table.compact()
+    tasks = [Path(file).name.split("-")[1] for file in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 12
+    assert_rows(table.read(), rows)
+
+
+def test_the_month_that_holds_most_of_a_patch_gets_most_of_the_files(spark, table, monkeypatch):
+    upsert(table, (day(0), 0, 0))
+    rows = [(day(0), 0, 1), *((day(40), number, number) for number in range(3000))]
+    table.patch(frame(spark, rows, SCHEMA), ["date", "version"])
+    monkeypatch.setattr(snapshots, "TOLERATED_FILE_BYTES", 4096)
+    table.compact(target_bytes=files.total_usage(spark, table.live_folders()).size // 5)
+    assert table.usage_by_month()[FEBRUARY].files >= 4
+    assert_rows(table.read(), rows)
+
+
 def test_of_two_writers_the_second_is_refused(spark, tmp_path):
     log = VersionLog(spark, str(tmp_path))
     base = log.latest()
