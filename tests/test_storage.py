@@ -40,6 +40,20 @@ def test_an_upsert_writes_only_the_rows_that_win(spark, table):
     assert {Path(folder).name for folder in table.superseded_folders()} == {f"month={FEBRUARY}", Path(patch).name}
 
 
+def test_a_large_batch_is_merged_with_its_months_once(spark, table, monkeypatch):
+    upsert(table, (day(0), 1, 10), (day(40), 2, 20), (day(41), 1, 30))
+    upsert(table, (day(70), 1, 40))
+    january_files = table.read([JANUARY]).inputFiles()
+    monkeypatch.setattr(snapshots, "SMALL_BATCH_BYTES", 0)
+    batch = frame(spark, [(day(40), 1, 99), (day(41), 2, 31), (day(42), 1, None), (day(42), 1, None)], SCHEMA)
+    for _ in range(2):
+        table.upsert(batch, ["date"], ["version"], "third")
+        assert table.version() == len(table.live_folders()) == 3
+        assert table.read([JANUARY]).inputFiles() == january_files
+    expected = [(day(0), 1, 10), (day(40), 2, 20), (day(41), 2, 31), (day(42), 1, None), (day(70), 1, 40)]
+    assert_rows(table.read(), expected)
+
+
 def test_upkeep_merges_small_patches_and_folds_large_ones_in(table, monkeypatch):
     rows = [(day(0), 1, 10), (day(0), 2, 20), (day(0), 3, 30), (day(40), 1, 40)]
     for row in rows:

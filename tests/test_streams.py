@@ -5,10 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from tailgauge.jobs import JOBS
 from tailgauge.session import scoped_settings
+from tailgauge.sources.tables import stream_table
 from tailgauge.storage import snapshots
 from tailgauge.storage.quality_log import QualityLog
 from tailgauge.storage.snapshots import SnapshotTable
 from tailgauge.storage.warehouse import open_tables
+from tailgauge.streaming.flows import named_batch_flow
 from tests.building import add_rows, at, awkward_tables, bar, day, document, line
 from tests.comparing import assert_as_defined, assert_rows, defined_rows
 
@@ -64,6 +66,24 @@ def test_several_batches_in_one_run(spark, tmp_path, warehouse, deliveries, name
     assert open_tables(spark, warehouse).table(name.removeprefix("stream_")).version() == len(deliveries)
 
 
+def test_only_a_replay_has_the_name_of_an_earlier_batch(spark, tmp_path):
+    lines = stream_table(spark, add_rows(tmp_path / "data", position_lines=[line(0, "EURUSD")]), "position_lines")
+    names = []
+
+    def take(batch, name):
+        names.append(name)
+        if len(names) == 1:
+            raise RuntimeError("stopped after a write")
+
+    with pytest.raises(StreamingQueryException, match="stopped after a write"):
+        named_batch_flow(lines, take, str(tmp_path / "progress"))
+    named_batch_flow(lines, take, str(tmp_path / "progress"))
+    add_rows(tmp_path / "data", position_lines=[line(1, "EURUSD")])
+    for progress in ("progress", "progress-anew"):
+        named_batch_flow(lines, take, str(tmp_path / progress))
+    assert [names.index(name) for name in names] == [0, 0, 2, 3]
+
+
 def test_a_batch_of_one_line_derives_only_its_own_key(spark, tmp_path, warehouse, monkeypatch):
     lines = [line(number, pair) for number in range(9) for pair in ("EURUSD", "USDJPY")]
     data = add_rows(tmp_path / "data", position_lines=lines)
