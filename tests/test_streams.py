@@ -128,7 +128,7 @@ def test_warnings_are_counted_once_per_row_even_across_a_stop(spark, tmp_path, w
     assert_rows(logged, [(rule, len(values), values.count(None)) for rule, values in checked.items()])
 
 
-@pytest.mark.parametrize("name", ["stream_net_positions"])
+@pytest.mark.parametrize("name", ["stream_net_positions", "stream_position_rate_match"])
 def test_months_that_a_batch_shared_among_tasks_are_not_rewritten(spark, tmp_path, warehouse, monkeypatch, name):
     for pair in ("EURUSD", "USDJPY"):
         data = add_rows(tmp_path / "data", position_lines=[line(number, pair) for number in range(360)])
