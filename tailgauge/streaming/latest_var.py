@@ -15,7 +15,7 @@ from tailgauge.sources.feeds import watching
 from tailgauge.storage.derived import first_dates, rows_just_before, rows_since
 from tailgauge.storage.scratch import materialize
 from tailgauge.storage.warehouse import open_tables
-from tailgauge.streaming.flows import batch_flow
+from tailgauge.streaming.flows import named_batch_flow
 from tailgauge.streaming.state import follow_state
 
 # Both feeds share one state table, so a batch changes both at once. Each leaves the other's columns null.
@@ -39,15 +39,15 @@ def stream_latest_var(
     def revise(changed: DataFrame) -> DataFrame:
         return _revised(latest.read(), state.read(), first_dates(changed))
 
-    def take(batch: DataFrame) -> None:
-        state.upsert(batch, [*PAIR_DAY, "feed"], PRECEDENCE)
+    def take(batch: DataFrame, name: str) -> None:
+        state.upsert(batch, [*PAIR_DAY, "feed"], PRECEDENCE, name)
         follow_state(latest, ["currency_pair"], state, _newest_by_pair, revise)
 
     with watching(spark, data_dir, files_per_batch) as source:
         closes = close_versions(source.rates()).withColumn("feed", F.lit("rates"))
         positions = position_versions(source.positions()).withColumn("feed", F.lit("positions"))
         both = closes.unionByName(positions, allowMissingColumns=True)
-        batch_flow(both, take, tables.progress("latest_var", source.name))
+        named_batch_flow(both, take, tables.progress("latest_var", source.name))
     return latest.read()
 
 

@@ -139,3 +139,15 @@ def test_months_that_a_batch_shared_among_tasks_are_not_rewritten(spark, tmp_pat
     stored = open_tables(spark, warehouse).stored()
     assert [table.superseded_folders() for table in stored] == [[], []]
     assert any(used.files > 1 for table in stored for used in table.usage_by_month().values())
+
+
+def test_large_batches_reach_the_latest_figures_without_patches(spark, tmp_path, warehouse, deliveries, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a patch was written")
+
+    monkeypatch.setattr(snapshots, "SMALL_BATCH_BYTES", 0)
+    monkeypatch.setattr(SnapshotTable, "patch", refuse)
+    monkeypatch.setattr(snapshots, "TOLERATED_PATCH_SHARE", 0.01)
+    for delivery in deliveries[:2]:
+        data = add_rows(tmp_path / "data", **delivery)
+        assert_as_defined(JOBS["stream_latest_var"](spark, data, warehouse), "stream_latest_var", data)
