@@ -10,6 +10,7 @@ from tailgauge.plans.daily import load, settle
 from tailgauge.schemas import PAIR_DAY
 from tailgauge.sources.downloads import RUN_ZONE, rate_pull_plan
 from tailgauge.sources.feeds import Source
+from tailgauge.storage.derived import first_dates, rows_since
 from tailgauge.storage.warehouse import open_tables
 
 
@@ -34,12 +35,20 @@ def pull_and_run(
 
     before, version = tables.rates.read(), tables.rates.version()
     load(tables, sources)
-    tables.pull_results.append(gains(plan, before, tables.rates.read(), tables.rates.changed_since(version)))
+    changed = tables.rates.changed_since(version)
+    # No bar is ever removed, so replaced versions don't alter a pair's last date.
+    after = tables.rates.read() if changed is None else tables.rates.read_unsettled()
+    tables.pull_results.append(gains(plan, before, after, changed))
     settle(tables)
 
 
 def gains(plan: DataFrame, before: DataFrame, after: DataFrame, changed: DataFrame | None = None) -> DataFrame:
-    """Each planned pair's added days, revised closes and last date. `changed` narrows the bars to compare."""
+    """Each planned pair's added days, revised closes and last date.
+
+    `changed` narrows the bars to compare, and `after` then supplies only the last dates.
+    """
+    if changed is not None:
+        before = rows_since(before, first_dates(changed))
     known = before.select(*PAIR_DAY, F.col("close").alias("old_close"), F.lit(True).alias("was_stored"))
     counts = (
         (after if changed is None else changed)

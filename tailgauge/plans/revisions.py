@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tailgauge.market.returns import for_analysis, return_candidates
 from tailgauge.methodology import LOOKBACK, VOLATILITY_ROWS
 from tailgauge.operators.expectations import breaks_any, count_breaches
-from tailgauge.plans.refresh import as_stored, raise_if_rejected, record_verdict, refresh_returns
+from tailgauge.plans.refresh import as_stored, raise_if_rejected, record_verdict
 from tailgauge.risk.fact import build_desk_fact, build_fact, with_positions
 from tailgauge.rules import RETURN_RULES
 from tailgauge.schemas import DESK_PAIR_DAY, PAIR_DAY
@@ -30,13 +30,12 @@ def update_returns(tables: Tables) -> None:
         return
     changed = derived.unseen_changes(tables.returns, [tables.rates])
     if changed is None:
-        refresh_returns(tables, closes, basis)
+        tables.returns.replace(_through_gate(tables, return_candidates(closes)), basis)
         return
     starts = derived.first_dates(changed)
-    candidates = materialize(derived.rows_since(return_candidates(with_previous_row(closes, starts)), starts))
-    raise_if_rejected(tables, record_verdict(tables, candidates, count_breaches(candidates, RETURN_RULES)))
-    old, new = derived.rows_since(tables.returns.read(), starts), candidates.where(~breaks_any(RETURN_RULES, "drop"))
-    tables.returns.patch(derived.differences(old, as_stored(new), PAIR_DAY, ["processed_time"]), PAIR_DAY, basis)
+    new = _through_gate(tables, derived.rows_since(return_candidates(with_previous_row(closes, starts)), starts))
+    old = derived.rows_since(tables.returns.read(), starts)
+    tables.returns.patch(derived.differences(old, new, PAIR_DAY, ["processed_time"]), PAIR_DAY, basis)
 
 
 def update_facts(tables: Tables) -> None:
@@ -69,6 +68,13 @@ def revalue(
     return derived.rows_since(_build(returns_since(derived.first_dates(held, LOOKBACK.days)), held, keys), starts)
 
 
+def _through_gate(tables: Tables, candidates: DataFrame) -> DataFrame:
+    """The returns to store. They are computed once, and a rejection is raised before any are laid out as a table."""
+    candidates = materialize(candidates)
+    raise_if_rejected(tables, record_verdict(tables, candidates, count_breaches(candidates, RETURN_RULES)))
+    return as_stored(candidates.where(~breaks_any(RETURN_RULES, "drop")))
+
+
 def _update_fact(fact: SnapshotTable, returns: SnapshotTable, positions: SnapshotTable, keys: Sequence[str]) -> None:
     def returns_since(starts: DataFrame) -> DataFrame:
         return derived.rows_since(for_analysis(returns.read()), starts)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tailgauge.jobs import JOBS
-from tailgauge.plans.daily import run
+from tailgauge.plans.daily import load, run
 from tailgauge.plans.monitor import publish_monitor, read_monitor
 from tailgauge.plans.pull_cycle import pull_and_run
 from tailgauge.plans.refresh import ImplausibleReturnsError
@@ -58,6 +58,21 @@ def test_a_rejected_move_keeps_failing_runs_that_bring_other_pairs(spark, tmp_pa
             deliver_and_run(pair, 100, 2.0)
 
 
+def test_a_rejected_pull_stores_its_gains_but_writes_no_returns(spark, tmp_path, warehouse):
+    instruments = [{"currency_pair": "EURUSD", "base_size": "5"}]
+    first = [document("EURUSD", [bar(number, 1.0) for number in (0, 40, 80)], at(80))]
+    sources = [loaded_history(spark, add_rows(tmp_path / "data", instruments=instruments, rate_documents=first))]
+    load(tables := open_tables(spark, warehouse), sources)
+
+    def download(plan):
+        add_rows(tmp_path / "data", rate_documents=[document("EURUSD", [bar(40, 2.0), bar(41, 1.0)], at(81))])
+
+    with pytest.raises(ImplausibleReturnsError, match="2 implausible returns"):
+        pull_and_run(spark, warehouse, sources, at(81), download)
+    assert_rows(tables.pull_results.read().select("new_days", "revised_days", "last_date"), [(1, 1, day(80))])
+    assert tables.returns.live_folders() == tables.returns.superseded_folders() == []
+
+
 def test_a_refresh_of_a_warehouse_shows_a_correction_and_what_it_replaced_is_listed(spark, tmp_path, warehouse):
     rates = [document("USDJPY", [bar(0, 100), bar(1, 101)], at(1))]
     data = add_rows(tmp_path / "data", rate_documents=rates, position_lines=[line(1, "USDJPY")])
